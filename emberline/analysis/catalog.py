@@ -13,6 +13,7 @@ from emberline.functions.conditions import at_least, below, own_measure
 from emberline.functions.times import closer_than
 from emberline.operators.timeline import Timeline
 from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline
+from emberline.workspace import no_rows
 
 MATCH_SCHEMA = "rule_id BIGINT, rack_id BIGINT, ts TIMESTAMP, seq BIGINT, first_seq BIGINT"
 
@@ -37,7 +38,7 @@ def catalog_matches(telemetry: DataFrame, rules: DataFrame) -> DataFrame:
     pages = batched(active_rules(rules).toLocalIterator(), RULES_PER_PASS)
     found = [_matches_of(events, page) for page in pages]
     if not found:
-        return telemetry.sparkSession.createDataFrame([], MATCH_SCHEMA)
+        return no_rows(telemetry.sparkSession, MATCH_SCHEMA)
     return reduce(DataFrame.unionByName, found)
 
 

@@ -32,8 +32,13 @@ def order_statistic(
     return ranked.where(holds_place).frame(*keys, size.alias("group_size"), value)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
-    """The last `count` distinct rows of each key. Each task trims its own before the shuffle."""
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1
+) -> DataFrame:
+    """The last `count` distinct rows of each key. Tasks trim their rows before shuffling by key."""
+    if count == 1:
+        last = F.max_by(F.struct(*rows.columns), F.struct(*order))
+        return rows.groupBy(*keys).agg(last.alias("_last")).select("_last.*")
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     ranked = rows.distinct().withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") <= count).drop("_rank")

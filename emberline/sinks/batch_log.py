@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from emberline import files
 from emberline.sinks.writing import write_once
@@ -19,12 +20,12 @@ class BatchLog:
         """Add the rows of one micro-batch."""
         write_once(rows, f"{self.path}/batch-{batch_id}", self.file_format)
 
-    def read(self, spark: SparkSession, schema: str = "value STRING") -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType | str = "value STRING") -> DataFrame:
         """All rows so far."""
         files.make_folder(spark, self.path)
         return spark.read.load(self.path, self.file_format, schema, recursiveFileLookup=True)
 
-    def follow(self, spark: SparkSession, schema: str) -> DataFrame:
+    def follow(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The rows as a stream, for a job that subscribes to this output."""
         files.make_folder(spark, self.path)
         return spark.readStream.load(self.path, self.file_format, schema, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline import files
 from emberline.sinks.writing import partitioned
+from emberline.workspace import no_rows
 
 
 class VersionedTable:
@@ -38,7 +39,7 @@ class VersionedTable:
             if partitions is None or name in partitions
         ]
         if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline import files
 
@@ -32,6 +33,13 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     rows.select(line).write.mode("overwrite").text(folder)
 
 
+def appending(stream: DataFrame, output: str, table: str) -> DataStreamWriter:
+    """A query that appends `stream` exactly once to the Parquet `table` under `output`."""
+    return stream.writeStream.format("parquet").options(
+        path=f"{output}/{table}", checkpointLocation=f"{output}/checkpoint-{table}"
+    )
+
+
 def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
     """Run independent writes side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -49,9 +49,9 @@ def read(spark: SparkSession, table: str, path: str, file_format: str = "parquet
 def read_stream(
     spark: SparkSession, table: str, folder: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The files that appear in `folder`, as a stream with the schema of `table`."""
+    """The files that appear anywhere under `folder`, as a stream with the schema of `table`."""
     reader = spark.readStream.schema(SCHEMAS[table]).format(file_format)
-    return reader.options(**options).load(folder)
+    return reader.options(recursiveFileLookup=True, **options).load(folder)
 
 
 def table_path(data_dir: str, table: str) -> str:

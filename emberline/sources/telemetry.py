@@ -24,14 +24,20 @@ def is_reading() -> Column:
     return is_event() & is_kind(TEMPERATURE) & is_finite("temperature")
 
 
+def is_heartbeat() -> Column:
+    """Whether a row of a live feed only says that everything before its `arrived_at` was sent."""
+    return F.col("seq").isNull() & F.col("rack_id").isNull()
+
+
+def rejection_reason() -> Column:
+    """Why a row is no event; null if it is one."""
+    needed = [*RACK, *EVENT_ORDER]
+    return F.coalesce(*[F.when(F.col(name).isNull(), f"missing {name}") for name in needed])
+
+
 def rejected_rows(telemetry: DataFrame) -> DataFrame:
-    """The rows that are no events, with the `reason`."""
-    reason = (
-        F.when(F.col("rack_id").isNull(), "missing rack_id")
-        .when(F.col("ts").isNull(), "missing ts")
-        .otherwise("missing seq")
-    )
-    return telemetry.where(~is_event()).withColumn("reason", reason)
+    """The rows that are neither events nor heartbeats, with the `reason`."""
+    return telemetry.where(~is_event() & ~is_heartbeat()).withColumn("reason", rejection_reason())
 
 
 def distinct_events(telemetry: DataFrame, *columns: Column | str) -> DataFrame:

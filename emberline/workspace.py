@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from emberline import files
 
@@ -57,3 +58,8 @@ def scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_folder.reset(token)
         files.remove_own(spark, folder)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
