@@ -23,18 +23,25 @@ _TOP_LEVEL = END_OF_TIME_US.bit_length()
 
 
 def as_of(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    upcoming: bool = False,
 ) -> Timeline:
-    """Give each row the non-null `value` of its key's latest change at or before its time.
+    """Give each row the non-null `value` of its key's latest mark at or before its time.
 
-    `changes` has the keys, `value` and the first order column, and at most one row per key and
-    instant. Rows equal in keys and order count once.
+    With `upcoming`, it is that of the first mark strictly after its time. `marks` has the keys,
+    the first order column and one `value` per key and instant. Rows equal in keys and order count
+    once.
     """
-    # A change lacks the other order columns, and nulls sort first.
+    # A mark lacks the other order columns, and nulls sort first.
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        changes.select(*keys, order[0], value), allowMissingColumns=True
+        marks.select(*keys, order[0], value), allowMissingColumns=True
     )
-    filled = Timeline.of(both, keys, order, has_copies=True).before(_value=nearest(F.col(value)))
+    timeline = Timeline.of(both, keys, order, has_copies=True)
+    filled = (timeline.after if upcoming else timeline.before)(_value=nearest(F.col(value)))
     payload = [name for name in rows.columns if name not in (*keys, *order)]
     return filled.where("_is_row").select(*payload, F.col("_value").alias(value))
 

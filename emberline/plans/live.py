@@ -11,10 +11,11 @@ from emberline.analysis.catalog import MATCH_SCHEMA
 from emberline.functions.times import instant
 from emberline.monitor import ALERT, WARNING, WARNING_SCHEMA
 from emberline.plans import sql_parts as sql
+from emberline.session import ROCKSDB_STATE, configured
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
-from emberline.sources.tables import EVENT_SCHEMA, load, table_path
-from emberline.streaming import feed, monitors, shutdowns, subscribers, watchers
+from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, load, table_path
+from emberline.streaming import cascade, feed, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.replay import Replay
 from emberline.streaming.turns import LATE
 from emberline.workspace import new_folder
@@ -46,6 +47,43 @@ def _subscribed(
     return _collected(replay, subscriber(subscribers.warning_feed(spark, output)), monitor)
 
 
+def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the feed that names its rack, stamped with its time of arrival."""
+    replay = Replay(spark)
+    events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
+    return _collected(replay, events.select(*EVENT_COLUMNS))
+
+
+INGESTION_TIME_SQL = f"""
+SELECT seq, rack_id, {sql.utc("arrived_at")} AS ts, kind, temperature, voltage
+FROM telemetry WHERE rack_id IS NOT NULL
+"""
+
+
+def stream_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warnings that the stateful matcher finds among events stamped on arrival."""
+    replay, lanes = Replay(spark), spark.sparkContext.defaultParallelism
+    events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
+    with configured(spark, ROCKSDB_STATE):
+        return _collected(replay, cascade.warning_stream(events, lanes))
+
+
+STREAM_WARNINGS_SQL = f"""
+WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq, average_temperature FROM warnings
+"""
+
+
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a second stateful matcher finds among those warnings, in the same query."""
+    replay, lanes = Replay(spark), spark.sparkContext.defaultParallelism
+    events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
+    with configured(spark, ROCKSDB_STATE):
+        return _collected(replay, cascade.alert_stream(cascade.warning_stream(events, lanes), lanes))
+
+
+STREAM_ALERTS_SQL = f"WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq FROM warnings WHERE is_alert"
+
+
 def live_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the live monitor prints when it stamps events on arrival."""
     output = _replay_into(monitors.live_monitor, spark, data_dir)

@@ -1,0 +1,27 @@
+"""The monitor's two patterns as chained stream operators."""
+
+from pyspark.sql import DataFrame
+
+from emberline.monitor import ALERT_COLUMNS, DEFAULT_RULES, Rules, is_rising, warning_average
+from emberline.sources.telemetry import EVENT_ORDER, RACK, is_event, stamp_on_arrival
+from emberline.streaming.feed import after_watermark
+from emberline.streaming.matcher import match_stream
+
+
+def stamped_events(telemetry: DataFrame) -> DataFrame:
+    """The events of a feed in order of arrival, timed by arrival and with a watermark."""
+    stamped = stamp_on_arrival(telemetry).withWatermark("ts", "1 millisecond")
+    return stamped.where(after_watermark(is_event(), "ts"))
+
+
+def warning_stream(events: DataFrame, lanes: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The warnings in a stream of events that has a watermark on `ts`."""
+    readings = events.select(*RACK, *EVENT_ORDER, "kind", "temperature")
+    pairs = match_stream(readings, rules.warning_pattern, RACK, EVENT_ORDER, lanes)
+    return pairs.select(*ALERT_COLUMNS, warning_average().alias("average_temperature"))
+
+
+def alert_stream(warnings: DataFrame, lanes: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The alerts in a stream of warnings."""
+    pairs = match_stream(warnings, rules.alert_pattern, RACK, EVENT_ORDER, lanes)
+    return pairs.where(is_rising()).select(*ALERT_COLUMNS)
