@@ -14,12 +14,12 @@ from emberline.monitor import (
     find_warnings,
     flag_alerts,
     is_rising,
+    judge_events,
     monitor,
     monitored_events,
-    warning_average,
 )
 from emberline.operators.folds import nearest
-from emberline.operators.patterns import Pattern, find_matches, mark_matches
+from emberline.operators.patterns import Pattern, find_matches
 from emberline.operators.ranges import lowest_covering
 from emberline.operators.timeline import Timeline
 from emberline.sources.inventory import with_rack_columns
@@ -63,15 +63,13 @@ def alert_recovery(
 ) -> DataFrame:
     """Each alert with its rack's next cool reading; `overdue` unless it comes before `deadline`."""
     is_cool = below(finite_temperature(), rules.threshold)
-    warnings = (
-        mark_matches(monitored_events(telemetry), rules.warning_pattern, ["temperature"])
-        .where(F.col("matched") | is_cool)
-        .select("matched", warning_average().alias("average_temperature"))
-        .after(recovery=nearest(F.when(~F.col("matched"), F.struct(*EVENT_ORDER))))
-        .where("matched")
-        .select("average_temperature", "recovery")
+    alerts = (
+        judge_events(monitored_events(telemetry), rules)
+        .where(F.col("is_alert") | is_cool)
+        .select("is_alert")
+        .after(recovery=nearest(F.when(~F.col("is_alert"), F.struct(*EVENT_ORDER))))
+        .where("is_alert")
     )
-    alerts = flag_alerts(warnings, rules).where("is_alert")
     return alerts.frame(
         *ALERT_COLUMNS,
         F.col("recovery.seq").alias("recovery_seq"),

@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 
 from emberline.functions.conditions import HOT_TEMPERATURE, is_hot
 from emberline.functions.times import HOUR, MICROSECOND, gap_us, period_start, utc_date
-from emberline.monitor import DEFAULT_RULES, Rules, monitor
+from emberline.monitor import DEFAULT_RULES, Rules, judge_events, monitored_events
 from emberline.operators.folds import lowest, tally
 from emberline.operators.ranges import trailing_folds
 from emberline.operators.ranks import order_statistic
 from emberline.sources.inventory import with_rack_columns
-from emberline.sources.telemetry import EVENT_ORDER, RACK, distinct_events, is_reading
+from emberline.sources.telemetry import EVENT_ORDER, RACK, is_reading
 from emberline.workspace import materialized
 
 
 def rack_funnel(telemetry: DataFrame, racks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per rack that is listed or has events: its events, hot events, warnings and alerts."""
-    events = distinct_events(telemetry, "rack_id", is_hot(rules.threshold).alias("is_hot"))
-    warnings = monitor(telemetry, rules).select("rack_id", "ts", "is_alert")
-    listed = racks.select("rack_id", F.lit(True).alias("listed"))
-    facts = events.unionByName(warnings, True).unionByName(listed, True)
-    return facts.groupBy("rack_id").agg(
-        (F.count("listed") > 0).alias("listed"),
-        F.count("is_hot").alias("event_count"),
-        F.count_if("is_hot").alias("hot_events"),
-        F.count("is_alert").alias("warnings"),
-        F.count_if("is_alert").alias("alerts"),
+    counted = {
+        "event_count": F.count("*"),
+        "hot_events": F.count_if(is_hot(rules.threshold)),
+        "warnings": F.count_if("is_warning"),
+        "alerts": F.count_if("is_alert"),
+    }
+    events = judge_events(monitored_events(telemetry), rules).frame()
+    counts = events.groupBy("rack_id").agg(
+        *[count.alias(name) for name, count in counted.items()],
         F.max(F.when(F.col("is_alert"), F.col("ts"))).alias("last_alert_at"),
     )
+    listed = racks.select("rack_id", F.lit(True).alias("listed"))
+    return listed.join(counts, "rack_id", "full").fillna(False).fillna(0, list(counted))
 
 
 def site_rollup(warnings: DataFrame, racks: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from emberline.monitor import (
 from emberline.operators.folds import nearest
 from emberline.operators.patterns import mark_matches
 from emberline.sources.telemetry import distinct_events, event_timeline
+from emberline.workspace import one_row
 
 THRESHOLDS = (90, 95, 100, 105, 110)
 BOUNDS_S = (5, 10, 20)
@@ -57,9 +58,7 @@ def threshold_sweep(
     counts = (
         pairs.groupBy("rack_id", "threshold", "bound_s")
         .agg(F.count("*").alias("warnings"), F.count_if(is_alert).alias("alerts"))
-        .unionByName(
-            telemetry.sparkSession.range(1).select(F.inline(settings)), allowMissingColumns=True
-        )
+        .unionByName(one_row(telemetry.sparkSession).select(F.inline(settings)), True)
     )
     return counts.groupBy("threshold", "bound_s").agg(
         F.zeroifnull(F.sum("warnings")).alias("warnings"),
@@ -98,7 +97,7 @@ def lateness_impact(
     late = distinct_events(telemetry.where(is_late(min(delays))), "ts", "arrived_at")
     too_late = gap_us("ts", "arrived_at") > F.col("delay_s").cast("long") * micros(SECOND)
     drops = late.select("*", each_delay).select("delay_s", too_late.alias("dropped_events"))
-    every_delay = telemetry.sparkSession.range(1).select(each_delay).select("delay_s")
+    every_delay = one_row(telemetry.sparkSession).select(each_delay).select("delay_s")
 
     flags = drops.unionByName(differences, True).unionByName(every_delay, True)
     return flags.groupBy("delay_s").agg(*[F.count_if(name).alias(name) for name in flags.columns[1:]])

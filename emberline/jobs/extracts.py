@@ -18,8 +18,9 @@ SKETCH_PRECISION = 14
 _SKETCH_SCHEMA = "site STRING, hour_start TIMESTAMP, warnings BIGINT, racks BINARY"
 
 
-def store_minute_stats(telemetry: DataFrame, path: str) -> DataFrame:
-    """Replace the table of figures per rack and minute, in folders by UTC date, and return it."""
+def store_minute_stats(telemetry: DataFrame, output: str) -> DataFrame:
+    """Replace the table `minute_stats` under `output`, in folders by UTC date, and return it."""
+    path = f"{output}/minute_stats"
     stats = minute_stats(telemetry)
     dated = stats.withColumn("event_date", utc_date("minute_start"))
     partitioned(dated, "event_date").parquet(path, "overwrite")
@@ -27,9 +28,9 @@ def store_minute_stats(telemetry: DataFrame, path: str) -> DataFrame:
 
 
 def sample_racks(
-    telemetry: DataFrame, racks: DataFrame, path: str, share: float = 0.1, seed: int = 0
+    telemetry: DataFrame, racks: DataFrame, output: str, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Write all events of a random `share` of each site's racks, at least one, to `path`.
+    """Write all events of a random `share` of each site's racks, at least one, as `sample`.
 
     Whole racks are drawn because leaving out single events would make false neighbours. The draw
     depends only on the seed and the racks. Returns the chosen racks with their written events.
@@ -47,14 +48,15 @@ def sample_racks(
     )
 
     sample = events.join(chosen, "rack_id", "left_semi").select(*telemetry.columns).distinct()
+    path = f"{output}/sample"
     sample.write.parquet(path, "overwrite")
     written = telemetry.sparkSession.read.schema(sample.schema).parquet(path)
     counts = written.groupBy("rack_id").agg(F.count("*").alias("event_count"))
     return chosen.join(counts, "rack_id").select("rack_id", "site", "event_count", "site_racks")
 
 
-def store_rack_sketches(warnings: DataFrame, racks: DataFrame, path: str) -> None:
-    """Replace the table of one HyperLogLog sketch of the warned racks per site and hour."""
+def store_rack_sketches(warnings: DataFrame, racks: DataFrame, output: str) -> None:
+    """Replace `rack_sketches`: one HyperLogLog sketch of the warned racks per site and hour."""
     per_rack = warnings.groupBy("rack_id", period_start("ts", HOUR).alias("hour_start")).count()
     sketches = (
         with_rack_columns(per_rack, racks, "site")
@@ -64,16 +66,16 @@ def store_rack_sketches(warnings: DataFrame, racks: DataFrame, path: str) -> Non
             F.hll_sketch_agg("rack_id", SKETCH_PRECISION).alias("racks"),
         )
     )
-    sketches.write.parquet(path, "overwrite")
+    sketches.write.parquet(f"{output}/rack_sketches", "overwrite")
 
 
-def warned_rack_estimates(spark: SparkSession, path: str) -> DataFrame:
+def warned_rack_estimates(spark: SparkSession, output: str) -> DataFrame:
     """Warnings and distinct warned racks per site and hour, site and fleet, from sketches alone."""
     levels = ["site", "hour_start"]
     scope = F.when(F.grouping("site") == 1, "fleet").when(F.grouping("hour_start") == 1, "site")
     estimates = (
         spark.read.schema(_SKETCH_SCHEMA)
-        .parquet(path)
+        .parquet(f"{output}/rack_sketches")
         .rollup(*levels)
         .agg(
             scope.otherwise("site_hour").alias("scope"),

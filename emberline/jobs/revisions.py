@@ -5,7 +5,7 @@ So time is cut into cells per rack, and only the cells that a change can reach a
 """
 
 import uuid
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from emberline.functions.times import (
     EPOCH,
     HOUR,
+    SECOND,
+    epoch_micros,
     instant,
     micros,
     period_no,
@@ -133,10 +135,11 @@ def restate(
 
 
 def _hours_of(cells: DataFrame, width: timedelta) -> list[str]:
-    start = F.timestamp_micros(F.col("cell") * micros(width))
-    last = F.timestamp_micros((F.col("cell") + 1) * micros(width) - 1)
-    hours = cells.select(F.explode(F.sequence(period_no(start, HOUR), period_no(last, HOUR))).alias("no"))
-    labels = hours.distinct().select(utc_hour_label(F.timestamp_micros(F.col("no") * micros(HOUR))))
+    """The labels of the hours that the cells overlap."""
+    first_us, last_us = F.col("cell") * micros(width), (F.col("cell") + 1) * micros(width) - 1
+    samples_us = F.array_append(F.sequence(first_us, last_us, F.lit(micros(HOUR))), last_us)
+    samples = cells.select("cell").distinct().select(F.explode(samples_us).alias("at_us"))
+    labels = samples.select(utc_hour_label(F.timestamp_micros("at_us"))).distinct()
     return [label for (label,) in labels.collect()]
 
 
@@ -145,8 +148,8 @@ def _finished_loads(store: ResultStore) -> list[str]:
 
 
 def _load_name(run_end: datetime) -> str:
-    return f"{_LOAD_PREFIX}{run_end.timestamp():.0f}"
+    return f"{_LOAD_PREFIX}{epoch_micros(run_end) // micros(SECOND)}"
 
 
 def _run_end(load_name: str) -> datetime:
-    return datetime.fromtimestamp(int(load_name.removeprefix(_LOAD_PREFIX)), UTC)
+    return EPOCH + int(load_name.removeprefix(_LOAD_PREFIX)) * SECOND

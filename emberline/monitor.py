@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.conditions import HOT_TEMPERATURE, below, is_hot, pair_average
 from emberline.functions.times import closer_than
+from emberline.operators.folds import nearest
 from emberline.operators.patterns import Pattern, find_matches, mark_matches
 from emberline.operators.timeline import Timeline
 from emberline.sources.telemetry import event_timeline
@@ -92,6 +93,19 @@ def flag_alerts(warnings: Timeline, rules: Rules) -> Timeline:
     return pairs.select(*warnings.payload, (F.col("matched") & is_rising()).alias("is_alert"))
 
 
+def judge_events(events: Timeline, rules: Rules) -> Timeline:
+    """Keep all events, and add whether each raises a warning (`is_warning`) and an alert (`is_alert`)."""
+    warning = F.struct("ts", warning_average().alias("average_temperature"))
+    paired = (
+        mark_matches(events, rules.warning_pattern, capture=["temperature"])
+        .select(*events.payload, F.when(F.col("matched"), warning).alias("later"))
+        .before(earlier=nearest(F.col("later")))
+    )
+    is_alert = closer_than("earlier.ts", "later.ts", rules.alert_within) & is_rising()
+    is_warning = F.col("later").isNotNull()
+    return paired.select(*events.payload, is_warning.alias("is_warning"), is_alert.alias("is_alert"))
+
+
 def find_onsets(warnings: Timeline, quiet: timedelta = ONSET_QUIET) -> Timeline:
     """The warnings that are their rack's first, or at least `quiet` after its previous one."""
     linked = warnings.settled().lag(["previous"], ["ts"])

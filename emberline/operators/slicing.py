@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# A key is heavy if it has more rows than one core's share of the input, kept within these limits.
-# The setting replaces that rule by a fixed number of rows.
+# A key is heavy from half of one core's share of the rows on, kept within this range. The setting
+# replaces that rule by a fixed number of rows.
 HEAVY_ROWS_RANGE = (100_000, 10_000_000)
 HEAVY_ROWS_SETTING = "spark.emberline.heavyKeyRows"
 
@@ -36,8 +36,8 @@ class Cuts:
     `flooded` says that the copies of one row alone would fill a slice.
     """
 
-    key_hash: Column
-    position: Column
+    keys: Sequence[str]
+    order: Sequence[str]
     heavy_hashes: Sequence[int]
     table: DataFrame
     most_cuts: int
@@ -46,14 +46,17 @@ class Cuts:
     @property
     def is_heavy(self) -> Column:
         """Whether a row's key is cut. It reads keys only, so Spark pushes it below windows."""
-        return self.key_hash.isin(*self.heavy_hashes)
+        return _key_hash(self.keys).isin(*self.heavy_hashes)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of its key's cuts at or before it, by binary search."""
-        rows = rows.join(F.broadcast(self.table), self.key_hash == F.col("_key"), "left")
+        if self.keys:
+            rows = rows.join(F.broadcast(self.table), _key_hash(self.keys) == F.col("_key"), "left")
+        else:
+            rows = rows.withColumn("_cuts", self.table.select("_cuts").scalar())
         rows = rows.withColumn(SLICE, F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", F.col(SLICE) + (2**power - 1)) <= self.position
+            passed = F.get("_cuts", F.col(SLICE) + (2**power - 1)) <= F.struct(*self.order)
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
         return rows.drop("_key", "_cuts")
 
@@ -66,12 +69,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     wanted = min(SLICES_PER_HEAVY_KEY * SAMPLES_PER_SLICE, least_rows)
     fraction = wanted / least_rows
 
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-    position = F.struct(*order)
-    sample = rows.sample(fraction, seed=0).select(key_hash.alias("_key"), position.alias("_position"))
+    sample = rows.sample(fraction, seed=0).select(
+        _key_hash(keys).alias("_key"), F.struct(*order).alias("_position")
+    )
     total_weight, weight_of = _heaviest_keys(sample, wanted)
-    core_share = min(total_weight / spark.sparkContext.defaultParallelism, most_rows * fraction)
-    heavy_weight = max(wanted, core_share, total_weight / MAX_HEAVY_KEYS)
+    half_share = total_weight / spark.sparkContext.defaultParallelism / 2
+    heavy_weight = max(wanted, min(half_share, most_rows * fraction), total_weight / MAX_HEAVY_KEYS)
     heavy_hashes = [key for key, weight in weight_of.items() if weight >= heavy_weight]
     if not heavy_hashes:
         return None
@@ -81,8 +84,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     # Fixed as local data, so that a retried task sees the same cuts as its first attempt.
     fixed = spaced.toArrow()
     return Cuts(
-        key_hash=key_hash,
-        position=position,
+        keys=keys,
+        order=order,
         heavy_hashes=heavy_hashes,
         table=spark.createDataFrame(fixed, spaced.schema).select("_key", "_cuts"),
         most_cuts=max(fixed["cut_count"].to_pylist(), default=1),
@@ -90,6 +93,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     )
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
 def _heaviest_keys(sample: DataFrame, least_weight: int) -> tuple[int, dict[int, int]]:
     """The size of the sample, and the sampled rows of each key that could be heavy."""
     weights = sample.rollup("_key").count().where(F.col("count") >= least_weight)

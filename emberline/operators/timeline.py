@@ -23,6 +23,9 @@ class Timeline:
     are heavy, the windows run per slice of a key. What a slice needs from the others (their last
     rows, or their totals) is aggregated beforehand into one row per slice and joined to it. The
     number of slices is bounded, and so is that table.
+
+    `has_copies` says that copies of rows are yet to be dropped, and `is_stored` that the rows come
+    from a small stored table.
     """
 
     rows: DataFrame
@@ -30,6 +33,7 @@ class Timeline:
     order: tuple[str, ...]
     cuts: Cuts | None = None
     has_copies: bool = False
+    is_stored: bool = False
 
     @classmethod
     def of(
@@ -76,13 +80,13 @@ class Timeline:
 
         Otherwise each of them would compute the heavy keys again to aggregate their slices.
         """
-        return self if self.cuts is None else self.alike(materialized(self.frame()))
+        return self if self.cuts is None or self.is_stored else self.alike(self.frame())
 
     def alike(self, rows: DataFrame) -> Timeline:
-        """Order `rows` like these. They must have no copies, and no heavier keys than these."""
+        """Order `rows` derived from these, which have no copies and no heavier keys than these."""
         if self.cuts is None:
             return Timeline(rows, self.keys, self.order)
-        return Timeline.of(rows, self.keys, self.order)
+        return replace(Timeline.of(materialized(rows), self.keys, self.order), is_stored=True)
 
     def lag(self, names: Sequence[str], columns: Sequence[str]) -> Timeline:
         """Add a struct of `columns` per name: of the previous row, the one before it, and so on.

@@ -10,7 +10,7 @@ from emberline.plans import sql_parts as sql
 from emberline.sinks.writing import write_lines
 from emberline.sources.probes import probe_events
 from emberline.sources.tables import load
-from emberline.workspace import new_folder
+from emberline.workspace import materialized, new_folder
 
 
 def telemetry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ TELEMETRY_FIX_MERGE_SQL = f"WITH {sql.CORRECTED} SELECT * EXCLUDE (arrived_at) F
 def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each distinct event that has a rack and a measure as a line of text."""
     lines = load(spark, data_dir, "telemetry").select("seq", event_line().alias("line"))
-    printable = lines.dropna().distinct()
+    printable = materialized(lines.dropna().distinct())
     write_lines(printable, F.col("line"), new_folder(spark, "event-lines"))
     return printable
 

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default of 100, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

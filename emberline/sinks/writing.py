@@ -29,8 +29,8 @@ def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
-    """Replace the text files in `folder` by one `line` per row."""
-    rows.select(line).write.mode("overwrite").text(folder)
+    """Create `folder` with text files that hold one `line` per row."""
+    rows.select(line).write.text(folder)
 
 
 def appending(stream: DataFrame, output: str, table: str) -> DataStreamWriter:

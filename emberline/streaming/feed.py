@@ -31,29 +31,30 @@ def after_watermark(condition: Column, time: str) -> Column:
     return condition | F.col(time).isNull()
 
 
-def without_repeats(telemetry: DataFrame, keep: Column, disorder: timedelta = MINUTE) -> DataFrame:
-    """The rows that meet `keep`, each once, with a watermark on `arrived_at`.
+def without_repeats(telemetry: DataFrame, disorder: timedelta = MINUTE) -> DataFrame:
+    """The events, each once, with a watermark on `arrived_at`.
 
     Copies share their time of arrival, so an event is remembered only until the gateway's clock
     is `disorder` past it, however old its own time is.
     """
     tracked = telemetry.withWatermark("arrived_at", interval(disorder))
-    return tracked.where(after_watermark(keep, "arrived_at")).dropDuplicates(["seq", "arrived_at"])
+    events = tracked.where(after_watermark(is_event(), "arrived_at"))
+    return events.dropDuplicates(["seq", "arrived_at"])
 
 
 def archiver(telemetry: DataFrame, output: str) -> tuple[DataStreamWriter, DataStreamWriter]:
     """Queries that append each event once to `archive`, by UTC date, and the rest to `quarantine`."""
-    events = without_stray_measures(without_repeats(telemetry, is_event()))
+    events = without_stray_measures(without_repeats(telemetry))
     archive = appending(events.withColumn("event_date", utc_date("ts")), output, "archive")
-    rejected = rejected_rows(without_repeats(telemetry, ~is_event()))
-    return archive.partitionBy("event_date"), appending(rejected, output, "quarantine")
+    quarantine = appending(rejected_rows(telemetry), output, "quarantine")
+    return archive.partitionBy("event_date"), quarantine
 
 
 def delay_quantiles(
     telemetry: DataFrame, racks: DataFrame, width: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Per site and window of arrival, once it has closed: how late its events were."""
-    delays = without_repeats(telemetry.select("seq", "rack_id", "ts", "arrived_at"), is_event())
+    delays = without_repeats(telemetry.select("seq", "rack_id", "ts", "arrived_at"))
     delay_us = gap_us("ts", "arrived_at")
     shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
     totals = (

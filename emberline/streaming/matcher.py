@@ -21,7 +21,7 @@ from emberline.functions.times import micros, period_no, shifted
 from emberline.operators.patterns import Pattern
 
 # A period lasts this many time bounds. The rows of its last bound are also shown to the next one.
-BOUNDS_PER_PERIOD = 12
+BOUNDS_PER_PERIOD = 30
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 

@@ -23,12 +23,11 @@ from emberline.monitor import (
     monitored_events,
 )
 from emberline.operators.ranks import last_rows
-from emberline.sinks.batch_log import BatchLog
 from emberline.sources import tables
 from emberline.sources.tables import EVENT_COLUMNS
 from emberline.sources.telemetry import RACK, stamp_on_arrival
 from emberline.streaming.turns import TELEMETRY_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
-from emberline.workspace import materialized
+from emberline.workspace import materialized, one_row
 
 FLAGGED_WARNING_SCHEMA = f"{WARNING_SCHEMA}, is_alert BOOLEAN"
 PRINTED_SCHEMA = "record_type STRING, rack_id BIGINT, ts TIMESTAMP, seq BIGINT, line STRING"
@@ -36,16 +35,17 @@ PRINTED_SCHEMA = "record_type STRING, rack_id BIGINT, ts TIMESTAMP, seq BIGINT,
 _LIMITS_FEED = "limits"
 
 
-def new_warnings(turn: Turn, rules: Rules) -> DataFrame:
+def new_warnings(rows: DataFrame, turn: Turn, rules: Rules) -> DataFrame:
     """The warnings that a turn's events complete, with `is_alert`.
 
     Between turns, a rack needs at most its last event and its last warning.
     """
-    rows = turn.rows.select(*EVENT_COLUMNS)
-    events = monitored_events(turn.with_partial_matches("events", rows, rules.warning_within))
-    found = materialized(find_warnings(events, rules).frame())
-    warnings = events.alike(turn.with_partial_matches("warnings", found, rules.alert_within))
-    return flag_alerts(warnings, rules).where(turn.is_new).frame()
+    rows = rows.select(*EVENT_COLUMNS)
+    events = monitored_events(turn.with_tail("events", rows, rules.warning_within))
+    found = find_warnings(events, rules).frame().union(turn.recall("warnings", WARNING_SCHEMA))
+    warnings = materialized(flag_alerts(events.alike(found), rules).frame())
+    turn.remember_tail("warnings", warnings, rules.alert_within)
+    return warnings.where(turn.is_new)
 
 
 def live_monitor(
@@ -57,14 +57,14 @@ def live_monitor(
     The table `printed` holds each line with the event that raised it.
     """
 
-    def advance(turn: Turn) -> None:
+    def advance(rows: DataFrame, turn: Turn) -> None:
         is_warning = F.col("record_type") == WARNING
         line = F.when(is_warning, warning_line()).otherwise(alert_line()).alias("line")
-        records = as_records(new_warnings(turn, rules))
-        printed = materialized(records.select("record_type", *ALERT_COLUMNS, line))
-        turn.append(BatchLog(f"{output}/printed"), printed)
-        turn.append(BatchLog(f"{output}/warnings", "text"), printed.where(is_warning).select("line"))
-        turn.append(BatchLog(f"{output}/alerts", "text"), printed.where(~is_warning).select("line"))
+        records = as_records(new_warnings(rows, turn, rules))
+        printed = records.select("record_type", *ALERT_COLUMNS, line)
+        turn.append("printed", printed)
+        turn.append("warnings", printed.where(is_warning).select("line"), "text")
+        turn.append("alerts", printed.where(~is_warning).select("line"), "text")
         if echo:
             for row in printed.orderBy("ts", "seq", F.desc("record_type")).toLocalIterator():
                 print(row.line)
@@ -88,12 +88,12 @@ def event_time_monitor(
     into the same tables, and the stream starts from the partial matches that it leaves open.
     """
 
-    def advance(turn: Turn) -> None:
-        warnings = materialized(new_warnings(turn, rules))
-        heartbeat = warnings.sparkSession.range(0, 1, 1, 1).select(instant(turn.end_us).alias("ts"))
-        turn.append(BatchLog(f"{output}/warnings"), warnings)
-        turn.append(BatchLog(f"{output}/alerts"), warnings.where("is_alert").select(*ALERT_COLUMNS))
-        turn.append(BatchLog(f"{output}/feed"), warnings.unionByName(heartbeat, True))
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        warnings = new_warnings(rows, turn, rules)
+        heartbeat = one_row(rows.sparkSession, instant(turn.end_us).alias("ts"))
+        turn.append("warnings", warnings)
+        turn.append("alerts", warnings.where("is_alert").select(*ALERT_COLUMNS))
+        turn.append("feed", warnings.unionByName(heartbeat, True))
 
     job = TurnJob(advance, output)
     if history is not None:
@@ -114,19 +114,19 @@ def limit_monitor(
     rows with `valid_from` alone.
     """
 
-    def advance(turn: Turn) -> None:
+    def advance(rows: DataFrame, turn: Turn) -> None:
         is_change = F.col("feed") == _LIMITS_FEED
-        known = turn.rows.where(is_change).select("change_id", "rack_id", "ts", "threshold")
+        known = rows.where(is_change).select("change_id", "rack_id", "ts", "threshold")
         known = known.unionByName(turn.recall("limits", known.schema))
         # A remembered event is judged again, so the thresholds of its time must stay known.
         recent = turn.is_within(rules.warning_within)
         in_force = last_rows(known.where(~recent), RACK, ["ts", "change_id"])
         turn.remember("limits", in_force.unionByName(known.where(recent)))
 
-        rows = turn.rows.where(~is_change).select(*EVENT_COLUMNS)
-        events = turn.with_partial_matches("events", rows, rules.warning_within)
+        rows = rows.where(~is_change).select(*EVENT_COLUMNS)
+        events = turn.with_tail("events", rows, rules.warning_within)
         warnings = limit_warnings(events, known.withColumnRenamed("ts", "valid_from"), rules)
-        turn.append(BatchLog(f"{output}/warnings"), warnings.frame())
+        turn.append("warnings", warnings.frame())
 
     limits_feed = ordered_feed(changes.withColumnRenamed("valid_from", "ts"), _LIMITS_FEED)
     both = telemetry_feed(telemetry, allowed_delay).unionByName(limits_feed, True)
@@ -141,10 +141,10 @@ def catalog_monitor(
     The catalog is read again for each micro-batch, so a new rule needs no restart.
     """
 
-    def advance(turn: Turn) -> None:
-        rules = tables.read(turn.rows.sparkSession, "pattern_rules", rules_path)
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        rules = tables.read(rows.sparkSession, "pattern_rules", rules_path)
         depth, bound = catalog_reach(rules)
-        events = turn.with_partial_matches("events", turn.rows.select(*EVENT_COLUMNS), bound, depth)
-        turn.append(BatchLog(f"{output}/matches"), catalog_matches(events, rules).where(turn.is_new))
+        events = turn.with_tail("events", rows.select(*EVENT_COLUMNS), bound, depth)
+        turn.append("matches", catalog_matches(events, rules).where(turn.is_new))
 
     return TurnJob(advance, output).writer(telemetry_feed(telemetry, allowed_delay))

@@ -1,16 +1,15 @@
 """Play stored tables through streaming jobs, in the order in which their rows arrived."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberline.functions.times import END_OF_TIME_US, instant
+from emberline import files
+from emberline.functions.times import END_OF_TIME_US
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import run_together
 from emberline.workspace import new_folder
@@ -25,21 +24,42 @@ def run_available(*queries: DataStreamWriter) -> None:
         query.trigger(availableNow=True).start().awaitTermination()
 
 
+@dataclass(frozen=True)
+class _Schedule:
+    """`parts` stretches of `step_us` from `first_us` on; the outer two are open-ended."""
+
+    parts: int
+    first_us: int
+    step_us: int
+
+
 @dataclass(frozen=True)
 class _Feed:
     rows: DataFrame
     clock: str
-    inbox: BatchLog
-
-    def deliver(self, number: int, start_us: int, end_us: int) -> None:
-        clock, end = F.col(self.clock), instant(end_us)
-        heartbeat = self.rows.sparkSession.range(0, 1, 1, 1).select(end.alias(self.clock))
-        part = self.rows.where((clock >= instant(start_us)) & (clock < end))
-        self.inbox.append(part.unionByName(heartbeat, allowMissingColumns=True), number)
+    folder: str
+
+    def stage(self, schedule: _Schedule) -> None:
+        """Write all parts in one pass, each with a heartbeat for its end."""
+        part, last = F.col("part"), schedule.parts - 1
+        end_us = F.when(part < last, schedule.first_us + (part + 1) * schedule.step_us)
+        heartbeats = self.rows.sparkSession.range(schedule.parts, numPartitions=1).toDF("part")
+        heartbeats = heartbeats.withColumn(
+            self.clock, F.timestamp_micros(end_us.otherwise(END_OF_TIME_US))
+        )
+        elapsed_us = F.unix_micros(self.clock) - schedule.first_us
+        steps = F.call_function("div", elapsed_us, F.lit(schedule.step_us))
+        rows = self.rows.withColumn("part", F.least(F.greatest(steps, F.lit(0)), F.lit(last)))
+        both = rows.unionByName(heartbeats, allowMissingColumns=True)
+        both.write.partitionBy("part").parquet(f"{self.folder}/staged")
+
+    def deliver(self, part: int) -> None:
+        staged = f"{self.folder}/staged/part={part}"
+        files.publish(self.rows.sparkSession, staged, f"{self.folder}/inbox/batch-{part}")
 
 
 class Replay:
-    """Delivers tables to watched folders in at least `deliveries` parts.
+    """Delivers tables to watched folders in at least `deliveries` parts of equal duration.
 
     Like a gateway, it ends each part with a heartbeat that holds only the time. The last one says
     that the feed is over, which lets the jobs finish what is still open.
@@ -52,22 +72,25 @@ class Replay:
 
     def stream(self, rows: DataFrame, clock: str = "arrived_at") -> DataFrame:
         """The stream on which `rows` will appear in the order of their `clock` column."""
-        feed = _Feed(rows, clock, BatchLog(new_folder(self._spark, "inbox")))
+        feed = _Feed(rows, clock, new_folder(self._spark, "replay"))
         self._feeds.append(feed)
-        return feed.inbox.follow(self._spark, rows.schema)
+        return BatchLog(f"{feed.folder}/inbox").follow(self._spark, rows.schema)
 
     def run(self, *queries: DataStreamWriter) -> None:
         """Deliver everything. After each part the queries resume, catch up and stop."""
-        for number, span in enumerate(pairwise(self._borders())):
-            run_together(self._spark, [partial(feed.deliver, number, *span) for feed in self._feeds])
+        schedule = self._schedule(self._feeds[0])
+        run_together(self._spark, [partial(feed.stage, schedule) for feed in self._feeds])
+        for part in range(schedule.parts):
+            for feed in self._feeds:
+                feed.deliver(part)
             run_available(*queries)
 
-    def _borders(self) -> Sequence[int]:
-        """Times that cut the first feed's duration into equal parts."""
-        feed = self._feeds[0]
+    def _schedule(self, feed: _Feed) -> _Schedule:
         clock_us = F.unix_micros(feed.clock)
-        rows, first, last = feed.rows.agg(F.count(clock_us), F.min(clock_us), F.max(clock_us)).first()
+        extent = feed.rows.agg(F.count(clock_us), F.min(clock_us), F.max(clock_us))
+        rows, first_us, last_us = extent.first()
+        if rows == 0:
+            return _Schedule(parts=1, first_us=0, step_us=1)
         per_part = ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        parts = max(self._deliveries, math.ceil(rows / per_part)) if rows else 1
-        inner = [first + (last - first) * part // parts for part in range(1, parts)]
-        return [-END_OF_TIME_US, *inner, END_OF_TIME_US]
+        parts = max(self._deliveries, math.ceil(rows / per_part))
+        return _Schedule(parts, first_us, (last_us - first_us) // parts + 1)

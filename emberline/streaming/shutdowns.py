@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.conditions import ALLOWED_DELAY, HOT_TEMPERATURE, is_hot, is_thermal
 from emberline.functions.times import MICROSECOND, MINUTE, period_no, shifted
-from emberline.sinks.batch_log import BatchLog
 from emberline.streaming.turns import TELEMETRY_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
 
 CONTEXT_SCHEMA = (
@@ -33,14 +32,14 @@ def shutdown_context(
     until telemetry has passed it, and a hot event is kept only while a shutdown can still need it.
     """
 
-    def advance(turn: Turn) -> None:
-        hot = turn.rows.where(is_hot(threshold)).select("rack_id", "seq", "ts", "temperature")
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        hot = rows.where(is_hot(threshold)).select("rack_id", "seq", "ts", "temperature")
         hot = hot.union(turn.recall("hot", hot.schema)).distinct()
         turn.remember("hot", hot.where(turn.is_within(lookback + MICROSECOND)))
-        thermal = turn.rows.where(is_thermal()).select(
+        thermal = rows.where(is_thermal()).select(
             "shutdown_id", "rack_id", F.col("ts").alias("tripped_at")
         )
-        turn.append(BatchLog(f"{output}/context"), _with_events(thermal.distinct(), hot, lookback))
+        turn.append("context", _with_events(thermal.distinct(), hot, lookback))
 
     trips = shutdowns.select("shutdown_id", "rack_id", "cause", F.col("tripped_at").alias("ts"))
     both = telemetry_feed(telemetry, allowed_delay).unionByName(

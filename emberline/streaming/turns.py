@@ -11,9 +11,7 @@ Everything a turn writes is filed under its batch id and written once. When Spar
 micro-batch after a failure, the turn finds the same input and memory, and fills in what is missing.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -29,7 +27,7 @@ from emberline.operators.ranks import last_rows
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import run_together, write_once
 from emberline.sources.telemetry import EVENT_ORDER, RACK, is_heartbeat, rejection_reason
-from emberline.workspace import no_rows, scratch
+from emberline.workspace import cached, no_rows, scratch
 
 TELEMETRY_FEED = "telemetry"
 LATE, OUT_OF_ORDER = "late", "delivered out of order"
@@ -46,7 +44,8 @@ def telemetry_feed(telemetry: DataFrame, allowed_delay: timedelta = ALLOWED_DELA
     clock_us = F.unix_micros("arrived_at") - micros(allowed_delay)
     reason = F.coalesce(rejection_reason(), F.when(is_late(allowed_delay), LATE))
     # A rejected row waits for the clock as well, so that all its copies fall into one turn.
-    due_us = F.when(reason.isNull(), F.unix_micros("ts")).when(~is_heartbeat(), F.zeroifnull(clock_us))
+    due_us = F.when(reason.isNull(), F.unix_micros("ts"))
+    due_us = due_us.when(~is_heartbeat(), F.zeroifnull(clock_us))
     return telemetry.withColumns(
         {"feed": F.lit(TELEMETRY_FEED), "clock_us": clock_us, "due_us": due_us, "reason": reason}
     )
@@ -60,19 +59,17 @@ def ordered_feed(rows: DataFrame, name: str) -> DataFrame:
 
 
 class Turn:
-    """What a job sees of one micro-batch: the admitted `rows` from `start_us` up to `end_us`.
+    """One micro-batch's stretch of time, from `start_us` up to `end_us`, its memory and outputs.
 
     The writes that a job asks for run together when it returns.
     """
 
-    def __init__(
-        self, rows: DataFrame, span_us: tuple[int, int], batch_id: int, memory_folder: str
-    ) -> None:
-        self.rows = rows
+    def __init__(self, spark: SparkSession, span_us: tuple[int, int], batch_id: int, output: str):
         self.start_us, self.end_us = span_us
-        self.writes: list[Callable[[], None]] = []
+        self._spark = spark
         self._batch_id = batch_id
-        self._memory_folder = memory_folder
+        self._output = output
+        self._writes: list[Callable[[], None]] = []
 
     @property
     def is_new(self) -> Column:
@@ -85,44 +82,56 @@ class Turn:
 
     def recall(self, name: str, schema: StructType | str) -> DataFrame:
         """What the previous turn remembered under `name`."""
-        spark = self.rows.sparkSession
-        path = f"{self._memory_folder}/{self._batch_id - 1}/{name}"
-        return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
+        path = f"{_memory_folder(self._output, self._batch_id - 1)}/{name}"
+        if not files.exists(self._spark, path):
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(path)
 
     def remember(self, name: str, rows: DataFrame) -> None:
         """Keep `rows` for the next turn. Whatever a turn does not remember is forgotten."""
-        self.writes.append(partial(write_once, rows, f"{self._memory_folder}/{self._batch_id}/{name}"))
+        path = f"{_memory_folder(self._output, self._batch_id)}/{name}"
+        self.defer(partial(write_once, rows, path))
 
-    def append(self, log: BatchLog, rows: DataFrame) -> None:
-        """Add `rows` to an output."""
-        self.writes.append(partial(log.append, rows, self._batch_id))
+    def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Add `rows` to one of the job's outputs."""
+        log = BatchLog(f"{self._output}/{table}", file_format)
+        self.defer(partial(log.append, rows, self._batch_id))
 
-    def with_partial_matches(
-        self, name: str, rows: DataFrame, bound: timedelta, depth: int = 1
-    ) -> DataFrame:
-        """`rows`, preceded by each rack's last `depth` rows of earlier turns.
+    def defer(self, write: Callable[[], None]) -> None:
+        """Run `write` with the turn's other writes. Running it twice must do no harm."""
+        self._writes.append(write)
 
-        A row is forgotten once `bound` has passed, when no match that includes it can complete.
-        """
+    def finish(self) -> None:
+        """Run all writes."""
+        run_together(self._spark, self._writes)
+
+    def remember_tail(self, name: str, rows: DataFrame, bound: timedelta, depth: int = 1) -> None:
+        """Remember each rack's last `depth` rows, as partial matches, until `bound` has passed."""
+        self.remember(name, last_rows(rows.where(self.is_within(bound)), RACK, EVENT_ORDER, depth))
+
+    def with_tail(self, name: str, rows: DataFrame, bound: timedelta, depth: int = 1) -> DataFrame:
+        """`rows` preceded by the tail that earlier turns left; their own tail is remembered."""
         continued = rows.unionByName(self.recall(name, rows.schema))
-        self.remember(name, last_rows(continued.where(self.is_within(bound)), RACK, EVENT_ORDER, depth))
+        self.remember_tail(name, continued, bound, depth)
         return continued
 
 
 class TurnJob:
-    """A streaming job that calls `advance` with each turn and keeps its files under `output`.
+    """A streaming job that calls `advance` with each turn's rows, and keeps files under `output`.
 
     Its input has the columns `feed`, `clock_us`, `due_us` (null for heartbeats) and `reason` (null
     for admitted rows). Rows that are not admitted go to the outputs `late` and `quarantine`.
     """
 
     def __init__(
-        self, advance: Callable[[Turn], None], output: str, feeds: Sequence[str] = (TELEMETRY_FEED,)
+        self,
+        advance: Callable[[DataFrame, Turn], None],
+        output: str,
+        feeds: Sequence[str] = (TELEMETRY_FEED,),
     ) -> None:
         self._advance = advance
         self._output = output
         self._feeds = feeds
-        self._memory_folder = f"{output}/memory"
         self._own_batches: set[int] = set()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -138,37 +147,36 @@ class TurnJob:
         spark = batch.sparkSession
         if files.exists(spark, self._clocks_file(batch_id)):
             return
-        if not files.exists(spark, f"{self._memory_folder}/{batch_id}"):
+        if not files.exists(spark, _memory_folder(self._output, batch_id)):
             self._own_batches.add(batch_id)
 
         previous = self._previous_clocks(spark, batch_id)
-        seen = dict(batch.groupBy("feed").max("clock_us").dropna().collect())
-        clocks = {feed: max(clock, seen.get(feed, clock)) for feed, clock in previous.items()}
-        with scratch(spark):
-            turn = self._open_turn(batch.drop("clock_us"), batch_id, previous, clocks)
-            self._advance(turn)
-            run_together(spark, turn.writes)
+        with cached(batch), scratch(spark):
+            seen = dict(batch.groupBy("feed").max("clock_us").dropna().collect())
+            clocks = {feed: max(clock, seen.get(feed, clock)) for feed, clock in previous.items()}
+            span_us = min(previous.values()), min(clocks.values())
+            turn = Turn(spark, span_us, batch_id, self._output)
+            self._advance(self._release(batch.drop("clock_us"), turn), turn)
+            turn.finish()
         files.write_json(spark, self._clocks_file(batch_id), clocks)
 
         if batch_id - 1 in self._own_batches:
-            files.remove_own(spark, f"{self._memory_folder}/{batch_id - 1}")
+            files.remove_own(spark, _memory_folder(self._output, batch_id - 1))
             self._own_batches.remove(batch_id - 1)
 
-    def _open_turn(
-        self, batch: DataFrame, batch_id: int, previous: Mapping[str, int], clocks: Mapping[str, int]
-    ) -> Turn:
-        turn = Turn(batch, (min(previous.values()), min(clocks.values())), batch_id, self._memory_folder)
+    @staticmethod
+    def _release(batch: DataFrame, turn: Turn) -> DataFrame:
+        """The admitted rows that are due in `turn`. The others wait or are set aside."""
         due_us, reason = F.col("due_us"), F.col("reason")
         waiting = batch.unionByName(turn.recall("waiting", batch.schema))
         turn.remember("waiting", waiting.where(due_us >= turn.end_us))
 
         overtaken = F.when(due_us < turn.start_us, OUT_OF_ORDER)
-        due = waiting.where(due_us < turn.end_us).withColumn("reason", F.coalesce(reason, overtaken))
-        due = due.drop("due_us")
-        turn.append(BatchLog(f"{self._output}/late"), due.where(reason == LATE).distinct())
-        turn.append(BatchLog(f"{self._output}/quarantine"), due.where(reason != LATE).distinct())
-        turn.rows = due.where(reason.isNull()).drop("reason")
-        return turn
+        due = waiting.where(due_us < turn.end_us)
+        due = due.withColumn("reason", F.coalesce(reason, overtaken)).drop("due_us")
+        turn.append("late", due.where(reason == LATE).distinct())
+        turn.append("quarantine", due.where(reason != LATE).distinct())
+        return due.where(reason.isNull()).drop("reason")
 
     def _previous_clocks(self, spark: SparkSession, batch_id: int) -> dict[str, int]:
         if batch_id <= 0 and not files.exists(spark, self._clocks_file(batch_id - 1)):
@@ -176,4 +184,8 @@ class TurnJob:
         return files.read_json(spark, self._clocks_file(batch_id - 1))
 
     def _clocks_file(self, batch_id: int) -> str:
-        return f"{self._memory_folder}/{batch_id}/clocks.json"
+        return f"{_memory_folder(self._output, batch_id)}/clocks.json"
+
+
+def _memory_folder(output: str, batch_id: int) -> str:
+    return f"{output}/memory/{batch_id}"

@@ -14,7 +14,6 @@ from emberline.operators.patterns import mark_matches
 from emberline.operators.ranks import last_rows
 from emberline.operators.spacing import spaced_apart
 from emberline.operators.timeline import Timeline
-from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.versioned import VersionedTable
 from emberline.sources.tables import EVENT_COLUMNS
 from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline
@@ -36,11 +35,11 @@ def pager(
 ) -> DataStreamWriter:
     """Append to `outbox` a rack's first alert, then each that is `wait` after the last one paged."""
 
-    def advance(turn: Turn) -> None:
-        alerts = new_warnings(turn, rules).where("is_alert").select(*WARNING_COLUMNS)
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        alerts = new_warnings(rows, turn, rules).where("is_alert").select(*WARNING_COLUMNS)
         candidates = alerts.union(turn.recall("pages", WARNING_SCHEMA))
         pages = spaced_apart(candidates, RACK, EVENT_ORDER, wait)
-        turn.append(BatchLog(f"{output}/outbox"), pages.where(turn.is_new))
+        turn.append("outbox", pages.where(turn.is_new))
         turn.remember("pages", last_rows(pages.where(turn.is_within(wait)), RACK, EVENT_ORDER))
 
     return TurnJob(advance, output).writer(telemetry_feed(telemetry, allowed_delay))
@@ -58,9 +57,9 @@ def alarm_switcher(
     The gap between the threshold and `off_below` keeps the alarm from flapping.
     """
 
-    def advance(turn: Turn) -> None:
-        rows = turn.rows.select(*EVENT_COLUMNS)
-        events = turn.with_partial_matches("events", rows, rules.warning_within)
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        rows = rows.select(*EVENT_COLUMNS)
+        events = turn.with_tail("events", rows, rules.warning_within)
         # An alarm that is on enters its rack's sequence at its own time, ahead of all these events.
         still_on = turn.recall("alarms", "rack_id BIGINT, ts TIMESTAMP, alarm_on BOOLEAN")
         both = events.unionByName(still_on, allowMissingColumns=True)
@@ -75,7 +74,7 @@ def alarm_switcher(
         )
         changes = requests.where(F.col("alarm_on") != F.coalesce("was_on", F.lit(False)))
         switches = materialized(changes.frame(*ALERT_COLUMNS, "temperature", "alarm_on"))
-        turn.append(BatchLog(f"{output}/switches"), switches.where(turn.is_new))
+        turn.append("switches", switches.where(turn.is_new))
         latest = last_rows(switches, RACK, EVENT_ORDER)
         turn.remember("alarms", latest.where("alarm_on").select(*still_on.columns))
 
@@ -94,8 +93,8 @@ def partial_match_tracker(
     """
     bound = rules.warning_within
 
-    def advance(turn: Turn) -> None:
-        rows = turn.rows.select(*ALERT_COLUMNS, is_hot(rules.threshold).alias("hot"))
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        rows = rows.select(*ALERT_COLUMNS, is_hot(rules.threshold).alias("hot"))
         events = event_timeline(rows.union(turn.recall("open", rows.schema)), "hot")
         opened = materialized(events.after(next=nearest(F.struct("ts", "hot"))).where("hot").frame())
 
@@ -106,7 +105,7 @@ def partial_match_tracker(
         closed = opened.where(~is_open).select(
             *ALERT_COLUMNS, outcome.alias("outcome"), closed_at.alias("closed_at")
         )
-        turn.append(BatchLog(f"{output}/outcomes"), closed)
+        turn.append("outcomes", closed)
         turn.remember("open", opened.where(is_open).select(*rows.columns))
 
     return TurnJob(advance, output).writer(telemetry_feed(telemetry, allowed_delay))
@@ -129,8 +128,8 @@ def silence_detector(
     """
     silences = silence_table(telemetry.sparkSession, output)
 
-    def advance(turn: Turn) -> None:
-        rows = turn.rows.select(*ALERT_COLUMNS, F.lit(False).alias("reported"))
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        rows = rows.select(*ALERT_COLUMNS, F.lit(False).alias("reported"))
         events = event_timeline(rows.union(turn.recall("last", rows.schema)), "reported")
         linked = events.after(resumed_at=nearest(F.col("ts")))
         pauses = materialized(linked.where(~closer_than("ts", "resumed_at", quiet)).frame())
@@ -144,6 +143,6 @@ def silence_detector(
         news = pauses.where(is_silent & ~(is_last & F.col("reported"))).select(
             "rack_id", F.col("seq").alias("last_seq"), F.col("ts").alias("last_seen"), "resumed_at"
         )
-        turn.writes.append(lambda: silences.upsert(news, ["last_seq"]))
+        turn.defer(lambda: silences.upsert(news, ["last_seq"]))
 
     return TurnJob(advance, output).writer(telemetry_feed(telemetry, allowed_delay))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberline import files
@@ -60,6 +60,21 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         files.remove_own(spark, folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached for the actions inside the `with` block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A single row of constant `columns`."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
