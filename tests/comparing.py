@@ -37,6 +37,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     return actual.num_rows
 
 
+def naive_rows(result: DataFrame) -> list[tuple]:
+    """The rows as DuckDB would give them, with times in UTC and without a zone."""
+    return [tuple(row.values()) for row in _comparable(result.toArrow()).to_pylist()]
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """Times without a zone, and rows sorted by the exact columns first."""
     columns = {

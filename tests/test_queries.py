@@ -2,19 +2,46 @@
 
 import pytest
 
-from emberline.plans import live
 from emberline.plans.index import QUERIES, sql_of
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name in QUERIES if sql_of(name)]
-STATED_BATCH = [name for name in STATED if QUERIES[name].__module__ != live.__name__]
 
 
-@pytest.mark.parametrize("name", STATED_BATCH)
-def test_query_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), sql_of(name), sample_dir) > 0
+def thorough_except(*always: str) -> list:
+    marks = {name: [] if name in always else [pytest.mark.thorough] for name in STATED}
+    return [pytest.param(name, marks=marks[name]) for name in STATED]
+
+
+def assert_query_matches(spark, name: str, data_dir: str) -> None:
+    assert assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_odd_tables_cut_into_slices(spark, sliced, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(name), odd_dir) > 0
+def test_on_odd_tables(spark, odd_dir, name):
+    assert_query_matches(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    thorough_except(
+        "temperature_alerts",
+        "temperature_jumps",
+        "rack_limit_alerts",
+        "event_time_watermark",
+        "threshold_sweep",
+        "stream_history_handover",
+    ),
+)
+def test_on_odd_tables_cut_into_slices(spark, sliced, odd_dir, name):
+    assert_query_matches(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    thorough_except(
+        "temperature_alerts", "monitoring_job", "telemetry_scan", "console_replay_job", "rule_matches"
+    ),
+)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_query_matches(spark, name, sample_dir)
