@@ -1,4 +1,4 @@
-"""How heat moves between racks along the surveyed flows of exhaust air."""
+"""How heat moves between racks along the known flows of exhaust air."""
 
 from datetime import timedelta
 
@@ -16,6 +16,7 @@ from emberline.monitor import (
     monitored_events,
 )
 from emberline.operators import graphs
+from emberline.operators.joins import lookup
 from emberline.sources.telemetry import EVENT_ORDER, distinct_events, is_event
 from emberline.workspace import materialized
 
@@ -37,7 +38,7 @@ def heat_clusters(
     )
     members = graphs.connected_components(alerted, between_alerted, window)
     sizes = members.groupBy(*window, "component").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, [*window, "component"]).select(
+    return lookup(members, sizes, [*window, "component"]).select(
         *window,
         F.col("node").alias("rack_id"),
         F.col("component").alias("cluster_rack_id"),
@@ -46,7 +47,10 @@ def heat_clusters(
 
 
 def spread_roots(
-    telemetry: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES, span: timedelta = ONSET_QUIET
+    telemetry: DataFrame,
+    links: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    span: timedelta = ONSET_QUIET,
 ) -> DataFrame:
     """Trace each onset of warnings upstream, from parent to parent, to where the heat began.
 
@@ -72,7 +76,10 @@ def travel_times(shutdowns: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def heat_load(
-    telemetry: DataFrame, links: DataFrame, threshold: float = HOT_TEMPERATURE, passed_on: float = 0.5
+    telemetry: DataFrame,
+    links: DataFrame,
+    threshold: float = HOT_TEMPERATURE,
+    passed_on: float = 0.5,
 ) -> DataFrame:
     """Each rack's own load, 1 plus its hot events, and its total with what the air brings.
 
@@ -82,7 +89,7 @@ def heat_load(
         raise ValueError("passed_on must be at least 0 and below 1")
     usable = _edges(links).where(is_finite("air_share") & (F.col("air_share") > 0))
     outflow = usable.groupBy("src").agg(F.sum("air_share").alias("outflow"))
-    weighted = usable.join(outflow, "src").withColumn(
+    weighted = lookup(usable, outflow, ["src"]).withColumn(
         "weight", passed_on * (F.col("air_share") / F.col("outflow"))
     )
     hot = distinct_events(telemetry.where(is_hot(threshold)), "rack_id")
@@ -110,7 +117,8 @@ def _parents(onsets: DataFrame, links: DataFrame, span: timedelta) -> DataFrame:
     offers = (
         onsets.withColumnRenamed("rack_id", "src")
         .join(_edges(links).select("src", "dst").distinct(), "src")
-        .select(F.col("dst").alias("rack_id"), period.alias("period"), F.struct(*EVENT_ORDER).alias("by"))
+        .select("dst", period, F.struct(*EVENT_ORDER))
+        .toDF("rack_id", "period", "by")
     )
     return (
         onsets.withColumn("period", F.explode(F.array(period - 1, period)))

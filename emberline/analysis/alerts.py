@@ -14,12 +14,12 @@ from emberline.monitor import (
     find_warnings,
     flag_alerts,
     is_rising,
-    judge_events,
     monitor,
     monitored_events,
+    warning_average,
 )
 from emberline.operators.folds import nearest
-from emberline.operators.patterns import Pattern, find_matches
+from emberline.operators.patterns import Pattern, find_matches, mark_matches
 from emberline.operators.ranges import lowest_covering
 from emberline.operators.timeline import Timeline
 from emberline.sources.inventory import with_rack_columns
@@ -63,13 +63,15 @@ def alert_recovery(
 ) -> DataFrame:
     """Each alert with its rack's next cool reading; `overdue` unless it comes before `deadline`."""
     is_cool = below(finite_temperature(), rules.threshold)
-    alerts = (
-        judge_events(monitored_events(telemetry), rules)
-        .where(F.col("is_alert") | is_cool)
-        .select("is_alert")
-        .after(recovery=nearest(F.when(~F.col("is_alert"), F.struct(*EVENT_ORDER))))
-        .where("is_alert")
+    warnings = (
+        mark_matches(monitored_events(telemetry), rules.warning_pattern, ["temperature"])
+        .where(F.col("matched") | is_cool)
+        .select("matched", warning_average().alias("average_temperature"))
+        .after(recovery=nearest(F.when(~F.col("matched"), F.struct(*EVENT_ORDER))))
+        .where("matched")
+        .select("average_temperature", "recovery")
     )
+    alerts = flag_alerts(warnings, rules).where("is_alert")
     return alerts.frame(
         *ALERT_COLUMNS,
         F.col("recovery.seq").alias("recovery_seq"),
@@ -95,7 +97,8 @@ def aisle_alert_pairs(
 ) -> DataFrame:
     """Adjacent alerts of an aisle that come from different racks `within` a bound."""
     located = with_rack_columns(_alerts(telemetry, rules), racks, "aisle_id")
-    by_aisle = Timeline.of(materialized(located.dropna(subset="aisle_id")), ["aisle_id"], EVENT_ORDER)
+    located = materialized(located.dropna(subset="aisle_id"))
+    by_aisle = Timeline.of(located, ["aisle_id"], EVENT_ORDER)
     pairs = find_matches(by_aisle, Pattern({"first": None, "second": None}, within))
     return pairs.where(F.col("first.rack_id") != F.col("rack_id")).frame(
         "aisle_id",
@@ -112,7 +115,8 @@ def muted_alerts(
     covered = lowest_covering(
         _alerts(telemetry, rules), maintenance, RACK, "ts", ("starts_at", "ends_at"), "window_id"
     )
-    return covered.select(*ALERT_COLUMNS, F.col("window_id").isNotNull().alias("muted"), "window_id")
+    muted = F.col("window_id").isNotNull()
+    return covered.select(*ALERT_COLUMNS, muted.alias("muted"), "window_id")
 
 
 def _alerts(telemetry: DataFrame, rules: Rules) -> DataFrame:

@@ -1,24 +1,32 @@
-"""Evaluate a table of user-defined sequence rules, many of them in one pass over the events."""
+"""Evaluate a table of user-defined sequence rules, many of them in one pass over the events.
 
-from collections.abc import Sequence
+Each rule of a pass gets one bit. For every distance from the end of a match, an event has a mask
+of the rules that accept it there. A rule's steps end at an event if its bit is set in that event's
+mask for distance 0, in the previous event's mask for distance 1, and so on.
+"""
+
+import math
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import batched
-from operator import and_
+from operator import eq, ge, lt
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberline.functions.conditions import at_least, below, own_measure
-from emberline.functions.times import closer_than
+from emberline.functions.conditions import own_measure
+from emberline.functions.times import gap_us
 from emberline.operators.timeline import Timeline
 from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline
 from emberline.workspace import no_rows
 
 MATCH_SCHEMA = "rule_id BIGINT, rack_id BIGINT, ts TIMESTAMP, seq BIGINT, first_seq BIGINT"
 
-# Rules become column expressions. A larger catalog is fetched and evaluated in several passes.
-RULES_PER_PASS = 64
+# The bits of a mask. A larger catalog is fetched and evaluated in several passes.
+RULES_PER_PASS = 63
+
+_ANY_EVENT = Row(kind=None, low=None, high=None)
 
 
 def active_rules(rules: DataFrame) -> DataFrame:
@@ -34,7 +42,8 @@ def catalog_reach(rules: DataFrame) -> tuple[int, timedelta]:
 
 def catalog_matches(telemetry: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per active rule and stretch of adjacent events that fits its steps in time."""
-    events = event_timeline(telemetry, "kind", own_measure().alias("measure"))
+    measure = F.nanvl(own_measure(), F.lit(None))
+    events = event_timeline(telemetry, "kind", measure.alias("measure"))
     pages = batched(active_rules(rules).toLocalIterator(), RULES_PER_PASS)
     found = [_matches_of(events, page) for page in pages]
     if not found:
@@ -43,27 +52,58 @@ def catalog_matches(telemetry: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _matches_of(events: Timeline, rules: Sequence[Row]) -> DataFrame:
-    fields = [*EVENT_ORDER, "kind", "measure"]
-    names = [f"back_{distance}" for distance in range(max(len(rule.steps) for rule in rules))]
-    recent = events.lag(names[1:], fields).with_columns(back_0=F.struct(*fields))
-    first_seqs = F.array(*[_first_seq(rule, [F.col(name) for name in names]) for rule in rules])
-    tried = recent.frame(*RACK, *EVENT_ORDER, F.posexplode(first_seqs).alias("index", "first_seq"))
-    rule_id = F.lit([rule.rule_id for rule in rules])[F.col("index")].cast("long")
-    return tried.where(F.col("first_seq").isNotNull()).select(
-        rule_id.alias("rule_id"), *RACK, *EVENT_ORDER, "first_seq"
+    distances = range(max(len(rule.steps) for rule in rules))
+    masks = {f"mask_{distance}": _accepting_rules(rules, distance) for distance in distances}
+    names = [f"back_{distance}" for distance in distances]
+    fields = [*EVENT_ORDER, *masks]
+    recent = events.with_columns(**masks).lag(names[1:], fields)
+    recent = recent.with_columns(back_0=F.struct(*fields))
+
+    # Before a rack's first event every rule passes here, and those that reach so far have no time.
+    in_place = [F.coalesce(f"back_{back}.mask_{back}", F.lit(-1)) for back in distances]
+    ended = recent.frame(
+        *RACK,
+        *EVENT_ORDER,
+        reduce(lambda left, right: left.bitwiseAND(right), in_place).alias("ended"),
+        F.array(*[f"{name}.ts" for name in names]).alias("times"),
+        F.array(*[f"{name}.seq" for name in names]).alias("seqs"),
+    )
+    described = [
+        F.struct(
+            F.lit(bit).alias("bit"),
+            F.lit(rule.rule_id).cast("long").alias("rule_id"),
+            F.lit(len(rule.steps) - 1).alias("reach"),
+            F.lit(rule.within_ms * 1000).cast("long").alias("within_us"),
+        )
+        for bit, rule in enumerate(rules)
+    ]
+    return (
+        ended.where(F.col("ended") != 0)
+        .select("*", F.inline(F.array(*described)))
+        .where(F.bit_get("ended", "bit") == 1)
+        .where(gap_us(F.get("times", "reach"), "ts") < F.col("within_us"))
+        .select("rule_id", *RACK, *EVENT_ORDER, F.get("seqs", "reach").alias("first_seq"))
     )
 
 
-def _first_seq(rule: Row, newest_first: Sequence[Column]) -> Column:
-    """The `seq` at which the rule's match begins if one ends at this event, else null."""
-    stretch = newest_first[: len(rule.steps)][::-1]
-    checks = [closer_than(stretch[0]["ts"], "ts", timedelta(milliseconds=rule.within_ms))]
-    for step, event in zip(rule.steps, stretch, strict=True):
-        kind, low, high = step or (None, None, None)
-        if kind is not None:
-            checks.append(event["kind"] == kind)
-        if low is not None:
-            checks.append(at_least(event["measure"], low))
-        if high is not None:
-            checks.append(below(event["measure"], high))
-    return F.when(reduce(and_, checks), stretch[0]["seq"])
+def _accepting_rules(rules: Sequence[Row], distance: int) -> Column:
+    """The mask of the rules that accept an event `distance` places before their last step."""
+    steps = [rule.steps[-1 - distance] if distance < len(rule.steps) else None for rule in rules]
+    kinds, lows, highs = zip(*(step or _ANY_EVENT for step in steps), strict=True)
+    measure = F.col("measure")
+    in_band = _meeting(measure, ge, lows).bitwiseAND(_meeting(measure, lt, highs))
+    return _meeting(F.col("kind"), eq, kinds).bitwiseAND(in_band)
+
+
+def _meeting(value: Column, meets: Callable, demands: Sequence[str | float | None]) -> Column:
+    """The mask of the demands that `value` meets. None demands nothing, and NaN is never met."""
+
+    def bits_of(wanted: str | float | None) -> Column:
+        bits = (1 << bit for bit, demand in enumerate(demands) if demand == wanted)
+        return F.lit(sum(bits)).cast("long")
+
+    mask = bits_of(None)
+    for demand in dict.fromkeys(demands):
+        if demand is not None and not (isinstance(demand, float) and math.isnan(demand)):
+            mask = mask.bitwiseOR(F.when(meets(value, demand), bits_of(demand)).otherwise(0))
+    return mask

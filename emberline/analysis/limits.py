@@ -36,7 +36,9 @@ def limit_history(changes: DataFrame, default: float = HOT_TEMPERATURE) -> DataF
     return periods.frame("rack_id", "valid_from", "valid_to", "threshold", "change_id")
 
 
-def limit_warnings(telemetry: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> Timeline:
+def limit_warnings(
+    telemetry: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> Timeline:
     """Warnings with each event judged by the `threshold` that its rack had at its time.
 
     The threshold of `rules` applies where no change does.

@@ -48,7 +48,8 @@ def hot_pair_counts(telemetry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """For each hot reading, how many earlier ones lie within the warning bound, adjacent or not."""
     hot = telemetry.where(is_event() & is_hot(rules.threshold)).select(*RACK, *EVENT_ORDER)
     folds = {"partners": tally(), "earliest": lowest(F.struct(*EVENT_ORDER))}
-    counted = trailing_folds(hot, hot, RACK, EVENT_ORDER, rules.warning_within, folds, with_ties=True)
+    span = rules.warning_within
+    counted = trailing_folds(hot, hot, RACK, EVENT_ORDER, span, folds, with_ties=True)
     return counted.where(F.col("partners") > 0).select(
         *hot.columns, "partners", F.col("earliest.seq").alias("first_partner_seq")
     )

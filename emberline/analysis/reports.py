@@ -12,6 +12,7 @@ from emberline.functions.conditions import HOT_TEMPERATURE, is_hot
 from emberline.functions.times import HOUR, MICROSECOND, gap_us, period_start, utc_date
 from emberline.monitor import DEFAULT_RULES, Rules, judge_events, monitored_events
 from emberline.operators.folds import lowest, tally
+from emberline.operators.joins import lookup
 from emberline.operators.ranges import trailing_folds
 from emberline.operators.ranks import order_statistic
 from emberline.sources.inventory import with_rack_columns
@@ -106,7 +107,7 @@ def aisle_hot_spots(
     width: timedelta = timedelta(minutes=5),
     min_racks: int = 3,
 ) -> DataFrame:
-    """Each rack's hot peak per window beside its aisle's median peak; `aisle_wide` if that is hot."""
+    """Each rack's hot peak per window beside its aisle's median; `aisle_wide` if that is hot."""
     peaks = (
         telemetry.where(is_reading())
         .groupBy("rack_id", period_start("ts", width).alias("window_start"))
@@ -120,8 +121,7 @@ def aisle_hot_spots(
         .where(F.col("reporting_racks") >= min_racks)
     )
     return (
-        peaks.where(F.col("peak_temperature") >= threshold)
-        .join(medians, aisle)
+        lookup(peaks.where(F.col("peak_temperature") >= threshold), medians, aisle)
         .select("rack_id", *aisle, "peak_temperature", "reporting_racks", "aisle_median")
         .withColumn("aisle_wide", F.col("aisle_median") >= threshold)
     )

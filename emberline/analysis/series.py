@@ -114,7 +114,8 @@ def time_above_threshold(
     held = reading_timeline(telemetry).after(next_ts=nearest(F.col("ts")))
     held = held.with_columns(until=F.least("next_ts", shifted("ts", max_hold))).frame()
     hours = F.sequence(period_no("ts", HOUR), period_no("until", HOUR))
-    overlap_us = gap_us(F.greatest("ts", "hour_start"), F.least("until", shifted("hour_start", HOUR)))
+    hour_end = shifted("hour_start", HOUR)
+    overlap_us = gap_us(F.greatest("ts", "hour_start"), F.least("until", hour_end))
     pieces = (
         held.withColumn("hour", F.explode(hours))
         .withColumn("hour_start", F.timestamp_micros(F.col("hour") * micros(HOUR)))

@@ -20,7 +20,7 @@ from emberline.monitor import (
 from emberline.operators.folds import nearest
 from emberline.operators.patterns import mark_matches
 from emberline.sources.telemetry import distinct_events, event_timeline
-from emberline.workspace import one_row
+from emberline.workspace import constant_rows
 
 THRESHOLDS = (90, 95, 100, 105, 110)
 BOUNDS_S = (5, 10, 20)
@@ -55,10 +55,11 @@ def threshold_sweep(
     )
     pairs = mark_matches(warnings, loosest.alert_pattern, ["average_temperature"]).frame()
     is_alert = is_rising() & (gap_us("earlier.ts", "ts") < 2 * bound_us)
+    every_setting = constant_rows(telemetry.sparkSession, F.inline(settings))
     counts = (
         pairs.groupBy("rack_id", "threshold", "bound_s")
         .agg(F.count("*").alias("warnings"), F.count_if(is_alert).alias("alerts"))
-        .unionByName(one_row(telemetry.sparkSession).select(F.inline(settings)), True)
+        .unionByName(every_setting, allowMissingColumns=True)
     )
     return counts.groupBy("threshold", "bound_s").agg(
         F.zeroifnull(F.sum("warnings")).alias("warnings"),
@@ -97,10 +98,11 @@ def lateness_impact(
     late = distinct_events(telemetry.where(is_late(min(delays))), "ts", "arrived_at")
     too_late = gap_us("ts", "arrived_at") > F.col("delay_s").cast("long") * micros(SECOND)
     drops = late.select("*", each_delay).select("delay_s", too_late.alias("dropped_events"))
-    every_delay = one_row(telemetry.sparkSession).select(each_delay).select("delay_s")
+    every_delay = constant_rows(telemetry.sparkSession, each_delay).select("delay_s")
 
-    flags = drops.unionByName(differences, True).unionByName(every_delay, True)
-    return flags.groupBy("delay_s").agg(*[F.count_if(name).alias(name) for name in flags.columns[1:]])
+    flags = drops.unionByName(differences, allowMissingColumns=True)
+    counts = [F.count_if(name).alias(name) for name in flags.drop("delay_s").columns]
+    return flags.unionByName(every_delay, allowMissingColumns=True).groupBy("delay_s").agg(*counts)
 
 
 def _warnings_per_variant(

@@ -77,7 +77,8 @@ def unstable_voltage(telemetry: DataFrame, within: timedelta = timedelta(seconds
 def is_unstable(events: pd.DataFrame) -> pd.Series:
     """Whether each event is a finite power reading outside the stable band."""
     voltage = events["voltage"]
-    return (events["kind"] == POWER) & np.isfinite(voltage) & ~voltage.between(STABLE_LOW, STABLE_HIGH)
+    is_measured = (events["kind"] == POWER) & np.isfinite(voltage)
+    return is_measured & ~voltage.between(STABLE_LOW, STABLE_HIGH)
 
 
 def voltage_swing(matches: pd.DataFrame) -> pd.DataFrame:

@@ -43,9 +43,8 @@ def sample_racks(
     drawn = numbered(Timeline.of(lots, ["site"], ["lot", "rack_id"]), "place").after(rest=tally())
     site_racks = F.col("place") + F.zeroifnull("rest")
     wanted = F.greatest(F.lit(1), F.round(site_racks * share))
-    chosen = materialized(
-        drawn.where(F.col("place") <= wanted).frame("rack_id", "site", site_racks.alias("site_racks"))
-    )
+    winners = drawn.where(F.col("place") <= wanted)
+    chosen = materialized(winners.frame("rack_id", "site", site_racks.alias("site_racks")))
 
     sample = events.join(chosen, "rack_id", "left_semi").select(*telemetry.columns).distinct()
     path = f"{output}/sample"

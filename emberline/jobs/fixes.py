@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import utc_hour_label
+from emberline.operators.ranks import last_rows
 from emberline.sinks.versioned import VersionedTable
 from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
 from emberline.workspace import materialized, scratch
@@ -48,7 +49,8 @@ class TelemetryTable:
     def create(self, telemetry: DataFrame) -> None:
         """Fill the table with the distinct rows of `telemetry`, unless it exists."""
         if not self._rows.exists():
-            self._rows.replace(telemetry.select(*EVENT_COLUMNS).distinct())
+            rows = telemetry.select(*EVENT_COLUMNS)
+            self._rows.replace(rows.distinct(), self._rows.partitions_of(rows))
 
     def read(self) -> DataFrame:
         """The current events, each with the `fix_id` applied to it, if any."""
@@ -69,6 +71,5 @@ class TelemetryTable:
 
 
 def _latest_per_event(versions: DataFrame) -> DataFrame:
-    row = F.struct(*EVENT_COLUMNS, *_FIX_COLUMNS)
-    latest = versions.groupBy("seq").agg(F.max_by(row, F.struct("issued_at", "fix_id")).alias("row"))
-    return latest.select("row.*")
+    rows = versions.select(*EVENT_COLUMNS, *_FIX_COLUMNS)
+    return last_rows(rows, ["seq"], ["issued_at", "fix_id"])

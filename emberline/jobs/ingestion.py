@@ -14,17 +14,18 @@ def load_messages(lines: DataFrame, output: str) -> None:
     """Replace `telemetry`, in folders by UTC date, and `quarantine` under `output`."""
     spark = lines.sparkSession
     is_ok = F.col("status") == OK
+    # Only the lines that go to quarantine need to keep their body.
+    judged = parse_messages(lines).withColumn("body", F.when(~is_ok, F.col("body")))
     with scratch(spark):
-        parsed = materialized(parse_messages(lines).withColumn("body", F.when(~is_ok, F.col("body"))))
-        events = parsed.where(is_ok).select("line_id", *EVENT_COLUMNS, utc_date("ts").alias("event_date"))
+        parsed = materialized(judged)
+        events = parsed.where(is_ok).select("line_id", *EVENT_COLUMNS)
+        dated = partitioned(events.withColumn("event_date", utc_date("ts")), "event_date")
         rejected = parsed.where(~is_ok).drop(*EVENT_COLUMNS)
-        run_together(
-            spark,
-            [
-                lambda: partitioned(events, "event_date").parquet(f"{output}/telemetry", "overwrite"),
-                lambda: rejected.write.parquet(f"{output}/quarantine", "overwrite"),
-            ],
-        )
+        writes = [
+            lambda: dated.parquet(f"{output}/telemetry", "overwrite"),
+            lambda: rejected.write.parquet(f"{output}/quarantine", "overwrite"),
+        ]
+        run_together(spark, writes)
 
 
 def line_outcomes(spark: SparkSession, output: str) -> DataFrame:

@@ -16,7 +16,8 @@ from emberline.workspace import materialized, scratch
 
 def result_records(telemetry: DataFrame, rules: Rules) -> DataFrame:
     """The warnings and alerts in `telemetry`, in the form that the result store keeps."""
-    return as_records(monitor(telemetry, rules)).withColumn("threshold", F.lit(float(rules.threshold)))
+    records = as_records(monitor(telemetry, rules))
+    return records.withColumn("threshold", F.lit(float(rules.threshold)))
 
 
 def run_monitor(telemetry: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> ResultStore:
@@ -50,7 +51,7 @@ def backfill(
     if epoch_micros(end) <= epoch_micros(start):
         raise ValueError("the range must end after it starts")
     store = ResultStore(telemetry.sparkSession, output)
-    store.finished_revisions()
+    store.recover()
     ts = F.col("ts")
     in_range = (ts >= instant(start)) & (ts < instant(end))
     needed = telemetry.where((ts > instant(start - rules.reach)) & (ts < instant(end)))
@@ -67,7 +68,7 @@ def _quarantine(rejected: DataFrame, output: str) -> None:
 
 def _store_results(telemetry: DataFrame, output: str, rules: Rules) -> ResultStore:
     store = ResultStore(telemetry.sparkSession, output)
-    store.finished_revisions()
+    store.recover()
     with scratch(telemetry.sparkSession):
         store.overwrite(materialized(result_records(telemetry, rules)))
     return store

@@ -56,8 +56,8 @@ def revise_around(
 
     context = with_cell(events.where(F.col("hour").isin(hours))).join(needed, cell, "left_semi")
     fresh = with_cell(result_records(context, rules)).join(touched, cell, "left_semi")
-    stored = with_cell(store.read(hours)).join(touched.withColumn("superseded", F.lit(True)), cell, "left")
-    store.revise(name, stored, fresh)
+    marks = touched.withColumn("superseded", F.lit(True))
+    store.revise(name, with_cell(store.read(hours)).join(marks, cell, "left"), fresh)
 
 
 def load_hour(
@@ -69,8 +69,9 @@ def load_hour(
     """
     spark = telemetry.sparkSession
     store = ResultStore(spark, output)
+    store.recover()
     name = _load_name(run_end)
-    if name in store.finished_revisions():
+    if name in store.revisions():
         return
     arrived_at = F.col("arrived_at")
     new = telemetry.where((arrived_at >= instant(run_end - HOUR)) & (arrived_at < instant(run_end)))
@@ -96,6 +97,7 @@ def catch_up(
     Returns what each run so far has changed.
     """
     store = ResultStore(telemetry.sparkSession, output)
+    store.recover()
     finished = _finished_loads(store)
     waiting = telemetry
     if finished:
@@ -119,7 +121,7 @@ def restate(
     Returns the alerts that this has `withdrawn` or `raised`; a repeat finds none.
     """
     store = ResultStore(telemetry.sparkSession, output)
-    store.finished_revisions()
+    store.recover()
     name = f"restatement-{uuid.uuid4().hex}"
     with scratch(telemetry.sparkSession):
         applied = materialized(latest_fixes(fixes))
@@ -144,7 +146,7 @@ def _hours_of(cells: DataFrame, width: timedelta) -> list[str]:
 
 
 def _finished_loads(store: ResultStore) -> list[str]:
-    return [name for name in store.finished_revisions() if name.startswith(_LOAD_PREFIX)]
+    return [name for name in store.revisions() if name.startswith(_LOAD_PREFIX)]
 
 
 def _load_name(run_end: datetime) -> str:

@@ -10,7 +10,7 @@ from emberline.functions.times import MINUTE, SECOND, closer_than, gap_us, micro
 from emberline.learning.features import clipped, plausible, with_background, with_model_bucket
 from emberline.operators.folds import tally, total
 from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline, is_reading
-from emberline.workspace import one_row
+from emberline.workspace import constant_rows
 
 # Differences of temperature or voltage enter the model only up to this size.
 MAX_DIFFERENCE = 80.0
@@ -70,7 +70,7 @@ def fit_forecaster(readings: DataFrame) -> PipelineModel:
     """
     change = clipped(F.col("temperature") - F.col("anchor"), MAX_DIFFERENCE)
     neutral = [F.lit(0).alias(name) for name in (*_SIGNALS, *_AGES, "model_bucket", "label")]
-    prior = one_row(readings.sparkSession, *neutral)
+    prior = constant_rows(readings.sparkSession, *neutral)
     stages = [
         VectorAssembler(inputCols=list(_SIGNALS), outputCol="signals"),
         VectorAssembler(inputCols=list(_AGES), outputCol="ages"),
@@ -79,7 +79,8 @@ def fit_forecaster(readings: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=["shared", "by_model"], outputCol="features"),
         LinearRegression(regParam=0.1, standardization=False, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(readings.withColumn("label", change).unionByName(prior, True))
+    examples = readings.withColumn("label", change).unionByName(prior, allowMissingColumns=True)
+    return Pipeline(stages=stages).fit(examples)
 
 
 def forecast(model: PipelineModel, readings: DataFrame) -> DataFrame:

@@ -89,4 +89,5 @@ def _centres_of(assigned: DataFrame, clusters: int) -> tuple[Centres, float]:
     )
     means = {row.cluster_no: row.mean for row in found}
     _, *farthest = max(row.farthest for row in found)
-    return [means.get(number, farthest) for number in range(clusters)], sum(row.cost for row in found)
+    centres = [means.get(number, farthest) for number in range(clusters)]
+    return centres, sum(row.cost for row in found)

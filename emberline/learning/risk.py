@@ -15,12 +15,14 @@ from emberline.learning.features import clipped, with_background, with_model_buc
 from emberline.monitor import ALERT_COLUMNS, DEFAULT_RULES, Rules, find_warnings
 from emberline.operators.ranges import as_of
 from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline
-from emberline.workspace import materialized
+from emberline.workspace import constant_rows, materialized
 
 FEATURES = ("excess", "above_usual", "step", "trend", "load", "since_last", "since_third_last")
 
 
-def warning_features(telemetry: DataFrame, racks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def warning_features(
+    telemetry: DataFrame, racks: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each warning with its rack's `model_bucket` and the `FEATURES` known at that moment."""
     events = with_background(event_timeline(telemetry, "kind", "temperature", "voltage"))
     step = (F.col("second.temperature") - F.col("first.temperature")).alias("step")
@@ -62,8 +64,10 @@ def fit_risk_model(labelled: DataFrame) -> PipelineModel:
     first shutdown has been seen.
     """
     neutral = [F.lit(0).alias(name) for name in (*FEATURES, "model_bucket")]
-    prior = labelled.sparkSession.range(0, 2, 1, 1).select((F.col("id") == 1).alias("tripped"), *neutral)
-    examples = labelled.unionByName(prior, True).withColumn("label", F.col("tripped").cast("double"))
+    outcomes = F.explode(F.lit([0.0, 1.0])).alias("label")
+    examples = labelled.withColumn("label", F.col("tripped").cast("double")).unionByName(
+        constant_rows(labelled.sparkSession, outcomes, *neutral), allowMissingColumns=True
+    )
     stages = [
         VectorAssembler(inputCols=[*FEATURES, "model_bucket"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=5, minInstancesPerNode=20, seed=0),

@@ -1,7 +1,7 @@
 """Which events tend to follow which, and what tends to come before a warning."""
 
 from datetime import timedelta
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,17 +14,22 @@ from emberline.functions.conditions import (
     is_kind,
 )
 from emberline.functions.times import closer_than
-from emberline.monitor import DEFAULT_RULES, Rules, find_onsets, find_warnings
+from emberline.monitor import DEFAULT_RULES, Rules, find_onsets
 from emberline.operators.folds import nearest
-from emberline.operators.patterns import Pattern, find_matches
+from emberline.operators.patterns import Pattern, find_matches, mark_matches
 from emberline.sources.inventory import with_rack_columns
 from emberline.sources.telemetry import event_timeline
 from emberline.workspace import materialized
 
 WARM_TEMPERATURE = 90.0
 
+# Hot, Warm or Cool for temperatures, Surge or Power for voltages, X for anything else.
+LETTERS = "HWCSPX"
 
-def state_transitions(telemetry: DataFrame, racks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+
+def state_transitions(
+    telemetry: DataFrame, racks: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per rack model, a Markov chain over the states hot, cool, power and other.
 
     A transition is a pair of adjacent events within the warning bound.
@@ -62,22 +67,30 @@ def warning_precursors(
     names = [f"back_{distance}" for distance in range(1, depth + 2)]
     history = F.concat_ws("", *[f"{name}.letter" for name in reversed(names[1:])])
     events = event_timeline(telemetry, "kind", "temperature", _letter(rules).alias("letter"))
-    spelled = events.lag(names, ["letter"]).select("kind", "temperature", history.alias("history"))
-    onsets = find_onsets(find_warnings(spelled, rules, "history")).frame()
-    histories = materialized(onsets.groupBy("history").count())
-
-    # Each choice of places in a history, as an array of indexes.
-    choices = [choice for length in lengths for choice in combinations(range(depth), length)]
-    places = F.expr(f"array({', '.join(f'array({str(list(choice))[1:-1]})' for choice in choices)})")
-    pattern = F.concat_ws("", F.transform("places", lambda at: F.substr("history", at + 1, F.lit(1))))
-    counts = (
-        histories.withColumn("places", F.explode(places))
-        .where(F.array_max("places") < F.length("history"))
-        .select("history", "count", pattern.alias("pattern"))
-        .distinct()
-        .groupBy("pattern")
-        .agg(F.sum("count").alias("histories"))
+    warnings = (
+        mark_matches(events, rules.warning_pattern, capture=[])
+        .lag(names, ["letter"])
+        .where("matched")
+        .select(history.alias("history"))
     )
+    histories = materialized(find_onsets(warnings).frame().groupBy("history").count())
+
+    # A pattern grows by the first occurrence of a letter in the rest of the history, so each
+    # pattern arises once per history that contains it.
+    letter, rest = F.col("letter"), F.col("rest")
+    grown = histories.select("count", F.lit("").alias("pattern"), F.col("history").alias("rest"))
+    found = []
+    for length in range(1, max(lengths) + 1):
+        grown = (
+            grown.withColumn("letter", F.explode(F.lit(list(LETTERS))))
+            .where(rest.contains(letter))
+            .withColumn("pattern", F.concat("pattern", letter))
+            .withColumn("rest", F.substr(rest, F.position(letter, rest) + 1))
+        )
+        if length in lengths:
+            found.append(grown)
+    patterns = reduce(DataFrame.union, found)
+    counts = patterns.groupBy("pattern").agg(F.sum("count").alias("histories"))
     total = histories.agg(F.sum("count")).scalar()
     frequent = counts.where(F.col("histories") * one_in >= total)
     return frequent.withColumn("support", F.col("histories") / total)
@@ -115,7 +128,6 @@ def voltage_heat_fit(
 
 
 def _letter(rules: Rules) -> Column:
-    """Hot, Warm or Cool for temperatures, Surge or Power for voltages, X for anything else."""
     temperature, voltage = finite_temperature(), finite_voltage()
     return (
         F.when(temperature >= rules.threshold, "H")

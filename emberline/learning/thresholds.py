@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.conditions import HOT_TEMPERATURE
 from emberline.functions.times import instant
 from emberline.monitor import ALERT_COLUMNS, DEFAULT_RULES, Rules, find_warnings
+from emberline.operators.joins import lookup
 from emberline.operators.ranks import order_statistic
 from emberline.sources.inventory import with_rack_columns
 from emberline.sources.telemetry import distinct_events, event_timeline, is_reading
@@ -23,10 +24,11 @@ def learn_thresholds(
         return F.call_function("div", readings * percentile + 99, F.lit(100))
 
     readings = distinct_events(history.where(is_reading()), "rack_id", "temperature")
-    found = order_statistic(with_rack_columns(readings, racks, "model"), ["model"], "temperature", place)
-    enough = F.col("group_size") >= min_readings
-    threshold = F.when(enough, F.col("temperature")).otherwise(HOT_TEMPERATURE)
-    return found.select("model", F.col("group_size").alias("readings"), threshold.alias("threshold"))
+    modelled = with_rack_columns(readings, racks, "model")
+    found = order_statistic(modelled, ["model"], "temperature", place)
+    count = F.col("group_size")
+    threshold = F.when(count >= min_readings, F.col("temperature")).otherwise(HOT_TEMPERATURE)
+    return found.select("model", count.alias("readings"), threshold.alias("threshold"))
 
 
 def warnings_by_model(
@@ -47,12 +49,8 @@ def warnings_by_model(
         event_timeline(needed, "kind", "temperature"), replace(rules, threshold=lowest), cooler
     ).where(F.col("ts") >= instant(start))
 
-    learned = thresholds.select(F.col("model").alias("learned_for"), "threshold")
-    judged = (
-        with_rack_columns(candidates.frame(), racks, "model")
-        .join(learned, F.col("model").eqNullSafe(F.col("learned_for")), "left")
-        .fillna({"threshold": rules.threshold})
-    )
+    modelled = with_rack_columns(candidates.frame(), racks, "model")
+    judged = lookup(modelled, thresholds, ["model"], "left").fillna({"threshold": rules.threshold})
     return judged.where(F.col("cooler") >= F.col("threshold")).select(
         *ALERT_COLUMNS, "model", "threshold", "average_temperature"
     )

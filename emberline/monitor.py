@@ -94,7 +94,7 @@ def flag_alerts(warnings: Timeline, rules: Rules) -> Timeline:
 
 
 def judge_events(events: Timeline, rules: Rules) -> Timeline:
-    """Keep all events, and add whether each raises a warning (`is_warning`) and an alert (`is_alert`)."""
+    """Keep all events, and add to each `is_warning` and `is_alert`."""
     warning = F.struct("ts", warning_average().alias("average_temperature"))
     paired = (
         mark_matches(events, rules.warning_pattern, capture=["temperature"])
@@ -102,8 +102,8 @@ def judge_events(events: Timeline, rules: Rules) -> Timeline:
         .before(earlier=nearest(F.col("later")))
     )
     is_alert = closer_than("earlier.ts", "later.ts", rules.alert_within) & is_rising()
-    is_warning = F.col("later").isNotNull()
-    return paired.select(*events.payload, is_warning.alias("is_warning"), is_alert.alias("is_alert"))
+    is_warning = F.col("later").isNotNull().alias("is_warning")
+    return paired.select(*events.payload, is_warning, is_alert.alias("is_alert"))
 
 
 def find_onsets(warnings: Timeline, quiet: timedelta = ONSET_QUIET) -> Timeline:

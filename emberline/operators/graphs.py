@@ -1,6 +1,6 @@
-"""Graph algorithms as rounds of joins and aggregations.
+"""Graph algorithms as repeated joins and aggregations.
 
-Every algorithm runs until its result is final, and materializes each round to cut the lineage.
+Every algorithm runs until its result is final, and materializes each iteration to cut the lineage.
 A node's neighbours are only ever aggregated, never gathered, so hubs do no harm.
 Edges have the columns `src` and `dst`, and nodes the column `node`.
 """
@@ -10,25 +10,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import lookup
 from emberline.workspace import materialized
 
-# Steps that are planned together before a round is written out.
-HOPS_PER_ROUND = 3
-SWEEPS_PER_ROUND = 10
+# Steps that are planned together before an iteration is written out.
+HOPS_PER_ITERATION = 3
+SWEEPS_PER_ITERATION = 10
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Add to each node its `component`: the lowest node it is connected to, ignoring direction.
 
     Each value of the `scope` columns has a graph of its own. This alternates the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    until every component is a star. Even a long chain needs few rounds.
+    until every component is a star. Even a long chain needs few iterations.
     """
     high, low, lowest = F.col("node"), F.col("low"), F.col("lowest")
 
     def with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
         per_node = links.groupBy(*scope, high.alias(end)).agg(F.min(low).alias("lowest"))
-        return links.join(per_node, [*scope, end], "left")
+        return lookup(links, per_node, [*scope, end], "left")
 
     ends = [F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")]
     links = materialized(edges.select(*scope, *ends).where(high != low).distinct())
@@ -51,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str
 def forest_roots(forest: DataFrame) -> DataFrame:
     """The `root` and `depth` of each node, given its `parent` or null. There must be no cycle.
 
-    Each round replaces a node's known ancestor by that ancestor's, doubling the distance covered.
+    Each iteration replaces a node's known ancestor by that ancestor's, which doubles the distance.
     """
     is_root = F.col("parent").isNull()
     known = materialized(
@@ -74,7 +77,7 @@ def forest_roots(forest: DataFrame) -> DataFrame:
 def chain_members(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The nodes on the way from any node marked `reached`, following `next` until it is null.
 
-    Each round follows all pointers once and then doubles them. There must be no cycle.
+    Each iteration follows all pointers once and then doubles them. There must be no cycle.
     """
     known = materialized(chains.select(*scope, "node", "next", "reached"))
     while not (onward := known.where(F.col("reached") & F.col("next").isNotNull())).isEmpty():
@@ -96,7 +99,7 @@ def chain_members(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each node that a source reaches: the least `distance`, and the lowest `source` with it.
 
-    Edges have a positive `length`. Only nodes that improved in the last round are expanded.
+    Edges have a positive `length`. Only nodes that improved in the last iteration are expanded.
     """
 
     def best_per_node(routes: DataFrame) -> DataFrame:
@@ -106,14 +109,13 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     links = materialized(
         edges.groupBy(F.col("src").alias("node"), "dst").agg(F.min("length").alias("length"))
     )
-    known = sources.select("node").distinct().withColumns(
-        {"distance": F.lit(0).cast("long"), "source": F.col("node"), "improved": F.lit(True)}
-    )
+    at_source = {"distance": F.lit(0).cast("long"), "source": F.col("node")}
+    known = sources.select("node").distinct().withColumns({**at_source, "improved": F.lit(True)})
     while not (frontier := known.where("improved")).isEmpty():
         routes = known.withColumn("improved", F.lit(False))
-        for _ in range(HOPS_PER_ROUND):
+        for _ in range(HOPS_PER_ITERATION):
             farther = {"node": F.col("dst"), "distance": F.col("distance") + F.col("length")}
-            frontier = best_per_node(frontier.join(links, "node").withColumns(farther))
+            frontier = best_per_node(lookup(links, frontier, ["node"]).withColumns(farther))
             routes = routes.unionByName(frontier)
         known = materialized(best_per_node(routes))
     return known.drop("improved")
@@ -122,16 +124,17 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
 def steady_state(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Add the `total` that solves total = own + sum of `weight` * total over incoming edges.
 
-    `own` must be positive, and a node's outgoing weights must add up to less than 1. Once a round
-    raises no total by more than `tolerance` * own, none is short by more than `tolerance` * total.
+    `own` must be positive, and a node's outgoing weights must add up to less than 1. Once an
+    iteration raises no total by more than `tolerance` * own, none is short by more than
+    `tolerance` * total.
     """
     links = materialized(edges.select(F.col("src").alias("node"), "dst", "weight"))
     known = materialized(nodes.select("node", "own", F.col("own").cast("double").alias("total")))
     own = known.select("node", "total")
     while True:
         totals = known.select("node", "total")
-        for _ in range(SWEEPS_PER_ROUND):
-            passed = totals.join(links, "node").select("dst", F.col("total") * F.col("weight"))
+        for _ in range(SWEEPS_PER_ITERATION):
+            passed = lookup(links, totals, ["node"]).select("dst", F.col("total") * F.col("weight"))
             totals = own.union(passed).groupBy("node").agg(F.sum("total").alias("total"))
         before = known.select("node", "own", F.col("total").alias("before"))
         known = materialized(before.join(totals, "node"))

@@ -30,15 +30,20 @@ class Pattern:
 
 
 def match_pattern(
-    rows: DataFrame, pattern: Pattern, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    pattern: Pattern,
+    keys: Sequence[str],
+    order: Sequence[str],
+    capture: Sequence[str] | None = None,
 ) -> DataFrame:
     """The matches of `pattern` in any table: keys, order and one struct column per step.
 
     The first order column is the event time. Rows equal in keys and order count once. A match
     takes the order columns of its last row, so matches can be the input of another pattern.
+    The structs hold the order columns and the `capture` columns, by default all others.
     """
     timeline = Timeline.of(rows, keys, order, has_copies=True)
-    return find_matches(timeline, pattern).frame(*keys, *order, *pattern.steps)
+    return find_matches(timeline, pattern, capture).frame(*keys, *order, *pattern.steps)
 
 
 def find_matches(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import END_OF_TIME_US, offset_us, period_no
 from emberline.operators.folds import Fold, nearest
+from emberline.operators.joins import lookup
 from emberline.operators.timeline import Timeline
 
 # What a row stands for in a period. At equal positions they sort in this order.
@@ -135,14 +136,13 @@ def lowest_covering(
         .agg(F.min(value).alias(value))
     )
     levels_in_use = cells.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
-    return (
-        points.join(levels_in_use, list(keys), "left")
+    probes = (
+        lookup(points, levels_in_use, keys, "left")
         .select(*points.columns, F.explode_outer("_levels").alias("_level"))
         .withColumn("_cell", _cell_no(F.unix_micros(time), F.zeroifnull(level)))
-        .join(cells, [*keys, "_level", "_cell"], "left")
-        .groupBy(*points.columns)
-        .agg(F.min(value).alias(value))
     )
+    covered = lookup(probes, cells, [*keys, "_level", "_cell"], "left")
+    return covered.groupBy(*points.columns).agg(F.min(value).alias(value))
 
 
 def _cell_no(at_us: Column, level: Column) -> Column:

@@ -56,10 +56,21 @@ class Cuts:
             rows = rows.withColumn("_cuts", self.table.select("_cuts").scalar())
         rows = rows.withColumn(SLICE, F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", F.col(SLICE) + (2**power - 1)) <= F.struct(*self.order)
+            passed = self._is_at_or_after(F.get("_cuts", F.col(SLICE) + (2**power - 1)))
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
         return rows.drop("_key", "_cuts")
 
+    def _is_at_or_after(self, cut: Column) -> Column:
+        """Compare field by field, which spares building a struct for every row.
+
+        A null in a cut merely moves it later. Slices still follow the order of the rows.
+        """
+        *leading, last = self.order
+        passed = cut[last] <= F.col(last)
+        for name in reversed(leading):
+            passed = F.when(cut[name] == F.col(name), passed).otherwise(cut[name] < F.col(name))
+        return passed
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Sample `rows` and cut every heavy key. Returns None if there is none."""

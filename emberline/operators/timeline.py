@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.operators.folds import Fold
+from emberline.operators.joins import lookup
 from emberline.operators.slicing import SLICE, Cuts, find_cuts
 from emberline.workspace import materialized
 
@@ -93,23 +94,25 @@ class Timeline:
 
         Where there is no such row, the struct's fields are null.
         """
-        window = self._window()
+        rows, window = self._distinct_rows(), self._window()
         distances = {name: distance for distance, name in enumerate(names, start=1)}
-        earlier = {
-            name: F.struct(*[F.lag(column, back).over(window).alias(column) for column in columns])
-            for name, back in distances.items()
-        }
         if self.cuts is None or not names:
-            return replace(self, rows=self._distinct_rows().withColumns(earlier), has_copies=False)
-
-        rows = self._distinct_rows().withColumns({**earlier, "_place": F.row_number().over(window)})
+            # Lagging column by column lets Spark prune those that go unused.
+            earlier = {
+                name: F.struct(*[F.lag(field, back).over(window).alias(field) for field in columns])
+                for name, back in distances.items()
+            }
+            return replace(self, rows=rows.withColumns(earlier), has_copies=False)
+
+        inside = {name: F.lag("_row", back).over(window) for name, back in distances.items()}
+        rows = rows.withColumn("_row", F.struct(*columns))
+        rows = rows.withColumns({**inside, "_place": F.row_number().over(window)})
         rows = self._join_slices(rows, self._rows_before_slices(len(names), columns))
-        place = F.col("_place")
         stitched = {
-            name: F.when(place > back, F.col(name)).otherwise(F.get("_carry", back - place))
+            name: F.coalesce(name, F.get("_carry", back - F.col("_place")))
             for name, back in distances.items()
         }
-        rows = rows.withColumns(stitched).drop("_place", "_carry")
+        rows = rows.withColumns(stitched).drop("_row", "_place", "_carry")
         return replace(self, rows=rows, has_copies=False)
 
     def before(self, **folds: Fold) -> Timeline:
@@ -186,12 +189,11 @@ class Timeline:
             .orderBy(F.desc(SLICE) if backward else F.asc(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carry = [fold.aggregate(F.col(name)).over(passed).alias(name) for name, fold in folds.items()]
+        carry = [
+            fold.aggregate(F.col(name)).over(passed).alias(name) for name, fold in folds.items()
+        ]
         return slices.select(*self._groups, F.struct(*carry).alias("_carry"))
 
     def _join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Add `_carry` by a broadcast join, which keeps the partitioning and order of `rows`."""
-        renamed = {name: f"_of_{name}" for name in self._groups}
-        same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-        joined = rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same, "left")
-        return joined.drop(*renamed.values())
+        return lookup(rows, F.broadcast(per_slice), self._groups, "left")

@@ -51,7 +51,8 @@ WITH RECURSIVE {sql.WARNINGS}, onsets AS (
     SELECT *, seq AS root_seq, rack_id AS root_rack_id, 0 AS depth
     FROM children WHERE parent_seq IS NULL
     UNION ALL
-    SELECT c.*, root_seq, root_rack_id, depth + 1 FROM children c JOIN traced t ON c.parent_seq = t.seq
+    SELECT c.*, root_seq, root_rack_id, depth + 1
+    FROM children c JOIN traced t ON c.parent_seq = t.seq
 )
 SELECT * FROM traced
 """
@@ -79,7 +80,8 @@ SELECT rack_id, best[1] AS total_s, best[2] AS source_rack_id FROM routes
 
 def steady_heat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rack's heat burden: its own, plus what circulating air brings."""
-    return airflow.heat_load(load(spark, data_dir, "telemetry"), load(spark, data_dir, "airflow_links"))
+    links = load(spark, data_dir, "airflow_links")
+    return airflow.heat_load(load(spark, data_dir, "telemetry"), links)
 
 
 STEADY_HEAT_LOAD_SQL = f"""
@@ -97,5 +99,6 @@ WITH RECURSIVE {sql.EVENTS}, usable AS (
     SELECT to_rack_id, sum(amount * weight), hops + 1
     FROM passed JOIN usable ON from_rack_id = rack_id WHERE hops < 80 GROUP BY to_rack_id, hops
 )
-SELECT rack_id, own_load, sum(amount) AS total_load FROM own JOIN passed USING (rack_id) GROUP BY ALL
+SELECT rack_id, own_load, sum(amount) AS total_load
+FROM own JOIN passed USING (rack_id) GROUP BY ALL
 """

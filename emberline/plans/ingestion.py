@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.printing import event_line
 from emberline.jobs.fixes import TelemetryTable
 from emberline.jobs.ingestion import line_outcomes, load_messages
 from emberline.plans import sql_parts as sql
 from emberline.sinks.writing import write_lines
+from emberline.sources.console import printed_events
 from emberline.sources.probes import probe_events
 from emberline.sources.tables import load
 from emberline.workspace import materialized, new_folder
@@ -43,7 +43,8 @@ WITH split AS (
            {'seq': integers[1], 'rack_id': integers[2], 'ts': instant, 'kind': cells[4],
             'temperature': numbers[5], 'voltage': numbers[6]} AS event,
            CASE WHEN len(cells) IS DISTINCT FROM 6
-                  OR quoted[1] OR quoted[2] OR NOT quoted[3] OR NOT quoted[4] OR quoted[5] OR quoted[6]
+                  OR quoted[1] OR quoted[2] OR quoted[5] OR quoted[6]
+                  OR NOT quoted[3] OR NOT quoted[4]
                   OR list_count(cells) > list_count(integers[1:2]) + list_count([instant])
                                          + list_count([cells[4]]) + list_count(numbers[5:6])
                 THEN 'malformed'
@@ -87,8 +88,7 @@ TELEMETRY_FIX_MERGE_SQL = f"WITH {sql.CORRECTED} SELECT * EXCLUDE (arrived_at) F
 
 def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each distinct event that has a rack and a measure as a line of text."""
-    lines = load(spark, data_dir, "telemetry").select("seq", event_line().alias("line"))
-    printable = materialized(lines.dropna().distinct())
+    printable = materialized(printed_events(load(spark, data_dir, "telemetry")))
     write_lines(printable, F.col("line"), new_folder(spark, "event-lines"))
     return printable
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a replay of the stored tables and stopped and resumed midway."""
+"""The streaming jobs, each fed a replay of the stored tables in order of arrival."""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -11,7 +11,7 @@ from emberline.analysis.catalog import MATCH_SCHEMA
 from emberline.functions.times import instant
 from emberline.monitor import ALERT, WARNING, WARNING_SCHEMA
 from emberline.plans import sql_parts as sql
-from emberline.session import ROCKSDB_STATE, configured
+from emberline.session import EARLY_SESSION_MERGE, ROCKSDB_STATE, configured
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
 from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, load, table_path
@@ -62,7 +62,7 @@ FROM telemetry WHERE rack_id IS NOT NULL
 
 def stream_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings that the stateful matcher finds among events stamped on arrival."""
-    replay, lanes = Replay(spark), spark.sparkContext.defaultParallelism
+    replay, lanes = Replay(spark, deliveries=1), spark.sparkContext.defaultParallelism
     events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
     with configured(spark, ROCKSDB_STATE):
         return _collected(replay, cascade.warning_stream(events, lanes))
@@ -75,13 +75,16 @@ WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq, average_temperature FROM wa
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a second stateful matcher finds among those warnings, in the same query."""
-    replay, lanes = Replay(spark), spark.sparkContext.defaultParallelism
+    replay, lanes = Replay(spark, deliveries=1), spark.sparkContext.defaultParallelism
     events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
+    warnings = cascade.warning_stream(events, lanes)
     with configured(spark, ROCKSDB_STATE):
-        return _collected(replay, cascade.alert_stream(cascade.warning_stream(events, lanes), lanes))
+        return _collected(replay, cascade.alert_stream(warnings, lanes))
 
 
-STREAM_ALERTS_SQL = f"WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq FROM warnings WHERE is_alert"
+STREAM_ALERTS_SQL = f"""
+WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq FROM warnings WHERE is_alert
+"""
 
 
 def live_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +268,8 @@ FROM windowed LEFT JOIN racks USING (rack_id) GROUP BY ALL
 
 def stream_warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rack's live warnings, grouped into incidents that close after a quiet minute."""
-    return _subscribed(subscribers.warning_episodes, spark, data_dir)
+    with configured(spark, EARLY_SESSION_MERGE):
+        return _subscribed(subscribers.warning_episodes, spark, data_dir)
 
 
 STREAM_WARNING_EPISODES_SQL = f"""

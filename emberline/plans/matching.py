@@ -17,9 +17,9 @@ from emberline.sources.tables import load
 from emberline.sources.telemetry import EVENT_ORDER, RACK, distinct_events, is_event, is_reading
 
 
-def _rack_matches(spark: SparkSession, data_dir: str, pattern: Pattern) -> DataFrame:
-    events = load(spark, data_dir, "telemetry").where(is_event()).drop("arrived_at")
-    return patterns.match_pattern(events, pattern, RACK, EVENT_ORDER)
+def _rack_matches(spark: SparkSession, data_dir: str, pattern: Pattern, *capture: str) -> DataFrame:
+    events = load(spark, data_dir, "telemetry").where(is_event())
+    return patterns.match_pattern(events, pattern, RACK, EVENT_ORDER, capture)
 
 
 def key_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ FROM rack_events {sql.BY_RACK}
 def subtype_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps restricted by kind alone: each power event with a temperature event right after it."""
     pattern = Pattern({"supply": is_kind(POWER), "heat": is_kind(TEMPERATURE)})
-    return _rack_matches(spark, data_dir, pattern).select(
-        *RACK, *EVENT_ORDER, F.col("supply.seq").alias("power_seq"), "supply.voltage", "heat.temperature"
+    power_seq = F.col("supply.seq").alias("power_seq")
+    return _rack_matches(spark, data_dir, pattern, "temperature", "voltage").select(
+        *RACK, *EVENT_ORDER, power_seq, "supply.voltage", "heat.temperature"
     )
 
 
@@ -81,7 +82,7 @@ FROM rack_events {sql.BY_RACK} QUALIFY span_us < 10000000
 
 def match_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per match of the warning pattern, showing both of its readings."""
-    return _rack_matches(spark, data_dir, DEFAULT_RULES.warning_pattern).select(
+    return _rack_matches(spark, data_dir, DEFAULT_RULES.warning_pattern, "temperature").select(
         *RACK,
         *EVENT_ORDER,
         F.col("first.seq").alias("first_seq"),
@@ -102,7 +103,7 @@ def pair_average(spark: SparkSession, data_dir: str) -> DataFrame:
     reading = is_reading()
     pattern = Pattern({"first": reading, "second": reading}, DEFAULT_RULES.warning_within)
     mean = conditions.pair_average(F.col("first.temperature"), F.col("second.temperature"))
-    return _rack_matches(spark, data_dir, pattern).select(
+    return _rack_matches(spark, data_dir, pattern, "temperature").select(
         *RACK, *EVENT_ORDER, mean.alias("average_temperature")
     )
 
@@ -133,9 +134,9 @@ QUALIFY hot AND lag(hot) OVER w AND lag(surge, 2) OVER w AND us - lag(us, 2) OVE
 def match_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matcher on another schema: a user's view, click and purchase in a row within a day."""
     order = ["ts", "event_id", "event_type"]
-    actions = load(spark, data_dir, "events").select("user_id", *order).dropna(subset=["user_id", "ts"])
+    log = load(spark, data_dir, "events").dropna(subset=["user_id", "ts"])
     steps = {action: F.col("event_type") == action for action in ("view", "click", "purchase")}
-    return patterns.match_pattern(actions, Pattern(steps, DAY), ["user_id"], order).select(
+    return patterns.match_pattern(log, Pattern(steps, DAY), ["user_id"], order, capture=[]).select(
         "user_id",
         *[F.col(f"{action}.event_id").alias(f"{action}_id") for action in steps],
         F.col("view.ts").alias("started_at"),

@@ -50,7 +50,8 @@ SELECT rack_id, ts, seq FROM warnings WHERE is_alert
 
 def temperature_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two adjacent hot readings within ten seconds, with their mean."""
-    return find_warnings(monitored_events(load(spark, data_dir, "telemetry")), DEFAULT_RULES).frame()
+    events = monitored_events(load(spark, data_dir, "telemetry"))
+    return find_warnings(events, DEFAULT_RULES).frame()
 
 
 TEMPERATURE_WARNINGS_SQL = f"""
@@ -81,7 +82,8 @@ def alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_SINK_SQL = f"""
-WITH {sql.WARNINGS} SELECT 'TemperatureAlert(' || rack_id || ')' AS line FROM warnings WHERE is_alert
+WITH {sql.WARNINGS}
+SELECT 'TemperatureAlert(' || rack_id || ')' AS line FROM warnings WHERE is_alert
 """
 
 
@@ -193,8 +195,8 @@ WITH counting AS (
     FROM rack_limits l
     QUALIFY row_number() OVER (PARTITION BY rack_id, l.valid_from ORDER BY change_id DESC) = 1
 ), remaining AS (
-    FROM counting
-    QUALIFY threshold IS DISTINCT FROM lag(threshold) OVER (PARTITION BY rack_id ORDER BY valid_from)
+    FROM counting WINDOW w AS (PARTITION BY rack_id ORDER BY valid_from)
+    QUALIFY threshold IS DISTINCT FROM lag(threshold) OVER w
 )
 SELECT rack_id, valid_from,
        lead(valid_from) OVER (PARTITION BY rack_id ORDER BY valid_from) AS valid_to,

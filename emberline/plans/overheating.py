@@ -47,7 +47,8 @@ def hot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOT_RUNS_SQL = f"""
 WITH {_HOT_RUNS}
-SELECT rack_id, first(seq ORDER BY us, seq) AS first_seq, min(ts) AS started_at, max(ts) AS ended_at,
+SELECT rack_id, first(seq ORDER BY us, seq) AS first_seq,
+       min(ts) AS started_at, max(ts) AS ended_at,
        count(*) AS readings, max(temperature) AS peak_temperature,
        avg(temperature) AS mean_temperature
 FROM hot_runs GROUP BY rack_id, run HAVING readings >= 2
@@ -171,12 +172,14 @@ FROM warnings WHERE is_alert {sql.BY_RACK} QUALIFY us - lag(us, 2) OVER w < 6000
 
 def aisle_alert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that pass from one rack of an aisle to another within a minute."""
-    return alerts.aisle_alert_pairs(load(spark, data_dir, "telemetry"), load(spark, data_dir, "racks"))
+    telemetry, racks = load(spark, data_dir, "telemetry"), load(spark, data_dir, "racks")
+    return alerts.aisle_alert_pairs(telemetry, racks)
 
 
 AISLE_ALERT_PAIRS_SQL = f"""
 WITH {sql.WARNINGS}
-SELECT aisle_id, rack_id, ts, seq, lag(rack_id) OVER w AS first_rack_id, lag(seq) OVER w AS first_seq
+SELECT aisle_id, rack_id, ts, seq,
+       lag(rack_id) OVER w AS first_rack_id, lag(seq) OVER w AS first_seq
 FROM warnings JOIN racks USING (rack_id) WHERE is_alert AND aisle_id IS NOT NULL
 WINDOW w AS (PARTITION BY aisle_id ORDER BY us, seq)
 QUALIFY first_rack_id <> rack_id AND us - lag(us) OVER w < 60000000

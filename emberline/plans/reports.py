@@ -57,10 +57,9 @@ WITH {sql.WARNINGS}, counted AS (
            max(average_temperature) AS peak_average
     FROM warnings LEFT JOIN racks USING (rack_id) WHERE is_alert GROUP BY ALL
 )
-SELECT site, event_date,
-       (row_number() OVER (PARTITION BY site, event_date ORDER BY alerts DESC, rack_id))::INT AS place,
-       rack_id, alerts, peak_average
-FROM counted QUALIFY place <= 10
+SELECT site, event_date, (row_number() OVER w)::INT AS place, rack_id, alerts, peak_average
+FROM counted WINDOW w AS (PARTITION BY site, event_date ORDER BY alerts DESC, rack_id)
+QUALIFY place <= 10
 """
 
 
@@ -75,14 +74,15 @@ WITH {sql.WARNINGS}
 SELECT shutdown_id, s.rack_id, cause, count(seq) AS warnings, count(*) FILTER (is_alert) AS alerts,
        max(epoch_us(tripped_at) - us) FILTER (is_alert) AS lead_us
 FROM (SELECT DISTINCT * FROM shutdowns) s LEFT JOIN warnings w
-  ON w.rack_id = s.rack_id AND us BETWEEN epoch_us(tripped_at) - 120000000 AND epoch_us(tripped_at) - 1
+  ON w.rack_id = s.rack_id AND epoch_us(tripped_at) - us BETWEEN 1 AND 120000000
 GROUP BY ALL
 """
 
 
 def aisle_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot racks per five minutes, and whether their whole aisle is hot."""
-    return reports.aisle_hot_spots(load(spark, data_dir, "telemetry"), load(spark, data_dir, "racks"))
+    telemetry, racks = load(spark, data_dir, "telemetry"), load(spark, data_dir, "racks")
+    return reports.aisle_hot_spots(telemetry, racks)
 
 
 AISLE_HOT_SPOTS_SQL = f"""

@@ -56,7 +56,8 @@ WITH {sql.READINGS}, compared AS (
     SELECT *, temperature IS DISTINCT FROM lag(temperature) OVER w AS changed
     FROM readings {sql.BY_RACK}
 ), runs AS (SELECT *, count_if(changed) OVER w AS run FROM compared {sql.BY_RACK})
-SELECT rack_id, first(seq ORDER BY us, seq) AS first_seq, min(ts) AS started_at, max(ts) AS ended_at,
+SELECT rack_id, first(seq ORDER BY us, seq) AS first_seq,
+       min(ts) AS started_at, max(ts) AS ended_at,
        count(*) AS readings, max(temperature) AS temperature
 FROM runs GROUP BY rack_id, run HAVING count(*) >= 8
 """
@@ -69,7 +70,8 @@ def heavy_racks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HEAVY_RACKS_SQL = f"""
 SELECT {sql.period("1 hour", sql.utc("arrived_at"))} AS hour_start, rack_id,
-       (sum(count(*)) OVER (PARTITION BY hour_start))::BIGINT AS total_rows, count(*) AS rows_estimate
+       (sum(count(*)) OVER (PARTITION BY hour_start))::BIGINT AS total_rows,
+       count(*) AS rows_estimate
 FROM telemetry WHERE rack_id IS NOT NULL GROUP BY hour_start, rack_id
 QUALIFY rows_estimate * 100 >= total_rows
 """
@@ -77,7 +79,8 @@ QUALIFY rows_estimate * 100 >= total_rows
 
 def rack_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of figures per rack and minute, and read the table back."""
-    return extracts.store_minute_stats(load(spark, data_dir, "telemetry"), new_folder(spark, "minutes"))
+    output = new_folder(spark, "minutes")
+    return extracts.store_minute_stats(load(spark, data_dir, "telemetry"), output)
 
 
 RACK_MINUTE_STATS_SQL = f"""

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Keeps streaming state on disk rather than on the heap. The stream matcher requires it.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -12,7 +13,13 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Tasks merge a rack's session windows before the shuffle, so a hot rack arrives as few rows.
+EARLY_SESSION_MERGE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
+
 SETTINGS = {
+    **EARLY_SESSION_MERGE,
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +31,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch generates more classes than the default of 100, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets larger methods, which long patterns can otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -42,16 +42,22 @@ class ResultStore:
             for record_type, table in _TABLES.items()
         )
         records = warnings.union(alerts)
-        return (records if hours is None else records.where(F.col("hour").isin(list(hours)))).drop("hour")
+        if hours is not None:
+            records = records.where(F.col("hour").isin(list(hours)))
+        return records.drop("hour")
 
     def overwrite(self, records: DataFrame) -> None:
         """Replace both tables by `records`, which are read once for each."""
-        run_together(self._spark, [partial(self._write, records, kind, "static") for kind in _TABLES])
+        writes = [partial(self._write, records, record_type, "static") for record_type in _TABLES]
+        run_together(self._spark, writes)
 
-    def finished_revisions(self) -> list[str]:
-        """Complete any interrupted revision, then list the names of all revisions."""
+    def recover(self) -> None:
+        """Complete a revision that a stop has interrupted. Every writer does this first."""
         for name in files.names_in(self._spark, f"{self._path}/pending"):
             self._apply(name)
+
+    def revisions(self) -> list[str]:
+        """The names of the completed revisions."""
         return files.names_in(self._spark, f"{self._path}/revisions")
 
     def revise(self, name: str, stored: DataFrame, fresh: DataFrame) -> None:
@@ -69,8 +75,9 @@ class ResultStore:
             .when(new.isNull() & F.col("superseded"), DELETE)
             .when(old != new, UPDATE)
         )
+        hour = utc_hour_label("ts").alias("hour")
         revision = compared.withColumn("values", F.coalesce(new, old)).select(
-            *_IDENTITY, "values.*", utc_hour_label("ts").alias("hour"), change_type.alias("change_type")
+            *_IDENTITY, "values.*", hour, change_type.alias("change_type")
         )
         write_once(revision, f"{self._path}/pending/{name}")
         self._apply(name)
@@ -93,9 +100,8 @@ class ResultStore:
             .collect()
         )
         records = revision.where(remains).drop("change_type")
-        run_together(
-            self._spark, [partial(self._replace_hours, records, kind, changed) for kind in _TABLES]
-        )
+        writes = [partial(self._replace_hours, records, kind, changed) for kind in _TABLES]
+        run_together(self._spark, writes)
         files.make_folder(self._spark, f"{self._path}/revisions")
         files.publish(self._spark, pending, f"{self._path}/revisions/{name}")
 
@@ -106,7 +112,7 @@ class ResultStore:
         # A dynamic overwrite leaves an hour as it is if no row is written to it.
         for hour in (hour for hour, rows in remaining.items() if rows == 0):
             nothing = _table_rows(records, record_type).drop("hour").limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self._path}/{_TABLES[record_type]}/hour={hour}")
+            nothing.write.parquet(f"{self._path}/{_TABLES[record_type]}/hour={hour}", "overwrite")
 
     def _write(self, records: DataFrame, record_type: str, overwrite_mode: str) -> None:
         writer = partitioned(_table_rows(records, record_type), "hour")
@@ -115,5 +121,7 @@ class ResultStore:
 
 
 def _table_rows(records: DataFrame, record_type: str) -> DataFrame:
-    rows = records.where(F.col("record_type") == record_type).withColumn("hour", utc_hour_label("ts"))
-    return rows.drop("record_type", *(["average_temperature"] if record_type == ALERT else []))
+    rows = records.where(F.col("record_type") == record_type).drop("record_type")
+    if record_type == ALERT:
+        rows = rows.drop("average_temperature")
+    return rows.withColumn("hour", utc_hour_label("ts"))

@@ -10,9 +10,12 @@ from emberline import files
 from emberline.sinks.writing import partitioned
 from emberline.workspace import no_rows
 
+# Up to this many partitions, a file per task and partition costs less than gathering the rows.
+FEW_PARTITIONS = 8
+
 
 class VersionedTable:
-    """A table whose partitions are replaced by writing new folders, then a list of the current ones.
+    """A table that replaces partitions by writing new folders, then a list of the current ones.
 
     Readers follow the newest list, so a stop midway leaves the previous version in force.
     `partition` maps a row to a plain folder name. One writer at a time is assumed.
@@ -46,9 +49,7 @@ class VersionedTable:
         """The partitions that `rows` belong to."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], moved_from: Collection[str] = ()
-    ) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], moved_from: Collection[str] = ()) -> None:
         """Put `rows` in place of the stored rows with the same `key`.
 
         Those are looked for in the partitions of `rows` and in `moved_from`; no other is read.
@@ -62,7 +63,10 @@ class VersionedTable:
         """Make `rows` the content of the given partitions, or of the whole table."""
         version, previous = self._newest()
         folder = f"data-{uuid.uuid4().hex}"
-        partitioned(rows.withColumn("part", self._partition), "part").parquet(f"{self._path}/{folder}")
+        labelled = rows.withColumn("part", self._partition)
+        few = partitions is not None and len(partitions) <= FEW_PARTITIONS
+        writer = labelled.write.partitionBy("part") if few else partitioned(labelled, "part")
+        writer.parquet(f"{self._path}/{folder}")
         self._written.add(folder)
 
         replaced = previous if partitions is None else partitions

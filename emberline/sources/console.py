@@ -1,10 +1,10 @@
-"""Parse captured console output back into events."""
+"""Print events as console lines, and parse captured lines back into events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.conditions import POWER, TEMPERATURE
-from emberline.functions.printing import POWER_EVENT, TEMPERATURE_EVENT
+from emberline.functions.conditions import POWER, TEMPERATURE, own_measure
+from emberline.functions.printing import POWER_EVENT, TEMPERATURE_EVENT, event_line
 from emberline.sources.telemetry import without_stray_measures
 
 # A whole line: an optional worker prefix like "7> ", the record's name, its rack and its measure.
@@ -14,6 +14,13 @@ _PRINTED_EVENT = (
 )
 
 
+def printed_events(telemetry: DataFrame) -> DataFrame:
+    """The `seq` and printed `line` of each distinct row that has a rack and its kind's measure."""
+    printable = telemetry.where(F.col("rack_id").isNotNull() & own_measure().isNotNull())
+    distinct = printable.select("seq", "rack_id", "kind", "temperature", "voltage").distinct()
+    return distinct.select("seq", event_line().alias("line"))
+
+
 def parse_console_lines(lines: DataFrame) -> DataFrame:
     """Each line as a telemetry row with its `body`; `rack_id` is null if it shows no event.
 

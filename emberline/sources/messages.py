@@ -1,92 +1,95 @@
 """Parse raw JSON and CSV telemetry messages strictly.
 
-Spark's own readers are forgiving: they trim cells, take "12" for a number and a date for a time.
-Here a message is first split into the texts of its six fields, and each text must have exactly
-the form of its type.
+Spark's casts are forgiving: they trim spaces, read "99d" as a number and a bare date as a time.
+So every text must first have exactly the form of its type.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from emberline.functions.conditions import is_finite
-from emberline.sources.tables import EVENT_SCHEMA
-from emberline.sources.telemetry import is_event
+from emberline.sources.tables import EVENT_COLUMNS
+from emberline.sources.telemetry import is_event, rejection_reason
 
 OK, INCOMPLETE, MALFORMED = "ok", "incomplete", "malformed"
 
-# Per column type: the form of its text, and the JSON types that may hold it.
 _TEXT_FORMS = {
     "bigint": r"[-+]?\d+",
     "double": r"[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?",
     "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d(:?\d\d)?)",
 }
-_JSON_TYPES = {
-    "bigint": r"BIGINT",
-    "double": r"BIGINT|DECIMAL.*|DOUBLE",
-    "timestamp": r"STRING",
-    "string": r"STRING",
+
+# The JSON parser ignores whatever follows a value, so a body is parsed inside an envelope whose
+# end it must reach. It would also turn any value into a STRING, while a VARIANT keeps its type.
+_ENVELOPE_SCHEMA = """
+    message STRUCT<seq: BIGINT, rack_id: BIGINT, ts: STRING, kind: VARIANT,
+                   temperature: DOUBLE, voltage: DOUBLE>,
+    closed BOOLEAN, corrupt STRING
+"""
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
     """Add `status`, a `reason` unless it is ok, and the event's columns, null unless it is ok."""
-    fields = StructType.fromDDL(EVENT_SCHEMA).fields
-    line_format = F.col("line_format")
+    is_json, is_csv = (F.col("line_format").eqNullSafe(name) for name in ("json", "csv"))
+    envelope = F.concat(F.lit('{"message":'), "body", F.lit(',"closed":true}'))
+    cells = F.transform(F.split("body", ","), lambda cell: F.nullif(cell, F.lit("")))
     split = lines.withColumns(
         {
-            "_json": F.when(line_format == "json", _json_object(F.col("body"))),
-            "_cells": F.when(line_format == "csv", F.split("body", ",")),
+            "_json": F.when(is_json, F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)),
+            "_cells": F.when(is_csv, cells),
         }
     )
-    readable = F.col("_json").isNotNull() | F.array_size("_cells").eqNullSafe(len(fields))
-    texts = split.withColumns(
-        {f"_{field.name}": _field_text(field, index) for index, field in enumerate(fields)}
-    )
-    typed = texts.withColumns(
-        {field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in fields}
-    )
-
-    flaw = F.when(~F.coalesce(line_format.isin("json", "csv"), F.lit(False)), "unknown format")
-    flaw = flaw.when(~readable, "unreadable body")
-    for field in fields:
-        flaw = flaw.when(_is_mistyped(field), f"invalid {field.name}")
-    status = F.when(F.col("reason").isNotNull(), MALFORMED).when(is_event(), OK).otherwise(INCOMPLETE)
-    judged = typed.withColumn("reason", flaw).withColumn("status", status)
-    missing = F.when(F.col("status") == INCOMPLETE, "missing seq, rack_id or ts")
+    message = F.col("_json.message")
+    is_object = F.col("_json.closed") & F.col("_json.corrupt").isNull() & message.isNotNull()
+    is_readable = F.coalesce(F.array_size("_cells") == len(EVENT_COLUMNS), is_object, F.lit(False))
+
+    flaw = F.when(~is_json & ~is_csv, "unknown format")
+    flaw = flaw.when(~is_readable, "unreadable or mistyped body")
+    for name in EVENT_COLUMNS:
+        member = message[name].cast("string") if name == "kind" else message[name]
+        is_given = member.isNotNull() | _cell(name).isNotNull()
+        flaw = flaw.when(F.col(name).isNull() & is_given, f"invalid {name}")
+    judged = split.withColumns(_typed_fields(message)).withColumn("_flaw", flaw)
+
+    is_ok = F.col("_flaw").isNull() & is_event()
+    status = F.when(is_ok, OK).when(F.col("_flaw").isNull(), INCOMPLETE).otherwise(MALFORMED)
     return judged.select(
         *lines.columns,
-        "status",
-        F.coalesce("reason", missing).alias("reason"),
-        *[F.when(F.col("status") == OK, F.col(field.name)).alias(field.name) for field in fields],
+        status.alias("status"),
+        F.coalesce("_flaw", rejection_reason()).alias("reason"),
+        *[F.when(is_ok, F.col(name)).alias(name) for name in EVENT_COLUMNS],
     )
 
 
-def _json_object(body: Column) -> Column:
-    """The members of `body` as a map of variants; null unless it is exactly one JSON object.
+def _typed_fields(message: Column) -> dict[str, Column]:
+    """Each field from whichever format the line has; null if it is absent or not of its type."""
 
-    The parser ignores whatever follows a value. Inside an array such a remainder is an error or a
-    further element.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",null]")))
-    elements = wrapped.try_cast("ARRAY<MAP<STRING, VARIANT>>")
-    return F.when(F.array_size(elements) == 2, F.get(elements, 0))
+    def integer(name: str) -> Column:
+        return F.coalesce(message[name], _parsed(_cell(name), "bigint"))
 
+    def measure(name: str) -> Column:
+        number = F.coalesce(message[name], _parsed(_cell(name), "double"))
+        return F.when(is_finite(number), number)
 
-def _field_text(field: StructField, index: int) -> Column:
-    cell = F.nullif(F.get("_cells", index), F.lit(""))
-    return F.coalesce(F.try_element_at("_json", F.lit(field.name)).try_cast("string"), cell)
+    kind = F.when(F.schema_of_variant(message["kind"]) == "STRING", message["kind"].cast("string"))
+    return {
+        "seq": integer("seq"),
+        "rack_id": integer("rack_id"),
+        "ts": _parsed(F.coalesce(message["ts"], _cell("ts")), "timestamp"),
+        "kind": F.coalesce(kind, _cell("kind")),
+        "temperature": measure("temperature"),
+        "voltage": measure("voltage"),
+    }
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    form = _TEXT_FORMS.get(data_type.simpleString())
-    if form is None:
-        return text
-    value = F.when(text.rlike(rf"\A(?:{form})\z"), text.try_cast(data_type))
-    return F.when(is_finite(value), value) if isinstance(data_type, DoubleType) else value
+def _cell(name: str) -> Column:
+    return F.get("_cells", EVENT_COLUMNS.index(name))
 
 
-def _is_mistyped(field: StructField) -> Column:
-    json_type = F.schema_of_variant(F.try_element_at("_json", F.lit(field.name)))
-    foreign = ~json_type.rlike(rf"\A(?:{_JSON_TYPES[field.dataType.simpleString()]})\z")
-    return F.col(f"_{field.name}").isNotNull() & (F.col(field.name).isNull() | foreign)
+def _parsed(text: Column, data_type: str) -> Column:
+    return F.when(text.rlike(rf"\A(?:{_TEXT_FORMS[data_type]})\z"), text.try_cast(data_type))

@@ -43,7 +43,7 @@ def without_repeats(telemetry: DataFrame, disorder: timedelta = MINUTE) -> DataF
 
 
 def archiver(telemetry: DataFrame, output: str) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Queries that append each event once to `archive`, by UTC date, and the rest to `quarantine`."""
+    """Two queries: each event goes once to `archive`, by UTC date, the rest to `quarantine`."""
     events = without_stray_measures(without_repeats(telemetry))
     archive = appending(events.withColumn("event_date", utc_date("ts")), output, "archive")
     quarantine = appending(rejected_rows(telemetry), output, "quarantine")
@@ -89,7 +89,8 @@ def status_keeper(telemetry: DataFrame, output: str) -> DataStreamWriter:
         timed(finite_temperature()).alias("temperature"),
         timed(finite_voltage()).alias("voltage"),
     )
-    return sightings.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{output}/checkpoint")
+    writer = sightings.writeStream.foreachBatch(upsert)
+    return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
 def rack_status(spark: SparkSession, output: str, threshold: float = HOT_TEMPERATURE) -> DataFrame:

@@ -43,6 +43,7 @@ def match_stream(
     time, *tie_breakers = order
     width = pattern.within * BOUNDS_PER_PERIOD
     own_period = period_no(time, width)
+    last_period = period_no(shifted(time, pattern.within), width)
 
     # Python sees one bit per step. The row itself travels as opaque text, and only if it fits one.
     fits = sum(
@@ -51,7 +52,7 @@ def match_stream(
     )
     routed = rows.withColumn("_fits", fits).select(
         F.pmod(F.xxhash64(*keys), F.lit(lanes)).alias("lane"),
-        F.explode(F.sequence(own_period, period_no(shifted(time, pattern.within), width))).alias("period"),
+        F.explode(F.sequence(own_period, last_period)).alias("period"),
         own_period.alias("own_period"),
         *keys,
         F.unix_micros(time).alias("at_us"),
@@ -79,7 +80,7 @@ def match_stream(
 
 
 class _Matcher(StatefulProcessor):
-    """Buffers rows until the watermark makes their order final, and partial matches until expiry."""
+    """Holds rows until the watermark passes them, and partial matches until they expire."""
 
     def __init__(
         self, keys: list[str], tie_breakers: list[str], time: str, steps: list[str], within_us: int
@@ -125,15 +126,16 @@ class _Matcher(StatefulProcessor):
             yield self._matches(final)
 
     def _matches(self, rows: pd.DataFrame) -> pd.DataFrame:
-        count = len(rows) - len(self._steps) + 1
-        at_step = [rows[step : step + count].reset_index(drop=True) for step in range(len(self._steps))]
+        steps = range(len(self._steps))
+        count = len(rows) - len(steps) + 1
+        at_step = [rows.iloc[step : step + count].reset_index(drop=True) for step in steps]
         first, last = at_step[0], at_step[-1]
         matched = last["unjudged"] & (last["at_us"] - first["at_us"] < self._within_us)
         matched &= (first[self._keys] == last[self._keys]).all(axis=1)
         for step, candidates in enumerate(at_step):
-            matched &= candidates["fits"] & (1 << step) != 0
+            matched &= (candidates["fits"] & (1 << step)) != 0
         ended = pd.to_datetime(last["at_us"][matched], unit="us", utc=True)
-        texts = {name: step["row"][matched] for name, step in zip(self._steps, at_step, strict=True)}
+        texts = {self._steps[step]: at_step[step]["row"][matched] for step in steps}
         return pd.DataFrame({self._time: ended, **texts})
 
     def _hold(self, rows: pd.DataFrame) -> None:

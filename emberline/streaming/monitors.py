@@ -27,7 +27,7 @@ from emberline.sources import tables
 from emberline.sources.tables import EVENT_COLUMNS
 from emberline.sources.telemetry import RACK, stamp_on_arrival
 from emberline.streaming.turns import TELEMETRY_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
-from emberline.workspace import materialized, one_row
+from emberline.workspace import constant_rows, materialized
 
 FLAGGED_WARNING_SCHEMA = f"{WARNING_SCHEMA}, is_alert BOOLEAN"
 PRINTED_SCHEMA = "record_type STRING, rack_id BIGINT, ts TIMESTAMP, seq BIGINT, line STRING"
@@ -69,7 +69,8 @@ def live_monitor(
             for row in printed.orderBy("ts", "seq", F.desc("record_type")).toLocalIterator():
                 print(row.line)
 
-    return TurnJob(advance, output).writer(telemetry_feed(stamp_on_arrival(telemetry), timedelta(0)))
+    stamped = telemetry_feed(stamp_on_arrival(telemetry), allowed_delay=timedelta(0))
+    return TurnJob(advance, output).writer(stamped)
 
 
 def event_time_monitor(
@@ -90,10 +91,10 @@ def event_time_monitor(
 
     def advance(rows: DataFrame, turn: Turn) -> None:
         warnings = new_warnings(rows, turn, rules)
-        heartbeat = one_row(rows.sparkSession, instant(turn.end_us).alias("ts"))
+        heartbeat = constant_rows(rows.sparkSession, instant(turn.end_us).alias("ts"))
         turn.append("warnings", warnings)
         turn.append("alerts", warnings.where("is_alert").select(*ALERT_COLUMNS))
-        turn.append("feed", warnings.unionByName(heartbeat, True))
+        turn.append("feed", warnings.unionByName(heartbeat, allowMissingColumns=True))
 
     job = TurnJob(advance, output)
     if history is not None:
@@ -129,7 +130,8 @@ def limit_monitor(
         turn.append("warnings", warnings.frame())
 
     limits_feed = ordered_feed(changes.withColumnRenamed("valid_from", "ts"), _LIMITS_FEED)
-    both = telemetry_feed(telemetry, allowed_delay).unionByName(limits_feed, True)
+    events_feed = telemetry_feed(telemetry, allowed_delay)
+    both = events_feed.unionByName(limits_feed, allowMissingColumns=True)
     return TurnJob(advance, output, [TELEMETRY_FEED, _LIMITS_FEED]).writer(both)
 
 

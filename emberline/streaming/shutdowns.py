@@ -26,7 +26,7 @@ def shutdown_context(
     allowed_delay: timedelta = ALLOWED_DELAY,
     lookback: timedelta = MINUTE,
 ) -> DataStreamWriter:
-    """Append to `context` each thermal shutdown with its rack's hot events of the `lookback` before.
+    """Append to `context` each thermal shutdown with its rack's hot events in the `lookback`.
 
     Shutdowns come in order of `tripped_at`, with heartbeats when there are none. A shutdown waits
     until telemetry has passed it, and a hot event is kept only while a shutdown can still need it.

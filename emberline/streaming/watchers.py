@@ -33,7 +33,7 @@ def pager(
     allowed_delay: timedelta = ALLOWED_DELAY,
     wait: timedelta = MINUTE,
 ) -> DataStreamWriter:
-    """Append to `outbox` a rack's first alert, then each that is `wait` after the last one paged."""
+    """Append to `outbox` a rack's first alert, then each at least `wait` after the last page."""
 
     def advance(rows: DataFrame, turn: Turn) -> None:
         alerts = new_warnings(rows, turn, rules).where("is_alert").select(*WARNING_COLUMNS)
@@ -96,11 +96,13 @@ def partial_match_tracker(
     def advance(rows: DataFrame, turn: Turn) -> None:
         rows = rows.select(*ALERT_COLUMNS, is_hot(rules.threshold).alias("hot"))
         events = event_timeline(rows.union(turn.recall("open", rows.schema)), "hot")
-        opened = materialized(events.after(next=nearest(F.struct("ts", "hot"))).where("hot").frame())
+        followed = events.after(next=nearest(F.struct("ts", "hot")))
+        opened = materialized(followed.where("hot").frame())
 
         answered = closer_than("ts", "next.ts", bound)
         is_open = F.col("next").isNull() & turn.is_within(bound)
-        outcome = F.when(~answered, "expired").when(F.col("next.hot"), "matched").otherwise("broken")
+        answer = F.when(F.col("next.hot"), "matched").otherwise("broken")
+        outcome = F.when(answered, answer).otherwise("expired")
         closed_at = F.when(answered, F.col("next.ts")).otherwise(shifted("ts", bound))
         closed = opened.where(~is_open).select(
             *ALERT_COLUMNS, outcome.alias("outcome"), closed_at.alias("closed_at")
@@ -139,7 +141,8 @@ def silence_detector(
 
         is_last = F.col("resumed_at").isNull()
         is_silent = F.col("ts") <= instant(latest_us - micros(quiet))
-        turn.remember("last", pauses.where(is_last).select(*ALERT_COLUMNS, is_silent.alias("reported")))
+        last = pauses.where(is_last).select(*ALERT_COLUMNS, is_silent.alias("reported"))
+        turn.remember("last", last)
         news = pauses.where(is_silent & ~(is_last & F.col("reported"))).select(
             "rack_id", F.col("seq").alias("last_seq"), F.col("ts").alias("last_seen"), "resumed_at"
         )

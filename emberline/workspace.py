@@ -70,8 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
-    """A single row of constant `columns`."""
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """One row of constant `columns`, or several if one of them explodes."""
     return spark.range(1, numPartitions=1).select(*columns)
 
 

@@ -31,9 +31,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
         if not actual[name].equals(expected[name]):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
             for index, (found, wanted) in enumerate(pairs):
-                assert _close(found, wanted), (
-                    f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
-                )
+                assert _close(found, wanted), f"{name} of {actual.slice(index, 1).to_pylist()}"
     return actual.num_rows
 
 

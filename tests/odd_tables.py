@@ -13,6 +13,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from emberline.functions.times import SECOND
 from tests.notation import INSTANT, TELEMETRY, at
 
 HOT_RACK, STUCK_RACK = 7, 3
@@ -26,8 +27,9 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     """Write every table of a data folder."""
     random = Random(seed)
     events = _events(random)
+    flood = events[:1] * 200
     tables = {
-        "telemetry": pa.Table.from_pylist(_with_copies(random, events + events[:1] * 200), TELEMETRY),
+        "telemetry": pa.Table.from_pylist(_with_copies(random, events + flood), TELEMETRY),
         "telemetry_fixes": _fixes(random, events),
         "feed_lines": _feed_lines(random, events),
         "console_lines": _console_lines(random, events),
@@ -71,6 +73,7 @@ def _events(random: Random) -> list[dict]:
                 level = min(130, max(80, level + random.choice([-25, -5, -5, 0, 5, 5, 5, 25])))
             kind = random.choice(["temperature"] * 3 + ["power"])
             voltage = random.choice([75, 85, 90, 100, 110, 115, 115, 125])
+            temperature = level if kind == "temperature" else None
             delay = _mostly(random, random.choice([0, 0, 1, 5]), 5.001, 30, 301, 4000, -2, -1000)
             rows.append(
                 {
@@ -78,7 +81,7 @@ def _events(random: Random) -> list[dict]:
                     "rack_id": _mostly(random, rack, rack, rack, None),
                     "ts": _mostly(random, ts, *[ts] * 6, None, at(-2e9 - 0.5), at(4e8)),
                     "kind": _mostly(random, kind, None, "", "fan", "POWER", "temperature "),
-                    "temperature": _mostly(random, level if kind != "power" else None, *ODD_NUMBERS),
+                    "temperature": _mostly(random, temperature, *ODD_NUMBERS),
                     "voltage": _mostly(random, voltage if kind == "power" else None, *ODD_NUMBERS),
                     "arrived_at": ts + timedelta(seconds=delay),
                 }
@@ -168,14 +171,14 @@ def _racks(random: Random) -> pa.Table:
 
 
 def _airflow_links(random: Random) -> pa.Table:
-    count = 28
+    count, seconds = 28, [5, 5, 10, 2**31 - 1, 0, -1, None]
     return pa.table(
         {
             "link_id": range(count),
             "from_rack_id": random.choices((*RACKS, 50, 51, 52), k=count),
             "to_rack_id": random.choices((*RACKS, 50, 51, 52), k=count),
             "air_share": random.choices([0.1, 0.5, 0.5, 1.0, 1.0, 0.0, None, math.nan], k=count),
-            "travel_s": pa.array(random.choices([5, 5, 10, 2**31 - 1, 0, -1, None], k=count), "int32"),
+            "travel_s": pa.array(random.choices(seconds, k=count), "int32"),
         }
     )
 
@@ -198,7 +201,7 @@ def _maintenance_windows(random: Random, events: list[dict]) -> pa.Table:
             "window_id": window_id,
             "rack_id": event["rack_id"],
             "starts_at": event["ts"],
-            "ends_at": _mostly(random, event["ts"] + timedelta(seconds=random.randint(-5, 90)), None),
+            "ends_at": _mostly(random, event["ts"] + random.randint(-5, 90) * SECOND, None),
             "remark": "",
         }
         for window_id, event in enumerate(_placed(random, events, 80))
@@ -250,14 +253,14 @@ def _pattern_rules() -> pa.Table:
 
 
 def _user_actions(random: Random) -> pa.Table:
-    count = 1500
+    count, actions = 1500, ["view", "click", "purchase"] * 3 + ["error", None]
     times = pa.array([at(7200 * random.randrange(400)) for _ in range(count)], INSTANT)
     return pa.table(
         {
             "event_id": random.choices(range(3), k=count),
             "ts": times.cast(pa.timestamp("us")),
             "user_id": random.choices([1, 1, 2, 3, None], k=count),
-            "event_type": random.choices(["view", "click", "purchase"] * 3 + ["error", None], k=count),
+            "event_type": random.choices(actions, k=count),
             "value": random.choices([10.0, 25.0, 30.0, 40.0, 50.0, None, math.nan], k=count),
             "props": random.choices(["a", "b"], k=count),
         }

@@ -24,7 +24,8 @@ def test_temperature_quantiles(spark, sample_dir):
         f"""WITH {sql.READINGS} SELECT model, {sql.period("1 hour")}, list(temperature)
             FROM readings LEFT JOIN racks USING (rack_id) GROUP BY ALL""",
     )
-    for model, hour, readings, *estimates in naive_rows(series.temperature_quantiles(spark, sample_dir)):
+    found = series.temperature_quantiles(spark, sample_dir)
+    for model, hour, readings, *estimates in naive_rows(found):
         observed = groups.pop((model, hour))
         assert readings == len(observed)
         assert_quantiles(observed, estimates, [0.5, 0.9, 0.99])
@@ -35,10 +36,12 @@ def test_live_delay_quantiles(spark, odd_dir):
     groups = grouped(
         odd_dir,
         f"""WITH {sql.EVENTS}
-            SELECT site, {sql.period("15 minutes", "make_timestamp(arrived_us)")}, list(arrived_us - us)
+            SELECT site, {sql.period("15 minutes", "make_timestamp(arrived_us)")},
+                   list(arrived_us - us)
             FROM rack_events LEFT JOIN racks USING (rack_id) GROUP BY ALL""",
     )
-    for site, start, events, *estimates, most in naive_rows(live.stream_delay_quantiles(spark, odd_dir)):
+    found = live.stream_delay_quantiles(spark, odd_dir)
+    for site, start, events, *estimates, most in naive_rows(found):
         observed = groups.pop((site, start))
         assert (events, most) == (len(observed), max(observed))
         assert_quantiles(observed, estimates, [0.5, 0.95, 0.99])

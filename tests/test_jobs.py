@@ -48,7 +48,8 @@ def test_monitor_quarantines_with_a_reason_and_a_rerun_replaces_its_results(spar
 
 
 def test_backfill_replaces_only_its_range(spark, tmp_path):
-    telemetry = frame(spark, "T100@10 T100@11 T95@3573 T95@3582 T96@3599 T97@3600 T100@7200 T100@7201")
+    events = "T100@10 T100@11 T95@3573 T95@3582 T96@3599 T97@3600 T100@7200 T100@7201"
+    telemetry = frame(spark, events)
     run_monitor(telemetry, str(tmp_path))
     before = data_files(tmp_path / "warnings")
     outside = [(11, "warning", 100), (7201, "warning", 100)]
@@ -109,9 +110,8 @@ def test_fixes_merge_in_any_order_and_a_stop_leaves_the_old_table(spark, tmp_pat
     table.create(frame(spark, "T1@0 T2@1 T3@7200"))
     untouched = data_files(next(tmp_path.rglob("part=2025-06-15_02")))
     newer = fix_table(spark, (3, 1, 9, "delete", 0, None), (4, 2, 9, "upsert", 3600, 20.0))
-    older = fix_table(
-        spark, (1, 1, 5, "upsert", 0, 10.0), (2, 2, 5, "delete", 0, None), (5, 3, 5, "purge", 0, None)
-    )
+    invalid = (5, 3, 5, "purge", 0, None)
+    older = fix_table(spark, (1, 1, 5, "upsert", 0, 10.0), (2, 2, 5, "delete", 0, None), invalid)
     with stopped_before_publishing("telemetry/versions"):
         table.merge(newer)
     assert values(table.read(), "temperature") == [1, 2, 3]
@@ -126,7 +126,8 @@ def test_fixes_merge_in_any_order_and_a_stop_leaves_the_old_table(spark, tmp_pat
 def test_a_back_dated_limit_revives_a_change_that_changed_nothing(spark, tmp_path):
     def merge(*changes: tuple) -> list[tuple]:
         rows = [(change_id, rack, at(second), limit) for change_id, rack, second, limit in changes]
-        history = merge_limit_changes(spark.createDataFrame(rows, SCHEMAS["rack_limits"]), str(tmp_path))
+        table = spark.createDataFrame(rows, SCHEMAS["rack_limits"])
+        history = merge_limit_changes(table, str(tmp_path))
         return values(history, "rack_id", "valid_from", "valid_to", "threshold")
 
     first = merge((1, 1, 0, 90.0), (2, 1, 20, 90.0), (3, 2, 0, None))
@@ -148,12 +149,21 @@ def test_loading_messages_twice_leaves_each_line_once(spark, odd_dir, tmp_path):
     assert quarantine.select(*lines.columns).exceptAll(lines).isEmpty()
 
 
+def test_a_short_rule_matches_at_the_start_of_a_rack_beside_a_longer_one(spark):
+    anything = (None, None, None)
+    rules = [(length, "", True, 9000, [anything] * length) for length in (1, 2, 4)]
+    found = catalog.catalog_matches(
+        frame(spark, "P@0 P@1 P@2"), spark.createDataFrame(rules, SCHEMAS["pattern_rules"])
+    )
+    assert values(found, "rule_id", "ts") == [(1, 0), (1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_a_large_catalog_takes_several_passes(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(catalog, "RULES_PER_PASS", 3)
     assert_matches_sql(rule_matches(spark, odd_dir), RULE_MATCHES_SQL, odd_dir)
 
 
-def test_a_sample_holds_whole_racks_of_every_site_whatever_the_row_order(spark, sample_dir, tmp_path):
+def test_a_sample_holds_whole_racks_of_every_site_in_any_row_order(spark, sample_dir, tmp_path):
     telemetry, racks = load(spark, sample_dir, "telemetry"), load(spark, sample_dir, "racks")
     chosen = sorted(map(tuple, sample_racks(telemetry, racks, str(tmp_path)).collect()))
     everything = duck(sample_dir).sql(
@@ -167,6 +177,7 @@ def test_a_sample_holds_whole_racks_of_every_site_whatever_the_row_order(spark,
         assert drawn[site] == pytest.approx(max(1, site_racks / 10), abs=0.5)
 
     def draw(seed: int) -> list[int]:
-        return values(sample_racks(telemetry.repartition(3), racks, str(tmp_path), seed=seed), "rack_id")
+        shuffled = telemetry.repartition(3)
+        return values(sample_racks(shuffled, racks, str(tmp_path), seed=seed), "rack_id")
 
     assert draw(0) == [rack_id for rack_id, *_ in chosen] != draw(1)

@@ -27,7 +27,8 @@ FROM warnings w WHERE ts >= TIMESTAMP '2025-06-15'
 FORECAST_ROWS_SQL = f"""
 WITH {sql.READINGS}
 SELECT rack_id, ts, seq, temperature, lag(temperature) OVER w AS previous_temperature
-FROM readings {sql.BY_RACK} QUALIFY previous_temperature IS NOT NULL AND ts >= TIMESTAMP '2025-06-15'
+FROM readings {sql.BY_RACK}
+QUALIFY previous_temperature IS NOT NULL AND ts >= TIMESTAMP '2025-06-15'
 """
 PROFILES_SQL = f"""
 WITH {sql.READINGS}
@@ -41,19 +42,20 @@ def to_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def test_risk_ranks_later_warnings_well_and_the_saved_model_scores_alike(spark, sample_dir, tmp_path):
+def test_risk_ranks_later_warnings_well_from_earlier_events_alone(spark, sample_dir, tmp_path):
     path = str(tmp_path / "model")
     scored = learning.shutdown_risk_model(spark, sample_dir, model_path=path)
     assert_matches_sql(scored.drop("risk"), LABELS_SQL, sample_dir)
     rows = to_pandas(scored)
-    tripped, spared = (rows["risk"][rows["tripped"] == outcome].to_numpy() for outcome in (True, False))
-    assert np.mean(tripped[:, None] > spared) > 0.75
+    risks, tripped = rows["risk"].to_numpy(), rows["tripped"].to_numpy()
+    assert np.mean(risks[tripped, None] > risks[~tripped]) > 0.75
     assert rows["risk"].between(0, 1).all()
 
     early = load(spark, sample_dir, "telemetry").where(f"ts < '{at(1800)}'")
     features = risk.warning_features(early, load(spark, sample_dir, "racks"))
     rescored = risk.score_warnings(PipelineModel.load(path), features).where(f"ts >= '{at(0)}'")
-    assert values(rescored, "seq", "risk") == values(scored.where(f"ts < '{at(1800)}'"), "seq", "risk")
+    scored_early = scored.where(f"ts < '{at(1800)}'")
+    assert values(rescored, "seq", "risk") == values(scored_early, "seq", "risk")
 
 
 def test_forecast_beats_the_previous_reading_without_seeing_its_own(spark, sample_dir, tmp_path):
@@ -69,7 +71,8 @@ def test_forecast_beats_the_previous_reading_without_seeing_its_own(spark, sampl
 
     twins = frame(spark, "T70@0 T75@5 T80@10 T70@0/2 T75@5/2 T150@10/2")
     features = forecast.reading_features(twins, no_rows(spark, SCHEMAS["racks"]))
-    *_, (_, one), (_, other) = values(forecast.forecast(PipelineModel.load(path), features), "ts", "predicted")
+    third = features.where(f"ts = '{at(10)}'")
+    one, other = values(forecast.forecast(PipelineModel.load(path), third), "predicted")
     assert one == other
 
 
@@ -99,7 +102,8 @@ def test_clusters_are_tight_and_better_than_quartiles(spark, sample_dir):
 
 
 def test_fewer_racks_than_clusters_with_constant_features(spark):
-    alike = spark.createDataFrame([(1, 70.0, 0.0, 0.0), (2, 70.0, 0.0, 0.0)], ["rack_id", *profiles.FEATURES])
+    rows = [(1, 70.0, 0.0, 0.0), (2, 70.0, 0.0, 0.0)]
+    alike = spark.createDataFrame(rows, ["rack_id", *profiles.FEATURES])
     assert values(profiles.cluster_profiles(alike), "cluster_no") == [0, 0]
 
 
@@ -118,7 +122,7 @@ def test_regimes_recover_the_phases_of_heating_cycles(spark):
     chunks = materialized(regimes.reading_chunks(frame(spark, " ".join([*events, "T255@0/9"]))))
     labels = values(regimes.label_regimes(chunks, regimes.fit_regimes(chunks)), "seq", "regime")
     assert len(labels) == len(truth) + 1
-    assert np.mean([found == wanted for (_, found), wanted in zip(labels, truth, strict=False)]) > 0.9
+    assert np.mean(np.array([regime for _, regime in labels[:-1]]) == truth) > 0.9
 
 
 def test_regime_probabilities_equal_a_sum_over_all_paths(spark):
@@ -140,7 +144,8 @@ def test_drift_is_told_from_load_and_overheating(spark):
     for rack, minute in product(range(1, 6), range(0, 240, 2)):
         voltage = 100 + (20 * (minute >= 120) if rack == 2 else 10 * np.sin(minute / 10))
         level = 60 + 0.6 * (voltage - 100) + random.gauss(0, 1)
-        level += {1: -9 * (minute >= 100), 3: 50 * (170 <= minute < 180), 4: 9 * (80 <= minute < 180)}.get(rack, 0)
+        drifted, overheated, passing = minute >= 100, 170 <= minute < 180, 80 <= minute < 180
+        level += {1: -9 * drifted, 3: 50 * overheated, 4: 9 * passing}.get(rack, 0)
         events += [f"P{voltage}@{60 * minute}/{rack}", f"T{level}@{60 * minute + 1}/{rack}"]
     found = drift.drift_points(frame(spark, " ".join(events)), no_rows(spark, SCHEMAS["racks"]))
     assert values(found, "rack_id", "shifted_at", "shift") == [(1, 6000, pytest.approx(-9, abs=1))]

@@ -52,7 +52,8 @@ def found(spark) -> list[tuple]:
         for number, (events, _, _) in enumerate(CASES.values())
         for row in parse(events, first_seq=100 * number)
     ]
-    return values(monitor(frame(spark, rows * 2)), "rack_id", "ts", "average_temperature", "is_alert")
+    warnings = monitor(frame(spark, rows * 2))
+    return values(warnings, "rack_id", "ts", "average_temperature", "is_alert")
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -72,7 +73,8 @@ def monitor_by_loop(rows: list[dict]) -> list[tuple]:
     for _, events in groupby(ordered, itemgetter("rack_id")):
         last_ts, last_mean = None, math.inf
         for first, second in pairwise(events):
-            if is_hot(first) and is_hot(second) and second["ts"] - first["ts"] < timedelta(seconds=10):
+            in_time = second["ts"] - first["ts"] < timedelta(seconds=10)
+            if is_hot(first) and is_hot(second) and in_time:
                 mean = (first["temperature"] + second["temperature"]) / 2
                 is_alert = last_mean < mean and second["ts"] - last_ts < timedelta(seconds=20)
                 warnings.append((second["seq"], mean, is_alert))

@@ -5,7 +5,6 @@ from datetime import timedelta
 from random import Random
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +12,11 @@ from emberline import Pattern, match_pattern
 from emberline.operators import graphs
 from emberline.operators.callbacks import condition_from, flat_select_with, select_with
 from emberline.operators.folds import nearest, tally, total
+from emberline.operators.joins import lookup
 from emberline.operators.ranges import lowest_covering, trailing_folds
 from emberline.operators.ranks import order_statistic
 from emberline.operators.spacing import spaced_apart
+from emberline.session import configured
 from emberline.sources.telemetry import EVENT_ORDER, RACK
 from tests.notation import START, at, frame, values
 
@@ -53,7 +54,7 @@ def test_python_functions_as_condition_projection_and_expansion(spark):
     events = frame(spark, "T2@0 T4@1 T4@2 T5@3 T6@4")
     matches = match_pattern(events, Pattern({"a": even, "b": even}), RACK, EVENT_ORDER)
     rises = select_with(
-        matches, lambda m: pd.DataFrame({"rise": m["b_temperature"] - m["a_temperature"]}), "rise DOUBLE"
+        matches, lambda m: (m["b_temperature"] - m["a_temperature"]).to_frame("rise"), "rise DOUBLE"
     )
     assert values(rises, "seq", "rise") == [(2, 2), (3, 0)]
     per_degree = flat_select_with(
@@ -64,7 +65,9 @@ def test_python_functions_as_condition_projection_and_expansion(spark):
 
 @pytest.mark.parametrize("with_ties", [False, True])
 def test_trailing_folds_on_both_sides_of_the_epoch(spark, random, with_ties):
-    rows = [(random.randrange(2), EPOCH_SECOND + random.randint(-20, 20), seq) for seq in range(150)]
+    rows = [
+        (random.randrange(2), EPOCH_SECOND + random.randint(-20, 20), seq) for seq in range(150)
+    ]
     table = timed_rows(spark, rows * 2)
     folds = {"count": tally(), "sum": total(F.col("seq"))}
     found = trailing_folds(table, table, RACK, EVENT_ORDER, timedelta(seconds=7), folds, with_ties)
@@ -85,20 +88,16 @@ def test_trailing_folds_refuse_positional_folds(spark):
 
 def test_lowest_covering_interval_to_the_microsecond(spark, random):
     points = [(key, us) for key in range(4) for us in range(-40, 40)]
-    intervals = [
-        (random.randrange(3), start, random.choice([start + random.randint(-2, 20)] * 9 + [None]), number)
-        for number, start in enumerate(random.choices(range(-35, 35), k=40))
-    ]
-    found = lowest_covering(
-        spark.createDataFrame(points, "key INT, us BIGINT").withColumn("ts", F.timestamp_micros("us")),
-        spark.createDataFrame(intervals, "key INT, start BIGINT, end BIGINT, number INT").withColumns(
-            {bound: F.timestamp_micros(bound) for bound in ("start", "end")}
-        ),
-        ["key"],
-        "ts",
-        ("start", "end"),
-        "number",
-    )
+    intervals = []
+    for number, start in enumerate(random.choices(range(-35, 35), k=40)):
+        end = random.choice([start + random.randint(-2, 20)] * 9 + [None])
+        intervals.append((random.randrange(3), start, end, number))
+    bounds = ("start", "end")
+    point_rows = spark.createDataFrame(points, "key INT, us BIGINT")
+    point_rows = point_rows.withColumn("ts", F.timestamp_micros("us"))
+    spans = spark.createDataFrame(intervals, "key INT, start BIGINT, end BIGINT, number INT")
+    spans = spans.withColumns({bound: F.timestamp_micros(bound) for bound in bounds})
+    found = lowest_covering(point_rows, spans, ["key"], "ts", bounds, "number")
 
     def covering(key: int, us: int) -> list[int]:
         return [n for k, a, b, n in intervals if k == key and a <= us and (b is None or us < b)]
@@ -107,6 +106,21 @@ def test_lowest_covering_interval_to_the_microsecond(spark, random):
     assert values(found, "key", "us", "number") == wanted
 
 
+def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark, capsys):
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 1) AS key", "id")
+    with configured(spark, small_cluster):
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 50_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_order_statistic(spark, sliced, random):
     rows = [(random.choice("aab"), float(random.randrange(80))) for _ in range(400)]
     table = spark.createDataFrame(rows, "key STRING, value DOUBLE")
@@ -152,7 +166,8 @@ def test_shortest_paths_equal_dijkstra(spark, random):
             for _, dst, length in (edge for edge in edges if edge[0] == node):
                 heapq.heappush(queue, (distance + length, source, dst))
     found = graphs.shortest_paths(
-        spark.range(3).toDF("node"), spark.createDataFrame(edges, "src BIGINT, dst BIGINT, length INT")
+        spark.range(3).toDF("node"),
+        spark.createDataFrame(edges, "src BIGINT, dst BIGINT, length INT"),
     )
     assert values(found, "node", "distance", "source") == sorted(best.values())
 

@@ -40,7 +40,11 @@ def test_on_odd_tables_cut_into_slices(spark, sliced, odd_dir, name):
 @pytest.mark.parametrize(
     "name",
     thorough_except(
-        "temperature_alerts", "monitoring_job", "telemetry_scan", "console_replay_job", "rule_matches"
+        "temperature_alerts",
+        "monitoring_job",
+        "telemetry_scan",
+        "console_replay_job",
+        "rule_matches",
     ),
 )
 def test_on_sample_tables(spark, sample_dir, name):

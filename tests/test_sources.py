@@ -100,7 +100,8 @@ def test_message(parsed_messages, number):
 
 
 def test_console_lines(spark):
-    lines = spark.createDataFrame([(0, None, body) for body in CONSOLE_LINES], tables.SCHEMAS["console_lines"])
+    rows = [(0, None, body) for body in CONSOLE_LINES]
+    lines = spark.createDataFrame(rows, tables.SCHEMAS["console_lines"])
     found = {
         row.body: row.rack_id and (row.rack_id, row.temperature, row.voltage)
         for row in parse_console_lines(lines).collect()
@@ -110,7 +111,8 @@ def test_console_lines(spark):
 
 def test_numbers_are_printed_in_the_fewest_digits(spark):
     numbers, texts = zip(*NUMBERS, strict=True)
-    printed = spark.createDataFrame(pa.table({"value": numbers})).select(number_text(F.col("value")))
+    rows = spark.createDataFrame(pa.table({"value": numbers}))
+    printed = rows.select(number_text(F.col("value")))
     assert tuple(text for (text,) in printed.collect()) == texts
 
 

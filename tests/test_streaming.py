@@ -1,7 +1,6 @@
 """The live jobs, a delivery at a time. Every step restarts its job from the checkpoint."""
 
 from collections.abc import Callable
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import Pattern
 from emberline.session import ROCKSDB_STATE, configured
+from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
 from emberline.sources.tables import SCHEMAS
 from emberline.sources.telemetry import EVENT_ORDER, RACK
@@ -77,7 +77,7 @@ def test_a_failed_or_repeated_micro_batch_loses_and_repeats_no_line(live, capsys
     live.step()
 
     def lines(name: str) -> list[str]:
-        return values(live.spark.read.text(f"{live.output}/{name}", recursiveFileLookup=True), "value")
+        return values(BatchLog(f"{live.output}/{name}", "text").read(live.spark), "value")
 
     assert lines("warnings") == ["TemperatureWarning(1, 105.0)", "TemperatureWarning(1, 115.0)"]
     assert lines("alerts") == ["TemperatureAlert(1)"]
@@ -216,7 +216,8 @@ def test_the_stream_operator_reorders_across_batches_and_keeps_only_what_waits(l
             run_available(query)
         buffers = live.spark.read.format("statestore").option("stateVarName", "buffer")
         assert buffers.load(f"{live.output}/checkpoint-warnings").count() == 1
-    assert live.rows("warnings", "ts", "average_temperature") == [(299, 105), (301, 115), (302, 125)]
+    warnings = live.rows("warnings", "ts", "average_temperature")
+    assert warnings == [(299, 105), (301, 115), (302, 125)]
 
 
 def test_the_stream_operator_needs_a_time_bound(live):

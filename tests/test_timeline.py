@@ -42,7 +42,8 @@ def test_lag_reaches_across_short_and_empty_slices(sliced, rows, window, kept):
     assert timeline.cuts.most_cuts > 50
     lagged = timeline.where(kept).lag(["one", "two", "three"], ["id"])
     wanted = rows.where(kept).select("id", *[F.lag("id", back).over(window) for back in (1, 2, 3)])
-    assert_same(lagged.frame("id", *[F.col(name)["id"] for name in ("one", "two", "three")]), wanted)
+    earlier_ids = [F.col(name)["id"] for name in ("one", "two", "three")]
+    assert_same(lagged.frame("id", *earlier_ids), wanted)
 
 
 @pytest.mark.parametrize("backward", [False, True])
