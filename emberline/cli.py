@@ -16,6 +16,7 @@ from emberline.plans.index import QUERIES
 from emberline.session import ROCKSDB_STATE, build_session
 from emberline.sinks.writing import appending
 from emberline.sources import tables
+from emberline.sources.telemetry import with_file_arrival
 from emberline.streaming import feed, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.replay import run_available
 
@@ -42,6 +43,7 @@ OPTIONS = {
     "allowed-delay": {"help": "seconds", "type": seconds, "default": ALLOWED_DELAY},
     "every": {"help": "seconds between micro-batches", "type": seconds, "default": seconds("5")},
     "once": {"help": "stop when the input is used up", "action": "store_true", "default": False},
+    "echo": {"help": "also print to standard output", "action": "store_true", "default": False},
     "start": {"help": "the first instant of the range", "type": moment},
     "end": {"help": "the first instant after the range", "type": moment},
     "history": {"help": "stored telemetry that precedes the stream", "default": None},
@@ -80,7 +82,8 @@ class Run:
 
     def stream(self, name: str = "telemetry", option: str = "input") -> DataFrame:
         """The stream of files in the folder that an option names."""
-        return tables.read_stream(self.spark, name, getattr(self.args, option), self.args.format)
+        rows = tables.read_stream(self.spark, name, getattr(self.args, option), self.args.format)
+        return with_file_arrival(rows) if name == "telemetry" else rows
 
     def start(self, *queries: DataStreamWriter) -> None:
         """Run streaming queries until the input is used up, or until one of them is stopped."""
@@ -180,10 +183,10 @@ def _sample(run: Run) -> None:
     extracts.sample_racks(run.table(), racks, run.args.output, run.args.share, run.args.seed)
 
 
-@command("live", *STREAM, *RULES)
+@command("live", *STREAM, *RULES, "echo")
 def _live(run: Run) -> None:
     """Stamp events on arrival, and print warnings and alerts as they arise."""
-    run.start(monitors.live_monitor(run.stream(), run.args.output, run.rules, echo=True))
+    run.start(monitors.live_monitor(run.stream(), run.args.output, run.rules, run.args.echo))
 
 
 @command("live-event-time", *EVENT_TIME, "history")

@@ -9,15 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.analysis.catalog import MATCH_SCHEMA
 from emberline.functions.times import instant
-from emberline.monitor import ALERT, WARNING, WARNING_SCHEMA
+from emberline.monitor import ALERT, ALERT_SCHEMA, WARNING, WARNING_SCHEMA
 from emberline.plans import sql_parts as sql
-from emberline.session import EARLY_SESSION_MERGE, ROCKSDB_STATE, configured
+from emberline.session import EARLY_SESSION_MERGE, configured
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
 from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, load, table_path
-from emberline.streaming import cascade, feed, monitors, shutdowns, subscribers, watchers
+from emberline.sources.telemetry import is_event, stamp_on_arrival
+from emberline.streaming import feed, matcher, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.replay import Replay
-from emberline.streaming.turns import LATE
+from emberline.streaming.turns import LATE, ordered_feed, published, telemetry_feed
 from emberline.workspace import new_folder
 
 
@@ -50,8 +51,8 @@ def _subscribed(
 def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the feed that names its rack, stamped with its time of arrival."""
     replay = Replay(spark)
-    events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
-    return _collected(replay, events.select(*EVENT_COLUMNS))
+    stamped = stamp_on_arrival(replay.stream(load(spark, data_dir, "telemetry")))
+    return _collected(replay, stamped.where(is_event()).select(*EVENT_COLUMNS))
 
 
 INGESTION_TIME_SQL = f"""
@@ -61,29 +62,31 @@ FROM telemetry WHERE rack_id IS NOT NULL
 
 
 def stream_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warnings that the stateful matcher finds among events stamped on arrival."""
-    replay, lanes = Replay(spark, deliveries=1), spark.sparkContext.defaultParallelism
-    events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
-    with configured(spark, ROCKSDB_STATE):
-        return _collected(replay, cascade.warning_stream(events, lanes))
+    """The warnings that the general stream matcher finds in the out-of-order feed."""
+    output = _replay_into(
+        lambda telemetry, output: matcher.warning_stream(telemetry_feed(telemetry), output),
+        spark,
+        data_dir,
+    )
+    return published(output).read(spark, WARNING_SCHEMA).dropna(subset="seq")
 
 
 STREAM_WARNINGS_SQL = f"""
-WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq, average_temperature FROM warnings
+WITH {sql.ON_TIME_WARNINGS} SELECT rack_id, ts, seq, average_temperature FROM warnings
 """
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that a second stateful matcher finds among those warnings, in the same query."""
-    replay, lanes = Replay(spark, deliveries=1), spark.sparkContext.defaultParallelism
-    events = cascade.stamped_events(replay.stream(load(spark, data_dir, "telemetry")))
-    warnings = cascade.warning_stream(events, lanes)
-    with configured(spark, ROCKSDB_STATE):
-        return _collected(replay, cascade.alert_stream(warnings, lanes))
+    """The alerts that a second stream matcher finds in the live feed of those warnings."""
+    replay, first, second = Replay(spark), new_folder(spark, "live"), new_folder(spark, "live")
+    events = telemetry_feed(replay.stream(load(spark, data_dir, "telemetry")))
+    warnings = ordered_feed(published(first).follow(spark, WARNING_SCHEMA))
+    replay.run(matcher.warning_stream(events, first), matcher.alert_stream(warnings, second))
+    return published(second).read(spark, ALERT_SCHEMA).dropna(subset="seq")
 
 
 STREAM_ALERTS_SQL = f"""
-WITH {sql.STAMPED_WARNINGS} SELECT rack_id, ts, seq FROM warnings WHERE is_alert
+WITH {sql.ON_TIME_WARNINGS} SELECT rack_id, ts, seq FROM warnings WHERE is_alert
 """
 
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Keeps streaming state on disk rather than on the heap. The stream matcher requires it.
+# Keeps the state of streaming aggregations on disk rather than on the heap.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -73,12 +73,14 @@ class VersionedTable:
         current = {name: held for name, held in previous.items() if name not in replaced}
         for name in files.names_in(self._spark, f"{self._path}/{folder}"):
             current[name.removeprefix("part=")] = folder
-        files.write_json(self._spark, f"{self._path}/versions/{version + 1:010d}.json", current)
+        files.write_json(self._spark, f"{self._path}/{_listing(version + 1)}", current)
+        self._written.add(_listing(version + 1))
 
         # A stream writes a version per micro-batch. The previous one stays for running readers.
-        for outdated in self._written - {*previous.values(), *current.values()}:
+        in_use = {_listing(version), *previous.values(), _listing(version + 1), *current.values()}
+        for outdated in self._written - in_use:
             files.remove_own(self._spark, f"{self._path}/{outdated}")
-            self._written.remove(outdated)
+        self._written &= in_use
 
     def _newest(self) -> tuple[int, dict[str, str]]:
         names = files.names_in(self._spark, f"{self._path}/versions")
@@ -86,3 +88,7 @@ class VersionedTable:
             return 0, {}
         listing = files.read_json(self._spark, f"{self._path}/versions/{names[-1]}")
         return int(names[-1].removesuffix(".json")), listing
+
+
+def _listing(version: int) -> str:
+    return f"versions/{version:010d}.json"

@@ -17,8 +17,7 @@ _PRINTED_EVENT = (
 def printed_events(telemetry: DataFrame) -> DataFrame:
     """The `seq` and printed `line` of each distinct row that has a rack and its kind's measure."""
     printable = telemetry.where(F.col("rack_id").isNotNull() & own_measure().isNotNull())
-    distinct = printable.select("seq", "rack_id", "kind", "temperature", "voltage").distinct()
-    return distinct.select("seq", event_line().alias("line"))
+    return printable.dropDuplicates(["seq", "kind"]).select("seq", event_line().alias("line"))
 
 
 def parse_console_lines(lines: DataFrame) -> DataFrame:

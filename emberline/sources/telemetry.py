@@ -56,6 +56,12 @@ def reading_timeline(telemetry: DataFrame) -> Timeline:
     return event_timeline(telemetry.where(is_reading()), "temperature")
 
 
+def with_file_arrival(telemetry: DataFrame) -> DataFrame:
+    """Rows read from files that have no `arrived_at` get the time their file was written."""
+    written_at = telemetry.metadataColumn("_metadata")["file_modification_time"]
+    return telemetry.withColumn("arrived_at", F.coalesce("arrived_at", written_at))
+
+
 def stamp_on_arrival(telemetry: DataFrame) -> DataFrame:
     """Give each row its time of arrival as event time, whatever the rack's clock said."""
     return telemetry.withColumn("ts", F.col("arrived_at"))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,23 +23,16 @@ _TIMED = "STRUCT<ts: TIMESTAMP, seq: BIGINT, value: DOUBLE>"
 _STATUS_SCHEMA = f"rack_id BIGINT, last_seen TIMESTAMP, temperature {_TIMED}, voltage {_TIMED}"
 
 
-def after_watermark(condition: Column, time: str) -> Column:
-    """`condition` in a form that the optimizer leaves after the watermark on the column `time`.
-
-    Otherwise it would be pushed to the source, and heartbeats would never reach the watermark.
-    """
-    return condition | F.col(time).isNull()
-
-
 def without_repeats(telemetry: DataFrame, disorder: timedelta = MINUTE) -> DataFrame:
-    """The events, each once, with a watermark on `arrived_at`.
+    """Each event once, when the gateway's clock is `disorder` past it, with that watermark.
 
-    Copies share their time of arrival, so an event is remembered only until the gateway's clock
-    is `disorder` past it, however old its own time is.
+    Copies share their time of arrival, so an event is held no longer however old its own time is.
+    Unlike dropDuplicates on a stream, aggregating collapses a flood of copies before the shuffle.
     """
     tracked = telemetry.withWatermark("arrived_at", interval(disorder))
-    events = tracked.where(after_watermark(is_event(), "arrived_at"))
-    return events.dropDuplicates(["seq", "arrived_at"])
+    copies = tracked.groupBy(*telemetry.columns).agg(F.count_if(is_event()).alias("copies"))
+    # Filtering on the count keeps heartbeats in the stream until the watermark has seen them.
+    return copies.where(F.col("copies") > 0).drop("copies")
 
 
 def archiver(telemetry: DataFrame, output: str) -> tuple[DataStreamWriter, DataStreamWriter]:

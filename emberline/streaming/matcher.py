@@ -1,145 +1,57 @@
-"""The pattern matcher as a stateful operator from one streaming DataFrame to another.
+"""Any pattern on a live feed. Its output is a feed again, so patterns can be chained."""
 
-Use it to chain patterns, windows and joins in a single query between any source and sink. It
-needs a watermark on the event time and Spark's RocksDB state store.
+from collections.abc import Callable, Sequence
 
-State is grouped by a hash lane of the key and by period of time. A lane lets one vectorised pass
-serve many quiet keys, and periods spread a busy key's backlog over many tasks. Where a single
-period of one key is too much for a task, use a `TurnJob` instead, which slices by row count.
-"""
-
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-
-from emberline.functions.times import micros, period_no, shifted
-from emberline.operators.patterns import Pattern
-
-# A period lasts this many time bounds. The rows of its last bound are also shown to the next one.
-BOUNDS_PER_PERIOD = 30
+from pyspark.sql.streaming import DataStreamWriter
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+from emberline.monitor import ALERT_COLUMNS, DEFAULT_RULES, Rules, is_rising, warning_average
+from emberline.operators.patterns import Pattern, match_pattern
+from emberline.sources.telemetry import EVENT_ORDER, RACK
+from emberline.streaming.turns import Turn, TurnJob
 
 
 def match_stream(
-    rows: DataFrame,
+    feed: DataFrame,
     pattern: Pattern,
-    keys: Sequence[str],
-    order: Sequence[str],
-    lanes: int,
-) -> DataFrame:
-    """The matches of `pattern`, shaped like those of `match_pattern`, as the watermark passes them.
-
-    Keys and order columns must not be null. About one of the `lanes` per core is enough; like the
-    number of shuffle partitions, it must stay the same when the query restarts.
+    select: Callable[[DataFrame], DataFrame],
+    output: str,
+    keys: Sequence[str] = RACK,
+) -> DataStreamWriter:
+    """Publish as `feed` under `output` the records that `select` makes of the matches.
+
+    The input comes from `telemetry_feed` or `ordered_feed`, and is ordered per key by ts and seq.
+    Matches have the shape that `match_pattern` gives them, and records must keep their `ts`.
     """
     if pattern.within is None:
-        raise ValueError("on a stream, a pattern needs a time bound to keep its state finite")
-    time, *tie_breakers = order
-    width = pattern.within * BOUNDS_PER_PERIOD
-    own_period = period_no(time, width)
-    last_period = period_no(shifted(time, pattern.within), width)
-
-    # Python sees one bit per step. The row itself travels as opaque text, and only if it fits one.
-    fits = sum(
-        F.lit(1 << step) if condition is None else F.when(condition, 1 << step).otherwise(0)
-        for step, condition in enumerate(pattern.steps.values())
-    )
-    routed = rows.withColumn("_fits", fits).select(
-        F.pmod(F.xxhash64(*keys), F.lit(lanes)).alias("lane"),
-        F.explode(F.sequence(own_period, last_period)).alias("period"),
-        own_period.alias("own_period"),
-        *keys,
-        F.unix_micros(time).alias("at_us"),
-        *tie_breakers,
-        F.col("_fits").alias("fits"),
-        F.when(F.col("_fits") != 0, F.to_json(F.struct(*rows.columns), _EXACT_TIMES)).alias("row"),
-    )
-    steps = list(pattern.steps)
-    found = routed.groupBy("lane", "period").transformWithStateInPandas(
-        _Matcher(list(keys), tie_breakers, time, steps, micros(pattern.within)),
-        ", ".join([f"`{time}` TIMESTAMP", *[f"`{step}` STRING" for step in steps]]),
-        outputMode="Append",
-        timeMode="EventTime",
-        eventTimeColumnName=time,
-    )
-
-    whole = F.from_json(steps[-1], rows.schema, _EXACT_TIMES)
-    step_type = rows.drop(*keys).schema
-    return found.select(
-        *[whole[key].alias(key) for key in keys],
-        time,
-        *[whole[name].alias(name) for name in tie_breakers],
-        *[F.from_json(step, step_type, _EXACT_TIMES).alias(step) for step in steps],
-    )
-
-
-class _Matcher(StatefulProcessor):
-    """Holds rows until the watermark passes them, and partial matches until they expire."""
-
-    def __init__(
-        self, keys: list[str], tie_breakers: list[str], time: str, steps: list[str], within_us: int
-    ) -> None:
-        self._keys = keys
-        self._identity = [*keys, "at_us", *tie_breakers]
-        self._time = time
-        self._steps = steps
-        self._within_us = within_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._buffer = handle.getListState("buffer", "rows BINARY")
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            self._hold(frame.assign(unjudged=frame["period"] == frame["own_period"]))
-            self._wake_at(frame["at_us"].min())
-        return iter(())
-
-    def handleExpiredTimer(
-        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[pd.DataFrame]:
-        held = [pa.deserialize_pandas(bytes(rows)) for (rows,) in self._buffer.get()]
-        if not held:
-            return
-        self._buffer.clear()
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = pd.concat(held).drop_duplicates(self._identity).sort_values(self._identity)
-        is_final = rows["at_us"] <= watermark_us
-        final, waiting = rows[is_final], rows[~is_final]
-
-        recent = final[final["at_us"] > watermark_us - self._within_us]
-        if len(recent):
-            self._hold(recent.groupby(self._keys).tail(len(self._steps) - 1).assign(unjudged=False))
-            self._wake_at(watermark_us + self._within_us)
-        if len(waiting):
-            self._hold(waiting)
-            self._wake_at(waiting["at_us"].min())
-        if len(final) >= len(self._steps):
-            yield self._matches(final)
-
-    def _matches(self, rows: pd.DataFrame) -> pd.DataFrame:
-        steps = range(len(self._steps))
-        count = len(rows) - len(steps) + 1
-        at_step = [rows.iloc[step : step + count].reset_index(drop=True) for step in steps]
-        first, last = at_step[0], at_step[-1]
-        matched = last["unjudged"] & (last["at_us"] - first["at_us"] < self._within_us)
-        matched &= (first[self._keys] == last[self._keys]).all(axis=1)
-        for step, candidates in enumerate(at_step):
-            matched &= (candidates["fits"] & (1 << step)) != 0
-        ended = pd.to_datetime(last["at_us"][matched], unit="us", utc=True)
-        texts = {self._steps[step]: at_step[step]["row"][matched] for step in steps}
-        return pd.DataFrame({self._time: ended, **texts})
-
-    def _hold(self, rows: pd.DataFrame) -> None:
-        self._buffer.appendValue((pa.serialize_pandas(rows, preserve_index=False).to_pybytes(),))
-
-    def _wake_at(self, at_us: int) -> None:
-        self._handle.registerTimer(-(-int(at_us) // 1000))
+        raise ValueError("on a stream, a pattern needs a time bound after which to forget rows")
+
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        depth = len(pattern.steps) - 1
+        continued = turn.with_tail("rows", rows.drop("feed"), pattern.within, depth, keys)
+        matches = match_pattern(continued, pattern, keys, EVENT_ORDER)
+        turn.publish(select(matches.where(turn.is_new)))
+
+    return TurnJob(advance, output).writer(feed)
+
+
+def warning_stream(
+    events: DataFrame, output: str, rules: Rules = DEFAULT_RULES
+) -> DataStreamWriter:
+    """The monitor's first pattern alone: from a feed of events to a feed of warnings."""
+
+    def warnings(pairs: DataFrame) -> DataFrame:
+        return pairs.select(*ALERT_COLUMNS, warning_average().alias("average_temperature"))
+
+    return match_stream(events, rules.warning_pattern, warnings, output)
+
+
+def alert_stream(
+    warnings: DataFrame, output: str, rules: Rules = DEFAULT_RULES
+) -> DataStreamWriter:
+    """The monitor's second pattern alone: from a feed of warnings to a feed of alerts."""
+
+    def alerts(pairs: DataFrame) -> DataFrame:
+        return pairs.where(is_rising()).select(*ALERT_COLUMNS)
+
+    return match_stream(warnings, rules.alert_pattern, alerts, output)

@@ -10,7 +10,6 @@ from emberline.analysis.catalog import catalog_matches, catalog_reach
 from emberline.analysis.limits import limit_warnings
 from emberline.functions.conditions import ALLOWED_DELAY
 from emberline.functions.printing import alert_line, warning_line
-from emberline.functions.times import instant
 from emberline.monitor import (
     ALERT_COLUMNS,
     DEFAULT_RULES,
@@ -26,8 +25,8 @@ from emberline.operators.ranks import last_rows
 from emberline.sources import tables
 from emberline.sources.tables import EVENT_COLUMNS
 from emberline.sources.telemetry import RACK, stamp_on_arrival
-from emberline.streaming.turns import TELEMETRY_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
-from emberline.workspace import constant_rows, materialized
+from emberline.streaming.turns import MAIN_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
+from emberline.workspace import materialized
 
 FLAGGED_WARNING_SCHEMA = f"{WARNING_SCHEMA}, is_alert BOOLEAN"
 PRINTED_SCHEMA = "record_type STRING, rack_id BIGINT, ts TIMESTAMP, seq BIGINT, line STRING"
@@ -44,7 +43,7 @@ def new_warnings(rows: DataFrame, turn: Turn, rules: Rules) -> DataFrame:
     events = monitored_events(turn.with_tail("events", rows, rules.warning_within))
     found = find_warnings(events, rules).frame().union(turn.recall("warnings", WARNING_SCHEMA))
     warnings = materialized(flag_alerts(events.alike(found), rules).frame())
-    turn.remember_tail("warnings", warnings, rules.alert_within)
+    turn.remember("warnings", turn.tail(warnings, rules.alert_within))
     return warnings.where(turn.is_new)
 
 
@@ -91,10 +90,9 @@ def event_time_monitor(
 
     def advance(rows: DataFrame, turn: Turn) -> None:
         warnings = new_warnings(rows, turn, rules)
-        heartbeat = constant_rows(rows.sparkSession, instant(turn.end_us).alias("ts"))
         turn.append("warnings", warnings)
         turn.append("alerts", warnings.where("is_alert").select(*ALERT_COLUMNS))
-        turn.append("feed", warnings.unionByName(heartbeat, allowMissingColumns=True))
+        turn.publish(warnings)
 
     job = TurnJob(advance, output)
     if history is not None:
@@ -129,10 +127,11 @@ def limit_monitor(
         warnings = limit_warnings(events, known.withColumnRenamed("ts", "valid_from"), rules)
         turn.append("warnings", warnings.frame())
 
-    limits_feed = ordered_feed(changes.withColumnRenamed("valid_from", "ts"), _LIMITS_FEED)
+    timed_changes = changes.withColumnRenamed("valid_from", "ts")
+    limits_feed = ordered_feed(timed_changes, _LIMITS_FEED, "change_id")
     events_feed = telemetry_feed(telemetry, allowed_delay)
     both = events_feed.unionByName(limits_feed, allowMissingColumns=True)
-    return TurnJob(advance, output, [TELEMETRY_FEED, _LIMITS_FEED]).writer(both)
+    return TurnJob(advance, output, [MAIN_FEED, _LIMITS_FEED]).writer(both)
 
 
 def catalog_monitor(

@@ -54,6 +54,7 @@ class _Feed:
         both.write.partitionBy("part").parquet(f"{self.folder}/staged")
 
     def deliver(self, part: int) -> None:
+        """Make one part appear in the watched folder, all its files at once."""
         staged = f"{self.folder}/staged/part={part}"
         files.publish(self.rows.sparkSession, staged, f"{self.folder}/inbox/batch-{part}")
 
@@ -84,6 +85,8 @@ class Replay:
             for feed in self._feeds:
                 feed.deliver(part)
             run_available(*queries)
+        for feed in self._feeds:
+            files.remove_own(self._spark, feed.folder)
 
     def _schedule(self, feed: _Feed) -> _Schedule:
         clock_us = F.unix_micros(feed.clock)

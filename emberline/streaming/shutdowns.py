@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.conditions import ALLOWED_DELAY, HOT_TEMPERATURE, is_hot, is_thermal
 from emberline.functions.times import MICROSECOND, MINUTE, period_no, shifted
-from emberline.streaming.turns import TELEMETRY_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
+from emberline.streaming.turns import MAIN_FEED, Turn, TurnJob, ordered_feed, telemetry_feed
 
 CONTEXT_SCHEMA = (
     "shutdown_id BIGINT, rack_id BIGINT, tripped_at TIMESTAMP,"
@@ -43,9 +43,9 @@ def shutdown_context(
 
     trips = shutdowns.select("shutdown_id", "rack_id", "cause", F.col("tripped_at").alias("ts"))
     both = telemetry_feed(telemetry, allowed_delay).unionByName(
-        ordered_feed(trips, _SHUTDOWN_FEED), allowMissingColumns=True
+        ordered_feed(trips, _SHUTDOWN_FEED, "shutdown_id"), allowMissingColumns=True
     )
-    return TurnJob(advance, output, [TELEMETRY_FEED, _SHUTDOWN_FEED]).writer(both)
+    return TurnJob(advance, output, [MAIN_FEED, _SHUTDOWN_FEED]).writer(both)
 
 
 def _with_events(shutdowns: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import MICROSECOND, MINUTE, interval
-from emberline.sinks.batch_log import BatchLog
 from emberline.sources.inventory import with_rack_columns
 from emberline.sources.telemetry import EVENT_ORDER
 from emberline.streaming.monitors import FLAGGED_WARNING_SCHEMA
+from emberline.streaming.turns import published
 
 
 def warning_feed(spark: SparkSession, monitor_output: str) -> DataFrame:
@@ -18,7 +18,7 @@ def warning_feed(spark: SparkSession, monitor_output: str) -> DataFrame:
     They come in order of time. The monitor's heartbeats, which have no `seq`, keep the watermark
     moving while no rack warns.
     """
-    feed = BatchLog(f"{monitor_output}/feed").follow(spark, FLAGGED_WARNING_SCHEMA)
+    feed = published(monitor_output).follow(spark, FLAGGED_WARNING_SCHEMA)
     return feed.withWatermark("ts", "1 millisecond")
 
 

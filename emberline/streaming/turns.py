@@ -27,9 +27,9 @@ from emberline.operators.ranks import last_rows
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import run_together, write_once
 from emberline.sources.telemetry import EVENT_ORDER, RACK, is_heartbeat, rejection_reason
-from emberline.workspace import cached, no_rows, scratch
+from emberline.workspace import cached, constant_rows, no_rows, scratch
 
-TELEMETRY_FEED = "telemetry"
+MAIN_FEED = "main"
 LATE, OUT_OF_ORDER = "late", "delivered out of order"
 
 _HISTORY_BATCH = -1
@@ -47,15 +47,23 @@ def telemetry_feed(telemetry: DataFrame, allowed_delay: timedelta = ALLOWED_DELA
     due_us = F.when(reason.isNull(), F.unix_micros("ts"))
     due_us = due_us.when(~is_heartbeat(), F.zeroifnull(clock_us))
     return telemetry.withColumns(
-        {"feed": F.lit(TELEMETRY_FEED), "clock_us": clock_us, "due_us": due_us, "reason": reason}
+        {"feed": F.lit(MAIN_FEED), "clock_us": clock_us, "due_us": due_us, "reason": reason}
     )
 
 
-def ordered_feed(rows: DataFrame, name: str) -> DataFrame:
-    """Prepare a further input, delivered in order of `ts`. Rows without a rack are heartbeats."""
+def ordered_feed(rows: DataFrame, name: str = MAIN_FEED, identity: str = "seq") -> DataFrame:
+    """Prepare an input delivered in order of `ts`. Rows without `identity` are heartbeats."""
     ts_us = F.unix_micros("ts")
-    due_us = F.when(F.col("rack_id").isNotNull(), ts_us)
-    return rows.withColumns({"feed": F.lit(name), "clock_us": ts_us, "due_us": due_us})
+    due_us = F.when(F.col(identity).isNotNull(), ts_us)
+    reason = F.lit(None).cast("string")
+    return rows.withColumns(
+        {"feed": F.lit(name), "clock_us": ts_us, "due_us": due_us, "reason": reason}
+    )
+
+
+def published(output: str) -> BatchLog:
+    """The feed that the job with this `output` folder publishes for other jobs."""
+    return BatchLog(f"{output}/feed")
 
 
 class Turn:
@@ -97,6 +105,12 @@ class Turn:
         log = BatchLog(f"{self._output}/{table}", file_format)
         self.defer(partial(log.append, rows, self._batch_id))
 
+    def publish(self, rows: DataFrame) -> None:
+        """Add `rows` to the job's feed, with a heartbeat whose `ts` says how far it is complete."""
+        heartbeat = constant_rows(self._spark, instant(self.end_us).alias("ts"))
+        both = rows.unionByName(heartbeat, allowMissingColumns=True)
+        self.defer(partial(published(self._output).append, both, self._batch_id))
+
     def defer(self, write: Callable[[], None]) -> None:
         """Run `write` with the turn's other writes. Running it twice must do no harm."""
         self._writes.append(write)
@@ -105,14 +119,23 @@ class Turn:
         """Run all writes."""
         run_together(self._spark, self._writes)
 
-    def remember_tail(self, name: str, rows: DataFrame, bound: timedelta, depth: int = 1) -> None:
-        """Remember each rack's last `depth` rows, as partial matches, until `bound` has passed."""
-        self.remember(name, last_rows(rows.where(self.is_within(bound)), RACK, EVENT_ORDER, depth))
+    def tail(
+        self, rows: DataFrame, bound: timedelta, depth: int = 1, keys: Sequence[str] = RACK
+    ) -> DataFrame:
+        """The partial matches in `rows`: each key's last `depth` rows, until `bound` has passed."""
+        return last_rows(rows.where(self.is_within(bound)), keys, EVENT_ORDER, depth)
 
-    def with_tail(self, name: str, rows: DataFrame, bound: timedelta, depth: int = 1) -> DataFrame:
+    def with_tail(
+        self,
+        name: str,
+        rows: DataFrame,
+        bound: timedelta,
+        depth: int = 1,
+        keys: Sequence[str] = RACK,
+    ) -> DataFrame:
         """`rows` preceded by the tail that earlier turns left; their own tail is remembered."""
         continued = rows.unionByName(self.recall(name, rows.schema))
-        self.remember_tail(name, continued, bound, depth)
+        self.remember(name, self.tail(continued, bound, depth, keys))
         return continued
 
 
@@ -127,7 +150,7 @@ class TurnJob:
         self,
         advance: Callable[[DataFrame, Turn], None],
         output: str,
-        feeds: Sequence[str] = (TELEMETRY_FEED,),
+        feeds: Sequence[str] = (MAIN_FEED,),
     ) -> None:
         self._advance = advance
         self._output = output
@@ -136,7 +159,12 @@ class TurnJob:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming query, ready for a trigger. It resumes where it last stopped."""
-        writer = stream.writeStream.foreachBatch(self._take_turn)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self._take_turn(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(process)
         return writer.option("checkpointLocation", f"{self._output}/checkpoint")
 
     def load_history(self, history: DataFrame) -> None:
@@ -151,7 +179,7 @@ class TurnJob:
             self._own_batches.add(batch_id)
 
         previous = self._previous_clocks(spark, batch_id)
-        with cached(batch), scratch(spark):
+        with scratch(spark):
             seen = dict(batch.groupBy("feed").max("clock_us").dropna().collect())
             clocks = {feed: max(clock, seen.get(feed, clock)) for feed, clock in previous.items()}
             span_us = min(previous.values()), min(clocks.values())

@@ -40,7 +40,7 @@ def pager(
         candidates = alerts.union(turn.recall("pages", WARNING_SCHEMA))
         pages = spaced_apart(candidates, RACK, EVENT_ORDER, wait)
         turn.append("outbox", pages.where(turn.is_new))
-        turn.remember("pages", last_rows(pages.where(turn.is_within(wait)), RACK, EVENT_ORDER))
+        turn.remember("pages", turn.tail(pages, wait))
 
     return TurnJob(advance, output).writer(telemetry_feed(telemetry, allowed_delay))
 

@@ -1,9 +1,11 @@
 """The command line passes its options on to the jobs."""
 
+import os
+
 import pytest
 
 from emberline.cli import main
-from tests.notation import Inbox, values
+from tests.notation import Inbox, at, values
 
 EVENTS = "T91@0 T92@15 T93@30+8 H@100"
 RULES = ["--threshold", "90", "--warning-within", "25", "--alert-within", "25"]
@@ -24,6 +26,17 @@ def test_monitors_take_their_rules_from_options(spark, tmp_path, folders, comman
     assert values(alerts, "ts") == [30]
 
 
+def test_the_live_monitor_stamps_untimed_events_with_their_file_time(spark, tmp_path, capsys):
+    inbox = tmp_path / "input"
+    inbox.mkdir()
+    for seq, (second, temperature) in enumerate([(0, 100), (10, 100), (19, 110), (20, 0)]):
+        (inbox / f"{seq}.csv").write_text(f"{seq},3,,temperature,{temperature},,\n")
+        os.utime(inbox / f"{seq}.csv", (0, at(second).timestamp()))
+    folders = ["--input", str(inbox), "--output", str(tmp_path / "output")]
+    main(["live", "--once", "--echo", "--format", "csv", *folders])
+    assert capsys.readouterr().out == "TemperatureWarning(3, 105.0)\n"
+
+
 def test_a_named_query_is_shown(spark, sample_dir, capsys):
     main(["query", "--name", "heavy_racks", "--data", sample_dir])
     assert "rows_estimate" in capsys.readouterr().out

@@ -1,21 +1,20 @@
 """The live jobs, a delivery at a time. Every step restarts its job from the checkpoint."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import Pattern
-from emberline.session import ROCKSDB_STATE, configured
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
 from emberline.sources.tables import SCHEMAS
-from emberline.sources.telemetry import EVENT_ORDER, RACK
-from emberline.streaming import cascade, feed, monitors, shutdowns, subscribers, watchers
+from emberline.streaming import feed, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.matcher import match_stream
 from emberline.streaming.replay import run_available
-from emberline.streaming.turns import OUT_OF_ORDER
+from emberline.streaming.turns import OUT_OF_ORDER, telemetry_feed
 from tests.failures import stopped_before_publishing
 from tests.notation import Inbox, at, frame, parse, values
 
@@ -187,7 +186,7 @@ def test_status_ignores_late_rows_and_repeated_batches(live):
 
 def test_the_archive_takes_late_rows_and_each_copy_once(live):
     events = parse("T1@0+5000 P@5000/null H@5000")
-    for delivery in (events, events[:1]):
+    for delivery in (events, [events[0], *parse("H@5061")]):
         live.inbox.deliver(delivery)
         run_available(*feed.archiver(live.inbox.stream, live.output))
     assert values(live.spark.read.parquet(f"{live.output}/archive"), "ts") == [0]
@@ -207,19 +206,18 @@ def test_an_episode_is_appended_once_when_a_heartbeat_closes_it(live):
     assert episodes_after("T100@119 T100@120 H@190") == [(1, 1, 1), (61, 120, 2)]
 
 
-def test_the_stream_operator_reorders_across_batches_and_keeps_only_what_waits(live):
-    events = live.inbox.stream.withWatermark("ts", "5 seconds")
-    query = appending(cascade.warning_stream(events, lanes=2), live.output, "warnings")
-    with configured(live.spark, {**ROCKSDB_STATE, "spark.sql.shuffle.partitions": "2"}):
-        for delivery in ("T100@295 T120@301", "T110@299 T130@302 T110@400/2 P@420/3"):
-            live.inbox.deliver(delivery)
-            run_available(query)
-        buffers = live.spark.read.format("statestore").option("stateVarName", "buffer")
-        assert buffers.load(f"{live.output}/checkpoint-warnings").count() == 1
-    warnings = live.rows("warnings", "ts", "average_temperature")
-    assert warnings == [(299, 105), (301, 115), (302, 125)]
+def test_any_pattern_matches_by_any_key_across_micro_batches(live):
+    triple = Pattern({"a": None, "b": None, "c": None}, timedelta(seconds=10))
+    live.job = lambda stream, output: match_stream(
+        telemetry_feed(stream), triple, lambda matches: matches, output, keys=["kind"]
+    )
+    live.step("P@0/1 T1@1/2 P@2/3 H@8")
+    live.step("P@9/4 P@12/5 H@30")
+    matches = live.table("feed").dropna(subset="seq")
+    assert values(matches, "kind", "a.rack_id", "b.rack_id", "c.rack_id") == [("power", 1, 3, 4)]
+    assert live.rows("memory/1/rows", "ts") == []
 
 
-def test_the_stream_operator_needs_a_time_bound(live):
+def test_a_pattern_on_a_stream_needs_a_time_bound(live):
     with pytest.raises(ValueError, match="time bound"):
-        match_stream(live.inbox.stream, Pattern({"any": None}), RACK, EVENT_ORDER, lanes=1)
+        match_stream(live.inbox.stream, Pattern({"any": None}), lambda rows: rows, live.output)

@@ -17,7 +17,7 @@ def test_scratch_removes_only_what_was_materialized_inside_it(spark):
     lasting = folder_of(materialized(spark.range(3)))
     with scratch(spark):
         passing = folder_of(materialized(spark.range(3)))
-        assert passing.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
+        assert passing.is_relative_to(urlparse(shared_root(spark)).path)
     assert lasting.exists()
     assert not passing.exists()
 
@@ -29,3 +29,5 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_root(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    assert shared_root(cluster) == "hdfs:///shared"
