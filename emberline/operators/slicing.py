@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# A key is heavy from half of one core's share of the rows on, kept within this range. The setting
-# replaces that rule by a fixed number of rows.
+# A key is heavy if it has half as many rows as one core must handle in all. It never is below this
+# range of rows, and always is above it. The setting replaces that rule by a fixed number of rows.
 HEAVY_ROWS_RANGE = (100_000, 10_000_000)
 HEAVY_ROWS_SETTING = "spark.emberline.heavyKeyRows"
 
@@ -32,44 +32,34 @@ MAX_HEAVY_KEYS = 16_384
 class Cuts:
     """Where the heavy keys are cut.
 
-    Keys are identified by a hash; two keys that collide merely share their cuts.
+    A position is a hash of the key followed by the order columns; two keys whose hashes collide
+    merely share their cuts. `table` has one row, with the `count` positions in a sorted array.
+    `is_heavy` picks the rows of the cut keys. It reads keys only, so Spark pushes it below windows.
     `flooded` says that the copies of one row alone would fill a slice.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    heavy_hashes: Sequence[int]
+    position: Column
+    is_heavy: Column
     table: DataFrame
-    most_cuts: int
+    count: int
     flooded: bool
 
-    @property
-    def is_heavy(self) -> Column:
-        """Whether a row's key is cut. It reads keys only, so Spark pushes it below windows."""
-        return _key_hash(self.keys).isin(*self.heavy_hashes)
-
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of its key's cuts at or before it, by binary search."""
-        if self.keys:
-            rows = rows.join(F.broadcast(self.table), _key_hash(self.keys) == F.col("_key"), "left")
-        else:
-            rows = rows.withColumn("_cuts", self.table.select("_cuts").scalar())
-        rows = rows.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(self.most_cuts.bit_length())):
-            passed = self._is_at_or_after(F.get("_cuts", F.col(SLICE) + (2**power - 1)))
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
-        return rows.drop("_key", "_cuts")
-
-    def _is_at_or_after(self, cut: Column) -> Column:
-        """Compare field by field, which spares building a struct for every row.
-
-        A null in a cut merely moves it later. Slices still follow the order of the rows.
+        """Add each row's slice: the number of cuts at or before it, or 0 if its key is light.
+
+        This is a binary search with one projection per step, which Spark compiles. The cuts come
+        from a subquery, so a task holds them once rather than once per row.
         """
-        *leading, last = self.order
-        passed = cut[last] <= F.col(last)
-        for name in reversed(leading):
-            passed = F.when(cut[name] == F.col(name), passed).otherwise(cut[name] < F.col(name))
-        return passed
+        cuts, passed = self.table.select("cuts").scalar(), F.col("_passed")
+        searched = rows.withColumns(
+            {"_position": F.when(self.is_heavy, self.position), "_passed": F.lit(0)}
+        )
+        for power in reversed(range(self.count.bit_length())):
+            is_passed = F.col("_position") >= F.get(cuts, passed + (2**power - 1))
+            stride = F.when(is_passed, 2**power).otherwise(0)
+            searched = searched.withColumn("_passed", passed + stride)
+        # A generator hides the steps from optimizer rules that would inline them into each other.
+        return searched.select(*rows.columns, F.explode(F.array(passed)).alias(SLICE))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -77,35 +67,27 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     spark = rows.sparkSession
     setting = spark.conf.get(HEAVY_ROWS_SETTING, None)
     least_rows, most_rows = (int(setting), int(setting)) if setting else HEAVY_ROWS_RANGE
+    # A weight is a number of sampled rows. The lightest heavy key is to weigh `wanted`.
     wanted = min(SLICES_PER_HEAVY_KEY * SAMPLES_PER_SLICE, least_rows)
     fraction = wanted / least_rows
 
-    sample = rows.sample(fraction, seed=0).select(
-        _key_hash(keys).alias("_key"), F.struct(*order).alias("_position")
-    )
-    total_weight, weight_of = _heaviest_keys(sample, wanted)
+    key_hash = (F.xxhash64(*keys) if keys else F.lit(0)).alias("_key")
+    total_weight, weight_of = _heaviest_keys(rows.sample(fraction, seed=0).select(key_hash), wanted)
     half_share = total_weight / spark.sparkContext.defaultParallelism / 2
     heavy_weight = max(wanted, min(half_share, most_rows * fraction), total_weight / MAX_HEAVY_KEYS)
     heavy_hashes = [key for key, weight in weight_of.items() if weight >= heavy_weight]
     if not heavy_hashes:
         return None
 
-    thinned = sample.where(F.col("_key").isin(*heavy_hashes)).sample(wanted / heavy_weight, seed=1)
-    spaced = _evenly_spaced(thinned, max(1, wanted // SLICES_PER_HEAVY_KEY))
+    position, is_heavy = F.struct(key_hash, *order), key_hash.isin(*heavy_hashes)
+    thinned = rows.where(is_heavy).sample(fraction * wanted / heavy_weight, seed=0)
+    stride = max(1, wanted // SLICES_PER_HEAVY_KEY)
+    spaced = _evenly_spaced(thinned.select(position.alias("position")), stride)
     # Fixed as local data, so that a retried task sees the same cuts as its first attempt.
     fixed = spaced.toArrow()
-    return Cuts(
-        keys=keys,
-        order=order,
-        heavy_hashes=heavy_hashes,
-        table=spark.createDataFrame(fixed, spaced.schema).select("_key", "_cuts"),
-        most_cuts=max(fixed["cut_count"].to_pylist(), default=1),
-        flooded=any(fixed["flooded"].to_pylist()),
-    )
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    count, picked = len(fixed["cuts"][0]), fixed["picked"][0].as_py()
+    table = spark.createDataFrame(fixed, spaced.schema)
+    return Cuts(position, is_heavy, table, count, flooded=count < picked) if count else None
 
 
 def _heaviest_keys(sample: DataFrame, least_weight: int) -> tuple[int, dict[int, int]]:
@@ -116,13 +98,8 @@ def _heaviest_keys(sample: DataFrame, least_weight: int) -> tuple[int, dict[int,
 
 
 def _evenly_spaced(sample: DataFrame, stride: int) -> DataFrame:
-    """Per key, every `stride`-th sampled position, in order."""
-    place = F.row_number().over(Window.partitionBy("_key").orderBy("_position"))
-    return (
-        sample.withColumn("place", place)
-        .where(F.col("place") % stride == 0)
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("picked"))
-        .withColumn("cut_count", F.size("_cuts"))
-        .withColumn("flooded", F.col("cut_count") < F.col("picked"))
-    )
+    """Pick every `stride`-th sampled position of each key. The distinct ones are the `cuts`."""
+    place = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
+    picked = sample.withColumn("place", place).where(F.col("place") % stride == 0)
+    cuts = F.sort_array(F.collect_set("position"))
+    return picked.agg(cuts.alias("cuts"), F.count("*").alias("picked"))

@@ -168,7 +168,11 @@ class TurnJob:
         return writer.option("checkpointLocation", f"{self._output}/checkpoint")
 
     def load_history(self, history: DataFrame) -> None:
-        """Process stored rows as a batch that precedes the stream's first micro-batch."""
+        """Process stored rows as a batch that precedes the stream's first micro-batch, once."""
+        spark = history.sparkSession
+        is_loaded = files.exists(spark, self._clocks_file(_HISTORY_BATCH))
+        if not is_loaded and files.exists(spark, f"{self._output}/checkpoint"):
+            raise ValueError("history must be loaded before the stream first starts")
         self._take_turn(history, _HISTORY_BATCH)
 
     def _take_turn(self, batch: DataFrame, batch_id: int) -> None:

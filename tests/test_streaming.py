@@ -82,12 +82,14 @@ def test_a_failed_or_repeated_micro_batch_loses_and_repeats_no_line(live, capsys
     assert lines("alerts") == ["TemperatureAlert(1)"]
 
 
-def test_copies_in_different_micro_batches_count_once(live):
+def test_copies_in_two_micro_batches_count_once_and_history_cannot_follow(live):
     events = parse("T100@9 T110@10 P@0+10")
     live.step(events)
     live.step([*events[1:], *parse("H@60")])
     assert live.rows("warnings", "ts") == [10]
     assert live.rows("late", "ts") == [0]
+    with pytest.raises(ValueError, match="before the stream"):
+        monitors.event_time_monitor(live.inbox.stream, live.output, history=frame(live.spark, ""))
 
 
 def test_a_running_job_removes_its_outdated_memory(live):

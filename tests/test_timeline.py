@@ -1,6 +1,8 @@
 """Slices spread heavy keys evenly and never change a result."""
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def slice_sizes(timeline: Timeline) -> list[int]:
 @pytest.mark.parametrize("kept", ["true", "value IS NOT NULL"])
 def test_lag_reaches_across_short_and_empty_slices(sliced, rows, window, kept):
     timeline = Timeline.of(rows.union(rows), KEYS, ORDER, has_copies=True)
-    assert timeline.cuts.most_cuts > 50
+    assert timeline.cuts.count > 50
     lagged = timeline.where(kept).lag(["one", "two", "three"], ["id"])
     wanted = rows.where(kept).select("id", *[F.lag("id", back).over(window) for back in (1, 2, 3)])
     earlier_ids = [F.col(name)["id"] for name in ("one", "two", "three")]
@@ -60,6 +62,19 @@ def test_folds_equal_plain_windows(sliced, rows, window, backward):
     assert_same(folded.frame("id", *folds, "near"), wanted)
 
 
+def test_results_survive_the_failure_of_every_first_attempt(sliced, rows, window):
+    @F.pandas_udf("long")
+    def fails_once(ids: pd.Series) -> pd.Series:
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return ids
+
+    shaky = rows.repartition(2).withColumn("id", fails_once("id"))
+    lagged = Timeline.of(shaky, KEYS, ORDER).lag(["previous"], ["id"])
+    wanted = rows.select("id", F.lag("id").over(window))
+    assert_same(lagged.frame("id", F.col("previous")["id"]), wanted)
+
+
 def test_light_keys_are_not_cut(spark):
     assert find_cuts(spark.range(900_000).selectExpr("id % 50 AS key", "id"), KEYS, ["id"]) is None
 
@@ -76,7 +91,14 @@ def test_a_flood_of_copies_collapses_before_it_is_sliced(spark):
     assert max(sizes) < 100_000
 
 
+def test_tens_of_thousands_of_slices_plan_and_run(spark, sliced):
+    timeline = Timeline.of(spark.range(150_000).selectExpr("1 AS key", "id"), KEYS, ["id"])
+    assert timeline.cuts.count > 20_000
+    linked = timeline.lag(["previous"], ["id"]).before(earlier=tally()).frame()
+    assert linked.where("previous.id = id - 1 AND earlier = id").count() == 149_999
+
+
 def test_the_number_of_cuts_does_not_grow_with_the_data(spark, sliced, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_HEAVY_KEYS", 10)
     cuts = find_cuts(spark.range(200_000), [], ["id"])
-    assert 0 < cuts.most_cuts < 2 * 10 * slicing.SLICES_PER_HEAVY_KEY
+    assert 0 < cuts.count < 2 * 10 * slicing.SLICES_PER_HEAVY_KEY
