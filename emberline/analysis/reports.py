@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.conditions import HOT_TEMPERATURE, is_hot
-from emberline.functions.times import HOUR, MICROSECOND, gap_us, period_start, utc_date
+from emberline.functions.times import HOUR, period_start, utc_date
 from emberline.monitor import DEFAULT_RULES, Rules, judge_events, monitored_events
-from emberline.operators.folds import lowest, tally
 from emberline.operators.joins import lookup
-from emberline.operators.ranges import trailing_folds
 from emberline.operators.ranks import order_statistic
 from emberline.sources.inventory import with_rack_columns
-from emberline.sources.telemetry import EVENT_ORDER, RACK, is_reading
+from emberline.sources.telemetry import is_reading
 from emberline.workspace import materialized
 
 
@@ -77,29 +75,6 @@ def worst_racks(warnings: DataFrame, racks: DataFrame, places: int = 10) -> Data
     )
 
 
-def shutdown_backtest(
-    warnings: DataFrame, shutdowns: DataFrame, notice: timedelta = timedelta(seconds=120)
-) -> DataFrame:
-    """Per shutdown, the warnings and alerts at most `notice` before, and the first alert's lead."""
-    probes = shutdowns.select(
-        "rack_id", "cause", F.col("tripped_at").alias("ts"), F.col("shutdown_id").alias("seq")
-    )
-    folds = {
-        "warnings": tally(),
-        "alerts": tally(F.col("is_alert")),
-        "first_alert_at": lowest(F.when(F.col("is_alert"), F.col("ts"))),
-    }
-    facts = materialized(warnings)
-    return trailing_folds(probes, facts, RACK, EVENT_ORDER, notice + MICROSECOND, folds).select(
-        F.col("seq").alias("shutdown_id"),
-        "rack_id",
-        "cause",
-        F.zeroifnull("warnings").alias("warnings"),
-        F.zeroifnull("alerts").alias("alerts"),
-        gap_us("first_alert_at", "ts").alias("lead_us"),
-    )
-
-
 def aisle_hot_spots(
     telemetry: DataFrame,
     racks: DataFrame,

@@ -1,7 +1,5 @@
 """Learn which warnings are followed by a thermal shutdown."""
 
-from datetime import timedelta
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -9,13 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.conditions import is_thermal
-from emberline.functions.times import HOUR, MICROSECOND, SECOND, closer_than, gap_us, micros
+from emberline.functions.times import HOUR, SECOND, closer_than, gap_us, micros
 from emberline.learning.features import clipped, with_background, with_model_bucket
 from emberline.monitor import ALERT_COLUMNS, DEFAULT_RULES, Rules, find_warnings
-from emberline.operators.ranges import as_of
-from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline
-from emberline.workspace import constant_rows, materialized
+from emberline.sources.telemetry import event_timeline
+from emberline.workspace import constant_rows
 
 FEATURES = ("excess", "above_usual", "step", "trend", "load", "since_last", "since_third_last")
 
@@ -47,16 +43,6 @@ def warning_features(
     return with_model_bucket(features, racks)
 
 
-def with_outcomes(
-    warnings: DataFrame, shutdowns: DataFrame, horizon: timedelta = timedelta(seconds=120)
-) -> DataFrame:
-    """Add `tripped`: whether a thermal shutdown of the rack follows by at most `horizon`."""
-    trips = shutdowns.where(is_thermal()).withColumn("ts", F.col("tripped_at"))
-    linked = as_of(materialized(warnings), trips, RACK, EVENT_ORDER, "tripped_at", upcoming=True)
-    tripped = closer_than("ts", "tripped_at", horizon + MICROSECOND)
-    return linked.frame(*warnings.columns, tripped.alias("tripped"))
-
-
 def fit_risk_model(labelled: DataFrame) -> PipelineModel:
     """A random forest that predicts `tripped` from the features and the rack's model.
 

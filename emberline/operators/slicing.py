@@ -50,14 +50,14 @@ class Cuts:
         This is a binary search with one projection per step, which Spark compiles. The cuts come
         from a subquery, so a task holds them once rather than once per row.
         """
-        cuts, passed = self.table.select("cuts").scalar(), F.col("_passed")
+        cuts, passed = self.table.select("cuts").scalar(), F.col("_slice_passed")
         searched = rows.withColumns(
-            {"_position": F.when(self.is_heavy, self.position), "_passed": F.lit(0)}
+            {"_slice_position": F.when(self.is_heavy, self.position), "_slice_passed": F.lit(0)}
         )
         for power in reversed(range(self.count.bit_length())):
-            is_passed = F.col("_position") >= F.get(cuts, passed + (2**power - 1))
+            is_passed = F.col("_slice_position") >= F.get(cuts, passed + (2**power - 1))
             stride = F.when(is_passed, 2**power).otherwise(0)
-            searched = searched.withColumn("_passed", passed + stride)
+            searched = searched.withColumn("_slice_passed", passed + stride)
         # A generator hides the steps from optimizer rules that would inline them into each other.
         return searched.select(*rows.columns, F.explode(F.array(passed)).alias(SLICE))
 

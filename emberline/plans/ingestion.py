@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.fixes import TelemetryTable
 from emberline.jobs.ingestion import line_outcomes, load_messages
+from emberline.monitor import DEFAULT_RULES, find_warnings, flag_alerts
 from emberline.plans import sql_parts as sql
 from emberline.sinks.writing import write_lines
+from emberline.sources.collectors import collector_timeline
 from emberline.sources.console import printed_events
 from emberline.sources.probes import probe_events
 from emberline.sources.tables import load
@@ -75,6 +77,36 @@ FROM entries e
 """
 
 
+def all_collector_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's warnings when each rack's events from all four collectors are interleaved."""
+    inputs = ("telemetry", "feed_lines", "console_lines", "probe_uploads")
+    events = collector_timeline(*(load(spark, data_dir, table) for table in inputs))
+    first_collector = F.col("first.collector").alias("first_collector")
+    return flag_alerts(find_warnings(events, DEFAULT_RULES, first_collector), DEFAULT_RULES).frame(
+        "rack_id", "ts", "collector", "seq", "first_collector", "average_temperature", "is_alert"
+    )
+
+
+ALL_COLLECTOR_WARNINGS_SQL = f"""
+WITH {sql.EVENTS}, {sql.CONSOLE_EVENTS}, collected AS (
+    SELECT *, 'gateway' AS collector FROM rack_events
+    UNION ALL BY NAME SELECT *, 'console' AS collector FROM console_events
+    UNION ALL BY NAME SELECT *, 'messages' AS collector FROM ({TELEMETRY_SCAN_SQL})
+    UNION ALL BY NAME SELECT *, upload_id AS seq, 'probes' AS collector FROM ({TYPED_EVENTS_SQL})
+), once AS (
+    SELECT DISTINCT rack_id, ts, epoch_us(ts) AS us, collector, seq, entry_no, kind,
+           CASE kind WHEN 'temperature' THEN temperature WHEN 'power' THEN voltage END AS measure
+    FROM collected WHERE rack_id IS NOT NULL
+), merged AS (
+    SELECT *, measure AS temperature, row_number() OVER w AS n,
+           lag(collector) OVER w AS first_collector
+    FROM once WINDOW w AS (PARTITION BY rack_id ORDER BY us, collector, seq, entry_no,
+                           kind NULLS FIRST, measure NULLS FIRST)
+), {sql.cascade(source="merged", order="n")}
+SELECT rack_id, ts, collector, seq, first_collector, average_temperature, is_alert FROM warnings
+"""
+
+
 def telemetry_fix_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the telemetry, merge the fixes into it, and read the table back."""
     table = TelemetryTable(spark, new_folder(spark, "corrected"))

@@ -102,19 +102,8 @@ def console_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("threshold")
 
 
-CONSOLE_REPLAY_JOB_SQL = rf"""
-WITH printed AS (
-    SELECT DISTINCT line_id, logged_at, regexp_extract(
-        trim(body, ' '),
-        '^(?:\d+> )?(Temperature|Power)Event\((-?\d+), (NaN|-?\d+(?:\.\d+)?(?:E[-+]?\d+)?)\)$',
-        ['kind', 'rack', 'measure']) AS part
-    FROM console_lines
-), rack_events AS (
-    SELECT line_id AS seq, try_cast(part.rack AS BIGINT) AS rack_id, {sql.utc("logged_at")} AS ts,
-           epoch_us(logged_at) AS us, lower(part.kind) AS kind,
-           try_cast(part.measure AS DOUBLE) AS temperature
-    FROM printed WHERE rack_id IS NOT NULL
-), {sql.cascade()} {sql.records()}
+CONSOLE_REPLAY_JOB_SQL = f"""
+WITH {sql.CONSOLE_EVENTS}, {sql.cascade(source="console_events")} {sql.records()}
 """
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.analysis import reports, tuning
+from emberline.analysis import backtests, reports, tuning
 from emberline.jobs import extracts
 from emberline.monitor import monitor
 from emberline.plans import sql_parts as sql
@@ -66,7 +66,7 @@ QUALIFY place <= 10
 def shutdown_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how early the monitor warned and alerted before each shutdown."""
     warnings = monitor(load(spark, data_dir, "telemetry"))
-    return reports.shutdown_backtest(warnings, load(spark, data_dir, "shutdowns"))
+    return backtests.shutdown_backtest(warnings, load(spark, data_dir, "shutdowns"))
 
 
 SHUTDOWN_BACKTEST_SQL = f"""
@@ -79,6 +79,20 @@ GROUP BY ALL
 """
 
 
+def alert_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rack model, how often a warning and an alert were followed by a thermal shutdown."""
+    shutdowns, racks = load(spark, data_dir, "shutdowns"), load(spark, data_dir, "racks")
+    return backtests.hit_rates(monitor(load(spark, data_dir, "telemetry")), shutdowns, racks)
+
+
+ALERT_HIT_RATES_SQL = f"""
+WITH {sql.WARNINGS}, labelled AS (SELECT *, {sql.TRIPPED} AS tripped FROM warnings)
+SELECT model, count(*) AS warnings, avg(tripped::INT) AS warning_hit_rate,
+       count(*) FILTER (is_alert) AS alerts, avg(tripped::INT) FILTER (is_alert) AS alert_hit_rate
+FROM labelled LEFT JOIN racks USING (rack_id) GROUP BY model
+"""
+
+
 def aisle_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot racks per five minutes, and whether their whole aisle is hot."""
     telemetry, racks = load(spark, data_dir, "telemetry"), load(spark, data_dir, "racks")

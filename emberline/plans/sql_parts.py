@@ -82,6 +82,9 @@ HOT = hot()
 SURGE = "coalesce(kind = 'power' AND voltage >= 115 AND NOT isnan(voltage), false)"
 IS_READING = "coalesce(kind = 'temperature' AND isfinite(temperature), false)"
 IS_VOLTAGE = "coalesce(kind = 'power' AND isfinite(voltage), false)"
+TRIPPED = """EXISTS (
+    FROM shutdowns s WHERE s.rack_id = warnings.rack_id AND cause = 'thermal'
+    AND epoch_us(tripped_at) - us BETWEEN 1 AND 120000000)"""
 
 EVENTS = events()
 READINGS = events("readings", where=IS_READING)
@@ -119,6 +122,19 @@ FROM numbered JOIN rule_steps
 GROUP BY rule_id, rack_id, n - place, length, within_ms
 HAVING count(*) = length AND max(us) - min(us) < within_ms::BIGINT * 1000"""
 
+CONSOLE_EVENTS = rf"""printed AS (
+    SELECT DISTINCT line_id, logged_at, regexp_extract(
+        trim(body, ' '),
+        '^(?:\d+> )?(Temperature|Power)Event\((-?\d+), (NaN|-?\d+(?:\.\d+)?(?:E[-+]?\d+)?)\)$',
+        ['kind', 'rack', 'measure']) AS part
+    FROM console_lines
+), console_events AS (
+    SELECT line_id AS seq, try_cast(part.rack AS BIGINT) AS rack_id, {utc("logged_at")} AS ts,
+           epoch_us(logged_at) AS us, lower(part.kind) AS kind,
+           try_cast(part.measure AS DOUBLE) AS temperature
+    FROM printed WHERE rack_id IS NOT NULL
+)"""
+
 CORRECTED = f"""applied AS (
     SELECT * FROM telemetry_fixes WHERE fix_type IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY seq ORDER BY issued_at DESC, fix_id DESC) = 1

@@ -179,7 +179,8 @@ class TurnJob:
         spark = batch.sparkSession
         if files.exists(spark, self._clocks_file(batch_id)):
             return
-        if not files.exists(spark, _memory_folder(self._output, batch_id)):
+        # The history's memory stays, as the sign that it has been loaded.
+        if batch_id >= 0 and not files.exists(spark, _memory_folder(self._output, batch_id)):
             self._own_batches.add(batch_id)
 
         previous = self._previous_clocks(spark, batch_id)

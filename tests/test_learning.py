@@ -19,10 +19,7 @@ from tests.notation import at, frame, values
 
 LABELS_SQL = f"""
 WITH {sql.WARNINGS}
-SELECT rack_id, ts, seq, EXISTS (
-    FROM shutdowns s WHERE s.rack_id = w.rack_id AND cause = 'thermal'
-    AND epoch_us(tripped_at) - us BETWEEN 1 AND 120000000) AS tripped
-FROM warnings w WHERE ts >= TIMESTAMP '2025-06-15'
+SELECT rack_id, ts, seq, {sql.TRIPPED} AS tripped FROM warnings WHERE ts >= TIMESTAMP '2025-06-15'
 """
 FORECAST_ROWS_SQL = f"""
 WITH {sql.READINGS}
