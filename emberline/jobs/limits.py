@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from emberline.analysis.limits import HISTORY_SCHEMA, limit_history
+from emberline.operators.joins import lookup
 from emberline.sinks.versioned import VersionedTable
 from emberline.sources.tables import SCHEMAS
 from emberline.workspace import materialized, scratch
@@ -18,7 +19,7 @@ def merge_limit_changes(changes: DataFrame, output: str) -> DataFrame:
     log = VersionedTable(spark, f"{output}/changes", SCHEMAS["rack_limits"])
     history = VersionedTable(spark, f"{output}/history", HISTORY_SCHEMA)
     log.upsert(changes, ["change_id"])
-    concerned = log.read().join(changes.select("rack_id").distinct(), "rack_id", "left_semi")
+    concerned = lookup(log.read(), changes.select("rack_id").distinct(), ["rack_id"])
     with scratch(spark):
         history.upsert(materialized(limit_history(concerned)), ["rack_id"])
     return history.read()
