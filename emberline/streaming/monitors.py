@@ -52,8 +52,9 @@ def live_monitor(
 ) -> DataStreamWriter:
     """Stamp events on arrival, and print warnings and alerts as they arise.
 
-    The lines go to the text outputs `warnings` and `alerts` and, with `echo`, to standard output.
-    The table `printed` holds each line with the event that raised it.
+    The lines go to the text outputs `warnings` and `alerts`, and the table `printed` holds each
+    with the event that raised it. `echo` also shows them on standard output, which suits a small
+    feed only and repeats the lines of a repeated micro-batch.
     """
 
     def advance(rows: DataFrame, turn: Turn) -> None:
