@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Every algorithm runs until its result is final, and materializes each iteration to cut the lineage.
+Every algorithm runs until its result is final. It materializes each iteration to cut the lineage,
+and leaves only the table that its result reads.
 A node's neighbours are only ever aggregated, never gathered, so hubs do no harm.
 Edges have the columns `src` and `dst`, and nodes the column `node`.
 """
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import lookup
-from emberline.workspace import materialized
+from emberline.workspace import materialized, release, replaced
 
 # Steps that are planned together before an iteration is written out.
 HOPS_PER_ITERATION = 3
@@ -45,7 +46,8 @@ def connected_components(
             lowest.alias("low"),
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
-        links = materialized(small.groupBy(*scope, high, low).agg(F.max("moved").alias("moved")))
+        merged = small.groupBy(*scope, high, low).agg(F.max("moved").alias("moved"))
+        links = replaced(links, merged)
         if links.where("moved").isEmpty():
             stars = nodes.join(links, [*scope, "node"], "left")
             return stars.select(*nodes.columns, F.coalesce(low, high).alias("component"))
@@ -70,7 +72,7 @@ def forest_roots(forest: DataFrame) -> DataFrame:
         climbed = climbing.join(ancestors, "root").select(
             "node", "higher", F.col("depth") + F.col("height"), "reached"
         )
-        known = materialized(known.where("final").union(climbed))
+        known = replaced(known, known.where("final").union(climbed))
     return known.drop("final")
 
 
@@ -83,7 +85,8 @@ def chain_members(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     while not (onward := known.where(F.col("reached") & F.col("next").isNotNull())).isEmpty():
         visited = onward.select(*scope, F.col("next").alias("node"), F.lit(True).alias("visited"))
         beyond = known.select(*scope, F.col("node").alias("next"), F.col("next").alias("beyond"))
-        known = materialized(
+        known = replaced(
+            known,
             known.join(beyond.dropna(subset="beyond"), [*scope, "next"], "left")
             .join(visited.distinct(), [*scope, "node"], "left")
             .select(
@@ -91,7 +94,7 @@ def chain_members(chains: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 "node",
                 F.col("beyond").alias("next"),
                 F.coalesce("visited", "reached").alias("reached"),
-            )
+            ),
         )
     return known.where("reached").select(*scope, "node")
 
@@ -109,15 +112,16 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     links = materialized(
         edges.groupBy(F.col("src").alias("node"), "dst").agg(F.min("length").alias("length"))
     )
-    at_source = {"distance": F.lit(0).cast("long"), "source": F.col("node")}
-    known = sources.select("node").distinct().withColumns({**at_source, "improved": F.lit(True)})
+    start = {"distance": F.lit(0).cast("long"), "source": F.col("node"), "improved": F.lit(True)}
+    known = materialized(sources.select("node").distinct().withColumns(start))
     while not (frontier := known.where("improved")).isEmpty():
         routes = known.withColumn("improved", F.lit(False))
         for _ in range(HOPS_PER_ITERATION):
             farther = {"node": F.col("dst"), "distance": F.col("distance") + F.col("length")}
             frontier = best_per_node(lookup(links, frontier, ["node"]).withColumns(farther))
             routes = routes.unionByName(frontier)
-        known = materialized(best_per_node(routes))
+        known = replaced(known, best_per_node(routes))
+    release(links)
     return known.drop("improved")
 
 
@@ -130,13 +134,14 @@ def steady_state(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-7) ->
     """
     links = materialized(edges.select(F.col("src").alias("node"), "dst", "weight"))
     known = materialized(nodes.select("node", "own", F.col("own").cast("double").alias("total")))
-    own = known.select("node", "total")
     while True:
+        own = known.select("node", F.col("own").cast("double").alias("total"))
         totals = known.select("node", "total")
         for _ in range(SWEEPS_PER_ITERATION):
             passed = lookup(links, totals, ["node"]).select("dst", F.col("total") * F.col("weight"))
             totals = own.union(passed).groupBy("node").agg(F.sum("total").alias("total"))
         before = known.select("node", "own", F.col("total").alias("before"))
-        known = materialized(before.join(totals, "node"))
+        known = replaced(known, before.join(totals, "node"))
         if known.where(F.col("total") - F.col("before") > tolerance * F.col("own")).isEmpty():
+            release(links)
             return known.drop("before")

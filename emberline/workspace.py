@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from emberline import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
     return context.getCheckpointDir()
@@ -45,7 +47,22 @@ def materialized(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_scratch_folder.get() or shared_root(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialized` returned, once nothing will read them."""
+    for table in tables:
+        files.remove_own(table.sparkSession, _table_paths.pop(table))
+
+
+def replaced(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and release the `table` that it was made from."""
+    stored = materialized(successor)
+    release(table)
+    return stored
 
 
 @contextmanager
