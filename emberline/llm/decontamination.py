@@ -57,7 +57,7 @@ class LeakRules:
     """
 
     rank: int = 128
-    least_cosine: float = 0.4
+    least_cosine: float = 0.45
     least_share: float = 0.25
     least_overlap: float = 0.6
     least_overlap_with_answer: float = 0.45

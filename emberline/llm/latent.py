@@ -149,19 +149,25 @@ def build_index(texts: DataFrame, queries: Words, rank: int, seed: int = 0) -> L
 
     sketch = summed(texts, multiply, shape) / max(in_corpus[-1], 1)
     sketch += own.gram_times(probe, idf) / len(own.blocks)
-    basis = _right_singular_vectors(probe, sketch)[:, :rank]
-    projection = np.ascontiguousarray(basis * idf[:, None], np.float32)
+    basis, variances = _decompose(probe, sketch, rank)
+    # The strongest directions, such as a text's language, say least about which query it is.
+    variances = np.maximum(variances, variances[: len(queries.sizes)][-1])
+    projection = np.ascontiguousarray(basis * idf[:, None] / variances, np.float32)
     fullness = np.minimum(queries.sizes[own.owners] - own.starts, PASSAGE_WORDS) / PASSAGE_WORDS
     directions = _unit_rows(own.times(projection))
     return LatentIndex(vocabulary, idf, projection, own, directions, fullness)
 
 
-def _right_singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """The leading right singular vectors of A from `sketch` = AᵀA `probe`, by Nyström's method."""
+def _decompose(probe: np.ndarray, sketch: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """A's leading right singular vectors and squared singular values, by Nyström's method.
+
+    `sketch` is AᵀA times `probe`.
+    """
     values, vectors = np.linalg.eigh(probe.T @ sketch)
     sound = values > values[-1] * 1e-6
     factor = sketch @ (vectors[:, sound] / np.sqrt(values[sound]))
-    return np.linalg.svd(factor, full_matrices=False).U
+    basis, singular_values, _ = np.linalg.svd(factor, full_matrices=False)
+    return basis[:, :rank], singular_values[:rank] ** 2
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
