@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import doc_key, stored, unused_name
-from emberline.llm.text import WORD_PATTERN
+from emberline.llm.text import count_words
 from emberline.operators.joins import lookup
 from emberline.operators.ranks import numbered
 from emberline.operators.timeline import Timeline
@@ -105,13 +105,13 @@ def _with_copies(
     sizes of a source, over the cells of a size, and over the documents of a cell.
     """
     shuffled = F.xxhash64(F.lit(seed), doc_key())
-    cell = F.struct(
+    cell = (
         "source",
-        F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size"),
+        F.arrow_udf(count_words, "long")("text").alias("size"),
         F.pmod(shuffled, F.lit(SALTS)).alias("salt"),
     )
     size, count = F.col("size"), F.col("count")
-    cells = stored(docs.groupBy(cell.alias("cell")).count().select("cell.*", count))
+    cells = stored(docs.select(*cell).groupBy("source", "size", "salt").count())
     sizes = stored(cells.groupBy("source", "size").agg(F.sum(count).alias("count")))
     sources = stored(weigh(sizes.groupBy("source").agg(F.sum(size * count).alias("source_size"))))
 
@@ -140,7 +140,7 @@ def _with_copies(
     copies = (F.floor(start + plan["expected"]) - F.floor(start)).cast("int").alias("copies")
     totals = [plan[field].alias(field) for field in ("source_size", "target")]
     planned = (
-        docs.withColumns({cell_name: cell, order: shuffled})
+        docs.withColumns({cell_name: F.struct(*cell), order: shuffled})
         .join(cell_starts.hint("shuffle_hash"), cell_name, "left")
         .withColumn(name, F.struct(F.col(cell_name)["size"].alias("size"), *totals, copies))
     )

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from emberline.llm.arrays import SpanHasher, bounds_of, opens_run
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Tasks work on about this much text at a time, which bounds their memory and suits CPU caches.
 CHUNK_BYTES = 1 << 18
@@ -73,6 +72,12 @@ class Words:
         return SpanHasher(self.points)(self.starts, self.ends)
 
 
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words between ASCII white space in each text, and 0 for null."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([len((text or b"").split()) for text in encoded], pa.int64())
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into pieces with about `size` bytes in their `text` column."""
     for batch in batches:
