@@ -34,6 +34,7 @@ PROBE_QUERIES = 400
 # A task compares a range, or a piece of a large one, with about this many queries at most.
 TILE_QUERIES = 4096
 
+_BATCH_ROWS = 2048
 _MEMBER, _QUERY = range(2)
 _FOUND_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _RESULT_SCHEMA = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
@@ -58,7 +59,7 @@ class Ranges:
         """Add each vector's range on every curve. A query goes where its key's smallest ids are."""
 
         def locate(batches: Batches) -> Batches:
-            for batch in slices(batches, RANGE_ROWS):
+            for batch in slices(batches, _BATCH_ROWS):
                 keys = self.curves.keys(_unit_vectors(batch["embedding"], self.width))
                 positions = keys + 1j * (-(2.0**63) if as_queries else batch["vec_id"].to_numpy())
                 found = np.stack(list(map(np.searchsorted, self.cuts, positions)), axis=1)
@@ -107,7 +108,8 @@ def nearest_neighbours(
     index, asked = stored(layout.assign(vectors)), stored(layout.assign(queries, as_queries=True))
     release(queries, vectors)
 
-    gaps = _gaps_to_true_neighbours(_sample(asked, query_count, PROBE_QUERIES), index, layout, count)
+    probes = _sample(asked, query_count, PROBE_QUERIES)
+    gaps = _gaps_to_true_neighbours(probes, index, layout, count)
     reach = int(np.quantile(gaps, target_recall, method="higher")) if len(gaps) else 0
     window_share = min((2 * reach + 1) / layout.count, 1.0)
 
@@ -137,7 +139,7 @@ def _fit_ranges(vectors: DataFrame, rows: int, width: int, range_rows: int, seed
     sample = _sample(vectors, rows, max(min(64 * wanted, SAMPLE_VALUES // width), 16))
     units = _unit_vectors(sample["embedding"].combine_chunks(), width)
     curves = Curves.fit(units, CURVES, seed)
-    keys = np.hstack([curves.keys(part) for part in np.array_split(units, len(units) // 4096 + 1)])
+    keys = np.hstack(list(map(curves.keys, np.array_split(units, len(units) // _BATCH_ROWS + 1))))
     positions = np.sort(keys + 1j * sample["vec_id"].to_numpy(), axis=1)
     count = max(min(wanted, len(units) // 8), 1)
     return Ranges(width, curves, positions[:, np.arange(1, count) * len(units) // count])
@@ -149,7 +151,7 @@ def _gaps_to_true_neighbours(
     """For each true neighbour of the `probes`, how many ranges away it is on the best curve."""
 
     def scan(batches: Batches) -> Batches:
-        for batch in slices(batches, TILE_QUERIES):
+        for batch in slices(batches, _BATCH_ROWS):
             candidates = pa.Table.from_batches([batch])
             found, own, other = _nearest(probes, candidates, layout.width, count)
             places = [
@@ -187,7 +189,7 @@ def _search_windows(
     def compare(batches: Batches) -> Batches:
         """A tile's members come first and are held. Its queries, however many, stream past."""
         held_tile, members = None, []
-        for batch in slices(batches, TILE_QUERIES):
+        for batch in slices(batches, _BATCH_ROWS):
             tiles, sides = batch["tile"].to_numpy(), batch["side"].to_numpy()
             for start, end in pairwise([*np.flatnonzero(opens_run(tiles, sides)), len(batch)]):
                 rows = pa.table(batch.slice(start, end - start))
