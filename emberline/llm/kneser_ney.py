@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,24 +48,26 @@ _NULL_ID = -(2**63)
 class Layout:
     """The hashes of the ranked words, and over how many of the `shards` each word id is spread."""
 
-    vocabulary: pd.Index
+    vocabulary: Broadcast
     spreads: np.ndarray
     shards: int
 
-    def trigrams(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """The ids u, v and w at every word and end of the texts, and how many each text has."""
-        parts = [words for _, words in split_chunks([chunk], verbatim)]
-        hashes = np.concatenate([words.hashes() for words in parts])
-        sizes = np.concatenate([words.sizes for words in parts])
-        ranks = self.vocabulary.get_indexer(hashes)
-        unranked = (hashes >> (65 - ID_BITS)).view(np.int64) + IDS // 2
-        bounds = bounds_of(sizes + 3)
-        ids = np.full(bounds[-1], BEGIN)
-        ids[ranges(bounds[:-1] + 2, sizes)] = np.where(ranks < 0, unranked, ranks + FIRST_WORD)
-        ids[bounds[1:] - 1] = END
-        counts = sizes + (sizes > 0)
-        places = ranges(bounds[:-1], counts)
-        return ids[places], ids[places + 1], ids[places + 2], counts
+    def trigrams(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
+        """Chunks of texts, how many words and ends each text has, and the ids u, v, w at those."""
+        ranked = pd.Index(self.vocabulary.value)
+        for chunk in chunks(batches, _PACKED_TEXT_BYTES):
+            parts = [words for _, words in split_chunks([chunk], verbatim)]
+            hashes = np.concatenate([words.hashes() for words in parts])
+            sizes = np.concatenate([words.sizes for words in parts])
+            ranks = ranked.get_indexer(hashes)
+            unranked = (hashes >> (65 - ID_BITS)).view(np.int64) + IDS // 2
+            bounds = bounds_of(sizes + 3)
+            ids = np.full(bounds[-1], BEGIN)
+            ids[ranges(bounds[:-1] + 2, sizes)] = np.where(ranks < 0, unranked, ranks + FIRST_WORD)
+            ids[bounds[1:] - 1] = END
+            counts = sizes + (sizes > 0)
+            places = ranges(bounds[:-1], counts)
+            yield chunk, counts, [ids[places + shift] for shift in range(3)]
 
     def spread_of(self, middle: np.ndarray) -> np.ndarray:
         return self.spreads.take(middle, mode="clip")
@@ -83,7 +86,7 @@ class TrigramModel:
     layout: Layout
     packets: DataFrame
     loads: np.ndarray
-    unigrams: np.ndarray
+    unigrams: Broadcast
     discounts: dict[int, np.ndarray]
 
 
@@ -96,8 +99,7 @@ def train_model(trusted: DataFrame, shard_tokens: int = SHARD_TOKENS) -> Trigram
     layout = _plan_layout(texts, shard_tokens)
 
     def count_trigrams(batches: Batches) -> Batches:
-        for chunk in chunks(batches, _PACKED_TEXT_BYTES):
-            first, middle, last, _ = layout.trigrams(chunk)
+        for _, _, (first, middle, last) in layout.trigrams(batches):
             keys, counts = np.unique(_key(middle, first, last), return_counts=True)
             middle, first, last = _ids(keys, 3)
             shards = layout.shard_of(first, middle)
@@ -200,11 +202,11 @@ def _plan_layout(texts: DataFrame, shard_tokens: int) -> Layout:
     ranked = ranked.sort_by([("tokens", "descending"), ("word", "ascending")])
     release(counted)
 
-    tokens = max(int(frequencies @ words), 1)
-    shards = max(-(-tokens // shard_tokens), texts.sparkSession.sparkContext.defaultParallelism)
+    context, tokens = texts.sparkSession.sparkContext, max(int(frequencies @ words), 1)
+    shards = max(-(-tokens // shard_tokens), context.defaultParallelism)
     spreads = np.minimum(4 * shards * (ranked["tokens"].to_numpy() / tokens) + 1, shards)
     spreads = np.array([1, 1, *spreads[spreads >= 2], 1], np.int64)
-    return Layout(pd.Index(ranked["word"].to_numpy().view(np.uint64)), spreads, shards)
+    return Layout(context.broadcast(ranked["word"].to_numpy().view(np.uint64)), spreads, shards)
 
 
 def _with_parameters(layout: Layout, packets: DataFrame) -> TrigramModel:
@@ -229,7 +231,8 @@ def _with_parameters(layout: Layout, packets: DataFrame) -> TrigramModel:
     lowest = _Order(seen, continuations[seen], modified_discounts(_count_of_counts(continuations)))
     unigrams = lowest.interpolate(np.arange(IDS), 1 / IDS).astype(np.float32)
     discounts = dict(enumerate(map(modified_discounts, count_of_counts)))
-    return TrigramModel(layout, packets, loads, unigrams, discounts)
+    shared = packets.sparkSession.sparkContext.broadcast(unigrams)
+    return TrigramModel(layout, packets, loads, shared, discounts)
 
 
 def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFrame:
@@ -238,8 +241,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFram
     first_lanes = bounds_of(lanes)
 
     def request(batches: Batches) -> Batches:
-        for chunk in chunks(batches, _PACKED_TEXT_BYTES):
-            first, middle, last, counts = layout.trigrams(chunk)
+        for chunk, counts, (first, middle, last) in layout.trigrams(batches):
             shards = layout.shard_of(first, middle)
             due = np.flatnonzero(lanes[shards])
             docs, shards = np.repeat(chunk["doc_id"].to_numpy(), counts)[due], shards[due]
@@ -255,7 +257,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFram
             if not orders:
                 orders = [_Order(*_merged(counts.pop(own)), discounts[own]) for own in discounts]
             docs, first, middle, last = columns
-            lower = orders[_BIGRAMS].interpolate(_key(middle, last), unigrams[last])
+            lower = orders[_BIGRAMS].interpolate(_key(middle, last), unigrams.value[last])
             chances = orders[_TRIGRAMS].interpolate(_key(middle, first, last), lower)
             runs = np.flatnonzero(opens_run(docs))
             units = np.add.reduceat(np.rint(np.log(chances) * _UNITS).astype(np.int64), runs)

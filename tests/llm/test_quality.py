@@ -52,7 +52,7 @@ def model(spark):
 
 def test_likelihoods_equal_those_of_a_plain_model(spark, model):
     assert model.layout.spreads.max() > 1
-    assert model.unigrams.sum(dtype=float) == pytest.approx(1)
+    assert model.unigrams.value.sum(dtype=float) == pytest.approx(1)
     probability = plain_model(Counter(ngram for text in TRUSTED for ngram in trigrams(text)))
     texts = [*TRUSTED[:5], prose(Random(1), 300), "the", "never the seen the the words"]
     expected = [sum(math.log(probability(ngram)) for ngram in trigrams(text)) for text in texts]
