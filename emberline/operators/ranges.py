@@ -69,22 +69,21 @@ def trailing_folds(
         raise ValueError("trailing folds must not depend on the order of rows")
     time, identity = order
     role = F.col("_role")
-    placed_facts = facts.select(
-        *keys,
-        *order,
-        F.explode(F.lit([_OWN, _CARRIED])).alias("_role"),
-        *[fold.value.alias(name) for name, fold in folds.items()],
-    )
-    placed = (
-        probes.withColumn("_role", F.lit(_PROBE))
-        .unionByName(placed_facts, allowMissingColumns=True)
-        .withColumns(
-            {
-                "_period": period_no(time, span) + (role == _CARRIED).cast("int"),
-                "_position": offset_us(time, span) * 3
-                + (F.least(role, F.lit(_PROBE)) if with_ties else role),
-            }
+    values = [fold.value.alias(name) for name, fold in folds.items()]
+    if probes is facts:
+        roles = F.explode(F.lit([_OWN, _CARRIED, _PROBE])).alias("_role")
+        both = facts.select("*", *values).select("*", roles)
+    else:
+        roles = F.explode(F.lit([_OWN, _CARRIED])).alias("_role")
+        both = probes.withColumn("_role", F.lit(_PROBE)).unionByName(
+            facts.select(*keys, *order, roles, *values), allowMissingColumns=True
         )
+    tie_break = F.least(role, F.lit(_PROBE)) if with_ties else role
+    placed = both.withColumns(
+        {
+            "_period": period_no(time, span) + (role == _CARRIED).cast("int"),
+            "_position": offset_us(time, span) * 3 + tie_break,
+        }
     )
 
     def over(side: int, prefix: str) -> dict[str, Fold]:

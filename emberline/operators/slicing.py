@@ -4,18 +4,25 @@ A window partitioned by key sends all rows of a key to one task. Salting would d
 order, and time buckets fail on a burst or a stuck clock. So a sample finds the keys that would
 overload a task and picks evenly spaced positions in their order. The rows between two such cuts
 form a slice, and windows run per key and slice. Results never depend on where the cuts fall.
+
+The heavy keys' rows are stored once. However many operations follow, the input is thus read three
+times: its keys for the sample, the heavy rows, and the others.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
+
+from emberline.workspace import materialized
 
+# The slices of a heavy key are numbered from 1. All other rows have the slice 0.
 SLICE = "_slice"
 
-# A key is heavy if it has half as many rows as one core must handle in all. It never is below this
-# range of rows, and always is above it. The setting replaces that rule by a fixed number of rows.
+# A key is heavy if it has half as many rows as one core must handle in all. That bar is held within
+# this range of rows, or fixed by the setting, unless MAX_HEAVY_KEYS raises it.
 HEAVY_ROWS_RANGE = (100_000, 10_000_000)
 HEAVY_ROWS_SETTING = "spark.emberline.heavyKeyRows"
 
@@ -34,32 +41,33 @@ class Cuts:
 
     A position is a hash of the key followed by the order columns; two keys whose hashes collide
     merely share their cuts. `table` has one row, with the `count` positions in a sorted array.
-    `is_heavy` picks the rows of the cut keys. It reads keys only, so Spark pushes it below windows.
+    `is_heavy` picks the rows of the cut keys, and `heavy_rows` is a stored table of them.
     `flooded` says that the copies of one row alone would fill a slice.
     """
 
     position: Column
     is_heavy: Column
+    heavy_rows: DataFrame
     table: DataFrame
     count: int
     flooded: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of cuts at or before it, or 0 if its key is light.
+        """Add each row's slice: for a heavy key, 1 more than there are cuts at or before it.
 
         This is a binary search with one projection per step, which Spark compiles. The cuts come
         from a subquery, so a task holds them once rather than once per row.
         """
         cuts, passed = self.table.select("cuts").scalar(), F.col("_slice_passed")
-        searched = rows.withColumns(
-            {"_slice_position": F.when(self.is_heavy, self.position), "_slice_passed": F.lit(0)}
-        )
+        start = {"_slice_position": self.position, "_slice_passed": F.lit(0)}
+        searched = self.heavy_rows.withColumns(start)
         for power in reversed(range(self.count.bit_length())):
             is_passed = F.col("_slice_position") >= F.get(cuts, passed + (2**power - 1))
             stride = F.when(is_passed, 2**power).otherwise(0)
             searched = searched.withColumn("_slice_passed", passed + stride)
         # A generator hides the steps from optimizer rules that would inline them into each other.
-        return searched.select(*rows.columns, F.explode(F.array(passed)).alias(SLICE))
+        heavy = searched.select(*rows.columns, F.explode(F.array(passed + 1)).alias(SLICE))
+        return rows.where(~self.is_heavy).withColumn(SLICE, F.lit(0)).union(heavy)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -72,29 +80,45 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     fraction = wanted / least_rows
 
     key_hash = (F.xxhash64(*keys) if keys else F.lit(0)).alias("_key")
-    total_weight, weight_of = _heaviest_keys(rows.sample(fraction, seed=0).select(key_hash), wanted)
+    total_weight, heaviest = _heaviest_keys(rows.sample(fraction, seed=0), keys, key_hash, wanted)
     half_share = total_weight / spark.sparkContext.defaultParallelism / 2
     heavy_weight = max(wanted, min(half_share, most_rows * fraction), total_weight / MAX_HEAVY_KEYS)
-    heavy_hashes = [key for key, weight in weight_of.items() if weight >= heavy_weight]
-    if not heavy_hashes:
+    heavy = [key for key in heaviest if key.weight >= heavy_weight]
+    if not heavy:
         return None
 
-    position, is_heavy = F.struct(key_hash, *order), key_hash.isin(*heavy_hashes)
-    thinned = rows.where(is_heavy).sample(fraction * wanted / heavy_weight, seed=0)
+    position, is_heavy = F.struct(key_hash, *order), key_hash.isin([key.hash for key in heavy])
+    # Parquet can skip row groups by the values of a key, but not by its hash.
+    if None not in (leading := {key.leading for key in heavy}):
+        is_heavy &= F.col(keys[0]).isNotNull() & F.col(keys[0]).isin(leading)
+    heavy_rows = materialized(rows.where(is_heavy))
+    thinned = heavy_rows.sample(fraction * wanted / heavy_weight, seed=0)
     stride = max(1, wanted // SLICES_PER_HEAVY_KEY)
     spaced = _evenly_spaced(thinned.select(position.alias("position")), stride)
     # Fixed as local data, so that a retried task sees the same cuts as its first attempt.
     fixed = spaced.toArrow()
     count, picked = len(fixed["cuts"][0]), fixed["picked"][0].as_py()
     table = spark.createDataFrame(fixed, spaced.schema)
-    return Cuts(position, is_heavy, table, count, flooded=count < picked) if count else None
+    return Cuts(position, is_heavy, heavy_rows, table, count, count < picked) if count else None
 
 
-def _heaviest_keys(sample: DataFrame, least_weight: int) -> tuple[int, dict[int, int]]:
-    """The size of the sample, and the sampled rows of each key that could be heavy."""
-    weights = sample.rollup("_key").count().where(F.col("count") >= least_weight)
-    weight_of = dict(weights.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS + 1).collect())
-    return weight_of.pop(None, 0), weight_of
+def _heaviest_keys(
+    sample: DataFrame, keys: Sequence[str], key_hash: Column, least_weight: int
+) -> tuple[int, list[Row]]:
+    """The size of the sample, and the `hash` and sampled `weight` of each key that could be heavy.
+
+    `leading` is the value of the key's first column, if that is an integer or a string.
+    """
+    is_plain = keys and isinstance(sample.schema[keys[0]].dataType, IntegralType | StringType)
+    leading = F.col(keys[0]) if is_plain else F.lit(None).cast("int")
+    weights = (
+        sample.select(key_hash.alias("hash"), leading.alias("leading"))
+        .groupingSets([("hash", "leading"), ()], "hash", "leading")
+        .agg(F.count("*").alias("weight"))
+        .where(F.col("weight") >= least_weight)
+    )
+    found = weights.orderBy(F.desc("weight"), "hash").limit(MAX_HEAVY_KEYS + 1).collect()
+    return (found[0].weight, found[1:]) if found else (0, [])
 
 
 def _evenly_spaced(sample: DataFrame, stride: int) -> DataFrame:

@@ -3,29 +3,51 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import shifted
 from emberline.operators.folds import nearest
 from emberline.operators.graphs import chain_members
+from emberline.operators.slicing import HEAVY_ROWS_SETTING
 from emberline.operators.timeline import Timeline
 from emberline.workspace import materialized
 
+# A key with at most this many instants is walked through in one step.
+WALKED_INSTANTS = 2000
+
 
 def spaced_apart(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], wait: timedelta
 ) -> DataFrame:
     """Each key's first row, then every row that is at least `wait` after the last one kept.
 
-    Which rows stay depends on all earlier choices, yet no task walks through a key's rows. Every
-    instant points to the first one at least `wait` later, and the kept rows are those on the
-    chain of pointers from the key's first instant.
+    Which rows stay depends on all earlier choices, yet no task walks through a busy key's rows.
     """
     time = order[0]
     first_row = F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_first")
     firsts = materialized(rows.groupBy(*keys, time).agg(first_row).select("_first.*"))
+    heavy_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(WALKED_INSTANTS)))
+    busy = firsts.groupBy(*keys).count().where(F.col("count") > min(WALKED_INSTANTS, heavy_rows))
+    if busy.isEmpty():
+        return _walked(firsts, keys, time, wait)
+    calm, others = (firsts.join(busy, list(keys), how) for how in ("left_anti", "left_semi"))
+    both = _walked(calm, keys, time, wait).unionByName(_chained(others, keys, time, wait))
+    return both.select(*rows.columns)
+
+
+def _walked(firsts: DataFrame, keys: Sequence[str], time: str, wait: timedelta) -> DataFrame:
+    def step(kept: Column, row: Column) -> Column:
+        is_due = row[time] >= shifted(F.element_at(kept, -1)[time], wait)
+        return F.when(is_due, F.array_append(kept, row)).otherwise(kept)
+
+    in_order = F.sort_array(F.collect_list(F.struct(time, F.struct("*").alias("_row"))))["_row"]
+    listed = firsts.groupBy(*keys).agg(in_order.alias("_rows"))
+    return listed.select(F.inline(F.aggregate("_rows", F.slice("_rows", 1, 1), step)))
+
 
+def _chained(firsts: DataFrame, keys: Sequence[str], time: str, wait: timedelta) -> DataFrame:
+    """Point every instant to the first one `wait` or more later, and follow the pointers."""
     # Each instant appears at its own time and again, as a lookup that sorts first, `wait` later.
     is_own = F.col("_own")
     points = firsts.select(
@@ -37,4 +59,4 @@ def spaced_apart(
         *keys, "node", "next", F.col("previous").isNull().alias("reached")
     )
     kept = chain_members(chains, keys).withColumnRenamed("node", time)
-    return firsts.join(kept, [*keys, time], "left_semi").select(*rows.columns)
+    return firsts.join(kept, [*keys, time], "left_semi")

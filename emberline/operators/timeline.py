@@ -9,6 +9,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampType,
+)
 
 from emberline.operators.folds import Fold
 from emberline.operators.joins import lookup
@@ -47,7 +56,7 @@ class Timeline:
         """
         cuts = find_cuts(rows, keys, order)
         if cuts and cuts.flooded and has_copies:
-            rows, has_copies = rows.dropDuplicates([*keys, *order]), False
+            cuts = replace(cuts, heavy_rows=cuts.heavy_rows.dropDuplicates([*keys, *order]))
         return cls(cuts.assign(rows) if cuts else rows, tuple(keys), tuple(order), cuts, has_copies)
 
     @property
@@ -127,6 +136,11 @@ class Timeline:
     def _groups(self) -> tuple[str, ...]:
         return (*self.keys, SLICE) if self.cuts else self.keys
 
+    @property
+    def _heavy_rows(self) -> DataFrame:
+        """Spark pushes this filter below all windows, where it leaves only the stored rows."""
+        return self.rows.where(F.col(SLICE) > 0)
+
     def _window(self, backward: bool = False) -> WindowSpec:
         direction = F.desc if backward else F.asc
         return Window.partitionBy(*self._groups).orderBy(*map(direction, self.order))
@@ -156,8 +170,7 @@ class Timeline:
         """Per slice, the `count` rows that precede it, nearest first."""
         entry = F.struct(F.struct(*self.order).alias("position"), F.struct(*columns).alias("row"))
         tails = (
-            self.rows.where(self.cuts.is_heavy)
-            .withColumn("_rank", F.dense_rank().over(self._window(backward=True)))
+            self._heavy_rows.withColumn("_rank", F.dense_rank().over(self._window(backward=True)))
             .where(F.col("_rank") <= count)
             .dropDuplicates([*self._groups, "_rank"])
             .groupBy(*self._groups)
@@ -169,7 +182,7 @@ class Timeline:
 
     def _folds_before_slices(self, folds: Mapping[str, Fold], backward: bool) -> DataFrame:
         """Per slice, each fold over the slices that the scan has passed when it gets there."""
-        values = self.rows.where(self.cuts.is_heavy).select(
+        values = self._heavy_rows.select(
             *self._groups, *self.order, *[fold.value.alias(name) for name, fold in folds.items()]
         )
         if self.has_copies and any(fold.counting for fold in folds.values()):
@@ -195,5 +208,18 @@ class Timeline:
         return slices.select(*self._groups, F.struct(*carry).alias("_carry"))
 
     def _join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Add `_carry` by a broadcast join, which keeps the partitioning and order of `rows`."""
-        return lookup(rows, F.broadcast(per_slice), self._groups, "left")
+        """Add `_carry`, if possible by a broadcast join, which keeps `rows` as they are sorted.
+
+        Values of any length are stored first, so that Spark decides by their measured size.
+        """
+        *keys, carry = (field.dataType for field in per_slice.schema)
+        carried = carry.elementType if isinstance(carry, ArrayType) else carry
+        is_bounded = all(map(_has_fixed_size, [*keys, carried]))
+        side = F.broadcast(per_slice) if is_bounded else materialized(per_slice)
+        return lookup(rows, side, self._groups, "left")
+
+
+def _has_fixed_size(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_size(field.dataType) for field in data_type)
+    return isinstance(data_type, NumericType | BooleanType | DateType | TimestampType)

@@ -130,8 +130,10 @@ def test_order_statistic(spark, sliced, random):
     assert values(found, "key", "group_size", "value") == wanted
 
 
-def test_spacing_follows_the_last_kept_row(spark, random):
+def test_spacing_follows_the_last_kept_row_of_busy_and_calm_keys(spark, random, monkeypatch):
+    monkeypatch.setattr("emberline.operators.spacing.WALKED_INSTANTS", 100)
     rows = [(random.randrange(2), random.randrange(400), seq) for seq in range(500)]
+    rows += [(2, random.randrange(60), seq) for seq in range(500, 520)]
     kept, due = [], {}
     for rack, second, seq in sorted(rows):
         if second >= due.get(rack, 0):

@@ -75,6 +75,21 @@ def test_results_survive_the_failure_of_every_first_attempt(sliced, rows, window
     assert_same(lagged.frame("id", F.col("previous")["id"]), wanted)
 
 
+def test_heavy_keys_are_fetched_by_value_and_read_from_the_input_once(spark, tmp_path):
+    skewed = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
+    skewed.write.parquet(str(tmp_path / "input"))
+    rows = spark.read.parquet(str(tmp_path / "input"))
+    timeline = Timeline.of(rows, KEYS, ["id"])
+    linked = timeline.lag(["previous"], ["id"]).before(earlier=tally()).after(later=tally()).frame()
+
+    fetch = rows.where(timeline.cuts.is_heavy)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(key,-1)" in fetch
+    leaves = linked._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    tables = [scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation"]
+    assert sum("/input/" in table.inputFiles()[0] for table in tables) == 1
+
+
 def test_light_keys_are_not_cut(spark):
     assert find_cuts(spark.range(900_000).selectExpr("id % 50 AS key", "id"), KEYS, ["id"]) is None
 
