@@ -16,11 +16,19 @@ OK, INCOMPLETE, MALFORMED = "ok", "incomplete", "malformed"
 _TEXT_FORMS = {
     "bigint": r"[-+]?\d+",
     "double": r"[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?",
-    "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d(:?\d\d)?)",
 }
 
+# An ISO 8601 calendar date and time of day with a zone, in the extended or the basic format.
+_TIME_FORM = (
+    r"\A(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)T(?<hour>\d\d)"
+    r"(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    r"(?<zone>Z|[-+]\d\d(?::?\d\d)?)\z"
+)
+_SPELLED_OUT_TIME = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
+
 # The JSON parser ignores whatever follows a value, so a body is parsed inside an envelope whose
-# end it must reach. It would also turn any value into a STRING, while a VARIANT keeps its type.
+# end it must reach. Text that continues the envelope is caught by also reading the body as the only
+# element of an array. The parser would turn any value into a STRING, but a VARIANT keeps its type.
 _ENVELOPE_SCHEMA = """
     message STRUCT<seq: BIGINT, rack_id: BIGINT, ts: STRING, kind: VARIANT,
                    temperature: DOUBLE, voltage: DOUBLE>,
@@ -46,6 +54,7 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     )
     message = F.col("_json.message")
     is_object = F.col("_json.closed") & F.col("_json.corrupt").isNull() & message.isNotNull()
+    is_object &= F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     is_readable = F.coalesce(F.array_size("_cells") == len(EVENT_COLUMNS), is_object, F.lit(False))
 
     flaw = F.when(~is_json & ~is_csv, "unknown format")
@@ -80,7 +89,7 @@ def _typed_fields(message: Column) -> dict[str, Column]:
     return {
         "seq": integer("seq"),
         "rack_id": integer("rack_id"),
-        "ts": _parsed(F.coalesce(message["ts"], _cell("ts")), "timestamp"),
+        "ts": _parsed_time(F.coalesce(message["ts"], _cell("ts"))),
         "kind": F.coalesce(kind, _cell("kind")),
         "temperature": measure("temperature"),
         "voltage": measure("voltage"),
@@ -93,3 +102,10 @@ def _cell(name: str) -> Column:
 
 def _parsed(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{_TEXT_FORMS[data_type]})\z"), text.try_cast(data_type))
+
+
+def _parsed_time(text: Column) -> Column:
+    """Spell the time out in the one form that Spark's cast takes. Other text becomes unreadable."""
+    spelled = F.regexp_replace(text, f"{_TIME_FORM}|(?s).+", _SPELLED_OUT_TIME)
+    with_minutes = F.replace(spelled, F.lit("::"), F.lit(":00:"))
+    return F.replace(with_minutes, F.lit(":."), F.lit(":00.")).try_cast("timestamp")

@@ -1,5 +1,6 @@
 """Parsing and printing. The broken messages and lines here are made up for the tests."""
 
+import json
 import math
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ MESSAGES = [
     ("json", f'{{{HEAD},"voltage":1e999}}', MALFORMED),
     ("json", f"{{{HEAD}}} trailing", MALFORMED),
     ("json", f"{{{HEAD}}}]", MALFORMED),
+    ("json", f'{{{HEAD}}},"x":1', MALFORMED),
+    ("json", f'{{{HEAD}}},"closed":true}} junk', MALFORMED),
     ("json", f"{{{HEAD}}},{{{HEAD}}}", MALFORMED),
     ("json", f"[{{{HEAD}}}]", MALFORMED),
     ("json", "null", MALFORMED),
@@ -53,6 +56,22 @@ MESSAGES = [
     (None, f"1,2,{TS},power,,", MALFORMED),
 ]
 
+TIMES = {
+    "2025-06-14T22:00Z": -7200,
+    "2025-06-14T22:00+02:00": -14400,
+    "20250614T220000Z": -7200,
+    "20250615T0131+0130": 60,
+    "2025-06-14T23-01": 0,
+    "2025-06-15T00:00:01,25Z": 1.25,
+    "2025-06-15T00:00:00.000001000Z": 0.000001,
+    "2025-0615T00:00Z": None,
+    "2025-06-15T00:00:Z": None,
+    "2025-06-15T00:61Z": None,
+    "2025-06-15T00:00Z\n": None,
+    "2025-06-15 00:00Z": None,
+    "2025-06-15T00:00": None,
+}
+
 CONSOLE_LINES = {
     "TemperatureEvent(3, 99.5)": (3, 99.5, None),
     "  12> PowerEvent(-4, 5.0E-4) ": (-4, None, 0.0005),
@@ -122,3 +141,12 @@ def test_telemetry_can_be_read_from_other_formats(spark, tmp_path, file_format):
     telemetry.write.format(file_format).save(path)
     found = tables.read(spark, "telemetry", path, file_format)
     assert values(found, *found.columns) == values(telemetry, *telemetry.columns)
+
+
+def test_times_in_the_extended_and_the_basic_format(spark):
+    bodies = [json.dumps({"seq": 1, "rack_id": 2, "ts": text}) for text in TIMES]
+    columns = {"line_id": range(len(TIMES)), "line_format": ["json"] * len(TIMES), "body": bodies}
+    parsed = parse_messages(spark.createDataFrame(pa.table(columns)))
+    assert [row[1:] for row in values(parsed, "line_id", "status", "ts")] == [
+        (MALFORMED if second is None else OK, second) for second in TIMES.values()
+    ]
