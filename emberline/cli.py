@@ -3,22 +3,29 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberline.analysis import climbs
 from emberline.functions.conditions import ALLOWED_DELAY
-from emberline.functions.times import interval
-from emberline.jobs import extracts, fixes, ingestion, limits, monitoring, revisions
+from emberline.functions.times import MINUTE, interval
+from emberline.jobs import extracts, fixes, ingestion, limits, monitoring, retention, revisions
 from emberline.monitor import DEFAULT_RULES, Rules
 from emberline.plans.index import QUERIES
 from emberline.session import ROCKSDB_STATE, build_session
 from emberline.sinks.writing import appending
 from emberline.sources import tables
-from emberline.sources.telemetry import with_file_arrival
+from emberline.sources.telemetry import ARRIVAL_ORDER, RACK, with_file_arrival
 from emberline.streaming import feed, monitors, shutdowns, subscribers, watchers
+from emberline.streaming.ending import announce_end, with_ending
+from emberline.streaming.matcher import match_stream
 from emberline.streaming.replay import run_available
+from emberline.streaming.turns import arrival_feed
+
+# The column in whose order each live table is delivered.
+CLOCKS = {"telemetry": "arrived_at", "rack_limits": "valid_from", "shutdowns": "tripped_at"}
 
 
 def seconds(text: str) -> timedelta:
@@ -43,6 +50,19 @@ OPTIONS = {
     "allowed-delay": {"help": "seconds", "type": seconds, "default": ALLOWED_DELAY},
     "every": {"help": "seconds between micro-batches", "type": seconds, "default": seconds("5")},
     "once": {"help": "stop when the input is used up", "action": "store_true", "default": False},
+    "final": {
+        "help": "like --once, but the input is over for good, so finish all that still waits",
+        "action": "store_true",
+        "default": False,
+    },
+    "batch-bytes": {"help": "input per micro-batch", "type": int, "default": tables.BATCH_BYTES},
+    "idle-after": {
+        "help": "seconds without input after which time moves on with the job's own clock",
+        "type": seconds,
+        "default": seconds("10"),
+    },
+    "disorder": {"help": "seconds by which files may overtake", "type": seconds, "default": MINUTE},
+    "before": {"help": "the first date that is left whole", "type": date.fromisoformat},
     "echo": {"help": "also print to standard output", "action": "store_true", "default": False},
     "start": {"help": "the first instant of the range", "type": moment},
     "end": {"help": "the first instant after the range", "type": moment},
@@ -60,7 +80,7 @@ OPTIONS = {
 }
 FILES = ("input", "format", "output")
 RULES = ("threshold", "warning-within", "alert-within")
-STREAM = (*FILES, "every", "once")
+STREAM = (*FILES, "every", "once", "final", "batch-bytes")
 EVENT_TIME = (*STREAM, *RULES, "allowed-delay")
 
 
@@ -82,12 +102,18 @@ class Run:
 
     def stream(self, name: str = "telemetry", option: str = "input") -> DataFrame:
         """The stream of files in the folder that an option names."""
-        rows = tables.read_stream(self.spark, name, getattr(self.args, option), self.args.format)
-        return with_file_arrival(rows) if name == "telemetry" else rows
+        args = self.args
+        folder = getattr(args, option)
+        rows = tables.read_stream(self.spark, name, folder, args.format, args.batch_bytes)
+        rows = with_file_arrival(rows) if name == "telemetry" else rows
+        return with_ending(rows, CLOCKS[name], args.output)
 
     def start(self, *queries: DataStreamWriter) -> None:
         """Run streaming queries until the input is used up, or until one of them is stopped."""
-        if self.args.once:
+        if self.args.final:
+            run_available(*queries)
+            announce_end(self.spark, self.args.output)
+        if self.args.once or self.args.final:
             run_available(*queries)
             return
         for query in queries:
@@ -183,10 +209,28 @@ def _sample(run: Run) -> None:
     extracts.sample_racks(run.table(), racks, run.args.output, run.args.share, run.args.seed)
 
 
-@command("live", *STREAM, *RULES, "echo")
+@command("retain", *FILES, "before", "threshold")
+def _retain(run: Run) -> None:
+    """Thin the old dates of an archive, which the first run creates from the input."""
+    archive = retention.EventArchive(run.spark, run.args.output)
+    archive.create(run.table())
+    for folder in archive.thin(run.args.before, run.args.threshold):
+        print(f"no longer needed: {folder}")
+
+
+@command("live", *STREAM, *RULES, "echo", "idle-after")
 def _live(run: Run) -> None:
     """Stamp events on arrival, and print warnings and alerts as they arise."""
-    run.start(monitors.live_monitor(run.stream(), run.args.output, run.rules, run.args.echo))
+    settings = run.args.output, run.rules, run.args.echo, run.args.idle_after
+    run.start(monitors.live_monitor(run.stream(), *settings))
+
+
+@command("live-climbs", *STREAM, "idle-after")
+def _live_climbs(run: Run) -> None:
+    """Report three rising readings in a row, and the levels that they cross."""
+    settings = run.args.output, RACK, ARRIVAL_ORDER, run.args.idle_after
+    events = arrival_feed(run.stream())
+    run.start(match_stream(events, climbs.CLIMB, climbs.climb_records, *settings))
 
 
 @command("live-event-time", *EVENT_TIME, "history")
@@ -248,7 +292,7 @@ def _live_shutdowns(run: Run) -> None:
 @command("live-archive", *STREAM)
 def _live_archive(run: Run) -> None:
     """Land a feed in a dated archive, each event once."""
-    run.start(*feed.archiver(run.stream(), run.args.output))
+    run.start(feed.archiver(run.stream(), run.args.output))
 
 
 @command("live-status", *STREAM)
@@ -257,11 +301,14 @@ def _live_status(run: Run) -> None:
     run.start(feed.status_keeper(run.stream(), run.args.output))
 
 
-@command("live-delays", *STREAM, "racks")
+@command("live-delays", *STREAM, "racks", "disorder")
 def _live_delays(run: Run) -> None:
     """Estimate how late each site's events arrive."""
-    delays = feed.delay_quantiles(run.stream(), run.table("racks", "racks"))
-    run.start(appending(delays, run.args.output, "delays"))
+    racks, output = run.table("racks", "racks"), run.args.output
+    run.start(
+        feed.delay_publisher(run.stream(), racks, output, run.args.disorder),
+        appending(feed.delay_quantiles(run.spark, output), output, "delays"),
+    )
 
 
 @command("live-dashboard", *STREAM, "racks")

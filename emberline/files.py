@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What this process has made and may remove again. Files of other runs are never removed.
+_own_paths: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,10 +50,22 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
+def note_own(*paths: str) -> None:
+    """Remember that this run has created `paths`, so that any later job of it may remove them."""
+    _own_paths.update(paths)
+
+
+def own_under(folder: str) -> set[str]:
+    """The noted paths inside `folder` that are still there, relative to it."""
+    inside = f"{folder}/"
+    return {path.removeprefix(inside) for path in _own_paths.copy() if path.startswith(inside)}
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller itself created during this run."""
     system, located = _locate(spark, path)
     system.delete(located, True)
+    _own_paths.discard(path)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

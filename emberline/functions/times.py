@@ -1,6 +1,10 @@
 """Time arithmetic in whole microseconds since the epoch, whatever the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import batched, pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,3 +86,17 @@ def hour_labels(start: datetime, end: datetime) -> list[str]:
     first, last = epoch_micros(start) // micros(HOUR), (epoch_micros(end) - 1) // micros(HOUR)
     starts = (EPOCH + hour * HOUR for hour in range(first, last + 1))
     return [f"{moment.date()}_{moment.hour:02d}" for moment in starts]
+
+
+def covers_hours(ts: str, hour_nos: Iterable[int], max_ranges: int = 32) -> Column:
+    """A condition that holds in the numbered hours, and by which Parquet can skip row groups.
+
+    It leaves out the widest gaps between them, as many as `max_ranges` ranges of time allow.
+    """
+    hours = sorted(hour_nos)
+    gaps = [(last + 1, first) for last, first in pairwise(hours) if first > last + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
+    edges = sorted([*hours[:1], *sum(widest, ()), *(hour + 1 for hour in hours[-1:])])
+    moments = [instant(edge * micros(HOUR)) for edge in edges]
+    ranges = [(F.col(ts) >= start) & (F.col(ts) < end) for start, end in batched(moments, 2)]
+    return reduce(or_, ranges, F.lit(False))

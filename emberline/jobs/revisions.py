@@ -5,6 +5,7 @@ So time is cut into cells per rack, and only the cells that a change can reach a
 """
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from emberline.functions.times import (
     EPOCH,
     HOUR,
     SECOND,
+    covers_hours,
     epoch_micros,
     instant,
     micros,
@@ -25,23 +27,26 @@ from emberline.jobs.fixes import corrected_telemetry, latest_fixes
 from emberline.jobs.monitoring import result_records
 from emberline.monitor import ALERT, ALERT_COLUMNS, DEFAULT_RULES, Rules
 from emberline.sinks.results import DELETE, INSERT, ResultStore
-from emberline.sinks.writing import partitioned, run_together, write_once
+from emberline.sinks.writing import add_to_folders, write_once
 from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 from emberline.sources.telemetry import is_event, rejected_rows
-from emberline.workspace import materialized, scratch
+from emberline.workspace import materialized, read_existing, scratch
 
 # Wider cells make the list of touched cells shorter, and recompute more around each change.
 MIN_CELL = timedelta(minutes=5)
 
 _LOAD_PREFIX = "load-"
 
+# Takes the folder names of some hours by their numbers, and returns at least those hours' events.
+HourReader = Callable[[dict[int, str]], DataFrame]
+
 
 def revise_around(
-    store: ResultStore, name: str, changed: DataFrame, events: DataFrame, rules: Rules
+    store: ResultStore, name: str, changed: DataFrame, events_in: HourReader, rules: Rules
 ) -> None:
     """Recompute the results that events at the (rack_id, ts) of `changed` can affect.
 
-    `events` are all events as they are now, with the `hour` label by which to skip most of them.
+    `events_in` reads the events as they are now. It is asked only for the hours that matter.
     """
     width = max(rules.reach, MIN_CELL)
     cell = ["rack_id", "cell"]
@@ -54,10 +59,10 @@ def revise_around(
     def with_cell(rows: DataFrame) -> DataFrame:
         return rows.withColumn("cell", period_no("ts", width))
 
-    context = with_cell(events.where(F.col("hour").isin(hours))).join(needed, cell, "left_semi")
+    context = materialized(with_cell(events_in(hours)).join(needed, cell, "left_semi"))
     fresh = with_cell(result_records(context, rules)).join(touched, cell, "left_semi")
     marks = touched.withColumn("superseded", F.lit(True))
-    store.revise(name, with_cell(store.read(hours)).join(marks, cell, "left"), fresh)
+    store.revise(name, with_cell(store.read(hours.values())).join(marks, cell, "left"), fresh)
 
 
 def load_hour(
@@ -76,16 +81,17 @@ def load_hour(
     arrived_at = F.col("arrived_at")
     new = telemetry.where((arrived_at >= instant(run_end - HOUR)) & (arrived_at < instant(run_end)))
     events = new.where(is_event()).select(*EVENT_COLUMNS, utc_hour_label("ts").alias("hour"))
-    run_together(
-        spark,
-        [
-            lambda: partitioned(events, "hour").parquet(f"{output}/events/run={name}", "overwrite"),
-            lambda: write_once(rejected_rows(new).distinct(), f"{output}/quarantine/run={name}"),
-        ],
-    )
-    seen = spark.read.schema(f"{EVENT_SCHEMA}, run STRING, hour STRING").parquet(f"{output}/events")
+    write_once(rejected_rows(new).distinct(), f"{output}/quarantine/run={name}")
+    added = add_to_folders(events, "hour", f"{output}/events", f"run={name}")
+
+    def read(folders: list[str]) -> DataFrame:
+        return read_existing(spark, EVENT_SCHEMA, *(f"{output}/events/{own}" for own in folders))
+
+    def events_in(hours: dict[int, str]) -> DataFrame:
+        return read([f"hour={label}" for label in hours.values()])
+
     with scratch(spark):
-        revise_around(store, name, events, seen, rules)
+        revise_around(store, name, read(added), events_in, rules)
 
 
 def catch_up(
@@ -128,21 +134,25 @@ def restate(
         # Superseded fixes count as places too, since an earlier restatement may have applied them.
         before = telemetry.join(applied, "seq", "left_semi")
         changed = before.select("rack_id", "ts").union(fixes.select("rack_id", "ts")).dropna()
-        corrected = corrected_telemetry(telemetry, applied).withColumn("hour", utc_hour_label("ts"))
-        revise_around(store, name, changed, corrected, rules)
+
+        def events_in(hours: dict[int, str]) -> DataFrame:
+            return corrected_telemetry(telemetry, applied).where(covers_hours("ts", hours))
+
+        revise_around(store, name, changed, events_in, rules)
     change_type = F.col("change_type")
     outcome = F.when(change_type == DELETE, "withdrawn").when(change_type == INSERT, "raised")
     alerts = store.changes(name).where((F.col("record_type") == ALERT) & outcome.isNotNull())
     return alerts.select(*ALERT_COLUMNS, outcome.alias("change_type"))
 
 
-def _hours_of(cells: DataFrame, width: timedelta) -> list[str]:
-    """The labels of the hours that the cells overlap."""
+def _hours_of(cells: DataFrame, width: timedelta) -> dict[int, str]:
+    """The numbers and labels of the hours that the cells overlap."""
     first_us, last_us = F.col("cell") * micros(width), (F.col("cell") + 1) * micros(width) - 1
     samples_us = F.array_append(F.sequence(first_us, last_us, F.lit(micros(HOUR))), last_us)
     samples = cells.select("cell").distinct().select(F.explode(samples_us).alias("at_us"))
-    labels = samples.select(utc_hour_label(F.timestamp_micros("at_us"))).distinct()
-    return [label for (label,) in labels.collect()]
+    moment = F.timestamp_micros("at_us")
+    hours = samples.select(period_no(moment, HOUR), utc_hour_label(moment))
+    return dict(hours.distinct().collect())
 
 
 def _finished_loads(store: ResultStore) -> list[str]:

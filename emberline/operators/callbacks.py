@@ -5,7 +5,7 @@ call a function with one pandas DataFrame per batch of rows. The fields of a ste
 columns named like `first_voltage`.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BatchFunction = Callable[[pd.DataFrame], pd.DataFrame]
+StepFunction = Callable[[pd.DataFrame, list[pd.DataFrame]], pd.Series]
 
 
 def condition_from(accepts: Callable[[pd.DataFrame], pd.Series], columns: Sequence[str]) -> Column:
@@ -22,6 +23,23 @@ def condition_from(accepts: Callable[[pd.DataFrame], pd.Series], columns: Sequen
     return F.pandas_udf(lambda rows: accepts(rows), "boolean")(F.struct(*columns))
 
 
+def accepted_by(accepts: StepFunction, steps: Iterable[str]) -> Column:
+    """Whether a function accepts each of a match's `steps` in turn, knowing the earlier ones.
+
+    It gets the events of one step and a list with those of the steps before, all with one index.
+    It is not asked again about a match that it has turned down.
+    """
+
+    def accepts_all(events: Sequence[pd.DataFrame]) -> pd.Series:
+        alive = events[0].index
+        for place in range(len(events)):
+            *earlier, event = (step.loc[alive] for step in events[: place + 1])
+            alive = alive[accepts(event, earlier).to_numpy(bool)]
+        return pd.Series(events[0].index.isin(alive))
+
+    return F.pandas_udf(lambda *events: accepts_all(events), "boolean")(*steps)
+
+
 def select_with(matches: DataFrame, project: BatchFunction, schema: str) -> DataFrame:
     """Extend each match by the one record of `schema` that `project` returns for it."""
     record = F.pandas_udf(lambda rows: project(rows), schema)(F.struct(*_flat_columns(matches)))

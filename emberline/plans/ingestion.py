@@ -1,10 +1,13 @@
 """Getting telemetry in and out: raw messages, probe uploads, fixes and printed lines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.fixes import TelemetryTable
 from emberline.jobs.ingestion import line_outcomes, load_messages
+from emberline.jobs.retention import EventArchive
 from emberline.monitor import DEFAULT_RULES, find_warnings, flag_alerts
 from emberline.plans import sql_parts as sql
 from emberline.sinks.writing import write_lines
@@ -12,7 +15,7 @@ from emberline.sources.collectors import collector_timeline
 from emberline.sources.console import printed_events
 from emberline.sources.probes import probe_events
 from emberline.sources.tables import load
-from emberline.workspace import materialized, new_folder
+from emberline.workspace import new_folder
 
 
 def telemetry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +40,13 @@ WITH split AS (
            [if(cell ~ '[-+]?\d+', try_cast(cell AS BIGINT), NULL) FOR cell IN cells] AS integers,
            [if(cell ~ '[-+.\deE]+' AND isfinite(try_cast(cell AS DOUBLE)),
                try_cast(cell AS DOUBLE), NULL) FOR cell IN cells] AS numbers,
-           if(cells[3] ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3])[:.\d]+(Z|[-+][:\d]+)',
-              make_timestamp(epoch_us(try_cast(cells[3] AS TIMESTAMPTZ))), NULL) AS instant
+           regexp_extract(cells[3], '^(\d{4})-?(\d\d)-?(\d\d)T([01]\d|2[0-3])(?::?(\d\d)'
+                                    || '(?::?(\d\d(?:[.,]\d+)?))?)?(Z|[-+][:\d]+)$',
+                          ['y', 'mo', 'd', 'h', 'mi', 's', 'z']) AS t,
+           make_timestamp(epoch_us(try_cast(format(
+               '{}-{}-{}T{}:{:0>2}:{:0>2}{}',
+               t['y'], t['mo'], t['d'], t['h'], t['mi'], replace(t['s'], ',', '.'), t['z']
+           ) AS TIMESTAMPTZ))) AS instant
     FROM split
 ), judged AS (
     SELECT line_id,
@@ -118,10 +126,27 @@ def telemetry_fix_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 TELEMETRY_FIX_MERGE_SQL = f"WITH {sql.CORRECTED} SELECT * EXCLUDE (arrived_at) FROM corrected"
 
 
-def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_retention_job(
+    spark: SparkSession, data_dir: str, before: date = date(2025, 6, 15)
+) -> DataFrame:
+    """The archive once the dates `before` the cut-off hold only what the monitor needs."""
+    archive = EventArchive(spark, new_folder(spark, "archive"))
+    archive.create(load(spark, data_dir, "telemetry"))
+    archive.thin(before)
+    return archive.read()
+
+
+ARCHIVE_RETENTION_JOB_SQL = f"""
+WITH {sql.EVENTS}, flagged AS (SELECT *, {sql.HOT} AS hot FROM rack_events)
+SELECT seq, rack_id, ts, kind, temperature, voltage, ts::DATE AS event_date
+FROM flagged {sql.BY_RACK} QUALIFY hot OR lag(hot) OVER w OR event_date >= DATE '2025-06-15'
+"""
+
+
+def render_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export each distinct event that has a rack and a measure as a line of text."""
-    printable = materialized(printed_events(load(spark, data_dir, "telemetry")))
-    write_lines(printable, F.col("line"), new_folder(spark, "event-lines"))
+    printable = printed_events(load(spark, data_dir, "telemetry"))
+    write_lines(printable, F.col("line"), folder or new_folder(spark, "event-lines"))
     return printable
 
 

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberline.analysis import climbs
 from emberline.analysis.catalog import MATCH_SCHEMA
-from emberline.functions.times import instant
+from emberline.functions.times import SECOND, instant
 from emberline.monitor import ALERT, ALERT_SCHEMA, WARNING, WARNING_SCHEMA
 from emberline.plans import sql_parts as sql
 from emberline.session import EARLY_SESSION_MERGE, configured
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
 from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, load, table_path
-from emberline.sources.telemetry import is_event, stamp_on_arrival
+from emberline.sources.telemetry import ARRIVAL_ORDER, RACK, is_heartbeat, stamp_on_arrival
 from emberline.streaming import feed, matcher, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.replay import Replay
-from emberline.streaming.turns import LATE, ordered_feed, published, telemetry_feed
+from emberline.streaming.turns import LATE, arrival_feed, ordered_feed, published, telemetry_feed
 from emberline.workspace import new_folder
 
 
@@ -49,15 +50,14 @@ def _subscribed(
 
 
 def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the feed that names its rack, stamped with its time of arrival."""
+    """Every row of the feed, with or without a rack, stamped with its time of arrival."""
     replay = Replay(spark)
     stamped = stamp_on_arrival(replay.stream(load(spark, data_dir, "telemetry")))
-    return _collected(replay, stamped.where(is_event()).select(*EVENT_COLUMNS))
+    return _collected(replay, stamped.where(~is_heartbeat()).select(*EVENT_COLUMNS))
 
 
 INGESTION_TIME_SQL = f"""
-SELECT seq, rack_id, {sql.utc("arrived_at")} AS ts, kind, temperature, voltage
-FROM telemetry WHERE rack_id IS NOT NULL
+SELECT seq, rack_id, {sql.utc("arrived_at")} AS ts, kind, temperature, voltage FROM telemetry
 """
 
 
@@ -106,6 +106,32 @@ FROM ({sql.records()})
 """
 
 
+def live_callback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The climbs and crossings that Python functions find on a feed that sends no heartbeats."""
+    replay, output = Replay(spark, silence=SECOND), new_folder(spark, "live")
+    events = arrival_feed(replay.stream(load(spark, data_dir, "telemetry")))
+    query = matcher.match_stream(
+        events, climbs.CLIMB, climbs.climb_records, output, RACK, ARRIVAL_ORDER, idle_after=SECOND
+    )
+    replay.run(query)
+    return published(output).read(spark, climbs.RECORD_SCHEMA).dropna(subset="seq")
+
+
+LIVE_CALLBACK_JOB_SQL = f"""
+WITH {sql.events(ts="arrived_at")}, measured AS (
+    SELECT *, if({sql.IS_READING}, temperature, NULL) AS heat FROM rack_events
+), climbs AS (
+    SELECT rack_id, ts AS arrived_at, seq, lag(heat, 2) OVER w AS low, heat
+    FROM measured {sql.BY_RACK}
+    QUALIFY low < lag(heat) OVER w AND lag(heat) OVER w < heat AND us - lag(us, 2) OVER w < 10000000
+)
+SELECT if(level IS NULL, 'climb', 'crossing') AS record_type, rack_id, arrived_at, seq, level,
+       heat - low AS rise
+FROM climbs JOIN (VALUES (NULL), (90), (100), (110)) levels(level)
+  ON level IS NULL OR low < level AND level <= heat
+"""
+
+
 def event_time_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings, alerts and late rows that the monitor stores by the racks' own clocks."""
     output = _replay_into(monitors.event_time_monitor, spark, data_dir)
@@ -288,9 +314,9 @@ FROM numbered GROUP BY rack_id, episode
 
 def telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive in which the live feed lands, each event once."""
-    replay, output = Replay(spark), new_folder(spark, "live")
-    replay.run(*feed.archiver(replay.stream(load(spark, data_dir, "telemetry")), output))
-    return spark.read.schema(f"{EVENT_SCHEMA}, event_date DATE").parquet(f"{output}/archive")
+    output = _replay_into(feed.archiver, spark, data_dir)
+    archive = spark.read.schema(f"{EVENT_SCHEMA}, event_date DATE").parquet(f"{output}/archive")
+    return archive.drop("batch")
 
 
 TELEMETRY_STREAM_SQL = f"""
@@ -321,6 +347,7 @@ FROM latest
 
 def stream_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each site's events arrive, per quarter hour."""
-    replay = Replay(spark)
+    replay, output = Replay(spark), new_folder(spark, "live")
     telemetry = replay.stream(load(spark, data_dir, "telemetry"))
-    return _collected(replay, feed.delay_quantiles(telemetry, load(spark, data_dir, "racks")))
+    publisher = feed.delay_publisher(telemetry, load(spark, data_dir, "racks"), output)
+    return _collected(replay, feed.delay_quantiles(spark, output), publisher)

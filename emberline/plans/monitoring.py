@@ -62,8 +62,8 @@ WITH {sql.WARNINGS} SELECT rack_id, ts, seq, average_temperature FROM warnings
 def warning_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the warnings to text files, and read the lines back."""
     folder = new_folder(spark, "warning-lines")
-    write_lines(temperature_warnings(spark, data_dir), warning_line(), folder)
-    return spark.read.text(folder).toDF("line")
+    written = write_lines(temperature_warnings(spark, data_dir), warning_line(), folder)
+    return spark.read.text(written).toDF("line")
 
 
 WARNING_SINK_SQL = f"""
@@ -76,9 +76,9 @@ FROM warnings
 
 def alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the alerts to text files, and read the lines back."""
-    folder = new_folder(spark, "alert-lines")
-    write_lines(monitor(load(spark, data_dir, "telemetry")).where("is_alert"), alert_line(), folder)
-    return spark.read.text(folder).toDF("line")
+    alerts = monitor(load(spark, data_dir, "telemetry")).where("is_alert")
+    written = write_lines(alerts, alert_line(), new_folder(spark, "alert-lines"))
+    return spark.read.text(written).toDF("line")
 
 
 ALERT_SINK_SQL = f"""

@@ -1,4 +1,4 @@
-"""An append-only output with one folder per micro-batch."""
+"""An append-only output with one folder per micro-batch that has rows."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberline import files
-from emberline.sinks.writing import write_once
+from emberline.sinks.writing import write_unless_empty
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one micro-batch."""
-        write_once(rows, f"{self.path}/batch-{batch_id}", self.file_format)
+        write_unless_empty(rows, f"{self.path}/batch-{batch_id}", self.file_format)
 
     def read(self, spark: SparkSession, schema: StructType | str = "value STRING") -> DataFrame:
         """All rows so far."""

@@ -18,26 +18,36 @@ class VersionedTable:
     """A table that replaces partitions by writing new folders, then a list of the current ones.
 
     Readers follow the newest list, so a stop midway leaves the previous version in force.
-    `partition` maps a row to a plain folder name. One writer at a time is assumed.
+    `partition` maps a row to a plain name, and its folder is called `label`=name. One writer at a
+    time is assumed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        label: str = "part",
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._partition = F.lit("all") if partition is None else partition
-        self._written: set[str] = set()
+        self._label = label
 
     def exists(self) -> bool:
         """Whether any version has been written."""
         return self._newest()[0] > 0
 
+    def partitions(self) -> list[str]:
+        """The names of the current partitions."""
+        return sorted(self._newest()[1])
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones."""
         folders = [
-            f"{self._path}/{folder}/part={name}"
+            f"{self._path}/{folder}/{self._label}={name}"
             for name, folder in self._newest()[1].items()
             if partitions is None or name in partitions
         ]
@@ -63,24 +73,42 @@ class VersionedTable:
         """Make `rows` the content of the given partitions, or of the whole table."""
         version, previous = self._newest()
         folder = f"data-{uuid.uuid4().hex}"
-        labelled = rows.withColumn("part", self._partition)
+        label = self._label
+        labelled = rows.withColumn(label, self._partition)
         few = partitions is not None and len(partitions) <= FEW_PARTITIONS
-        writer = labelled.write.partitionBy("part") if few else partitioned(labelled, "part")
+        writer = labelled.write.partitionBy(label) if few else partitioned(labelled, label)
         writer.parquet(f"{self._path}/{folder}")
-        self._written.add(folder)
 
+        names = files.names_in(self._spark, f"{self._path}/{folder}")
+        written = {name.removeprefix(f"{label}="): folder for name in names}
         replaced = previous if partitions is None else partitions
-        current = {name: held for name, held in previous.items() if name not in replaced}
-        for name in files.names_in(self._spark, f"{self._path}/{folder}"):
-            current[name.removeprefix("part=")] = folder
+        current = {name: held for name, held in previous.items() if name not in replaced} | written
         files.write_json(self._spark, f"{self._path}/{_listing(version + 1)}", current)
-        self._written.add(_listing(version + 1))
-
+        files.note_own(*(f"{self._path}/{own}" for own in self._paths_of(version + 1, written)))
         # A stream writes a version per micro-batch. The previous one stays for running readers.
-        in_use = {_listing(version), *previous.values(), _listing(version + 1), *current.values()}
-        for outdated in self._written - in_use:
+        self._keep_only(self._paths_of(version, previous) | self._paths_of(version + 1, current))
+
+    def prune(self) -> list[str]:
+        """Remove what this run has written and replaced since. Nobody may still be reading it.
+
+        Returns the replaced folders of other runs, which it is for their owner to expire.
+        """
+        in_use = self._paths_of(*self._newest())
+        self._keep_only(in_use)
+        return [
+            f"{self._path}/{folder}/{name}"
+            for folder in files.names_in(self._spark, self._path)
+            for name in files.names_in(self._spark, f"{self._path}/{folder}")
+            if folder.startswith("data-") and f"{folder}/{name}" not in in_use
+        ]
+
+    def _paths_of(self, version: int, listing: dict[str, str]) -> set[str]:
+        parts = (f"{folder}/{self._label}={name}" for name, folder in listing.items())
+        return {_listing(version), *listing.values(), *parts}
+
+    def _keep_only(self, in_use: set[str]) -> None:
+        for outdated in files.own_under(self._path) - in_use:
             files.remove_own(self._spark, f"{self._path}/{outdated}")
-        self._written &= in_use
 
     def _newest(self) -> tuple[int, dict[str, str]]:
         names = files.names_in(self._spark, f"{self._path}/versions")

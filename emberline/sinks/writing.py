@@ -28,9 +28,54 @@ def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None
         files.publish(spark, draft, path)
 
 
-def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
-    """Create `folder` with text files that hold one `line` per row."""
-    rows.select(line).write.text(folder)
+def write_unless_empty(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Like `write_once`, but no rows leave no folder."""
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
+        draft = files.draft_beside(path)
+        # Spark creates a partition's folder only for a row, so this tells without a second job.
+        rows.withColumn("written", F.lit(1)).write.save(draft, file_format, partitionBy="written")
+        for folder in files.names_in(spark, draft):
+            files.publish(spark, f"{draft}/{folder}", path)
+        files.remove_own(spark, draft)
+
+
+def add_to_folders(rows: DataFrame, column: str, table: str, name: str) -> list[str]:
+    """Add `rows` as `name` to the folders of `table`, one per value of `column`.
+
+    What an earlier attempt has added stays. Returns the rows' paths, relative to `table`.
+    """
+    spark, draft = rows.sparkSession, files.draft_beside(f"{table}/{name}")
+    partitioned(rows, column).parquet(draft)
+    folders = files.names_in(spark, draft)
+    for folder in folders:
+        if not files.exists(spark, f"{table}/{folder}/{name}"):
+            files.make_folder(spark, f"{table}/{folder}")
+            files.publish(spark, f"{draft}/{folder}", f"{table}/{folder}/{name}")
+    files.remove_own(spark, draft)
+    return [f"{folder}/{name}" for folder in folders]
+
+
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have `write` fill the next numbered version in `folder`, and return that version's path.
+
+    A version appears whole or not at all, and a rerun leaves the earlier ones to their readers.
+    """
+    draft = files.draft_beside(f"{folder}/version")
+    write(draft)
+    path = f"{folder}/version-{_newest_number(spark, folder) + 1}"
+    files.publish(spark, draft, path)
+    return path
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The path that `write_version` last returned for `folder`."""
+    return f"{folder}/version-{_newest_number(spark, folder)}"
+
+
+def write_lines(rows: DataFrame, line: Column, folder: str) -> str:
+    """Write one `line` per row to text files, as a new version in `folder`. Returns its path."""
+    return write_version(rows.sparkSession, folder, rows.select(line).write.text)
 
 
 def appending(stream: DataFrame, output: str, table: str) -> DataStreamWriter:
@@ -46,3 +91,8 @@ def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> N
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
         for write in running:
             write.result()
+
+
+def _newest_number(spark: SparkSession, folder: str) -> int:
+    numbers = (name.removeprefix("version-") for name in files.names_in(spark, folder))
+    return max(map(int, filter(str.isdecimal, numbers)), default=0)

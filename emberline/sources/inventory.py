@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Over how many join partitions a stream spreads the rows of one rack.
 STREAM_SALTS = 32
+BROADCAST_BYTES = 32 << 20
 
 
 def with_rack_columns(rows: DataFrame, racks: DataFrame, *columns: str) -> DataFrame:
@@ -12,11 +13,14 @@ def with_rack_columns(rows: DataFrame, racks: DataFrame, *columns: str) -> DataF
 
     The inventory grows with the fleet, so Spark decides by its size whether to broadcast it.
     If it does not, adaptive execution splits a hot rack's partition. Stateful streams run without
-    adaptive execution, so their join is salted by `seq` instead.
+    adaptive execution, so the inventory is measured for them, and a large one's join is salted.
     """
     listed = racks.select("rack_id", *columns)
     if not rows.isStreaming:
         return rows.join(listed, "rack_id", "left")
+    (size,) = listed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(listed), "rack_id", "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(STREAM_SALTS)))
     repeated = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.join(repeated, ["rack_id", "_salt"], "left").drop("_salt")
+    return salted.join(repeated.hint("merge"), ["rack_id", "_salt"], "left").drop("_salt")

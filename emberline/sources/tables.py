@@ -6,6 +6,8 @@ _EVENT_FIELDS = "rack_id BIGINT, ts TIMESTAMP, kind STRING, temperature DOUBLE,
 EVENT_SCHEMA = f"seq BIGINT, {_EVENT_FIELDS}"
 EVENT_COLUMNS = ("seq", "rack_id", "ts", "kind", "temperature", "voltage")
 
+BATCH_BYTES = 16 << 30
+
 SCHEMAS = {
     "telemetry": f"{EVENT_SCHEMA}, arrived_at TIMESTAMP",
     "telemetry_fixes": (
@@ -47,11 +49,19 @@ def read(spark: SparkSession, table: str, path: str, file_format: str = "parquet
 
 
 def read_stream(
-    spark: SparkSession, table: str, folder: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    file_format: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
+    **options: str,
 ) -> DataFrame:
-    """The files that appear anywhere under `folder`, as a stream with the schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).format(file_format)
-    return reader.options(recursiveFileLookup=True, **options).load(folder)
+    """The files that appear anywhere under `folder`, as a stream with the schema of `table`.
+
+    A micro-batch takes the oldest waiting files up to `batch_bytes`. The others wait for the next.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).format(file_format).options(**options)
+    return reader.load(folder, recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
 
 
 def table_path(data_dir: str, table: str) -> str:

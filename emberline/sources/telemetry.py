@@ -12,6 +12,7 @@ from emberline.operators.timeline import Timeline
 
 RACK = ("rack_id",)
 EVENT_ORDER = ("ts", "seq")
+ARRIVAL_ORDER = ("arrived_at", "seq")
 
 
 def is_event() -> Column:

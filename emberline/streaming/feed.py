@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberline import files
 from emberline.analysis.series import QUANTILE_ACCURACY, timed
 from emberline.functions.conditions import (
     HOT_TEMPERATURE,
@@ -13,51 +14,104 @@ from emberline.functions.conditions import (
     finite_temperature,
     finite_voltage,
 )
-from emberline.functions.times import MINUTE, gap_us, interval, utc_date
+from emberline.functions.times import END_OF_TIME_US, MINUTE, gap_us, instant, interval, utc_date
 from emberline.sinks.versioned import VersionedTable
-from emberline.sinks.writing import appending
+from emberline.sinks.writing import add_to_folders, write_unless_empty
 from emberline.sources.inventory import with_rack_columns
-from emberline.sources.telemetry import is_event, rejected_rows, without_stray_measures
+from emberline.sources.telemetry import (
+    distinct_events,
+    is_event,
+    is_heartbeat,
+    rejected_rows,
+    without_stray_measures,
+)
+from emberline.streaming.turns import Turn, TurnJob, ordered_feed, published
+from emberline.workspace import materialized, read_existing, scratch
+
+# A micro-batch rewrites only the buckets of the racks that it has news of.
+STATUS_BUCKETS = 32
 
+_DELAY_SCHEMA = "site STRING, ts TIMESTAMP, delay_us BIGINT"
 _TIMED = "STRUCT<ts: TIMESTAMP, seq: BIGINT, value: DOUBLE>"
 _STATUS_SCHEMA = f"rack_id BIGINT, last_seen TIMESTAMP, temperature {_TIMED}, voltage {_TIMED}"
 
 
-def without_repeats(telemetry: DataFrame, disorder: timedelta = MINUTE) -> DataFrame:
-    """Each event once, when the gateway's clock is `disorder` past it, with that watermark.
+def archiver(telemetry: DataFrame, output: str) -> DataStreamWriter:
+    """Land each event once in `archive`, by UTC date, and each other row once in `quarantine`.
 
-    Copies share their time of arrival, so an event is held no longer however old its own time is.
-    Unlike dropDuplicates on a stream, aggregating collapses a flood of copies before the shuffle.
+    Rows land at once and in any order of delivery, and nothing is held in memory. Copies share
+    their time of arrival, so a `ledger` of how far each micro-batch reached tells which earlier
+    ones can hold a copy. On an orderly feed that is one at most.
     """
-    tracked = telemetry.withWatermark("arrived_at", interval(disorder))
-    copies = tracked.groupBy(*telemetry.columns).agg(F.count_if(is_event()).alias("copies"))
-    # Filtering on the count keeps heartbeats in the stream until the watermark has seen them.
-    return copies.where(F.col("copies") > 0).drop("copies")
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if files.exists(spark, f"{output}/ledger/{batch_id}.json"):
+            return
+        arrived_us = F.coalesce(F.unix_micros("arrived_at"), F.lit(-END_OF_TIME_US))
+        first_us, last_us = batch.agg(F.min(arrived_us), F.max(arrived_us)).first()
+        if first_us is None:
+            first_us, last_us = END_OF_TIME_US, -END_OF_TIME_US
+        overlapping = []
+        for earlier_id in reversed(range(batch_id)):
+            entry = files.read_json(spark, f"{output}/ledger/{earlier_id}.json")
+            last_us = max(last_us, entry["reached_us"])
+            if entry["reached_us"] < first_us:
+                break
+            overlapping += [f"{output}/{folder}" for folder in entry["folders"]]
+
+        arrived_at = F.col("arrived_at")
+        landed = read_existing(spark, batch.schema, *overlapping)
+        landed = landed.where(arrived_at.isNull() | (arrived_at >= instant(first_us)))
+        events = batch.where(is_event()).distinct().join(landed, "seq", "left_anti")
+        dated = without_stray_measures(events).withColumn("event_date", utc_date("ts"))
+        added = add_to_folders(dated, "event_date", f"{output}/archive", f"batch={batch_id}")
+        aside = f"quarantine/batch-{batch_id}"
+        rejected = rejected_rows(batch).subtract(rejected_rows(landed))
+        write_unless_empty(rejected, f"{output}/{aside}")
+        entry = {"reached_us": last_us, "folders": [aside, *(f"archive/{own}" for own in added)]}
+        files.write_json(spark, f"{output}/ledger/{batch_id}.json", entry)
+
+    writer = telemetry.where(~is_heartbeat()).writeStream.foreachBatch(land)
+    return writer.option("checkpointLocation", f"{output}/checkpoint")
+
+
+def delay_publisher(
+    telemetry: DataFrame, racks: DataFrame, output: str, disorder: timedelta = MINUTE
+) -> DataStreamWriter:
+    """Publish each event's site and delay once, timed by its arrival, for `delay_quantiles`.
+
+    A row that is delivered over `disorder` out of order goes to `quarantine`.
+    """
 
-def archiver(telemetry: DataFrame, output: str) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Two queries: each event goes once to `archive`, by UTC date, the rest to `quarantine`."""
-    events = without_stray_measures(without_repeats(telemetry))
-    archive = appending(events.withColumn("event_date", utc_date("ts")), output, "archive")
-    quarantine = appending(rejected_rows(telemetry), output, "quarantine")
-    return archive.partitionBy("event_date"), quarantine
+    def advance(rows: DataFrame, turn: Turn) -> None:
+        delay_us = gap_us("ts", "arrived_at").alias("delay_us")
+        events = distinct_events(rows, "rack_id", F.col("arrived_at").alias("ts"), delay_us)
+        turn.publish(with_rack_columns(events, racks, "site").select("site", "ts", "delay_us"))
+
+    arrivals = ordered_feed(telemetry, time="arrived_at", disorder=disorder)
+    return TurnJob(advance, output).writer(arrivals)
 
 
 def delay_quantiles(
-    telemetry: DataFrame, racks: DataFrame, width: timedelta = timedelta(minutes=15)
+    spark: SparkSession, publisher_output: str, width: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
-    """Per site and window of arrival, once it has closed: how late its events were."""
-    delays = without_repeats(telemetry.select("seq", "rack_id", "ts", "arrived_at"))
-    delay_us = gap_us("ts", "arrived_at")
+    """Per site and window of arrival, once it has closed: how late its events were.
+
+    The stream's state is one sketch per site and open window.
+    """
+    delays = published(publisher_output).follow(spark, _DELAY_SCHEMA)
+    delay_us = F.col("delay_us")
     shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
     totals = (
-        with_rack_columns(delays, racks, "site")
-        .groupBy("site", F.window("arrived_at", interval(width)))
+        delays.withWatermark("ts", "1 millisecond")
+        .groupBy("site", F.window("ts", interval(width)))
         .agg(
-            F.count("*").alias("event_count"),
+            F.count(delay_us).alias("event_count"),
             F.percentile_approx(delay_us, list(shares.values()), QUANTILE_ACCURACY).alias("delays"),
             F.max(delay_us).alias("max_us"),
         )
+        .where(F.col("event_count") > 0)
     )
     quantiles = [F.col("delays")[index].alias(name) for index, name in enumerate(shares)]
     window_start = F.col("window.start").alias("window_start")
@@ -70,11 +124,16 @@ def status_keeper(telemetry: DataFrame, output: str) -> DataStreamWriter:
     Stored and new values are merged by taking the later, so late rows, repeated rows and repeated
     micro-batches change nothing.
     """
-    status = VersionedTable(telemetry.sparkSession, f"{output}/status", _STATUS_SCHEMA)
+    status = _status_table(telemetry.sparkSession, output)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("rack_id").agg(*[F.max(name).alias(name) for name in rows.columns[1:]])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = [F.max(name).alias(name) for name in batch.columns[1:]]
-        status.replace(batch.unionByName(status.read()).groupBy("rack_id").agg(*latest))
+        with scratch(batch.sparkSession):
+            news = materialized(latest(batch))
+            if touched := status.partitions_of(news):
+                status.replace(latest(news.unionByName(status.read(touched))), touched)
 
     sightings = telemetry.where(is_event()).select(
         "rack_id",
@@ -89,7 +148,7 @@ def status_keeper(telemetry: DataFrame, output: str) -> DataStreamWriter:
 def rack_status(spark: SparkSession, output: str, threshold: float = HOT_TEMPERATURE) -> DataFrame:
     """The table that `status_keeper` maintains under `output`, one row per rack."""
     return (
-        VersionedTable(spark, f"{output}/status", _STATUS_SCHEMA)
+        _status_table(spark, output)
         .read()
         .select(
             "rack_id",
@@ -101,3 +160,8 @@ def rack_status(spark: SparkSession, output: str, threshold: float = HOT_TEMPERA
             at_least(F.col("temperature.value"), threshold).alias("is_hot"),
         )
     )
+
+
+def _status_table(spark: SparkSession, output: str) -> VersionedTable:
+    bucket = F.pmod(F.hash("rack_id"), F.lit(STATUS_BUCKETS)).cast("string")
+    return VersionedTable(spark, f"{output}/status", _STATUS_SCHEMA, bucket, "bucket")

@@ -1,6 +1,7 @@
 """Any pattern on a live feed. Its output is a feed again, so patterns can be chained."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,11 +18,15 @@ def match_stream(
     select: Callable[[DataFrame], DataFrame],
     output: str,
     keys: Sequence[str] = RACK,
+    order: Sequence[str] = EVENT_ORDER,
+    idle_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Publish as `feed` under `output` the records that `select` makes of the matches.
 
-    The input comes from `telemetry_feed` or `ordered_feed`, and is ordered per key by ts and seq.
-    Matches have the shape that `match_pattern` gives them, and records must keep their `ts`.
+    The input comes from `telemetry_feed`, `arrival_feed` or `ordered_feed`, and is timed there by
+    the first column of `order`. Matches have the shape that `match_pattern` gives them, so `select`
+    may apply the adapters of `operators.callbacks`. Records must keep their time. With
+    `idle_after`, a quiet feed's last matches come out and its partial ones expire; see `TurnJob`.
     """
     if pattern.within is None:
         raise ValueError("on a stream, a pattern needs a time bound after which to forget rows")
@@ -29,10 +34,10 @@ def match_stream(
     def advance(rows: DataFrame, turn: Turn) -> None:
         depth = len(pattern.steps) - 1
         continued = turn.with_tail("rows", rows.drop("feed"), pattern.within, depth, keys)
-        matches = match_pattern(continued, pattern, keys, EVENT_ORDER)
+        matches = match_pattern(continued, pattern, keys, order)
         turn.publish(select(matches.where(turn.is_new)))
 
-    return TurnJob(advance, output).writer(feed)
+    return TurnJob(advance, output, order=order, idle_after=idle_after).writer(feed)
 
 
 def warning_stream(

@@ -48,13 +48,18 @@ def new_warnings(rows: DataFrame, turn: Turn, rules: Rules) -> DataFrame:
 
 
 def live_monitor(
-    telemetry: DataFrame, output: str, rules: Rules = DEFAULT_RULES, echo: bool = False
+    telemetry: DataFrame,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    echo: bool = False,
+    idle_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Stamp events on arrival, and print warnings and alerts as they arise.
 
     The lines go to the text outputs `warnings` and `alerts`, and the table `printed` holds each
     with the event that raised it. `echo` also shows them on standard output, which suits a small
-    feed only and repeats the lines of a repeated micro-batch.
+    feed only and repeats the lines of a repeated micro-batch. With `idle_after`, the last lines
+    before a silence need no later row to come out; see `TurnJob`.
     """
 
     def advance(rows: DataFrame, turn: Turn) -> None:
@@ -70,7 +75,7 @@ def live_monitor(
                 print(row.line)
 
     stamped = telemetry_feed(stamp_on_arrival(telemetry), allowed_delay=timedelta(0))
-    return TurnJob(advance, output).writer(stamped)
+    return TurnJob(advance, output, idle_after=idle_after).writer(stamped)
 
 
 def event_time_monitor(
@@ -140,11 +145,13 @@ def catalog_monitor(
 ) -> DataStreamWriter:
     """Append to `matches` what the rules stored at `rules_path` find.
 
-    The catalog is read again for each micro-batch, so a new rule needs no restart.
+    The catalog is read once per micro-batch, so a new rule needs no restart. It finds every match
+    that begins in the first turn after it was added, or later. Matches that began before are found
+    only as far as the earlier rules had kept their events.
     """
 
     def advance(rows: DataFrame, turn: Turn) -> None:
-        rules = tables.read(rows.sparkSession, "pattern_rules", rules_path)
+        rules = materialized(tables.read(rows.sparkSession, "pattern_rules", rules_path))
         depth, bound = catalog_reach(rules)
         events = turn.with_tail("events", rows.select(*EVENT_COLUMNS), bound, depth)
         turn.append("matches", catalog_matches(events, rules).where(turn.is_new))

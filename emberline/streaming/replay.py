@@ -1,10 +1,12 @@
 """Play stored tables through streaming jobs, in the order in which their rows arrived."""
 
 import math
+import time
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +14,7 @@ from emberline import files
 from emberline.functions.times import END_OF_TIME_US
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import run_together
-from emberline.workspace import new_folder
+from emberline.workspace import constant_rows, new_folder
 
 # A larger table is delivered in more parts, which bounds the size of a micro-batch.
 ROWS_PER_CORE = 1_000_000
@@ -24,51 +26,43 @@ def run_available(*queries: DataStreamWriter) -> None:
         query.trigger(availableNow=True).start().awaitTermination()
 
 
-@dataclass(frozen=True)
-class _Schedule:
-    """`parts` stretches of `step_us` from `first_us` on; the outer two are open-ended."""
-
-    parts: int
-    first_us: int
-    step_us: int
-
-
 @dataclass(frozen=True)
 class _Feed:
     rows: DataFrame
     clock: str
     folder: str
 
-    def stage(self, schedule: _Schedule) -> None:
-        """Write all parts in one pass, each with a heartbeat for its end."""
-        part, last = F.col("part"), schedule.parts - 1
-        end_us = F.when(part < last, schedule.first_us + (part + 1) * schedule.step_us)
-        heartbeats = self.rows.sparkSession.range(schedule.parts, numPartitions=1).toDF("part")
-        heartbeats = heartbeats.withColumn(
-            self.clock, F.timestamp_micros(end_us.otherwise(END_OF_TIME_US))
-        )
-        elapsed_us = F.unix_micros(self.clock) - schedule.first_us
-        steps = F.call_function("div", elapsed_us, F.lit(schedule.step_us))
-        rows = self.rows.withColumn("part", F.least(F.greatest(steps, F.lit(0)), F.lit(last)))
-        both = rows.unionByName(heartbeats, allowMissingColumns=True)
-        both.write.partitionBy("part").parquet(f"{self.folder}/staged")
-
-    def deliver(self, part: int) -> None:
-        """Make one part appear in the watched folder, all its files at once."""
-        staged = f"{self.folder}/staged/part={part}"
-        files.publish(self.rows.sparkSession, staged, f"{self.folder}/inbox/batch-{part}")
+    def stage(self, ends_us: list[int], with_heartbeats: bool) -> None:
+        """Write all parts in one pass, each with the rows from before its end."""
+        rows = self.rows.withColumn("part", _part_of(F.unix_micros(self.clock), ends_us))
+        if with_heartbeats:
+            ends = constant_rows(self.rows.sparkSession, F.posexplode(F.lit(ends_us)))
+            heartbeats = ends.select("pos", F.timestamp_micros("col")).toDF("part", self.clock)
+            rows = rows.unionByName(heartbeats, allowMissingColumns=True)
+        rows.write.partitionBy("part").parquet(f"{self.folder}/staged")
+
+    def deliver(self, part: int) -> bool:
+        """Make one part appear in the watched folder, all its files at once, if it has any."""
+        spark, staged = self.rows.sparkSession, f"{self.folder}/staged/part={part}"
+        if has_files := files.exists(spark, staged):
+            files.publish(spark, staged, f"{self.folder}/inbox/batch-{part}")
+        return has_files
 
 
 class Replay:
-    """Delivers tables to watched folders in at least `deliveries` parts of equal duration.
+    """Delivers tables to watched folders in at least `deliveries` parts of about equal size.
 
     Like a gateway, it ends each part with a heartbeat that holds only the time. The last one says
-    that the feed is over, which lets the jobs finish what is still open.
+    that the feed is over, which lets the jobs finish what is still open. With `silence`, it sends
+    no heartbeats at all, and leaves the jobs that long with a quiet feed in the end.
     """
 
-    def __init__(self, spark: SparkSession, deliveries: int = 2) -> None:
+    def __init__(
+        self, spark: SparkSession, deliveries: int = 2, silence: timedelta | None = None
+    ) -> None:
         self._spark = spark
         self._deliveries = deliveries
+        self._silence = silence
         self._feeds: list[_Feed] = []
 
     def stream(self, rows: DataFrame, clock: str = "arrived_at") -> DataFrame:
@@ -79,21 +73,34 @@ class Replay:
 
     def run(self, *queries: DataStreamWriter) -> None:
         """Deliver everything. After each part the queries resume, catch up and stop."""
-        schedule = self._schedule(self._feeds[0])
-        run_together(self._spark, [partial(feed.stage, schedule) for feed in self._feeds])
-        for part in range(schedule.parts):
-            for feed in self._feeds:
-                feed.deliver(part)
+        ends_us = self._ends_us(self._feeds[0])
+        stages = [partial(feed.stage, ends_us, self._silence is None) for feed in self._feeds]
+        run_together(self._spark, stages)
+        for part in range(len(ends_us)):
+            delivered = [feed.deliver(part) for feed in self._feeds]
+            if any(delivered):
+                run_available(*queries)
+        if self._silence is not None:
+            time.sleep(self._silence.total_seconds())
             run_available(*queries)
         for feed in self._feeds:
             files.remove_own(self._spark, feed.folder)
 
-    def _schedule(self, feed: _Feed) -> _Schedule:
-        clock_us = F.unix_micros(feed.clock)
-        extent = feed.rows.agg(F.count(clock_us), F.min(clock_us), F.max(clock_us))
-        rows, first_us, last_us = extent.first()
-        if rows == 0:
-            return _Schedule(parts=1, first_us=0, step_us=1)
+    def _ends_us(self, feed: _Feed) -> list[int]:
+        """Where the parts end. They are quantiles, so a burst or a stray time swells no part."""
         per_part = ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        parts = max(self._deliveries, math.ceil(rows / per_part))
-        return _Schedule(parts, first_us, (last_us - first_us) // parts + 1)
+        parts = max(self._deliveries, math.ceil(feed.rows.count() / per_part))
+        shares = [(part + 1) / parts for part in range(parts)]
+        quantiles = F.percentile_approx(F.unix_micros(feed.clock), shares, 20 * parts)
+        (ends_us,) = feed.rows.agg(quantiles).first()
+        return [*(ends_us or [])[:-1], END_OF_TIME_US]
+
+
+def _part_of(clock_us: Column, ends_us: list[int], first: int = 0) -> Column:
+    """The number of the first part that ends after `clock_us`, by bisection."""
+    half = len(ends_us) // 2
+    if not half:
+        return F.lit(first)
+    earlier = _part_of(clock_us, ends_us[:half], first)
+    later = _part_of(clock_us, ends_us[half:], first + half)
+    return F.when(clock_us >= ends_us[half - 1], later).otherwise(earlier)

@@ -5,7 +5,8 @@ ordinary Spark job instead, so the batch operators apply unchanged, slicing of h
 
 Every feed has a clock: the time before which it will admit no further row. The slowest clock is
 the frontier. A turn receives the rows that the frontier has just passed, whose order is final,
-and later rows wait. What a job must know in its next turn, it remembers in small tables.
+and later rows wait. What a job must know in its next turn, it remembers in small tables. A job
+may also let the frontier follow its own clock while the feed is quiet.
 
 Everything a turn writes is filed under its batch id and written once. When Spark repeats a
 micro-batch after a failure, the turn finds the same input and memory, and fills in what is missing.
@@ -15,7 +16,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -25,14 +26,17 @@ from emberline.functions.conditions import ALLOWED_DELAY, is_late
 from emberline.functions.times import END_OF_TIME_US, instant, micros
 from emberline.operators.ranks import last_rows
 from emberline.sinks.batch_log import BatchLog
-from emberline.sinks.writing import run_together, write_once
+from emberline.sinks.writing import run_together, write_unless_empty
 from emberline.sources.telemetry import EVENT_ORDER, RACK, is_heartbeat, rejection_reason
-from emberline.workspace import cached, constant_rows, no_rows, scratch
+from emberline.workspace import cached, constant_rows, read_existing, scratch
 
 MAIN_FEED = "main"
 LATE, OUT_OF_ORDER = "late", "delivered out of order"
 
 _HISTORY_BATCH = -1
+# The feed that carries a job's own clock, and the entry for how far the frontier led that clock
+# when rows last came.
+_TICKS, _LEAD = "_ticks", "_lead_us"
 
 
 def telemetry_feed(telemetry: DataFrame, allowed_delay: timedelta = ALLOWED_DELAY) -> DataFrame:
@@ -51,16 +55,34 @@ def telemetry_feed(telemetry: DataFrame, allowed_delay: timedelta = ALLOWED_DELA
     )
 
 
-def ordered_feed(rows: DataFrame, name: str = MAIN_FEED, identity: str = "seq") -> DataFrame:
-    """Prepare an input delivered in order of `ts`. Rows without `identity` are heartbeats."""
-    ts_us = F.unix_micros("ts")
-    due_us = F.when(F.col(identity).isNotNull(), ts_us)
-    reason = F.lit(None).cast("string")
+def ordered_feed(
+    rows: DataFrame,
+    name: str = MAIN_FEED,
+    identity: str = "seq",
+    time: str = "ts",
+    disorder: timedelta = timedelta(0),
+) -> DataFrame:
+    """Prepare an input delivered in order of `time`, give or take `disorder`.
+
+    Rows without `identity` are heartbeats.
+    """
+    time_us = F.unix_micros(time)
     return rows.withColumns(
-        {"feed": F.lit(name), "clock_us": ts_us, "due_us": due_us, "reason": reason}
+        {
+            "feed": F.lit(name),
+            "clock_us": time_us - micros(disorder),
+            "due_us": F.when(F.col(identity).isNotNull(), time_us),
+            "reason": F.lit(None).cast("string"),
+        }
     )
 
 
+def arrival_feed(telemetry: DataFrame) -> DataFrame:
+    """Prepare telemetry for a job that orders events by arrival and has no need of their `ts`."""
+    reason = F.when(F.col("rack_id").isNull(), rejection_reason())
+    return ordered_feed(telemetry, time="arrived_at").withColumn("reason", reason)
+
+
 def published(output: str) -> BatchLog:
     """The feed that the job with this `output` folder publishes for other jobs."""
     return BatchLog(f"{output}/feed")
@@ -69,47 +91,54 @@ def published(output: str) -> BatchLog:
 class Turn:
     """One micro-batch's stretch of time, from `start_us` up to `end_us`, its memory and outputs.
 
-    The writes that a job asks for run together when it returns.
+    Rows are timed by the first column of `order`. The writes that a job asks for run together when
+    it returns, and those without rows leave nothing behind.
     """
 
-    def __init__(self, spark: SparkSession, span_us: tuple[int, int], batch_id: int, output: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        span_us: tuple[int, int],
+        batch_id: int,
+        output: str,
+        order: Sequence[str],
+    ) -> None:
         self.start_us, self.end_us = span_us
         self._spark = spark
         self._batch_id = batch_id
         self._output = output
+        self._order = order
         self._writes: list[Callable[[], None]] = []
 
     @property
     def is_new(self) -> Column:
-        """Whether a row's `ts` belongs to this turn rather than to an earlier one."""
-        return F.col("ts") >= instant(self.start_us)
+        """Whether a row's time belongs to this turn rather than to an earlier one."""
+        return F.col(self._order[0]) >= instant(self.start_us)
 
     def is_within(self, bound: timedelta) -> Column:
-        """Whether a later turn can still bring a row less than `bound` after a row's `ts`."""
-        return F.col("ts") > instant(self.end_us - micros(bound))
+        """Whether a later turn can still bring a row less than `bound` after a row's time."""
+        return F.col(self._order[0]) > instant(self.end_us - micros(bound))
 
     def recall(self, name: str, schema: StructType | str) -> DataFrame:
         """What the previous turn remembered under `name`."""
-        path = f"{_memory_folder(self._output, self._batch_id - 1)}/{name}"
-        if not files.exists(self._spark, path):
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(path)
+        return _recalled(self._spark, self._output, self._batch_id - 1, name, schema)
 
     def remember(self, name: str, rows: DataFrame) -> None:
         """Keep `rows` for the next turn. Whatever a turn does not remember is forgotten."""
         path = f"{_memory_folder(self._output, self._batch_id)}/{name}"
-        self.defer(partial(write_once, rows, path))
+        self.defer(partial(write_unless_empty, rows, path))
 
     def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Add `rows` to one of the job's outputs."""
         log = BatchLog(f"{self._output}/{table}", file_format)
         self.defer(partial(log.append, rows, self._batch_id))
 
-    def publish(self, rows: DataFrame) -> None:
-        """Add `rows` to the job's feed, with a heartbeat whose `ts` says how far it is complete."""
-        heartbeat = constant_rows(self._spark, instant(self.end_us).alias("ts"))
-        both = rows.unionByName(heartbeat, allowMissingColumns=True)
-        self.defer(partial(published(self._output).append, both, self._batch_id))
+    def publish(self, rows: DataFrame | None = None) -> None:
+        """Add `rows` to the job's feed, with a heartbeat whose time says how far it is complete."""
+        sent = constant_rows(self._spark, instant(self.end_us).alias(self._order[0]))
+        if rows is not None:
+            sent = rows.unionByName(sent, allowMissingColumns=True)
+        self.defer(partial(published(self._output).append, sent, self._batch_id))
 
     def defer(self, write: Callable[[], None]) -> None:
         """Run `write` with the turn's other writes. Running it twice must do no harm."""
@@ -123,7 +152,7 @@ class Turn:
         self, rows: DataFrame, bound: timedelta, depth: int = 1, keys: Sequence[str] = RACK
     ) -> DataFrame:
         """The partial matches in `rows`: each key's last `depth` rows, until `bound` has passed."""
-        return last_rows(rows.where(self.is_within(bound)), keys, EVENT_ORDER, depth)
+        return last_rows(rows.where(self.is_within(bound)), keys, self._order, depth)
 
     def with_tail(
         self,
@@ -144,6 +173,9 @@ class TurnJob:
 
     Its input has the columns `feed`, `clock_us`, `due_us` (null for heartbeats) and `reason` (null
     for admitted rows). Rows that are not admitted go to the outputs `late` and `quarantine`.
+
+    With `idle_after`, a feed that has sent nothing for so long is taken to be up to date, and the
+    frontier moves on with the job's own clock. A row that it overtakes all the same is quarantined.
     """
 
     def __init__(
@@ -151,11 +183,14 @@ class TurnJob:
         advance: Callable[[DataFrame, Turn], None],
         output: str,
         feeds: Sequence[str] = (MAIN_FEED,),
+        order: Sequence[str] = EVENT_ORDER,
+        idle_after: timedelta | None = None,
     ) -> None:
         self._advance = advance
         self._output = output
         self._feeds = feeds
-        self._own_batches: set[int] = set()
+        self._order = order
+        self._idle_after = idle_after
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming query, ready for a trigger. It resumes where it last stopped."""
@@ -164,6 +199,8 @@ class TurnJob:
             with cached(batch):
                 self._take_turn(batch, batch_id)
 
+        if self._idle_after is not None:
+            stream = stream.unionByName(_ticks(stream.sparkSession), allowMissingColumns=True)
         writer = stream.writeStream.foreachBatch(process)
         return writer.option("checkpointLocation", f"{self._output}/checkpoint")
 
@@ -179,37 +216,68 @@ class TurnJob:
         spark = batch.sparkSession
         if files.exists(spark, self._clocks_file(batch_id)):
             return
+        memory = _memory_folder(self._output, batch_id)
         # The history's memory stays, as the sign that it has been loaded.
-        if batch_id >= 0 and not files.exists(spark, _memory_folder(self._output, batch_id)):
-            self._own_batches.add(batch_id)
-
-        previous = self._previous_clocks(spark, batch_id)
+        if batch_id >= 0 and not files.exists(spark, memory):
+            files.note_own(memory)
+
+        waiting = _recalled(spark, self._output, batch_id - 1, "waiting", batch.schema)
+        pending = batch.unionByName(waiting)
+        extents = pending.groupBy("feed", "reason").agg(
+            F.max("clock_us").alias("clock_us"),
+            F.min("due_us").alias("first_us"),
+            F.max("due_us").alias("last_us"),
+        )
+        seen, previous = extents.collect(), self._previous_clocks(spark, batch_id)
+        clocks = self._moved(previous, seen)
+        span_us = self._frontier(previous), self._frontier(clocks)
+        turn = Turn(spark, span_us, batch_id, self._output, self._order)
         with scratch(spark):
-            seen = dict(batch.groupBy("feed").max("clock_us").dropna().collect())
-            clocks = {feed: max(clock, seen.get(feed, clock)) for feed, clock in previous.items()}
-            span_us = min(previous.values()), min(clocks.values())
-            turn = Turn(spark, span_us, batch_id, self._output)
-            self._advance(self._release(batch.drop("clock_us"), turn), turn)
+            self._play(pending.drop("clock_us"), seen, turn, batch_id)
             turn.finish()
         files.write_json(spark, self._clocks_file(batch_id), clocks)
+        for outdated in files.own_under(f"{self._output}/memory") - {str(batch_id)}:
+            files.remove_own(spark, _memory_folder(self._output, int(outdated)))
 
-        if batch_id - 1 in self._own_batches:
-            files.remove_own(spark, _memory_folder(self._output, batch_id - 1))
-            self._own_batches.remove(batch_id - 1)
-
-    @staticmethod
-    def _release(batch: DataFrame, turn: Turn) -> DataFrame:
-        """The admitted rows that are due in `turn`. The others wait or are set aside."""
-        due_us, reason = F.col("due_us"), F.col("reason")
-        waiting = batch.unionByName(turn.recall("waiting", batch.schema))
-        turn.remember("waiting", waiting.where(due_us >= turn.end_us))
+    def _play(self, pending: DataFrame, seen: list[Row], turn: Turn, batch_id: int) -> None:
+        """Pass on the admitted rows that are due. The others wait or are set aside.
 
+        `seen` tells which kinds of row there are, so that no Spark job runs for the other kinds.
+        """
+        spark, due_us, reason = pending.sparkSession, F.col("due_us"), F.col("reason")
+        timed = [extent for extent in seen if extent.first_us is not None]
+        reasons = {extent.reason for extent in timed if extent.first_us < turn.end_us}
         overtaken = F.when(due_us < turn.start_us, OUT_OF_ORDER)
-        due = waiting.where(due_us < turn.end_us)
+        due = pending.where(due_us < turn.end_us)
         due = due.withColumn("reason", F.coalesce(reason, overtaken)).drop("due_us")
-        turn.append("late", due.where(reason == LATE).distinct())
-        turn.append("quarantine", due.where(reason != LATE).distinct())
-        return due.where(reason.isNull()).drop("reason")
+        if any(extent.last_us >= turn.end_us for extent in timed):
+            turn.remember("waiting", pending.where(due_us >= turn.end_us))
+        if LATE in reasons:
+            turn.append("late", due.where(reason == LATE).distinct())
+        if reasons - {None, LATE} or any(extent.first_us < turn.start_us for extent in timed):
+            turn.append("quarantine", due.where(reason != LATE).distinct())
+
+        remembered = files.names_in(spark, _memory_folder(self._output, batch_id - 1))
+        if None in reasons or set(remembered) - {"waiting", "clocks.json"}:
+            self._advance(due.where(reason.isNull()).drop("reason"), turn)
+        elif turn.end_us > turn.start_us and files.names_in(spark, published(self._output).path):
+            turn.publish()
+
+    def _moved(self, previous: dict[str, int], seen: list[Row]) -> dict[str, int]:
+        """The clocks after a micro-batch."""
+        readings = sorted((row.clock_us, row.feed) for row in seen if row.clock_us is not None)
+        latest = {feed: clock_us for clock_us, feed in readings}
+        now_us = latest.pop(_TICKS, None)
+        clocks = previous | {feed: max(previous[feed], latest[feed]) for feed in latest}
+        if now_us is not None and latest:
+            clocks[_LEAD] = self._frontier(clocks) - now_us
+        elif now_us is not None and _LEAD in clocks:
+            presumed_us = now_us + clocks[_LEAD] - micros(self._idle_after)
+            clocks |= {feed: max(clocks[feed], presumed_us) for feed in self._feeds}
+        return clocks
+
+    def _frontier(self, clocks: dict[str, int]) -> int:
+        return min(clocks[feed] for feed in self._feeds)
 
     def _previous_clocks(self, spark: SparkSession, batch_id: int) -> dict[str, int]:
         if batch_id <= 0 and not files.exists(spark, self._clocks_file(batch_id - 1)):
@@ -222,3 +290,16 @@ class TurnJob:
 
 def _memory_folder(output: str, batch_id: int) -> str:
     return f"{output}/memory/{batch_id}"
+
+
+def _recalled(
+    spark: SparkSession, output: str, batch_id: int, name: str, schema: StructType | str
+) -> DataFrame:
+    return read_existing(spark, schema, f"{_memory_folder(output, batch_id)}/{name}")
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    """A row in every micro-batch with that batch's time, which a repeat of it finds unchanged."""
+    rows = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    now_us = F.unix_micros(F.current_timestamp())
+    return rows.select(F.lit(_TICKS).alias("feed"), now_us.alias("clock_us"))

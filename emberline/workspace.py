@@ -1,5 +1,7 @@
 """The shared folder in which jobs keep checkpoints and intermediate tables."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it gets a folder that lasts until exit.
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -29,7 +31,9 @@ def shared_root(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
+    folder = tempfile.mkdtemp(prefix="emberline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -95,3 +99,11 @@ def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def read_existing(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The Parquet rows under those of the `paths` that exist. No other folder is listed."""
+    present = [path for path in paths if files.exists(spark, path)]
+    if not present:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*present, recursiveFileLookup=True)

@@ -37,6 +37,35 @@ def test_the_live_monitor_stamps_untimed_events_with_their_file_time(spark, tmp_
     assert capsys.readouterr().out == "TemperatureWarning(3, 105.0)\n"
 
 
+@pytest.mark.parametrize(
+    "command, expected",
+    [
+        ("live", {"printed": [1, 2, 2]}),
+        ("live-event-time", {"warnings": [1, 2], "alerts": [2]}),
+        ("live-archive", {"archive": [0, 1, 2]}),
+    ],
+)
+def test_the_end_of_a_feed_comes_out_without_a_heartbeat(spark, tmp_path, command, expected):
+    Inbox(spark, tmp_path / "input").deliver("T100@0 T110@1 T120@2")
+    main([command, "--final", "--input", str(tmp_path / "input"), "--output", str(tmp_path)])
+    for table, seconds in expected.items():
+        rows = spark.read.parquet(str(tmp_path / table), recursiveFileLookup=True)
+        assert values(rows, "ts") == seconds
+
+
+def test_the_live_monitor_follows_its_own_clock_on_a_quiet_feed(spark, tmp_path, capsys):
+    Inbox(spark, tmp_path / "input").deliver("T100@0 T110@1 T120@2")
+    folders = ["--input", str(tmp_path / "input"), "--output", str(tmp_path / "output")]
+
+    def printed(idle_after: str) -> list[str]:
+        main(["live", "--once", "--echo", "--idle-after", idle_after, *folders])
+        return capsys.readouterr().out.splitlines()
+
+    assert printed("3600") == ["TemperatureWarning(1, 105.0)"]
+    assert printed("3600") == []
+    assert printed("0.001") == ["TemperatureWarning(1, 115.0)", "TemperatureAlert(1)"]
+
+
 def test_a_named_query_is_shown(spark, sample_dir, capsys):
     main(["query", "--name", "heavy_racks", "--data", sample_dir])
     assert "rows_estimate" in capsys.readouterr().out

@@ -1,21 +1,26 @@
 """What the batch jobs leave on disk, when repeated, and when stopped midway."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from emberline.analysis import catalog
+from emberline.functions.times import HOUR, covers_hours, epoch_micros, micros
+from emberline.jobs import revisions
 from emberline.jobs.extracts import sample_racks
 from emberline.jobs.fixes import TelemetryTable
 from emberline.jobs.ingestion import line_outcomes, load_messages
 from emberline.jobs.limits import merge_limit_changes
 from emberline.jobs.monitoring import backfill, run_monitor
+from emberline.jobs.retention import EventArchive
 from emberline.jobs.revisions import catch_up, load_hour, restate
-from emberline.monitor import Rules
-from emberline.plans.ingestion import TELEMETRY_SCAN_SQL
+from emberline.monitor import Rules, monitor
+from emberline.plans.ingestion import TELEMETRY_SCAN_SQL, render_records
 from emberline.plans.matching import RULE_MATCHES_SQL, rule_matches
 from emberline.sinks.results import ResultStore
+from emberline.sinks.writing import newest_version
 from emberline.sources.tables import SCHEMAS, load
 from tests.comparing import assert_matches_sql, duck
 from tests.failures import stopped_before_publishing
@@ -105,6 +110,55 @@ def test_restatement_updates_the_store_once(spark, tmp_path):
     assert restate(telemetry, fixes, str(tmp_path)).isEmpty()
 
 
+def test_an_hourly_load_reads_only_the_hours_that_it_needs(spark, tmp_path, monkeypatch):
+    telemetry, read, hours = frame(spark, "P@1000+9000 P@12000"), revisions.read_existing, set()
+
+    def noting(spark, schema, *paths):
+        hours.update(path.split("hour=")[1][:13] for path in paths)
+        return read(spark, schema, *paths)
+
+    load_hour(telemetry, str(tmp_path), at(10800))
+    monkeypatch.setattr(revisions, "read_existing", noting)
+    load_hour(telemetry, str(tmp_path), at(14400))
+    assert hours == {"2025-06-15_03"}
+
+
+def test_the_hours_of_a_restatement_become_ranges_in_the_scan(spark, tmp_path):
+    frame(spark, " ".join(f"P@{3600 * hour}" for hour in range(9))).write.parquet(f"{tmp_path}/t")
+    midnight = epoch_micros(at(0)) // micros(HOUR)
+    wanted = covers_hours("ts", [midnight + hour for hour in (1, 3, 7)], max_ranges=2)
+    rows = spark.read.parquet(f"{tmp_path}/t").where(wanted)
+    assert values(rows, "ts") == [3600 * hour for hour in (1, 2, 3, 7)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts" in plan
+
+
+def test_thinning_keeps_the_warnings_and_survives_a_stop_and_a_repeat(spark, tmp_path):
+    old = "P@0 T100@1 T110@2 P@3 P@4 T120@5 TNaN@6 T50@7 T50@7/2 T100@86399"
+    archive, cut_off = EventArchive(spark, str(tmp_path)), date(2025, 6, 16)
+    archive.create(frame(spark, f"{old} T100@86400 P@86401 P@86402"))
+    (recent,) = tmp_path.rglob("event_date=2025-06-16")
+    untouched = data_files(recent)
+    with stopped_before_publishing("versions"):
+        archive.thin(cut_off)
+    assert archive.read().count() == 13
+
+    (abandoned,) = archive.thin(cut_off)
+    assert values(archive.read(), "ts") == [1, 2, 3, 5, 6, 86399, 86400, 86401, 86402]
+    assert values(monitor(archive.read()), "ts") == [2, 86400]
+    on_disk = data_files(tmp_path)
+    assert len(on_disk - untouched - data_files(Path(abandoned))) == 1
+    archive.thin(cut_off)
+    assert untouched < data_files(tmp_path) == on_disk
+
+
+def test_printed_events_can_be_exported_again_to_the_same_folder(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        printed = render_records(spark, odd_dir, str(tmp_path))
+    lines = spark.read.text(newest_version(spark, str(tmp_path)))
+    assert values(lines, "value") == values(printed, "line") != []
+
+
 def test_fixes_merge_in_any_order_and_a_stop_leaves_the_old_table(spark, tmp_path):
     table = TelemetryTable(spark, str(tmp_path))
     table.create(frame(spark, "T1@0 T2@1 T3@7200"))

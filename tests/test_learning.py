@@ -1,5 +1,6 @@
 """The models, by held-out accuracy and on telemetry whose truth is known."""
 
+from dataclasses import astuple
 from itertools import product
 from random import Random
 
@@ -8,10 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.learning import drift, forecast, profiles, regimes, risk
 from emberline.plans import learning
 from emberline.plans import sql_parts as sql
+from emberline.sinks.writing import newest_version
 from emberline.sources.tables import SCHEMAS, load
 from emberline.workspace import materialized, no_rows
 from tests.comparing import assert_matches_sql
@@ -50,7 +53,8 @@ def test_risk_ranks_later_warnings_well_from_earlier_events_alone(spark, sample_
 
     early = load(spark, sample_dir, "telemetry").where(f"ts < '{at(1800)}'")
     features = risk.warning_features(early, load(spark, sample_dir, "racks"))
-    rescored = risk.score_warnings(PipelineModel.load(path), features).where(f"ts >= '{at(0)}'")
+    saved = PipelineModel.load(newest_version(spark, path))
+    rescored = risk.score_warnings(saved, features).where(f"ts >= '{at(0)}'")
     scored_early = scored.where(f"ts < '{at(1800)}'")
     assert values(rescored, "seq", "risk") == values(scored_early, "seq", "risk")
 
@@ -69,7 +73,8 @@ def test_forecast_beats_the_previous_reading_without_seeing_its_own(spark, sampl
     twins = frame(spark, "T70@0 T75@5 T80@10 T70@0/2 T75@5/2 T150@10/2")
     features = forecast.reading_features(twins, no_rows(spark, SCHEMAS["racks"]))
     third = features.where(f"ts = '{at(10)}'")
-    one, other = values(forecast.forecast(PipelineModel.load(path), third), "predicted")
+    saved = PipelineModel.load(newest_version(spark, path))
+    one, other = values(forecast.forecast(saved, third), "predicted")
     assert one == other
 
 
@@ -136,6 +141,73 @@ def test_regime_probabilities_equal_a_sum_over_all_paths(spark):
     assert [p for _, p in found[:4]] == pytest.approx(posterior.max(1) / posterior.sum(1))
 
 
+def test_regimes_do_not_depend_on_the_size_of_chunks(spark):
+    random = Random(1)
+    heats = [80 + 25 * np.sin(second / 9) + random.gauss(0, 4) for second in range(300)]
+    events = (f"T{heat}@{second}/{1 + second // 270}" for second, heat in enumerate(heats))
+    telemetry = frame(spark, " ".join(events))
+
+    def learned(size: int, fan_out: int) -> tuple[np.ndarray, list, list]:
+        chunks = materialized(regimes.reading_chunks(telemetry, size))
+        model = regimes.fit_regimes(chunks, tolerance=0.05, fan_out=fan_out)
+        labels = regimes.label_regimes(chunks, model, fan_out)
+        _, names, chances = zip(*values(labels, "seq", "regime", "probability"), strict=True)
+        return np.concatenate(astuple(model), axis=None), names, chances
+
+    parameters, names, chances = learned(size=1000, fan_out=1000)
+    for size in (4, 128):
+        assert learned(size, 16) == (pytest.approx(parameters), names, pytest.approx(chances))
+
+
+def test_regimes_that_do_not_converge_are_an_error(spark):
+    chunks = materialized(regimes.reading_chunks(frame(spark, "T60@0 T75@1")))
+    with pytest.raises(RuntimeError, match="not converged"):
+        regimes.fit_regimes(chunks, max_iterations=1)
+
+
+def test_every_lasting_step_is_found_and_no_other(spark):
+    steps = {
+        1: {80: 10, 160: 10},
+        2: {80: 12, 160: -24},
+        3: {120: 20, 225: -20},
+        4: {200: 50},
+        **dict.fromkeys(range(10, 14), {200: 50}),
+        **dict.fromkeys(range(20, 23), {200: 20}),
+        23: {60: -8, 200: 20},
+    }
+    random, events = Random(0), []
+    for rack, minute in product(steps, range(240)):
+        level = 60 + sum(size for start, size in steps[rack].items() if start <= minute)
+        events.append(f"T{level + random.gauss(0, 1)}@{60 * minute}/{rack}")
+    aisles = [(rack, "", rack // 10 or None, "", "") for rack in steps]
+    racks = spark.createDataFrame(aisles, SCHEMAS["racks"])
+    found = drift.drift_points(frame(spark, " ".join(events)), racks)
+    assert values(found, "rack_id", "shifted_at", "shift") == [
+        (rack, 60 * minute, pytest.approx(steps[rack][minute], abs=1))
+        for rack, minute in [(1, 80), (1, 160), (2, 80), (2, 160), (23, 60)]
+    ]
+
+
+def test_shifts_planted_in_the_sample_telemetry_are_found(spark, sample_dir):
+    telemetry, racks = load(spark, sample_dir, "telemetry"), load(spark, sample_dir, "racks")
+    drifting = set(values(drift.drift_points(telemetry, racks), "rack_id"))
+    reporting = values(telemetry.dropna(subset=["rack_id", "temperature"]), "rack_id")
+    planted = sorted(set(reporting) - drifting)[::5]
+    is_shifted = F.col("rack_id").isin(planted) & (F.col("ts") >= at(0))
+    shift = F.when(is_shifted, 12 - F.col("rack_id") % 2 * 24).otherwise(0)
+    shifted = telemetry.withColumn("temperature", F.col("temperature") + shift)
+    found = values(drift.drift_points(shifted, racks), "rack_id", "shifted_at", "shift")
+
+    is_right = [
+        rack in planted and abs(second) <= 900 and abs(size - (12 - rack % 2 * 24)) < 4
+        for rack, second, size in found
+        if rack not in drifting
+    ]
+    assert len(drifting) < 0.1 * len(set(reporting))
+    assert np.mean(is_right) > 0.8
+    assert sum(is_right) / len(planted) > 0.8
+
+
 def test_drift_is_told_from_load_and_overheating(spark):
     random, events = Random(0), []
     for rack, minute in product(range(1, 6), range(0, 240, 2)):

@@ -7,6 +7,14 @@ from tests.comparing import assert_matches_sql
 
 STATED = [name for name in QUERIES if sql_of(name)]
 
+# The matcher and the monitor, in every form that orders the events of a key.
+CORE = (
+    "key_by subtype_condition sequence_within strict_sequence match_pattern match_select"
+    " match_flat_select pair_average temperature_warnings warning_pairs temperature_alerts"
+    " warning_sink alert_sink monitoring_job event_time_watermark stream_warnings stream_alerts"
+    " stream_match_expiry"
+).split()
+
 
 def thorough_except(*always: str) -> list:
     marks = {name: [] if name in always else [pytest.mark.thorough] for name in STATED}
@@ -25,10 +33,9 @@ def test_on_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize(
     "name",
     thorough_except(
-        "temperature_alerts",
+        *CORE,
         "temperature_jumps",
         "rack_limit_alerts",
-        "event_time_watermark",
         "threshold_sweep",
         "stream_history_handover",
     ),

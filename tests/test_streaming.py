@@ -1,5 +1,6 @@
 """The live jobs, a delivery at a time. Every step restarts its job from the checkpoint."""
 
+import os
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -8,13 +9,16 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import Pattern
+from emberline.analysis import climbs
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
-from emberline.sources.tables import SCHEMAS
+from emberline.sources import inventory
+from emberline.sources.tables import SCHEMAS, read_stream
+from emberline.sources.telemetry import ARRIVAL_ORDER
 from emberline.streaming import feed, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.matcher import match_stream
 from emberline.streaming.replay import run_available
-from emberline.streaming.turns import OUT_OF_ORDER, telemetry_feed
+from emberline.streaming.turns import OUT_OF_ORDER, arrival_feed, telemetry_feed
 from tests.failures import stopped_before_publishing
 from tests.notation import Inbox, at, frame, parse, values
 
@@ -37,7 +41,11 @@ class Scenario:
         return self.spark.read.parquet(f"{self.output}/{name}", recursiveFileLookup=True)
 
     def rows(self, name: str, *columns: str) -> list:
-        return values(self.table(name), *columns)
+        """An output has a folder only once it has rows."""
+        return values(self.table(name), *columns) if self.files(name) else []
+
+    def files(self, name: str) -> set[Path]:
+        return set(Path(self.output, name).rglob("*.parquet"))
 
     def forget_commit(self, batch_id: int) -> None:
         """Make Spark repeat a finished micro-batch, as after a stop just before its commit."""
@@ -92,11 +100,10 @@ def test_copies_in_two_micro_batches_count_once_and_history_cannot_follow(live):
         monitors.event_time_monitor(live.inbox.stream, live.output, history=frame(live.spark, ""))
 
 
-def test_a_running_job_removes_its_outdated_memory(live):
-    query = watchers.partial_match_tracker(live.inbox.stream, live.output)
+def test_a_job_that_is_built_anew_removes_its_outdated_memory(live):
+    live.job = watchers.partial_match_tracker
     for events in ("T110@0 T110@0/2 H@14.9", "H@15"):
-        live.inbox.deliver(events)
-        run_available(query)
+        live.step(events)
     assert [path.name for path in Path(live.output, "memory").iterdir()] == ["1"]
     assert live.rows("outcomes/batch-0", "outcome") == []
     assert live.rows("outcomes", "outcome", "closed_at") == [("expired", 10)] * 2
@@ -186,16 +193,110 @@ def test_status_ignores_late_rows_and_repeated_batches(live):
     assert values(status, *status.columns) == [(1, 11, 110, 10, 101, 6, True)]
 
 
+def test_status_rewrites_only_the_bucket_of_a_rack_with_news(live):
+    def current_files() -> set[str]:
+        return set(feed.rack_status(live.spark, live.output).inputFiles())
+
+    live.job = feed.status_keeper
+    live.step(" ".join(f"T80@0/{rack}" for rack in range(1, 9)))
+    before = current_files()
+    live.step("T90@1")
+    live.step("T95@2")
+    assert len(before - current_files()) == 1 < len(before)
+    assert len(live.files("status")) == len(before) + 1
+
+
 def test_the_archive_takes_late_rows_and_each_copy_once(live):
+    live.job = feed.archiver
     events = parse("T1@0+5000 P@5000/null H@5000")
-    for delivery in (events, [events[0], *parse("H@5061")]):
-        live.inbox.deliver(delivery)
-        run_available(*feed.archiver(live.inbox.stream, live.output))
+    live.step(events)
+    live.step([events[0], *parse("H@5061")])
     assert values(live.spark.read.parquet(f"{live.output}/archive"), "ts") == [0]
     assert Path(live.output, "archive", "event_date=2025-06-15").is_dir()
     assert live.rows("quarantine", "reason") == ["missing rack_id"]
 
 
+def test_the_archive_loses_and_repeats_nothing_in_any_order_or_after_a_stop(live):
+    live.job = feed.archiver
+    early, middle, unnamed, *latest = parse("P@0 P@100 P@150/null P@200 P@300")
+    live.step([early, unnamed, *latest])
+    live.step("H@9000")
+    with stopped_before_publishing("ledger/2"):
+        live.step([middle, middle, unnamed])
+    live.step([early, middle, *latest])
+    assert live.rows("archive", "ts") == [0, 100, 200, 300]
+    assert live.rows("quarantine", "ts") == [150]
+
+
+def test_a_delay_that_is_delivered_too_far_out_of_order_is_quarantined(live):
+    racks = live.spark.createDataFrame([(1, "north", 1, "", "")], SCHEMAS["racks"])
+    live.job = lambda stream, output: feed.delay_publisher(stream, racks, output)
+    live.step("P@0+2 P@300")
+    live.step("P@100 P@250+1 H@1000")
+    published = live.table("feed").dropna()
+    assert values(published, "site", "delay_us") == [("north", us) for us in (0, 1e6, 2e6)]
+    assert live.rows("quarantine", "ts", "reason") == [(100, OUT_OF_ORDER)]
+
+
+def test_a_backlog_runs_as_several_micro_batches_with_the_same_rows(live):
+    for number, events in enumerate(["T100@0 T110@1", "T120@9", "T130@10 H@60"]):
+        live.inbox.deliver(events)
+        os.utime(live.inbox.folder / f"{number}.parquet", (0, at(number).timestamp()))
+    stream = read_stream(live.spark, "telemetry", str(live.inbox.folder), batch_bytes=1)
+    run_available(monitors.event_time_monitor(stream, live.output))
+    assert Path(live.output, "memory", "2").is_dir()
+    assert live.rows("warnings", "ts", "is_alert") == [(1, False), (9, True), (10, True)]
+
+
+def test_a_turn_with_nothing_due_is_cheap_and_writes_nothing(live):
+    live.job = watchers.pager
+    live.step("T100@0 T101@1 T102@2 H@900")
+    live.inbox.deliver("H@1000")
+    query = live.job(live.inbox.stream, live.output).trigger(availableNow=True).start()
+    query.awaitTermination()
+    jobs = live.spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)
+    assert 0 < len(jobs) <= 5
+    assert list(Path(live.output).glob("*/batch-*")) == [Path(live.output, "outbox", "batch-0")]
+
+
+def test_a_large_inventory_is_not_broadcast_to_a_stream(live, monkeypatch):
+    monkeypatch.setattr(inventory, "BROADCAST_BYTES", 0)
+    racks = live.spark.createDataFrame([(1, "north", 1, "", "")], SCHEMAS["racks"])
+    joined = inventory.with_rack_columns(live.inbox.stream, racks, "site")
+    live.inbox.deliver("P@0 P@1 P@2/2")
+    query = appending(joined, live.output, "joined").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "Broadcast" not in query._jsq.explainInternal(False)
+    assert live.rows("joined", "ts", "site") == [(0, "north"), (1, "north"), (2, None)]
+
+
+def test_callbacks_see_earlier_steps_across_a_restart_and_finish_on_a_quiet_feed(live):
+    brief = Pattern(climbs.CLIMB.steps, within=timedelta(milliseconds=10))
+    live.job = lambda stream, output: match_stream(
+        arrival_feed(stream),
+        brief,
+        climbs.climb_records,
+        output,
+        order=ARRIVAL_ORDER,
+        idle_after=timedelta(0),
+    )
+
+    def records() -> list:
+        found = live.table("feed").dropna(subset="seq")
+        return values(found, "arrived_at", "record_type", "level", "rise")
+
+    live.step("T90@50-50 T100@0.001 T80@0/2 T99@0.001/2 T70@0/null")
+    live.step("T110@0.002 T111@0.003 T90@0.002/2 TInfinity@0.003/2")
+    first = [(0.002, "climb", None, 20), (0.002, "crossing", 100, 20), (0.002, "crossing", 110, 20)]
+    assert records() == first
+    assert live.rows("memory/1/rows", "rack_id") == [1, 1, 2, 2]
+
+    live.step()
+    assert records() == [*first, (0.003, "climb", None, 11), (0.003, "crossing", 110, 11)]
+    assert live.files("memory") == set()
+    assert live.rows("quarantine", "reason") == ["missing rack_id"]
+
+
 def test_an_episode_is_appended_once_when_a_heartbeat_closes_it(live):
     def episodes_after(events: str) -> list:
         live.step(events)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from emberline.operators.graphs import shortest_paths
 from emberline.workspace import CHECKPOINT_SETTING, materialized, scratch, shared_root
 
 
@@ -22,6 +23,13 @@ def test_scratch_removes_only_what_was_materialized_inside_it(spark):
     assert not passing.exists()
 
 
+def test_an_iteration_leaves_only_the_table_of_its_result(spark):
+    edges = spark.range(5).selectExpr("id AS src", "id + 1 AS dst", "1 AS length")
+    with scratch(spark):
+        result = folder_of(shortest_paths(spark.range(1).toDF("node"), edges))
+        assert list(result.parent.iterdir()) == [result]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None
