@@ -31,7 +31,7 @@ LEAST_STEPS = 200
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.3
 # Slots start as if this many texts with the overall share of positives had held them.
-PRIOR_TEXTS = 2.0
+PRIOR_TEXTS = 8.0
 
 _CHANNELS = EMBEDDING_SIZE + SLOTS_PER_WORD
 _WIDEST = max(WIDTHS)
@@ -52,7 +52,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ConvNet:
-    """The parameters. `filters` are padded with zeros to the widest, and `output` ends in a bias."""
+    """The parameters. Zeros pad `filters` to the widest, and `output` ends in a bias."""
 
     embeddings: np.ndarray
     log_odds: np.ndarray
@@ -105,6 +105,11 @@ def train(examples: Examples, chosen: np.ndarray, seed: int = 0) -> ConvNet:
         biases=np.zeros(len(widths), np.float32),
         output=np.zeros(len(widths) + 1, np.float32),
     )
+    # Every second filter starts as a detector of words with high log-odds.
+    net.filters[::2] /= 4
+    net.filters[::2, EMBEDDING_SIZE:_CHANNELS] += 1 / SLOTS_PER_WORD
+    net.biases[::2], net.output[:-1:2], net.output[-1] = -1, 0.2, -2
+
     dense = (net.filters, net.biases, net.output)
     moments = [np.zeros((2, *values.shape), np.float32) for values in dense]
     steps = max(LEAST_STEPS, EPOCHS * len(chosen) // BATCH_SIZE) if len(chosen) else 0
@@ -115,7 +120,9 @@ def train(examples: Examples, chosen: np.ndarray, seed: int = 0) -> ConvNet:
         gradients, slots, by_slot = forward.backward(errors)
         gradients[0] *= in_filter
         pace = min(1, 2 - 2 * step / (steps + 1))
-        np.subtract.at(net.embeddings, slots, pace * EMBEDDING_RATE * by_slot)
+        # Embeddings move as far as in EPOCHS epochs, lest they learn a small sample by heart.
+        restraint = EPOCHS * len(chosen) / (steps * BATCH_SIZE)
+        np.subtract.at(net.embeddings, slots, pace * restraint * EMBEDDING_RATE * by_slot)
         for values, gradient, (mean, square) in zip(dense, gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -136,7 +143,7 @@ class _Pass:
         self._net, self._slots = net, slots
         self._bounds = bounds_of(sizes + 2 * _WIDEST)
         self._places = ranges(self._bounds[:-1] + _WIDEST, sizes)
-        self._vectors = np.zeros((self._bounds[-1] + _WIDEST, _CHANNELS), np.float32)
+        self._vectors = np.zeros((self._bounds[-1] + _WIDEST, _CHANNELS), net.embeddings.dtype)
         trained = sum(net.embeddings.take(column, axis=0) for column in slots.T)
         self._vectors[self._places] = np.hstack([trained, log_odds])
         self._responses = sum(

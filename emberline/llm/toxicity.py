@@ -56,7 +56,7 @@ def fit_toxicity(
     The sample is drawn by a hash of `doc_id`: up to half of `max_examples` from either label, and
     `max_chars` in all. Calibration restores the true share of toxic texts. Copies and most near
     copies count once. Rows with a null id, text or label teach nothing, and with no examples every
-    text gets the same score, just under one half.
+    text gets the same low score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     population = dict(known.groupBy("toxic").count().collect())
@@ -80,7 +80,7 @@ def fit_toxicity(
     truth = examples.labels[aside]
     shares = np.array([population.get(label, 0) for label in (0, 1)]) / sum(population.values(), 1)
     weights = (shares * len(truth))[truth] / np.bincount(truth)[truth]
-    common = _threshold(logits, truth, weights, prior=1e-6, firmness=0.1)
+    common = _threshold(logits, truth, weights, prior=0.0, firmness=0.1)
     thresholds = {
         name: _threshold(logits, truth, weights * (spoken == name), common, THRESHOLD_SHRINKAGE)
         for name in languages.languages

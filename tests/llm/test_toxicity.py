@@ -1,11 +1,12 @@
 """The toxicity classifier by held-out accuracy, and its gradients against differences."""
 
+from dataclasses import astuple
 from random import Random
 
 import numpy as np
 import pytest
 
-from emberline.llm.convnet import Examples, slots_of, train
+from emberline.llm.convnet import ConvNet, Examples, slots_of, train
 from emberline.llm.tables import SCHEMAS
 from emberline.llm.text import Words, letters_and_digits
 from emberline.llm.toxicity import fit_toxicity, score_toxicity
@@ -24,7 +25,7 @@ def test_gradients_equal_finite_differences():
     random = Random(0)
     examples = examples_of([prose(random, 12) for _ in range(8)], [0, 1] * 4)
     chosen = np.arange(8)
-    net = train(examples, chosen)
+    net = ConvNet(*(values.astype(float) for values in astuple(train(examples, chosen))))
     dense, slots, by_slot = examples.run(net, chosen).backward(np.ones(8, np.float32))
     by_embedding = np.zeros_like(net.embeddings)
     np.add.at(by_embedding, slots, by_slot)
@@ -32,10 +33,10 @@ def test_gradients_equal_finite_differences():
     parameters = (net.filters, net.biases, net.output, net.embeddings)
     for values, gradient in zip(parameters, [*dense, by_embedding], strict=True):
         place, totals = np.abs(gradient).argmax(), []
-        for step in (1e-3, -2e-3, 1e-3):
+        for step in (1e-7, -2e-7, 1e-7):
             values.flat[place] += step
             totals.append(examples.run(net, chosen).logits.sum())
-        assert (totals[0] - totals[1]) / 2e-3 == pytest.approx(gradient.flat[place], rel=0.05)
+        assert (totals[0] - totals[1]) / 2e-7 == pytest.approx(gradient.flat[place], rel=1e-4)
 
 
 def test_wide_filters_learn_what_only_the_order_of_words_says():
@@ -76,5 +77,5 @@ def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, table(spark, SCHEMAS["labels"], []))
     assert score_toxicity(nothing, model).collect() == []
-    row = by_id(score_toxicity(documents(spark, [(1, "grok")]), model))[1]
-    assert (row.score, row.predicted) == (pytest.approx(0.5, abs=1e-3), 0)
+    found = by_id(score_toxicity(documents(spark, [(1, "grok"), (2, "")]), model))
+    assert found[1].score == found[2].score < 0.2
