@@ -19,7 +19,7 @@ from emberline.workspace import release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are mostly in no language that `lang` names."""
+    """Keep the texts that are at least half in one language learned from `lang`. Null ones go."""
     return keep_languages(docs, fit_languages(docs))
 
 

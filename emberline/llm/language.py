@@ -149,19 +149,20 @@ def keep_languages(
     wanted: Sequence[str] | None = None,
     least_share: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, in which the `wanted` languages together reach `least_share`.
+    """The rows, unchanged, whose main language is `wanted` and makes up `least_share` of them.
 
     By default all learned languages are wanted. Null texts and texts without a letter go. A model
     that knows no language has no ground to reject any other text. Repeated rows stay or go alike.
     """
-    columns = [wanted is None or lang in wanted for lang in model.languages] + [False]
+    accepted = set(model.languages if wanted is None else wanted)
 
     def keep(batches: Batches) -> Batches:
         for chunk in chunks(batches, _CHUNK_BYTES):
             texts = chunk["text"].to_pylist()
             kept = np.array([_has_letter(text) for text in texts])
             if model.languages:
-                kept &= model.infer(texts).shares[:, columns].sum(axis=1) >= least_share
+                found = model.infer(texts)
+                kept &= (found.score >= least_share) & [lang in accepted for lang in found.main]
             yield chunk.filter(kept)
 
     return docs.mapInArrow(keep, docs.schema)

@@ -53,7 +53,8 @@ def test_odd_rows(spark, model):
 
 
 def test_the_filter_keeps_wanted_languages_with_all_columns(spark, model):
-    docs = documents(spark, [*odd_rows(), (1, UNSEEN_SCRIPT), (2, prose(Random(3), 30, "xb"))])
+    thirds = [prose(Random(3), 30, lang) for lang in SYLLABLES]
+    docs = documents(spark, [*odd_rows(), *enumerate([UNSEEN_SCRIPT, " ".join(thirds), thirds[1]])])
     kept = keep_languages(docs, model)
     assert kept.dtypes == docs.dtypes
     assert set(by_id(kept)) == {2, 904, 905, 906, 907, None}
