@@ -18,6 +18,8 @@ IDENTITY = ("doc_id", "doc_key")
 IDENTITY_SCHEMA = "doc_id BIGINT, doc_key BIGINT"
 
 BROADCAST_BYTES = 32 << 20
+# A session with many times this number of partitions adds up arrays in two rounds.
+PARTITIONS_PER_SUM = 256
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _VALUES_PER_ROW = 1 << 14
@@ -29,6 +31,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialized(rows)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session of `rows` spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slices(batches: Batches, rows: int) -> Batches:
     """Cut batches into pieces of at most `rows` rows."""
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
@@ -104,7 +111,10 @@ def summed(
         return as_batches(sums)
 
     total = np.zeros(prod(shape))
-    pieces = rows.mapInArrow(compute, schema).repartition("start").mapInArrow(add, schema)
-    for start, piece in pieces.collect():
+    pieces = rows.mapInArrow(compute, schema)
+    if (groups := shuffle_partitions(rows) // PARTITIONS_PER_SUM) > 1:
+        grouped = pieces.withColumn("group", F.spark_partition_id() % groups)
+        pieces = grouped.repartition("start", "group").mapInArrow(add, schema)
+    for start, piece in pieces.repartition("start").mapInArrow(add, schema).collect():
         total[start : start + _VALUES_PER_ROW] = np.frombuffer(piece)
     return total.reshape(shape)

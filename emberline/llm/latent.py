@@ -7,7 +7,7 @@ in which they are compared. Corpus and queries weigh the same in it, or a large
 out the rare words that tell queries apart.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,10 +72,9 @@ class Passages:
             by_block += by_term.take(column, axis=0)
         return by_block[self.halves[:, 0]] + by_block[self.halves[:, 1]]
 
-    def gram_times(self, by_term: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        """AᵀA times a dense matrix, where A has these passages as TF-IDF rows."""
-        by_passage = self.times(by_term * idf[:, None])
-        by_block = np.zeros((len(self.blocks), by_term.shape[1]), np.float32)
+    def transposed_times(self, by_passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The transpose times a dense matrix: the terms that occur, and their rows of it."""
+        by_block = np.zeros((len(self.blocks), by_passage.shape[1]), np.float32)
         for half in self.halves.T:
             by_block[half] += by_passage
         block_of, terms = np.nonzero(self.blocks != self.blank)[0], self.blocks.ravel()
@@ -83,10 +82,17 @@ class Passages:
         order = np.argsort(terms)
         terms, block_of = terms[order], block_of[order]
         runs = np.flatnonzero(opens_run(terms))
-        product = np.zeros(by_term.shape[::-1], np.float32)
-        for row, values in zip(product, np.ascontiguousarray(by_block.T), strict=True):
-            row[terms[runs]] = np.add.reduceat(values.take(block_of), runs)
-        return product.T * idf[:, None]
+        columns = [np.add.reduceat(values.take(block_of), runs) for values in by_block.T.copy()]
+        return terms[runs], np.transpose(columns)
+
+
+def gram_times(parts: Iterable[Passages], by_term: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """AᵀA times a dense matrix, where A has the passages of all `parts` as TF-IDF rows."""
+    weighted, product = (by_term * idf[:, None]).astype(np.float32), np.zeros(by_term.shape)
+    for part in parts:
+        terms, rows = part.transposed_times(part.times(weighted))
+        product[terms] += rows
+    return product * idf[:, None]
 
 
 @dataclass(frozen=True)
@@ -142,13 +148,9 @@ def build_index(texts: DataFrame, queries: Words, rank: int, seed: int = 0) -> L
     # The random probe has a free power iteration on the queries before its one on the corpus.
     shape = (len(idf), min(rank + OVERSAMPLING, own.blank))
     noise = np.random.default_rng(seed).standard_normal(shape, np.float32)
-    probe = np.ascontiguousarray(np.linalg.qr(own.gram_times(noise, idf)).Q)
-
-    def multiply(batches: Batches) -> np.ndarray:
-        return sum((part.gram_times(probe, idf) for part in passages_in(batches)), np.zeros(shape))
-
-    sketch = summed(texts, multiply, shape) / max(in_corpus[-1], 1)
-    sketch += own.gram_times(probe, idf) / len(own.blocks)
+    probe = np.ascontiguousarray(np.linalg.qr(gram_times([own], noise, idf)).Q, np.float32)
+    sketch = summed(texts, lambda batches: gram_times(passages_in(batches), probe, idf), shape)
+    sketch = sketch / max(in_corpus[-1], 1) + gram_times([own], probe, idf) / len(own.blocks)
     basis, variances = _decompose(probe, sketch, rank)
     # The strongest directions, such as a text's language, say least about which query it is.
     variances = np.maximum(variances, variances[: len(queries.sizes)][-1])

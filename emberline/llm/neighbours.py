@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import lists, opens_run, ranges
-from emberline.llm.frames import Batches, slices, stored
+from emberline.llm.frames import Batches, shuffle_partitions, slices, stored
 from emberline.llm.hilbert import Curves
 from emberline.workspace import no_rows, release
 
@@ -212,7 +212,7 @@ def _search_windows(
     along = F.col("curve").cast("long") * layout.count + place
     tile = ((along * pieces + F.col("piece")) * blocks + F.col("block")).alias("tile")
     tile_count = CURVES * layout.count * pieces * blocks
-    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(index)
     return (
         members.select(tile, F.lit(_MEMBER).alias("side"), "vec_id", "embedding")
         .union(visits.select(tile, F.lit(_QUERY), "vec_id", "embedding"))

@@ -14,7 +14,7 @@ from emberline.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from emberline.llm.latent import Passages
+from emberline.llm.latent import Passages, gram_times
 from emberline.llm.tables import SCHEMAS
 from emberline.llm.text import Words, letters_and_digits
 from tests.llm.corpus import by_id, documents, odd_rows, prose, table
@@ -52,7 +52,7 @@ def test_sparse_products_equal_dense_ones():
     idf = np.append(np.linspace(1, 3, passages.blank), 0)
     dense = np.array([np.bincount(row, minlength=len(idf)) for row in rows]) * idf
     probe = np.random.default_rng(0).standard_normal((len(idf), 3))
-    assert passages.gram_times(probe, idf) == pytest.approx(dense.T @ dense @ probe, abs=1e-3)
+    assert gram_times([passages], probe, idf) == pytest.approx(dense.T @ dense @ probe, abs=1e-3)
 
 
 def test_copies_and_paraphrases_are_caught_and_nothing_else(spark):

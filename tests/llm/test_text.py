@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -37,7 +38,10 @@ def test_chunks_keep_every_row_whole():
     assert [text for part in parts for text in part] == texts
 
 
-def test_arrays_are_summed_over_partitions(spark):
+@pytest.mark.parametrize("partitions_per_sum", [1, 256])
+def test_arrays_are_summed_over_partitions(spark, monkeypatch, partitions_per_sum):
+    monkeypatch.setattr(frames, "PARTITIONS_PER_SUM", partitions_per_sum)
+
     def count(batches):
         ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
         return np.bincount(ids % 3 * 20_000, minlength=60_000)
