@@ -13,6 +13,8 @@ from emberline.workspace import no_rows
 # Up to this many partitions, a file per task and partition costs less than gathering the rows.
 FEW_PARTITIONS = 8
 
+RACK_BUCKETS = 32
+
 
 class VersionedTable:
     """A table that replaces partitions by writing new folders, then a list of the current ones.
@@ -118,5 +120,11 @@ class VersionedTable:
         return int(names[-1].removesuffix(".json")), listing
 
 
+def rack_table(spark: SparkSession, path: str, schema: str) -> VersionedTable:
+    """A table in buckets of racks, so that news of some racks leaves the others' files alone."""
+    bucket = F.pmod(F.hash("rack_id"), F.lit(RACK_BUCKETS)).cast("string")
+    return VersionedTable(spark, path, schema, bucket, "bucket")
+
+
 def _listing(version: int) -> str:
     return f"versions/{version:010d}.json"

@@ -15,7 +15,7 @@ from emberline.functions.conditions import (
     finite_voltage,
 )
 from emberline.functions.times import END_OF_TIME_US, MINUTE, gap_us, instant, interval, utc_date
-from emberline.sinks.versioned import VersionedTable
+from emberline.sinks.versioned import rack_table
 from emberline.sinks.writing import add_to_folders, write_unless_empty
 from emberline.sources.inventory import with_rack_columns
 from emberline.sources.telemetry import (
@@ -28,9 +28,6 @@ from emberline.sources.telemetry import (
 from emberline.streaming.turns import Turn, TurnJob, ordered_feed, published
 from emberline.workspace import materialized, read_existing, scratch
 
-# A micro-batch rewrites only the buckets of the racks that it has news of.
-STATUS_BUCKETS = 32
-
 _DELAY_SCHEMA = "site STRING, ts TIMESTAMP, delay_us BIGINT"
 _TIMED = "STRUCT<ts: TIMESTAMP, seq: BIGINT, value: DOUBLE>"
 _STATUS_SCHEMA = f"rack_id BIGINT, last_seen TIMESTAMP, temperature {_TIMED}, voltage {_TIMED}"
@@ -124,7 +121,7 @@ def status_keeper(telemetry: DataFrame, output: str) -> DataStreamWriter:
     Stored and new values are merged by taking the later, so late rows, repeated rows and repeated
     micro-batches change nothing.
     """
-    status = _status_table(telemetry.sparkSession, output)
+    status = rack_table(telemetry.sparkSession, f"{output}/status", _STATUS_SCHEMA)
 
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("rack_id").agg(*[F.max(name).alias(name) for name in rows.columns[1:]])
@@ -148,7 +145,7 @@ def status_keeper(telemetry: DataFrame, output: str) -> DataStreamWriter:
 def rack_status(spark: SparkSession, output: str, threshold: float = HOT_TEMPERATURE) -> DataFrame:
     """The table that `status_keeper` maintains under `output`, one row per rack."""
     return (
-        _status_table(spark, output)
+        rack_table(spark, f"{output}/status", _STATUS_SCHEMA)
         .read()
         .select(
             "rack_id",
@@ -160,8 +157,3 @@ def rack_status(spark: SparkSession, output: str, threshold: float = HOT_TEMPERA
             at_least(F.col("temperature.value"), threshold).alias("is_hot"),
         )
     )
-
-
-def _status_table(spark: SparkSession, output: str) -> VersionedTable:
-    bucket = F.pmod(F.hash("rack_id"), F.lit(STATUS_BUCKETS)).cast("string")
-    return VersionedTable(spark, f"{output}/status", _STATUS_SCHEMA, bucket, "bucket")

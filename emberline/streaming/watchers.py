@@ -1,6 +1,7 @@
 """Live jobs that follow each rack's condition: pages, alarms, silences and partial matches."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from emberline.operators.patterns import mark_matches
 from emberline.operators.ranks import last_rows
 from emberline.operators.spacing import spaced_apart
 from emberline.operators.timeline import Timeline
-from emberline.sinks.versioned import VersionedTable
+from emberline.sinks.versioned import VersionedTable, rack_table
 from emberline.sources.tables import EVENT_COLUMNS
 from emberline.sources.telemetry import EVENT_ORDER, RACK, event_timeline
 from emberline.streaming.monitors import new_warnings
@@ -25,6 +26,9 @@ SWITCH_SCHEMA = "rack_id BIGINT, ts TIMESTAMP, seq BIGINT, temperature DOUBLE, a
 OUTCOME_SCHEMA = "rack_id BIGINT, ts TIMESTAMP, seq BIGINT, outcome STRING, closed_at TIMESTAMP"
 SILENCE_SCHEMA = "rack_id BIGINT, last_seq BIGINT, last_seen TIMESTAMP, resumed_at TIMESTAMP"
 
+_PLACE = "STRUCT<ts: TIMESTAMP, seq: BIGINT>"
+_LAST_SCHEMA = f"rack_id BIGINT, latest {_PLACE}, earlier {_PLACE}"
+
 
 def pager(
     telemetry: DataFrame,
@@ -127,25 +131,39 @@ def silence_detector(
     """Store each silence of a rack once it has lasted `quiet`, and fill in when the rack resumes.
 
     Silence is measured against the other racks' events, so an outage of the feed reports nothing.
+    Each rack's last event is kept in the table `last`. A turn orders only the racks that it hears
+    from, and rewrites only their buckets. It keeps their events from before it too, in case it is
+    repeated.
     """
     silences = silence_table(telemetry.sparkSession, output)
+    last = rack_table(telemetry.sparkSession, f"{output}/last", _LAST_SCHEMA)
 
     def advance(rows: DataFrame, turn: Turn) -> None:
-        rows = rows.select(*ALERT_COLUMNS, F.lit(False).alias("reported"))
-        events = event_timeline(rows.union(turn.recall("last", rows.schema)), "reported")
-        linked = events.after(resumed_at=nearest(F.col("ts")))
-        pauses = materialized(linked.where(~closer_than("ts", "resumed_at", quiet)).frame())
-        (latest_us,) = pauses.agg(F.max(F.unix_micros("ts"))).first()
-        if latest_us is None:
+        rows = rows.select(*ALERT_COLUMNS)
+        heard = materialized(last_rows(rows, RACK, EVENT_ORDER))
+        is_repeat = F.col("latest.ts") >= instant(turn.start_us)
+        event = F.when(is_repeat, F.col("earlier")).otherwise(F.col("latest"))
+        known = last.read().select("rack_id", event.alias("event")).select("rack_id", "event.*")
+        ts_us = F.unix_micros("ts")
+        latest_times = [F.max(F.when(is_own, ts_us)) for is_own in (~turn.is_new, turn.is_new)]
+        before_us, now_us = known.union(heard).agg(*latest_times).first()
+        if now_us is None:
             return
 
-        is_last = F.col("resumed_at").isNull()
-        is_silent = F.col("ts") <= instant(latest_us - micros(quiet))
-        last = pauses.where(is_last).select(*ALERT_COLUMNS, is_silent.alias("reported"))
-        turn.remember("last", last)
-        news = pauses.where(is_silent & ~(is_last & F.col("reported"))).select(
+        is_silent = ts_us <= now_us - micros(quiet)
+        is_reported = F.lit(False) if before_us is None else ts_us <= before_us - micros(quiet)
+        prior = known.dropna().join(heard, "rack_id", "left_semi")
+        linked = event_timeline(rows.union(prior)).after(resumed_at=nearest(F.col("ts")))
+        pauses = linked.where(is_silent & ~closer_than("ts", "resumed_at", quiet)).frame()
+        unheard = known.where(is_silent & ~is_reported).join(heard, "rack_id", "left_anti")
+        news = pauses.unionByName(unheard, allowMissingColumns=True).select(
             "rack_id", F.col("seq").alias("last_seq"), F.col("ts").alias("last_seen"), "resumed_at"
         )
-        turn.defer(lambda: silences.upsert(news, ["last_seq"]))
+        turn.defer(partial(silences.upsert, materialized(news), ["last_seq"]))
+        latest, earlier = (
+            events.select("rack_id", F.struct(*EVENT_ORDER).alias(name))
+            for events, name in ((heard, "latest"), (prior, "earlier"))
+        )
+        turn.defer(partial(last.upsert, latest.join(earlier, "rack_id", "left"), RACK))
 
     return TurnJob(advance, output).writer(telemetry_feed(telemetry, allowed_delay))

@@ -141,8 +141,12 @@ def test_a_silence_is_reported_while_it_lasts_and_updated_when_it_ends(live):
     live.job = watchers.silence_detector
     live.step("P@0 P@200/2 P@300/2 H@310")
     assert silences() == [(1, 0, None)]
-    live.step("P@400 H@9000")
+    with stopped_before_publishing("memory/1/clocks"):
+        live.step("P@400 H@500")
+    live.step()
     assert silences() == [(1, 0, 400)]
+    live.step("P@600 H@9000")
+    assert silences() == [(1, 0, 400), (2, 300, None)]
 
 
 def test_events_wait_for_the_slower_stream_of_thresholds(live, tmp_path):
