@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from emberline.analysis.limits import HISTORY_SCHEMA, limit_history
 from emberline.operators.joins import lookup
-from emberline.sinks.versioned import VersionedTable
+from emberline.sinks.versioned import rack_table
 from emberline.sources.tables import SCHEMAS
 from emberline.workspace import materialized, scratch
 
@@ -16,8 +16,8 @@ def merge_limit_changes(changes: DataFrame, output: str) -> DataFrame:
     when an earlier one arrives later. Only the racks named in `changes` are computed again.
     """
     spark = changes.sparkSession
-    log = VersionedTable(spark, f"{output}/changes", SCHEMAS["rack_limits"])
-    history = VersionedTable(spark, f"{output}/history", HISTORY_SCHEMA)
+    log = rack_table(spark, f"{output}/changes", SCHEMAS["rack_limits"])
+    history = rack_table(spark, f"{output}/history", HISTORY_SCHEMA)
     log.upsert(changes, ["change_id"])
     concerned = lookup(log.read(), changes.select("rack_id").distinct(), ["rack_id"])
     with scratch(spark):
