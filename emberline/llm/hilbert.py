@@ -37,7 +37,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curves:
-    """Projections by axis, curve and dimension, with a `centre` and one shift per axis and curve."""
+    """Projections by axis, curve and dimension, a `centre`, and one shift per axis and curve."""
 
     centre: np.ndarray
     projections: np.ndarray
@@ -49,7 +49,7 @@ class Curves:
         random, width = np.random.default_rng(seed), sample.shape[1]
         frames = np.linalg.qr(random.standard_normal((count, max(width, AXES), AXES))).Q
         directions = frames[:, :width].transpose(2, 0, 1)
-        spreads = np.maximum((directions @ sample[:4096].T).std(axis=2, keepdims=True), 1e-9)
+        spreads = np.maximum((directions @ sample.T).std(axis=2, keepdims=True), 1e-9)
         shifts = random.uniform(0, LARGEST_SHIFT, (AXES, count, 1))
         return cls(sample.mean(axis=0), directions / spreads, shifts)
 

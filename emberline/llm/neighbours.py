@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, along shifted Hilbert curves.
 
-Every vector gets a key on each curve, and each curve is cut into ranges of about equal size. A
-query visits a window of ranges around its own key on every curve. What the windows hold is ranked
-by the true cosine and merged.
+Every vector gets a key on each curve. A distributed sort ranks the keys, which cuts each curve into
+ranges of one size, however large the table is and however many keys are equal. A query visits a
+window of ranges around its own key on every curve. What the windows hold is ranked by the true
+cosine and merged.
 
 The windows' width is measured, not guessed: some queries are answered by brute force, and the
 windows are made just wide enough for the wanted recall. On clustered vectors they stay narrow. On
@@ -14,12 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import lists, opens_run, ranges
 from emberline.llm.frames import Batches, shuffle_partitions, slices, stored
 from emberline.llm.hilbert import Curves
+from emberline.operators.folds import tally
+from emberline.operators.timeline import Timeline
 from emberline.workspace import no_rows, release
 
 CURVES = 16
@@ -27,47 +30,31 @@ RANGE_ROWS = 1024
 # Small tables get smaller ranges, down to this size, so that they have about LEAST_RANGES too.
 LEAST_RANGE_ROWS = 64
 LEAST_RANGES = 32
-# Curves and ranges are fitted on a sample of at most this many vector components.
-SAMPLE_VALUES = 4_000_000
+# The curves are centred and scaled on a sample of at most this many vectors.
+SAMPLE_ROWS = 2048
 # This many queries at most are answered by brute force, to measure the recall.
 PROBE_QUERIES = 400
-# A task compares a range, or a piece of a large one, with about this many queries at most.
+# A task compares a range with about this many queries at most.
 TILE_QUERIES = 4096
 
 _BATCH_ROWS = 2048
 _MEMBER, _QUERY = range(2)
+_KEYED_SCHEMA = "vec_id BIGINT, is_member BOOLEAN, keys ARRAY<BIGINT>"
 _FOUND_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _RESULT_SCHEMA = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Curves over vectors of some `width`, and per curve the positions at which ranges begin.
+    """Curves over vectors of some `width`, each cut into `count` ranges of `rows` vectors.
 
-    A position is a complex number: a key, and an id that spreads equal keys over several ranges.
+    The last range also takes the remainder.
     """
 
     width: int
     curves: Curves
-    cuts: np.ndarray
-
-    @property
-    def count(self) -> int:
-        return self.cuts.shape[1] + 1
-
-    def assign(self, vectors: DataFrame, as_queries: bool = False) -> DataFrame:
-        """Add each vector's range on every curve. A query goes where its key's smallest ids are."""
-
-        def locate(batches: Batches) -> Batches:
-            for batch in slices(batches, _BATCH_ROWS):
-                keys = self.curves.keys(_unit_vectors(batch["embedding"], self.width))
-                positions = keys + 1j * (-(2.0**63) if as_queries else batch["vec_id"].to_numpy())
-                found = np.stack(list(map(np.searchsorted, self.cuts, positions)), axis=1)
-                sizes = np.full(len(batch), len(self.cuts))
-                yield batch.append_column("ranges", lists(sizes, found.astype(np.int32).ravel()))
-
-        schema = "vec_id BIGINT, embedding ARRAY<DOUBLE>, ranges ARRAY<INT>"
-        return vectors.mapInArrow(locate, schema)
+    rows: int
+    count: int
 
 
 @dataclass(frozen=True)
@@ -103,9 +90,12 @@ def nearest_neighbours(
         release(queries, vectors)
         return Search(no_rows(vectors.sparkSession, _RESULT_SCHEMA), 1.0, 1.0)
 
-    range_rows = min(range_rows, max(rows // LEAST_RANGES, LEAST_RANGE_ROWS))
-    layout = _fit_ranges(vectors, rows, max(width, query_width), max(range_rows, 4 * count), seed)
-    index, asked = stored(layout.assign(vectors)), stored(layout.assign(queries, as_queries=True))
+    width = max(width, query_width)
+    sample = _sample(vectors, rows, SAMPLE_ROWS)["embedding"].combine_chunks()
+    curves = Curves.fit(_unit_vectors(sample, width), CURVES, seed)
+    range_rows = max(min(range_rows, max(rows // LEAST_RANGES, LEAST_RANGE_ROWS)), 4 * count)
+    layout = Ranges(width, curves, range_rows, max(rows // range_rows, 1))
+    asked, index = _placed(queries, vectors, layout)
     release(queries, vectors)
 
     probes = _sample(asked, query_count, PROBE_QUERIES)
@@ -113,9 +103,8 @@ def nearest_neighbours(
     reach = int(np.quantile(gaps, target_recall, method="higher")) if len(gaps) else 0
     window_share = min((2 * reach + 1) / layout.count, 1.0)
 
-    pieces = rows // (2 * layout.count * range_rows) + 1
     blocks = int(query_count * window_share) // TILE_QUERIES + 1
-    found = _search_windows(asked, index, layout, reach, (pieces, blocks), count)
+    found = _search_windows(asked, index, layout, reach, blocks, count)
     recall = float(np.mean(gaps <= reach)) if len(gaps) else 1.0
     return Search(_best(found, count), window_share, recall)
 
@@ -134,15 +123,34 @@ def _sample(vectors: DataFrame, rows: int, size: int) -> pa.Table:
     return vectors.where(lot < 2 * size).orderBy(lot, "vec_id").limit(size).toArrow()
 
 
-def _fit_ranges(vectors: DataFrame, rows: int, width: int, range_rows: int, seed: int) -> Ranges:
-    wanted = max(rows // range_rows, 1)
-    sample = _sample(vectors, rows, max(min(64 * wanted, SAMPLE_VALUES // width), 16))
-    units = _unit_vectors(sample["embedding"].combine_chunks(), width)
-    curves = Curves.fit(units, CURVES, seed)
-    keys = np.hstack(list(map(curves.keys, np.array_split(units, len(units) // _BATCH_ROWS + 1))))
-    positions = np.sort(keys + 1j * sample["vec_id"].to_numpy(), axis=1)
-    count = max(min(wanted, len(units) // 8), 1)
-    return Ranges(width, curves, positions[:, np.arange(1, count) * len(units) // count])
+def _placed(queries: DataFrame, vectors: DataFrame, layout: Ranges) -> tuple[DataFrame, DataFrame]:
+    """Store both tables with each row's `ranges`, one per curve.
+
+    Among equal keys, a query goes where the smallest ids are.
+    """
+
+    def locate(batches: Batches) -> Batches:
+        for batch in slices(batches, _BATCH_ROWS):
+            keys = layout.curves.keys(_unit_vectors(batch["embedding"], layout.width))
+            by_vector = lists(np.full(len(batch), len(keys)), keys.T.ravel())
+            yield batch.drop_columns("embedding").append_column("keys", by_vector)
+
+    is_member = F.col("is_member")
+    both = queries.withColumn("is_member", F.lit(False)).union(vectors.select("*", F.lit(True)))
+    keyed = stored(both.mapInArrow(locate, _KEYED_SCHEMA))
+    points = keyed.select("vec_id", is_member, F.posexplode("keys").alias("curve", "key"))
+    place = F.least(F.floor(F.zeroifnull("passed") / layout.rows), F.lit(layout.count - 1))
+    in_order = F.sort_array(F.collect_list(F.struct("curve", place.cast("int").alias("range"))))
+    placed = (
+        Timeline.of(points, ["curve"], ["key", "is_member", "vec_id"])
+        .before(passed=tally(is_member))
+        .frame()
+        .groupBy("vec_id", is_member)
+        .agg(in_order["range"].alias("ranges"))
+    )
+    located = stored(both.join(placed, ["vec_id", "is_member"]))
+    release(keyed)
+    return located.where(~is_member).drop(is_member), located.where(is_member).drop(is_member)
 
 
 def _gaps_to_true_neighbours(
@@ -165,24 +173,13 @@ def _gaps_to_true_neighbours(
 
 
 def _search_windows(
-    asked: DataFrame,
-    index: DataFrame,
-    layout: Ranges,
-    reach: int,
-    tiling: tuple[int, int],
-    count: int,
+    asked: DataFrame, index: DataFrame, layout: Ranges, reach: int, blocks: int, count: int
 ) -> DataFrame:
     """Each query's best candidates in every range within `reach` of its own.
 
-    `tiling` splits a range into pieces and its queries into blocks, so that tasks stay small.
+    A tile is a range with one of the `blocks` of the queries that visit it.
     """
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.hash("vec_id"), F.lit(parts))
-
     def on_curves(vectors: DataFrame) -> DataFrame:
         return vectors.select("vec_id", "embedding", F.posexplode("ranges").alias("curve", "range"))
 
@@ -200,18 +197,17 @@ def _search_windows(
                 elif members:
                     yield _nearest(rows, pa.concat_tables(members), layout.width, count)[0]
 
-    pieces, blocks = tiling
     place = F.col("range")
     window = F.sequence(
         F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.lit(layout.count - 1))
     )
     visits = on_curves(asked).withColumn("range", F.explode(window))
-    visits = visits.withColumn("piece", every(pieces)).withColumn("block", own(blocks))
-    members = on_curves(index).withColumn("block", every(blocks)).withColumn("piece", own(pieces))
+    visits = visits.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    members = on_curves(index).withColumn("block", F.explode(F.lit(list(range(blocks)))))
     # Tiles are numbered along the curves, and each partition takes one stretch of them.
     along = F.col("curve").cast("long") * layout.count + place
-    tile = ((along * pieces + F.col("piece")) * blocks + F.col("block")).alias("tile")
-    tile_count = CURVES * layout.count * pieces * blocks
+    tile = (along * blocks + F.col("block")).alias("tile")
+    tile_count = CURVES * layout.count * blocks
     partitions = shuffle_partitions(index)
     return (
         members.select(tile, F.lit(_MEMBER).alias("side"), "vec_id", "embedding")

@@ -53,8 +53,7 @@ def test_clustered_vectors_need_narrow_windows_even_with_a_flood_of_copies(spark
     assert search.window_share < 0.1
 
 
-def test_windows_widen_on_vectors_without_structure_and_large_ranges_are_tiled(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SAMPLE_VALUES", 64 * 400)
+def test_windows_widen_on_vectors_without_structure_and_queries_go_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 1)
     matrix = np.random.default_rng(1).normal(size=(2000, 64))
     search = searched(spark, enumerate(matrix.tolist()), range_rows=20)
