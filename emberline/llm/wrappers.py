@@ -217,7 +217,7 @@ def _densest_region(page: Tree, runs: Collection[int]) -> int:
     region = max(weights, key=weights.get, default=0)
     label, parent = page.labels[region], page.parents[region]
     has_twin = sum(page.labels[child] == label for child in children[parent]) > 1
-    return parent if has_twin and page.tag(region) == "section" else region
+    return parent if has_twin and label.startswith(("section", "div.")) else region
 
 
 def _content(page: Tree, wrapper: dict | None) -> list[int]:
@@ -233,5 +233,8 @@ def _content(page: Tree, wrapper: dict | None) -> list[int]:
     varying = [node for node in runs if node not in constant]
     if region is None:
         region = _densest_region(page, varying)
-    headlines = [node for node in varying if node < region and page.tag(page.parents[node]) == "h1"]
-    return headlines[-1:] + [node for node in runs if region in page.ancestors(node)]
+    inside = [node for node in runs if region in page.ancestors(node)]
+    headlines = [node for node in varying if page.tag(page.parents[node]) == "h1"]
+    if set(headlines).isdisjoint(inside):
+        return [node for node in headlines if node < region][-1:] + inside
+    return inside

@@ -74,6 +74,8 @@ def test_each_page_gives_exactly_its_article(spark):
         *lone * 5,
         (None, *lone[0][1:]),
         ("not a url", "just 😀 text", "just 😀 text"),
+        ("//parts.example", "<div class=part><p>a</div><div class=part><p>b c</div>", "a b c"),
+        ("//titles.example", "<h1>The site</h1><article><h1>a</h1><p>b</article>", "a b"),
         ("https://plain.example/null", None, ""),
         ("https://plain.example/empty", "", ""),
         ("https://marked.example/bare", "<nav>a</nav><article></article>", ""),
