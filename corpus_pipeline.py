@@ -7,15 +7,16 @@ operators' docstrings say more about nulls, ties and repeated rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline import files
 from emberline.llm.decontamination import drop_contaminated
-from emberline.llm.frames import stored
+from emberline.llm.frames import freeing_shuffles
 from emberline.llm.language import fit_languages, keep_languages
 from emberline.llm.mixing import mix_sources, repeating_weights
 from emberline.llm.queries import MIX_REPEATS, MIX_SHARE, MIX_WEIGHTS
 from emberline.llm.simhash import drop_near_duplicates
 from emberline.llm.suffixes import drop_repeated_passages
 from emberline.llm.tables import load
-from emberline.workspace import release
+from emberline.workspace import new_folder, scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs, previous = load(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-        release(*previous)
-        previous = [docs]
+    docs, folders = load(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        folders.append(new_folder(spark, name))
+        with scratch(spark), freeing_shuffles(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(folders[-1])
+        docs = spark.read.schema(kept.schema).parquet(folders[-1])
+        if len(folders) > 1:
+            files.remove_own(spark, folders[-2])
     return docs

@@ -158,9 +158,9 @@ def _leaks_of_part(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataF
             for pair, start, cosine in zip(pairs, starts, cosines.tolist(), strict=True):
                 leads[pair][start] = max(cosine, leads[pair].get(start, 0))
         for (doc, item), cosine_at in leads.items():
-            verdict = _verify(by_text[doc], list(cosine_at), questions[item], answers[item], rules)
-            if verdict:
-                yield doc, {"item_id": item_ids[item], "cosine": max(cosine_at.values()), **verdict}
+            leak = _verify(by_text[doc], list(cosine_at), questions[item], answers[item], rules)
+            if leak:
+                yield doc, {"item_id": item_ids[item], "cosine": max(cosine_at.values()), **leak}
 
     def search(batches: Batches) -> Batches:
         for chunk, words in split_chunks(batches, letters_and_digits):
@@ -194,7 +194,7 @@ def _verify(
     hits = np.flatnonzero(np.isin(text[firsts[0] : firsts[-1] + span], question)) + firsts[0]
     bounds = np.searchsorted(hits, firsts + span) - np.searchsorted(hits, firsts)
 
-    verdict, terms = None, question.tolist()
+    leak, terms = None, question.tolist()
     needed = max(rules.least_words, rules.least_overlap_with_answer * size)
     for place in np.argsort(-bounds, kind="stable"):
         if min(bounds[place], size) < needed:
@@ -203,5 +203,5 @@ def _verify(
         common = common_subsequence(terms, onward[:span].tolist())
         has_answer = answer.tobytes() in onward[: span + PASSAGE_WORDS + len(answer)].tobytes()
         if common >= needed and (has_answer or common >= rules.least_overlap * size):
-            verdict, needed = {"overlap": common / size, "has_answer": has_answer}, common + 1
-    return verdict
+            leak, needed = {"overlap": common / size, "has_answer": has_answer}, common + 1
+    return leak

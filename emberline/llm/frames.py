@@ -1,11 +1,12 @@
 """DataFrame helpers that the text operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from math import prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.session import configured
@@ -18,16 +19,20 @@ IDENTITY = ("doc_id", "doc_key")
 IDENTITY_SCHEMA = "doc_id BIGINT, doc_key BIGINT"
 
 BROADCAST_BYTES = 32 << 20
-# A session with many times this number of partitions adds up arrays in two rounds.
+# A session with many times this number of partitions adds up arrays in two steps.
 PARTITIONS_PER_SUM = 256
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _VALUES_PER_ROW = 1 << 14
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the `with` block, each action frees its shuffle files as soon as it has finished."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Materialize `rows` in the shared folder, and free the shuffle files that led to them."""
-    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with freeing_shuffles(rows.sparkSession):
         return materialized(rows)
 
 

@@ -29,10 +29,16 @@ _EXACT = "decimal(27, 12)"
 
 def named_weights(weights: Mapping[str | None, float]) -> Weigher:
     """Weigh sources by name, with None for the null source. Unnamed ones weigh nothing."""
-    weight = F.lit(0.0)
-    for source, value in weights.items():
-        weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
-    return lambda sources: sources.withColumn("weight", weight)
+    names = [source for source in weights if source is not None]
+    values = [float(weights[name]) for name in names]
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(values))
+        source = F.col("source")
+        weight = F.when(source.isNull(), float(weights.get(None, 0))).otherwise(by_name[source])
+        return sources.withColumn("weight", F.zeroifnull(weight))
+
+    return weigh
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weigher:

@@ -42,7 +42,7 @@ def test_a_language_is_selected_for_a_passage_but_not_for_a_stray_word(model):
 
 
 def test_odd_rows(spark, model):
-    rows = [*odd_rows(), (1, UNSEEN_SCRIPT), (2, "́")]
+    rows = [*odd_rows(), (1, UNSEEN_SCRIPT), (2, "\u0301")]
     result = identify_languages(documents(spark, rows), model).collect()
     found = {row.doc_id: row[1:] for row in result}
     assert len(result) == len(rows)
@@ -65,6 +65,7 @@ def test_nothing_to_learn_from(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "kalo"), (2, "?")])
     untaught = fit_languages(nothing)
     assert identify_languages(nothing, untaught).collect() == []
+    assert keep_languages(nothing, untaught).collect() == []
     assert by_id(identify_languages(docs, untaught))[1].lang_pred == "und"
     assert set(by_id(keep_languages(docs, untaught))) == {1}
 

@@ -27,7 +27,7 @@ def test_excess_is_shared_out_until_no_target_is_too_high(spark, share, expected
 
 
 def test_weights_repeat_in_order_of_code_points_with_null_last(spark):
-    names = ["B", "a", "￿", "😀", None]
+    names = ["B", "a", "\uffff", "😀", None]
     sources = table(spark, "source STRING", zip(reversed(names))).select("source")
     weighed = by_id(repeating_weights([5, 2, 1])(sources), "source")
     assert [weighed[name].weight for name in names] == [5, 2, 1, 5, 2]

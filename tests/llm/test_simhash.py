@@ -41,7 +41,7 @@ def close_pairs(values: set[int], distance: int = 3) -> list[tuple[int, int]]:
     return [(a, b) for a, b in pairs if ((a ^ b) & UNSIGNED).bit_count() <= distance]
 
 
-@pytest.mark.parametrize("text", [None, "", "One", "a B", "a\vb\fC\rd a b c", "É\xa0x y\x1cz w É"])
+@pytest.mark.parametrize("text", [None, "", "One", "a B", "a\vb\fC\rd a b c", "É\xa0x y\x1cz É"])
 def test_fingerprints(text):
     assert fingerprint(text) & UNSIGNED == plain_fingerprint(text)
 
