@@ -5,8 +5,8 @@ Modeling" (1998). No n-gram is pruned.
 
 All counts that P(w | u, v) needs, but for w's own, involve the middle word v. So n-grams are
 sharded by v, and scoring joins each trigram of a document with one shard only. A frequent v is
-spread over several shards by u, and its bigrams are copied to each. N-grams travel in compressed
-packets, at about five bytes each.
+spread over several shards by u, and its bigrams are copied to each. N-grams and partial sums
+travel in compressed packets, at about five bytes each.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,7 +37,8 @@ SHARD_TOKENS = 1_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _PACKET_SCHEMA = "shard INT, kind INT, packet BINARY"
-_BIGRAMS, _TRIGRAMS, _REQUESTS = range(3)
+_BIGRAMS, _TRIGRAMS, _REQUESTS, _SUMS = range(4)
+_COLUMN_COUNTS = {_BIGRAMS: 3, _TRIGRAMS: 4, _REQUESTS: 4, _SUMS: 3}
 _PACKED_TEXT_BYTES = 1 << 22
 # Log-probabilities are added as whole millionths, so that their order does not matter.
 _UNITS = 1_000_000
@@ -145,7 +146,8 @@ def log_likelihoods(docs: DataFrame, model: TrigramModel, passes: int = 3) -> Da
     width = max(partitions, model.layout.shards)
     lanes = np.maximum(model.loads * width // max(model.loads.sum(), 1), 1).astype(np.int64)
     pass_of = np.arange(len(lanes)) % passes
-    sums = [stored(_score(texts, model, lanes * (pass_of == own))) for own in np.unique(pass_of)]
+    lanes_by_pass = [lanes * (pass_of == number) for number in np.unique(pass_of)]
+    sums = [stored(_score(texts, model, own, partitions)) for own in lanes_by_pass]
     return (
         reduce(DataFrame.union, sums)
         .groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
@@ -235,7 +237,7 @@ def _with_parameters(layout: Layout, packets: DataFrame) -> TrigramModel:
     return TrigramModel(layout, packets, loads, shared, discounts)
 
 
-def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFrame:
+def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions: int) -> DataFrame:
     """Per document, the summed log-probabilities of its trigrams in the shards that have lanes."""
     layout, unigrams, discounts = model.layout, model.unigrams, model.discounts
     first_lanes = bounds_of(lanes)
@@ -248,7 +250,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFram
             targets = first_lanes[shards] + _shuffled(docs) % lanes[shards]
             yield _pack(_REQUESTS, targets, [docs, first[due], middle[due], last[due]])
 
-    def answer(batches: Batches) -> Batches:
+    def partial_sums(batches: Batches) -> Iterator[np.ndarray]:
         counts, orders = {_BIGRAMS: [], _TRIGRAMS: []}, []
         for _, kind, columns in _unpack(batches):
             if kind != _REQUESTS:
@@ -261,8 +263,15 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFram
             chances = orders[_TRIGRAMS].interpolate(_key(middle, first, last), lower)
             runs = np.flatnonzero(opens_run(docs))
             units = np.add.reduceat(np.rint(np.log(chances) * _UNITS).astype(np.int64), runs)
-            tokens = np.diff(runs, append=len(docs))
-            yield pa.record_batch({"doc_id": docs[runs], "units": units, "tokens": tokens})
+            yield np.stack([docs[runs], units, np.diff(runs, append=len(docs))])
+
+    def answer(batches: Batches) -> Batches:
+        for sums in map(_added, _bundles(partial_sums(batches))):
+            yield _pack(_SUMS, _shuffled(sums[0]) % partitions, list(sums))
+
+    def add_up(batches: Batches) -> Batches:
+        totals = _totals((columns for _, _, columns in _unpack(batches)), _COLUMN_COUNTS[_SUMS])
+        yield pa.record_batch(list(totals), ["doc_id", "units", "tokens"])
 
     shard_of_lane = np.repeat(np.arange(len(lanes), dtype=np.int32), lanes)
     routes = texts.sparkSession.createDataFrame(
@@ -274,9 +283,9 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray) -> DataFram
         .union(copies.select("lane", "kind", "packet"))
         .repartitionById(len(shard_of_lane), "shard")
         .sortWithinPartitions("kind")
-        .mapInArrow(answer, "doc_id BIGINT, units BIGINT, tokens BIGINT")
-        .groupBy("doc_id")
-        .agg(F.sum("units").alias("units"), F.sum("tokens").alias("tokens"))
+        .mapInArrow(answer, _PACKET_SCHEMA)
+        .repartitionById(partitions, "shard")
+        .mapInArrow(add_up, "doc_id BIGINT, units BIGINT, tokens BIGINT")
     )
 
 
@@ -296,25 +305,38 @@ def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _merged(packets: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys in packets of ids and counts, and their total counts.
+def _bundles(parts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Gather `parts` until they have about as many entries as a shard has tokens."""
+    bundle, entries = [], 0
+    for part in parts:
+        bundle.append(part)
+        entries += part.shape[1]
+        if entries > SHARD_TOKENS:
+            yield bundle
+            bundle, entries = [], 0
+    if bundle:
+        yield bundle
 
-    Packets are folded in as they come, so memory follows the distinct keys and not their copies.
-    """
 
-    def folded(parts: list[np.ndarray]) -> np.ndarray:
-        keys, counts = np.concatenate(parts, axis=1)
-        order = np.argsort(keys)
-        runs = np.flatnonzero(opens_run(keys[order]))
-        return np.stack([keys[order[runs]], np.add.reduceat(counts[order], runs)])
+def _added(parts: list[np.ndarray]) -> np.ndarray:
+    """The sorted distinct keys in the first row of `parts`, over the sums of the other rows."""
+    entries = np.concatenate(parts, axis=1)
+    entries = entries.take(np.argsort(entries[0]), axis=1)
+    runs = np.flatnonzero(opens_run(entries[0]))
+    return np.vstack([entries[0, runs], np.add.reduceat(entries[1:], runs, axis=1)])
+
+
+def _totals(parts: Iterable[np.ndarray], rows: int) -> np.ndarray:
+    """Like `_added`, but memory follows the distinct keys and not their copies."""
+    totals = np.zeros((rows, 0), np.int64)
+    for bundle in _bundles(parts):
+        totals = _added([totals, *bundle])
+    return totals
+
 
-    parts, waiting = [np.zeros((2, 0), np.int64)], 0
-    for *ids, counts in packets:
-        parts.append(np.stack([_key(*ids), counts]))
-        waiting += len(counts)
-        if waiting > 2 * SHARD_TOKENS:
-            parts, waiting = [folded(parts)], 0
-    return tuple(folded(parts))
+def _merged(packets: Iterable[np.ndarray]) -> np.ndarray:
+    """The sorted distinct keys in packets of ids and counts, and their total counts."""
+    return _totals((np.stack([_key(*ids), counts]) for *ids, counts in packets), rows=2)
 
 
 def _pack(kind: int, shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -342,7 +364,7 @@ def _unpack(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
     """The shard, kind and columns of each packet."""
     for batch in batches:
         for shard, kind, packet in zip(*batch.columns, strict=True):
-            width = 3 if kind.as_py() == _BIGRAMS else 4
+            width = _COLUMN_COUNTS[kind.as_py()]
             planes = np.frombuffer(zstandard.decompress(packet.as_buffer()), np.uint8)
             columns = planes.reshape(width, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
             np.cumsum(columns[0], out=columns[0])
