@@ -1,6 +1,6 @@
 """Judge the quality of documents by their perplexity under a model of trusted text."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import stored
@@ -8,8 +8,8 @@ from emberline.llm.kneser_ney import TrigramModel, log_likelihoods
 from emberline.operators.joins import lookup
 
 KEEP_QUANTILE = 0.9
-# Thresholds lie on a grid of this many steps per unit of log-perplexity. So a language's
-# histogram has some ten thousand rows at most, however many documents it has.
+# Thresholds lie on a grid of this many steps per unit of log-perplexity. So an exact quantile
+# counts only some ten thousand distinct values, however many documents a language has.
 GRID_STEPS = 1000
 
 
@@ -37,17 +37,8 @@ def judge_quality(
             F.ceil(entropy * GRID_STEPS).alias("step"),
         )
     )
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    limits = (
-        scored.dropna(subset="step")
-        .groupBy("lang", "step")
-        .count()
-        .withColumn("share", share)
-        .where(F.col("share") >= keep_quantile)
-        .groupBy("lang")
-        .agg(F.min("step").alias("last_step"))
-    )
+    quantile = F.expr(f"percentile_disc({float(keep_quantile)}) WITHIN GROUP (ORDER BY step)")
+    limits = scored.groupBy("lang").agg(quantile.alias("last_step"))
     return lookup(scored, limits, ["lang"], "left").select(
         "doc_id",
         "lang",
