@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import bounds_of, opens_run, ranges, scramble
-from emberline.llm.frames import Batches, small_side, stored, summed
+from emberline.llm.frames import Batches, shuffle_partitions, small_side, stored, summed
 from emberline.llm.text import chunks, split_chunks, verbatim
 from emberline.workspace import release
 
@@ -82,14 +82,21 @@ class Layout:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Stored `packets` of counts, the trusted tokens in each shard, and the small parameters."""
+    """Stored packets of counts, the trusted tokens in each shard, and the small parameters."""
 
     layout: Layout
-    packets: DataFrame
+    bigrams: DataFrame
+    trigrams: DataFrame
     loads: np.ndarray
     unigrams: Broadcast
     discounts: dict[int, np.ndarray]
 
+    def discard(self) -> None:
+        """Free the disk and memory that the model holds. Likelihoods already taken stay valid."""
+        release(self.bigrams, self.trigrams)
+        self.unigrams.destroy()
+        self.layout.vocabulary.destroy()
+
 
 def train_model(trusted: DataFrame, shard_tokens: int = SHARD_TOKENS) -> TrigramModel:
     """Count all trigrams of every `text`. Words lie between ASCII white space and keep their case.
@@ -131,10 +138,10 @@ def train_model(trusted: DataFrame, shard_tokens: int = SHARD_TOKENS) -> Trigram
     trigrams = stored(by_shard(partial).mapInArrow(merge_trigrams, _PACKET_SCHEMA))
     partial = trigrams.mapInArrow(count_continuations, _PACKET_SCHEMA)
     bigrams = stored(by_shard(partial).mapInArrow(merge_bigrams, _PACKET_SCHEMA))
-    return _with_parameters(layout, trigrams.union(bigrams))
+    return _with_parameters(layout, bigrams, trigrams)
 
 
-def log_likelihoods(docs: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
+def log_likelihoods(docs: DataFrame, model: TrigramModel, passes: int = 2) -> DataFrame:
     """Per `doc_id` that has words: its `log_likelihood`, and its `tokens` with each text's end.
 
     Each of the `passes` reads all texts and joins them with a part of the shards. More passes cost
@@ -142,7 +149,7 @@ def log_likelihoods(docs: DataFrame, model: TrigramModel, passes: int = 3) -> Da
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").fillna({"doc_id": _NULL_ID})
     # A shard is copied to several lanes if it is busy, or if the session has partitions to spare.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(docs)
     width = max(partitions, model.layout.shards)
     lanes = np.maximum(model.loads * width // max(model.loads.sum(), 1), 1).astype(np.int64)
     pass_of = np.arange(len(lanes)) % passes
@@ -211,7 +218,7 @@ def _plan_layout(texts: DataFrame, shard_tokens: int) -> Layout:
     return Layout(context.broadcast(ranked["word"].to_numpy().view(np.uint64)), spreads, shards)
 
 
-def _with_parameters(layout: Layout, packets: DataFrame) -> TrigramModel:
+def _with_parameters(layout: Layout, bigrams: DataFrame, trigrams: DataFrame) -> TrigramModel:
     """Gather what no single shard knows: the discounts, the unigrams and the shards' loads."""
     bounds = bounds_of(np.array([IDS, layout.shards, 4, 4]))
 
@@ -227,14 +234,14 @@ def _with_parameters(layout: Layout, packets: DataFrame) -> TrigramModel:
             count_of_counts[kind] += _count_of_counts(columns[-1])
         return figures
 
-    figures = summed(packets, gather, (bounds[-1],)).astype(np.int64)
+    figures = summed(bigrams.union(trigrams), gather, (bounds[-1],)).astype(np.int64)
     continuations, loads, *count_of_counts = np.split(figures, bounds[1:-1])
     seen = np.flatnonzero(continuations)
     lowest = _Order(seen, continuations[seen], modified_discounts(_count_of_counts(continuations)))
     unigrams = lowest.interpolate(np.arange(IDS), 1 / IDS).astype(np.float32)
     discounts = dict(enumerate(map(modified_discounts, count_of_counts)))
-    shared = packets.sparkSession.sparkContext.broadcast(unigrams)
-    return TrigramModel(layout, packets, loads, shared, discounts)
+    shared = bigrams.sparkSession.sparkContext.broadcast(unigrams)
+    return TrigramModel(layout, bigrams, trigrams, loads, shared, discounts)
 
 
 def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions: int) -> DataFrame:
@@ -277,7 +284,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions:
     routes = texts.sparkSession.createDataFrame(
         pa.table({"shard": shard_of_lane, "lane": np.arange(len(shard_of_lane), dtype=np.int32)})
     )
-    copies = model.packets.join(small_side(routes, row_bytes=32), "shard")
+    copies = model.bigrams.union(model.trigrams).join(small_side(routes, row_bytes=32), "shard")
     return (
         texts.mapInArrow(request, _PACKET_SCHEMA)
         .union(copies.select("lane", "kind", "packet"))

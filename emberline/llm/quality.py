@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import stored
-from emberline.llm.kneser_ney import TrigramModel, log_likelihoods
+from emberline.llm.kneser_ney import log_likelihoods, train_model
 from emberline.operators.joins import lookup
 
 KEEP_QUANTILE = 0.9
@@ -13,14 +13,29 @@ KEEP_QUANTILE = 0.9
 GRID_STEPS = 1000
 
 
+def held_out_likelihoods(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Like `log_likelihoods`, where the `trusted` texts are themselves among the `docs`.
+
+    A model knows its training texts by heart, which would flatter them and shift every threshold.
+    So a hash of the text halves both tables, and each half is scored by a model of the other.
+    """
+    half, parts = F.pmod(F.xxhash64("text"), F.lit(2)), []
+    for own in (0, 1):
+        model = train_model(trusted.where(half != own))
+        parts.append(log_likelihoods(docs.where(half == own), model))
+        model.discard()
+    totals = [F.sum(name).alias(name) for name in ("log_likelihood", "tokens")]
+    return DataFrame.union(*parts).groupBy("doc_id").agg(*totals)
+
+
 def judge_quality(
-    docs: DataFrame, model: TrigramModel, keep_quantile: float = KEEP_QUANTILE
+    docs: DataFrame, likelihoods: DataFrame, keep_quantile: float = KEEP_QUANTILE
 ) -> DataFrame:
     """Per row: `doc_id`, `lang`, `tokens`, `perplexity`, its language's `threshold`, and `keep`.
 
     The threshold is the lowest grid value that at least `keep_quantile` of the language's documents
     do not exceed, counted over all of them. Those are kept, ties included. A null `lang` is one
-    language. Documents that the model was trained on score better than their like.
+    language. `likelihoods` come from `log_likelihoods` or `held_out_likelihoods`.
 
     Texts count whole. A null or empty one has no perplexity and is not kept. Rows that share a
     `doc_id`, even a null one, are scored together, so repeating a row changes no perplexity. Other
@@ -29,7 +44,7 @@ def judge_quality(
     entropy = -F.col("log_likelihood") / F.col("tokens")
     named = docs.select(F.col("doc_id").cast("long"), "lang")
     scored = stored(
-        lookup(named, log_likelihoods(docs, model), ["doc_id"], "left").select(
+        lookup(named, likelihoods, ["doc_id"], "left").select(
             "doc_id",
             "lang",
             F.zeroifnull("tokens").alias("tokens"),

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import contamination_report
 from emberline.llm.frames import small_side
-from emberline.llm.kneser_ney import train_model
 from emberline.llm.language import fit_languages, identify_languages
 from emberline.llm.mixing import plan_mix, repeating_weights
 from emberline.llm.neighbours import nearest_neighbours
-from emberline.llm.quality import judge_quality
+from emberline.llm.quality import held_out_likelihoods, judge_quality
 from emberline.llm.simhash import near_duplicate_groups
 from emberline.llm.suffixes import remove_repeats
 from emberline.llm.tables import load
@@ -65,11 +64,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of all that are labelled good, and if it stays."""
+    """Each document's perplexity under a model of others labelled good, and whether it stays."""
     docs = load(spark, data_dir, "documents")
     good = load(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
     trusted = docs.join(small_side(good, row_bytes=16), "doc_id", "left_semi")
-    return judge_quality(docs, train_model(trusted))
+    return judge_quality(docs, held_out_likelihoods(docs, trusted))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

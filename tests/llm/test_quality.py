@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from emberline.llm.kneser_ney import FALLBACK_DISCOUNTS, IDS, log_likelihoods, train_model
-from emberline.llm.quality import judge_quality
+from emberline.llm.quality import held_out_likelihoods, judge_quality
 from emberline.session import configured
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 
@@ -57,7 +57,7 @@ def test_likelihoods_equal_those_of_a_plain_model(spark, model):
     texts = [*TRUSTED[:5], prose(Random(1), 300), "the", "never the seen the the words"]
     expected = [sum(math.log(probability(ngram)) for ngram in trigrams(text)) for text in texts]
     with configured(spark, {"spark.sql.shuffle.partitions": str(2 * model.layout.shards)}):
-        found = by_id(log_likelihoods(documents(spark, enumerate(texts)), model, passes=2))
+        found = by_id(log_likelihoods(documents(spark, enumerate(texts)), model, passes=3))
     assert [found[n].log_likelihood for n in range(len(texts))] == pytest.approx(expected)
     assert [found[n].tokens for n in range(len(texts))] == [len(trigrams(text)) for text in texts]
 
@@ -68,7 +68,8 @@ def test_each_language_loses_its_own_worst_and_odd_rows_are_defined(spark, model
     # Made-up junk: every word is followed by symbols.
     rows += [(n, prose(random, 80).replace(" ", "### "), "known") for n in (18, 19)]
     rows += [(n, f"{prose(random, 400 - 10 * n)} {'üb ' * 200}", "rare") for n in range(20, 40)]
-    result = judge_quality(documents(spark, rows + odd_rows()), model).collect()
+    docs = documents(spark, rows + odd_rows())
+    result = judge_quality(docs, log_likelihoods(docs, model)).collect()
     found = {row.doc_id: row for row in result}
 
     assert len(result) == len(rows + odd_rows())
@@ -81,9 +82,12 @@ def test_each_language_loses_its_own_worst_and_odd_rows_are_defined(spark, model
     assert found[905].keep
 
 
-def test_without_trusted_text_all_words_are_equally_likely(spark):
+def test_no_text_is_scored_by_a_model_that_saw_it_or_its_copy(spark):
+    docs = documents(spark, [(1, "any text"), (2, "any text")])
+    found = held_out_likelihoods(docs, trusted=docs).collect()
+    assert [row.log_likelihood for row in found] == pytest.approx([3 * math.log(1 / IDS)] * 2)
+
+
+def test_no_documents(spark, model):
     nothing = documents(spark, [])
-    untaught = train_model(nothing)
-    (row,) = log_likelihoods(documents(spark, [(1, "any text")]), untaught, passes=1).collect()
-    assert row.log_likelihood == pytest.approx(-3 * math.log(IDS))
-    assert judge_quality(nothing, untaught).collect() == []
+    assert judge_quality(nothing, log_likelihoods(nothing, model)).collect() == []
