@@ -15,12 +15,13 @@ from emberline.llm.mixing import mix_sources, repeating_weights
 from emberline.llm.queries import MIX_REPEATS, MIX_SHARE, MIX_WEIGHTS
 from emberline.llm.simhash import drop_near_duplicates
 from emberline.llm.suffixes import drop_repeated_passages
-from emberline.llm.tables import load
+from emberline.llm.tables import load, suit_to_text
 from emberline.workspace import new_folder, scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are at least half in one language learned from `lang`. Null ones go."""
+    suit_to_text(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
