@@ -1,9 +1,13 @@
 """The ready-made text queries on the sample tables, against the truth that those hold."""
 
+import html
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm import queries
+from emberline.llm.simhash import fingerprint
 from emberline.llm.tables import load
 
 
@@ -32,3 +36,32 @@ def test_documents_leak_exactly_if_they_quote_an_item(spark, sample_dir, docs):
     found = queries.benchmark_contamination(spark, sample_dir).join(docs, "doc_id").collect()
     quoting = {row.doc_id for row in found if any(map(row.text.casefold().__contains__, items))}
     assert {row.doc_id for row in found if row.contaminated} == quoting != set()
+
+
+def test_good_documents_stay_and_most_bad_ones_go(spark, sample_dir):
+    labels = load(spark, sample_dir, "labels")
+    found = queries.perplexity_quality(spark, sample_dir).join(labels, "doc_id")
+    assert share(found.where("quality = 1"), "keep") > 0.97
+    assert share(found.where("quality = 0"), "keep") < 0.4
+
+
+def test_each_page_gives_its_article(spark, sample_dir):
+    pages = load(spark, sample_dir, "pages")
+    for row in queries.page_texts(spark, sample_dir).join(pages, "page_id", "right").collect():
+        article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
+        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def test_fingerprints_are_unsigned_hexadecimal_and_copies_share_a_group(spark, sample_dir, docs):
+    group_of = {}
+    for row in queries.simhash_groups(spark, sample_dir).join(docs, "doc_id", "right").collect():
+        assert row.fingerprint == f"{fingerprint(row.text) % 2**64:016x}"
+        assert group_of.setdefault(row.text, row.component_id) == row.component_id <= row.doc_id
+
+
+def test_the_standard_mix_is_half_as_large_again(spark, sample_dir):
+    plan = queries.source_mix(spark, sample_dir).collect()
+    size = sum(row.size for row in plan)
+    assert sum({row.source: row.target for row in plan}.values()) == pytest.approx(1.5 * size)
+    assert sum(row.taken for row in plan) == pytest.approx(1.5 * size, rel=0.02)
+    assert all(row.taken <= 2 * row.size for row in plan)
