@@ -1,7 +1,7 @@
 """The block structure of an HTML page, and simple tree matching between two such trees."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,19 +29,26 @@ FURNITURE_WORDS = frozenset(
     " comment comments replies".split()
 )
 
+# A menu has at least this many links, which are most of its text, and little text beside them.
+MENU_LINKS = 3
+MENU_PLAIN_CHARS = 80
+
 # Deeper elements are merged into their ancestor at this depth. Their text stays.
 MAX_DEPTH = 100
 # Of very many siblings, this many at either end are aligned. The others count as varying.
 ALIGNED_SIBLINGS = 50
 
-# The open elements that a start tag closes. Any block also closes an open paragraph.
+_BLOCKS = PARAGRAPHS | CONTAINERS
+_FIRST_NAME, _NAME_WORD = re.compile(r"\s*([a-z_-]*)"), re.compile("[a-z]+")
+
+# The open elements that a start tag closes. Any other block closes only an open paragraph.
 _CLOSES = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+    "li": ("p", "li"),
+    "dt": ("p", "dt", "dd"),
+    "dd": ("p", "dt", "dd"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 
 
@@ -125,12 +132,13 @@ def align(page: Tree, template: Tree) -> dict[int, int]:
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.tree = Tree(["root"], [0], [0], [0], [False])
         self.texts: dict[int, str] = {}
+        self._nodes = [("root", 0, 0, 0, False)]
         self._open = [("root", 0)]
-        self._open_tags: Counter[str] = Counter()
-        self._hinted: set[int] = set()
-        self._links: Counter[int] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self._hinted: list[int] = []
+        self._titles: list[int] = []
+        self._link_parents: list[int] = []
         self._unseen: list[str] = []
         self._pieces: list[str] = []
         self._in_link, self._plain_chars = False, 0
@@ -144,27 +152,25 @@ class _Builder(HTMLParser):
             self._pieces.append(" " * (tag in ("br", "hr")))
             return
         values = dict(attrs)
-        names = " ".join(values.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = {tag, *re.findall("[a-z]+", names)}
-        if self._open_tags["article"] or self._open_tags["main"]:
-            words.discard("header")
-        hinted = tag == "form" or not words.isdisjoint(FURNITURE_WORDS)
+        label, hinted = self._named(tag, values)
         marked = tag in FURNITURE_TAGS or "hidden" in values
-        is_block = tag in PARAGRAPHS or tag in CONTAINERS
-        if is_block or hinted or marked or self._open_tags[tag]:
+        if tag in _BLOCKS or hinted or marked or self._open_tags[tag]:
             self._end_text()
-            while is_block and self._open[-1][0] in ("p", *_CLOSES.get(tag, ())):
+            while tag in _BLOCKS and self._open[-1][0] in _CLOSES.get(tag, ("p",)):
                 self._pop()
-            name = re.match(r"\s*([a-z_-]*)", names)[1]
             node = self._open[-1][1]
             if len(self._open) < MAX_DEPTH:
-                node = self._add(f"{tag}.{name}" if name else tag, furniture=marked)
-                self._hinted.update([node] * hinted)
+                self._nodes.append((label, node, 0, 0, marked))
+                node = len(self._nodes) - 1
+                if hinted:
+                    self._hinted.append(node)
+            if tag in ("h1", "main"):
+                self._titles.append(node)
             self._open.append((tag, node))
             self._open_tags[tag] += 1
         if tag == "a" and "href" in values:
             self._in_link = True
-            self._links[self._open[-1][1]] += 1
+            self._link_parents.append(self._open[-1][1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._unseen:
@@ -190,26 +196,40 @@ class _Builder(HTMLParser):
     def finish(self) -> Tree:
         """Settle what is furniture. A hint is void on an element that wraps the article."""
         self._end_text()
-        tree = self.tree
-        plain = list(tree.sizes)
-        chars = [len(self.texts.get(node, "")) for node in range(len(plain))]
-        titled = [tree.tag(node) in ("h1", "main") for node in range(len(plain))]
+        tree = Tree(*map(list, zip(*self._nodes, strict=True)))
+        parents, furniture, plain = tree.parents, tree.furniture, list(tree.sizes)
+        chars, links, titles = ([0] * len(plain) for _ in range(3))
+        for node, text in self.texts.items():
+            chars[node] = len(text)
+        for counts, nodes in ((links, self._link_parents), (titles, self._titles)):
+            for node in nodes:
+                counts[node] += 1
         for node in range(len(plain) - 1, 0, -1):
-            for totals in (plain, chars, titled, self._links):
-                totals[tree.parents[node]] += totals[node]
+            parent = parents[node]
+            plain[parent] += plain[node]
+            chars[parent] += chars[node]
+            links[parent] += links[node]
+            titles[parent] += titles[node]
+        for node in self._hinted:
+            wraps_article = titles[node] > 1 or titles[node] and 2 * plain[node] > plain[0]
+            furniture[node] |= not wraps_article
         for node in range(1, len(plain)):
-            wraps_article = titled[node] and (2 * plain[node] > plain[0] or titled[node] > 1)
-            is_menu = self._links[node] > 2 and 5 * plain[node] < chars[node] and not titled[node]
-            is_menu &= tree.tag(node) in ("ul", "ol", "div", "td") and plain[node] < 80
-            is_hinted = node in self._hinted and not wraps_article
-            tree.furniture[node] |= tree.furniture[tree.parents[node]] or is_menu or is_hinted
+            if furniture[parents[node]]:
+                furniture[node] = True
+            elif links[node] >= MENU_LINKS and plain[node] < min(chars[node] / 5, MENU_PLAIN_CHARS):
+                furniture[node] |= not titles[node] and tree.tag(node) in ("ul", "ol", "div", "td")
         return tree
 
-    def _add(self, label: str, digest: int = 0, size: int = 0, furniture: bool = False) -> int:
-        fields = (label, self._open[-1][1], digest, size, furniture)
-        for column, value in zip(self.tree, fields, strict=True):
-            column.append(value)
-        return len(self.tree.labels) - 1
+    def _named(self, tag: str, values: dict[str, str | None]) -> tuple[str, bool]:
+        """An element's label, and whether its tag or names hint at furniture."""
+        names = values and " ".join(filter(None, map(values.get, ("class", "id", "role")))).lower()
+        if not names and tag not in ("header", "form"):
+            return tag, False
+        words = {tag, *_NAME_WORD.findall(names or "")}
+        if self._open_tags["article"] or self._open_tags["main"]:
+            words.discard("header")
+        name = _FIRST_NAME.match(names or "")[1]
+        return f"{tag}.{name}" if name else tag, tag == "form" or bool(words & FURNITURE_WORDS)
 
     def _pop(self) -> str:
         tag, _ = self._open.pop()
@@ -217,7 +237,9 @@ class _Builder(HTMLParser):
         return tag
 
     def _end_text(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            digest = xxh64_intdigest(text.encode()) >> 1 | 1
-            self.texts[self._add(TEXT, digest, self._plain_chars)] = text
-        self._pieces, self._plain_chars = [], 0
+        if self._pieces:
+            if text := " ".join("".join(self._pieces).split()):
+                self.texts[len(self._nodes)] = text
+                digest = xxh64_intdigest(text.encode()) >> 1 | 1
+                self._nodes.append((TEXT, self._open[-1][1], digest, self._plain_chars, False))
+            self._pieces, self._plain_chars = [], 0
