@@ -149,7 +149,8 @@ def _leaks_of_part(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataF
     ]
 
     def leaks_in(words: Words) -> Iterator[tuple[int, dict]]:
-        passages, by_text = Passages.of(words, index.vocabulary), _hashes_by_text(words)
+        passages = Passages.of(words, index.vocabulary)
+        by_text = np.split(passages.hashes, words.bounds[1:-1])
         # Per document and item, where the item would begin, with the cosine that says so.
         leads: dict[tuple[int, int], dict[int, float]] = defaultdict(dict)
         for found, query, cosines in index.search(passages, rules.least_cosine, rules.least_share):

@@ -30,12 +30,12 @@ _PAIRS_PER_COMPARISON = 4096
 class Passages:
     """The sparse matrix of passages by terms for some texts.
 
-    `terms` numbers each word, with `blank` for one outside the vocabulary. A row of `blocks` has a
-    block's distinct terms, padded with blanks. Passage i is the two blocks `halves[i]`, and begins
-    at word `starts[i]` of text `owners[i]`.
+    `hashes` are those of all words. A row of `blocks` has the numbers of a block's distinct terms,
+    padded with `blank`. Passage i is the two blocks `halves[i]`, and begins at word `starts[i]` of
+    text `owners[i]`.
     """
 
-    terms: np.ndarray
+    hashes: np.ndarray
     blank: int
     blocks: np.ndarray
     halves: np.ndarray
@@ -44,8 +44,9 @@ class Passages:
 
     @classmethod
     def of(cls, words: Words, vocabulary: pd.Index) -> "Passages":
-        blank = len(vocabulary)
-        terms = (vocabulary.get_indexer(words.hashes()) % (blank + 1)).astype(np.int32)
+        blank, hashes = len(vocabulary), words.hashes()
+        terms = vocabulary.get_indexer(hashes)
+        terms = terms + (terms < 0) * (blank + 1)
         block_counts = np.maximum(-(-words.sizes // BLOCK_WORDS), 2)
         first_blocks = bounds_of(block_counts)[:-1]
         blocks = np.full((block_counts.sum(), BLOCK_WORDS), blank, np.int32)
@@ -54,7 +55,7 @@ class Passages:
         blocks[:, 1:][blocks[:, 1:] == blocks[:, :-1]] = blank
         left, owners = ranges(first_blocks, block_counts - 1), owners_of(block_counts - 1)
         starts = (left - first_blocks[owners]) * BLOCK_WORDS
-        return cls(terms, blank, blocks, np.stack([left, left + 1], axis=1), owners, starts)
+        return cls(hashes, blank, blocks, np.stack([left, left + 1], axis=1), owners, starts)
 
     def frequencies(self) -> np.ndarray:
         """In how many blocks each term occurs; and last, the number of blocks."""
@@ -63,7 +64,7 @@ class Passages:
 
     def rows(self, chosen: np.ndarray) -> np.ndarray:
         """The terms of the `chosen` passages."""
-        return self.blocks[self.halves[chosen]].reshape(-1, PASSAGE_WORDS)
+        return self.blocks.take(self.halves[chosen], axis=0).reshape(-1, PASSAGE_WORDS)
 
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """This matrix times a dense one with a row per term, and a last row of zeros."""
@@ -122,10 +123,12 @@ class LatentIndex:
             pairs = np.flatnonzero(cosines >= bars[block])
             for start in range(0, len(pairs), _PAIRS_PER_COMPARISON):
                 found, query = divmod(pairs[start:][:_PAIRS_PER_COMPARISON], cosines.shape[1])
-                wanted = self.queries.rows(query + first)
-                held = (wanted[:, None, :] == passages.rows(found)[:, :, None]).any(axis=1)
-                weights = self.idf[wanted]
-                enough = (weights * held).sum(axis=1) >= least_share * weights.sum(axis=1)
+                wanted = self.queries.rows(query + first).T.copy()
+                held = np.zeros(wanted.shape, bool)
+                for terms in passages.rows(found).T.copy():
+                    held |= wanted == terms
+                weights = self.idf.take(wanted)
+                enough = (weights * held).sum(axis=0) >= least_share * weights.sum(axis=0)
                 yield found[enough], query[enough] + first, cosines[found, query][enough]
 
 
