@@ -1,4 +1,4 @@
-"""The block structure of an HTML page, and simple tree matching between two such trees."""
+"""The block structure of an HTML page."""
 
 import re
 from collections import defaultdict
@@ -35,8 +35,6 @@ MENU_PLAIN_CHARS = 80
 
 # Deeper elements are merged into their ancestor at this depth. Their text stays.
 MAX_DEPTH = 100
-# Of very many siblings, this many at either end are aligned. The others count as varying.
-ALIGNED_SIBLINGS = 50
 
 _BLOCKS = PARAGRAPHS | CONTAINERS
 _FIRST_NAME, _NAME_WORD = re.compile(r"\s*([a-z_-]*)"), re.compile("[a-z]+")
@@ -95,40 +93,6 @@ def parse(html: str | None) -> tuple[Tree, dict[int, str]]:
     return builder.finish(), builder.texts
 
 
-def align(page: Tree, template: Tree) -> dict[int, int]:
-    """The template's node for each node of the page that has one.
-
-    This is Yang's simple tree matching (1991): the heaviest matching that keeps labels, parents and
-    the order of siblings. Equal texts weigh double.
-    """
-    page_children, template_children = page.children(), template.children()
-    for siblings in page_children + template_children:
-        del siblings[ALIGNED_SIBLINGS:-ALIGNED_SIBLINGS]
-
-    def match(node: int, slot: int) -> tuple[int, tuple]:
-        """The weight of the best matching below two nodes, and its pairs as a linked list."""
-        slots = template_children[slot]
-        row = [(0, ())] * (len(slots) + 1)
-        for child in page_children[node]:
-            above, row = row, [(0, ())]
-            for place, other in enumerate(slots):
-                best = above[place + 1] if above[place + 1][0] >= row[-1][0] else row[-1]
-                if page.labels[child] == template.labels[other]:
-                    weight, below = match(child, other)
-                    if above[place][0] + weight > best[0]:
-                        best = (above[place][0] + weight, (child, other, below, above[place][1]))
-                row.append(best)
-        same_text = page.digests[node] == template.digests[slot] != 0
-        return row[-1][0] + 1 + same_text, row[-1][1]
-
-    slot_of, waiting = {0: 0}, [match(0, 0)[1]]
-    while waiting:
-        if link := waiting.pop():
-            slot_of[link[0]] = link[1]
-            waiting += link[2:]
-    return slot_of
-
-
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from emberline.llm.dom import PARAGRAPHS, TEXT, Tree, align, parse
+from emberline.llm.alignment import align
+from emberline.llm.dom import PARAGRAPHS, TEXT, Tree, parse
 from emberline.llm.frames import Batches, slices, small_side, stored
 from emberline.workspace import release
 

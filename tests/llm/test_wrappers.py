@@ -4,7 +4,8 @@ from random import Random
 
 import pytest
 
-from emberline.llm.dom import align, parse
+from emberline.llm.alignment import align
+from emberline.llm.dom import parse
 from emberline.llm.tables import SCHEMAS
 from emberline.llm.wrappers import extract_main_text, induce_wrappers
 from tests.llm.corpus import prose, table
