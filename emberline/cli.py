@@ -14,7 +14,7 @@ from emberline.functions.times import MINUTE, interval
 from emberline.jobs import extracts, fixes, ingestion, limits, monitoring, retention, revisions
 from emberline.monitor import DEFAULT_RULES, Rules
 from emberline.plans.index import QUERIES
-from emberline.session import ROCKSDB_STATE, build_session
+from emberline.session import build_session
 from emberline.sinks.writing import appending
 from emberline.sources import tables
 from emberline.sources.telemetry import ARRIVAL_ORDER, RACK, with_file_arrival
@@ -337,6 +337,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(args.command, ROCKSDB_STATE)
+    spark = SparkSession.getActiveSession() or build_session(args.command)
     function, _ = COMMANDS[args.command]
     function(Run(spark, args))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberline import files
+from emberline.session import ROCKSDB_STATE, set_defaults
 
 
 def partitioned(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -79,7 +80,11 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> str:
 
 
 def appending(stream: DataFrame, output: str, table: str) -> DataStreamWriter:
-    """A query that appends `stream` exactly once to the Parquet `table` under `output`."""
+    """A query that appends `stream` exactly once to the Parquet `table` under `output`.
+
+    A session that names no state store is set to keep the state of aggregations on disk.
+    """
+    set_defaults(stream.sparkSession, ROCKSDB_STATE)
     return stream.writeStream.format("parquet").options(
         path=f"{output}/{table}", checkpointLocation=f"{output}/checkpoint-{table}"
     )

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline import Pattern
 from emberline.analysis import climbs
@@ -274,6 +275,17 @@ def test_a_large_inventory_is_not_broadcast_to_a_stream(live, monkeypatch):
     assert live.rows("joined", "ts", "site") == [(0, "north"), (1, "north"), (2, None)]
 
 
+def test_an_aggregation_keeps_its_state_on_disk_in_any_session(spark, tmp_path):
+    live = Scenario(spark.newSession(), tmp_path)
+    live.inbox.deliver("P@0 P@1 P@200")
+    timed = live.inbox.stream.withWatermark("ts", "1 second")
+    counts = timed.groupBy(F.window("ts", "1 minute")).count()
+    query = appending(counts, live.output, "counts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert live.rows("counts", "count") == [2]
+
+
 def test_callbacks_see_earlier_steps_across_a_restart_and_finish_on_a_quiet_feed(live):
     brief = Pattern(climbs.CLIMB.steps, within=timedelta(milliseconds=10))
     live.job = lambda stream, output: match_stream(
