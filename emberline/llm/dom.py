@@ -33,7 +33,8 @@ FURNITURE_WORDS = frozenset(
 MENU_LINKS = 3
 MENU_PLAIN_CHARS = 80
 
-# Deeper elements are merged into their ancestor at this depth. Their text stays.
+# Deeper elements are merged into their ancestor at this depth, but for the outermost furniture.
+# Their text stays.
 MAX_DEPTH = 100
 
 _BLOCKS = PARAGRAPHS | CONTAINERS
@@ -123,7 +124,8 @@ class _Builder(HTMLParser):
             while tag in _BLOCKS and self._open[-1][0] in _CLOSES.get(tag, ("p",)):
                 self._pop()
             node = self._open[-1][1]
-            if len(self._open) < MAX_DEPTH:
+            is_shallow = len(self._open) < MAX_DEPTH
+            if is_shallow or (marked or hinted) and node == self._open[MAX_DEPTH - 1][1]:
                 self._nodes.append((label, node, 0, 0, marked))
                 node = len(self._nodes) - 1
                 if hinted:

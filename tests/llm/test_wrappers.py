@@ -48,8 +48,9 @@ def site(markup: str, host: str, count: int) -> list[tuple[str, str, str]]:
         ("<p>a <span class=ad>x<span>y</span>z</span> b</p><p hidden>x", ["a", "b"]),
         ("<form><div class='with-sidebar'><h1>a</h1><p>b</div></form>", ["a", "b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<div>" * 5000 + "a<div class=ad>x</div>b" + "<nav>x" * 5000, ["a", "b"]),
     ],
-    ids=["references", "unseen", "unclosed", "marked", "wrapped", "deep"],
+    ids=["references", "unseen", "unclosed", "marked", "wrapped", "deep", "deep furniture"],
 )
 def test_broken_markup_is_read_as_a_browser_would(html, expected):
     tree, texts = parse(html)
