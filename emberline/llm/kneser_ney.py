@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import bounds_of, opens_run, ranges, scramble
-from emberline.llm.frames import Batches, shuffle_partitions, small_side, stored, summed
+from emberline.llm.frames import (
+    IDENTITY,
+    Batches,
+    shuffle_partitions,
+    small_side,
+    stored,
+    summed,
+    texts_of,
+)
 from emberline.llm.text import chunks, split_chunks, verbatim
 from emberline.workspace import release
 
@@ -42,7 +50,6 @@ _COLUMN_COUNTS = {_BIGRAMS: 3, _TRIGRAMS: 4, _REQUESTS: 4, _SUMS: 3}
 _PACKED_TEXT_BYTES = 1 << 22
 # Log-probabilities are added as whole millionths, so that their order does not matter.
 _UNITS = 1_000_000
-_NULL_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -142,12 +149,15 @@ def train_model(trusted: DataFrame, shard_tokens: int = SHARD_TOKENS) -> Trigram
 
 
 def log_likelihoods(docs: DataFrame, model: TrigramModel, passes: int = 2) -> DataFrame:
-    """Per `doc_id` that has words: its `log_likelihood`, and its `tokens` with each text's end.
+    """Per document that has words: its identity, `log_likelihood`, and `tokens` with its end.
 
-    Each of the `passes` reads all texts and joins them with a part of the shards. More passes cost
-    time and save scratch disk; the result is the same.
+    Rows equal in id and text are one document. Each of the `passes` reads all texts and joins them
+    with a part of the shards. More passes cost time and save scratch disk; the result is the same.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").fillna({"doc_id": _NULL_ID})
+    repeats = stored(texts_of(docs).groupBy(*IDENTITY).agg(F.count("*").alias("repeats")))
+    per_id = repeats.groupBy("doc_id").agg((F.count("*") > 1).alias("is_shared"))
+    shared_ids = small_side(stored(per_id.where("is_shared")), row_bytes=32)
+    texts = _numbered(texts_of(docs), shared_ids).select("number", "text")
     # A shard is copied to several lanes if it is busy, or if the session has partitions to spare.
     partitions = shuffle_partitions(docs)
     width = max(partitions, model.layout.shards)
@@ -157,8 +167,14 @@ def log_likelihoods(docs: DataFrame, model: TrigramModel, passes: int = 2) -> Da
     sums = [stored(_score(texts, model, own, partitions)) for own in lanes_by_pass]
     return (
         reduce(DataFrame.union, sums)
-        .groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
-        .agg((F.sum("units") / _UNITS).alias("log_likelihood"), F.sum("tokens").alias("tokens"))
+        .groupBy("number")
+        .agg(F.sum("units").alias("units"), F.sum("tokens").alias("tokens"))
+        .join(_numbered(repeats, shared_ids), "number")
+        .select(
+            *IDENTITY,
+            (F.expr("units div repeats") / _UNITS).alias("log_likelihood"),
+            F.expr("tokens div repeats").alias("tokens"),
+        )
     )
 
 
@@ -244,6 +260,15 @@ def _with_parameters(layout: Layout, bigrams: DataFrame, trigrams: DataFrame) ->
     return TrigramModel(layout, bigrams, trigrams, loads, shared, discounts)
 
 
+def _numbered(rows: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """Add the `number` under which a document travels in packets.
+
+    That is its id, which compresses well, or its key where the id is null or names other texts too.
+    """
+    own_id = F.when(F.col("is_shared").isNull(), F.col("doc_id"))
+    return rows.join(shared_ids, "doc_id", "left").withColumn("number", F.nvl(own_id, "doc_key"))
+
+
 def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions: int) -> DataFrame:
     """Per document, the summed log-probabilities of its trigrams in the shards that have lanes."""
     layout, unigrams, discounts = model.layout, model.unigrams, model.discounts
@@ -253,7 +278,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions:
         for chunk, counts, (first, middle, last) in layout.trigrams(batches):
             shards = layout.shard_of(first, middle)
             due = np.flatnonzero(lanes[shards])
-            docs, shards = np.repeat(chunk["doc_id"].to_numpy(), counts)[due], shards[due]
+            docs, shards = np.repeat(chunk["number"].to_numpy(), counts)[due], shards[due]
             targets = first_lanes[shards] + _shuffled(docs) % lanes[shards]
             yield _pack(_REQUESTS, targets, [docs, first[due], middle[due], last[due]])
 
@@ -278,7 +303,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions:
 
     def add_up(batches: Batches) -> Batches:
         totals = _totals((columns for _, _, columns in _unpack(batches)), _COLUMN_COUNTS[_SUMS])
-        yield pa.record_batch(list(totals), ["doc_id", "units", "tokens"])
+        yield pa.record_batch(list(totals), ["number", "units", "tokens"])
 
     shard_of_lane = np.repeat(np.arange(len(lanes), dtype=np.int32), lanes)
     routes = texts.sparkSession.createDataFrame(
@@ -292,7 +317,7 @@ def _score(texts: DataFrame, model: TrigramModel, lanes: np.ndarray, partitions:
         .sortWithinPartitions("kind")
         .mapInArrow(answer, _PACKET_SCHEMA)
         .repartitionById(partitions, "shard")
-        .mapInArrow(add_up, "doc_id BIGINT, units BIGINT, tokens BIGINT")
+        .mapInArrow(add_up, "number BIGINT, units BIGINT, tokens BIGINT")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import stored
+from emberline.llm.frames import IDENTITY, doc_key, stored
 from emberline.llm.kneser_ney import log_likelihoods, train_model
 from emberline.operators.joins import lookup
 
@@ -24,8 +24,7 @@ def held_out_likelihoods(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         model = train_model(trusted.where(half != own))
         parts.append(log_likelihoods(docs.where(half == own), model))
         model.discard()
-    totals = [F.sum(name).alias(name) for name in ("log_likelihood", "tokens")]
-    return DataFrame.union(*parts).groupBy("doc_id").agg(*totals)
+    return DataFrame.union(*parts)
 
 
 def judge_quality(
@@ -37,14 +36,14 @@ def judge_quality(
     do not exceed, counted over all of them. Those are kept, ties included. A null `lang` is one
     language. `likelihoods` come from `log_likelihoods` or `held_out_likelihoods`.
 
-    Texts count whole. A null or empty one has no perplexity and is not kept. Rows that share a
-    `doc_id`, even a null one, are scored together, so repeating a row changes no perplexity. Other
+    Texts count whole. A null or empty one has no perplexity and is not kept. Each text is scored
+    alone, even if its `doc_id` is null or shared, and repeated rows get equal results. Other
     columns are not read, and no rows give no rows.
     """
     entropy = -F.col("log_likelihood") / F.col("tokens")
-    named = docs.select(F.col("doc_id").cast("long"), "lang")
+    named = docs.select(F.col("doc_id").cast("long"), doc_key().alias("doc_key"), "lang")
     scored = stored(
-        lookup(named, likelihoods, ["doc_id"], "left").select(
+        lookup(named, likelihoods, IDENTITY, "left").select(
             "doc_id",
             "lang",
             F.zeroifnull("tokens").alias("tokens"),

@@ -78,10 +78,24 @@ def test_each_language_loses_its_own_worst_and_odd_rows_are_defined(spark, model
     assert found[20].threshold > found[0].threshold
     assert all(row.keep == (row.perplexity <= row.threshold) for row in result if row.tokens)
     assert [(found[n].perplexity, found[n].keep) for n in (900, 901, 902)] == [(None, False)] * 3
-    assert (found[904].tokens, found[906].tokens, found[None].tokens) == (60_001, 142, 71)
+    assert (found[904].tokens, found[906].tokens) == (60_001, 71)
+    assert sorted(row.tokens for row in result if row.doc_id is None) == [0, 71]
     assert found[905].keep
 
 
+def test_a_text_scores_the_same_under_a_null_shared_or_repeated_id(spark, model):
+    # Made-up junk beside ordinary prose.
+    good, junk = prose(Random(3), 80), "#~ " * 40
+    alone = [(1, good), (2, junk)]
+    others = [(None, good), (None, junk), (3, good), (3, junk), (3, junk), *[(4, good)] * 3]
+    docs = documents(spark, alone + others)
+    result = judge_quality(docs, log_likelihoods(docs, model)).collect()
+    found = [(row.doc_id, (row.tokens, row.perplexity)) for row in result]
+    score_of = {text: dict(found)[doc_id] for doc_id, text in alone}
+    assert score_of[good][1] < score_of[junk][1]
+    assert Counter(found) == Counter((doc_id, score_of[text]) for doc_id, text in alone + others)
+
+
 def test_no_text_is_scored_by_a_model_that_saw_it_or_its_copy(spark):
     docs = documents(spark, [(1, "any text"), (2, "any text")])
     found = held_out_likelihoods(docs, trusted=docs).collect()
