@@ -5,6 +5,9 @@ beyond those of `documents` pass through, an empty table stays empty, and texts
 operators' docstrings say more about nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
@@ -16,8 +19,12 @@ from emberline.llm.queries import MIX_REPEATS, MIX_SHARE, MIX_WEIGHTS
 from emberline.llm.simhash import drop_near_duplicates
 from emberline.llm.suffixes import drop_repeated_passages
 from emberline.llm.tables import load, suit_to_text
+from emberline.session import build_session
+from emberline.sinks.writing import write_once
 from emberline.workspace import new_folder, scratch
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are at least half in one language learned from `lang`. Null ones go."""
@@ -55,14 +62,50 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
+
+    The results lie in the shared folder, and each is removed once the next one is complete.
+    """
     docs, folders = load(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         folders.append(new_folder(spark, name))
-        with scratch(spark), freeing_shuffles(spark):
-            kept = stage(spark, docs, sf_dir)
-            kept.write.parquet(folders[-1])
-        docs = spark.read.schema(kept.schema).parquet(folders[-1])
+        docs = _result_of(stage, docs, sf_dir, folders[-1])
         if len(folders) > 1:
             files.remove_own(spark, folders[-2])
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's result in `output` and return them, by the stage's name.
+
+    After a failure, a call with the same `output` goes on from the first unfinished stage.
+    """
+    docs, results = load(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = _result_of(stage, docs, sf_dir, f"{output}/{name}")
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    suit_to_text(spark)
+    for name, rows in run_into(spark, args.data, args.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def _result_of(stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """The table in `folder`, which `stage` writes whole or not at all unless it is there."""
+    spark = docs.sparkSession
+    if not files.exists(spark, folder):
+        with scratch(spark), freeing_shuffles(spark):
+            write_once(stage(spark, docs, sf_dir), folder)
+    return spark.read.parquet(folder)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.session import set_defaults
 from emberline.sources.tables import table_path
 
 SCHEMAS = {
@@ -13,16 +14,13 @@ SCHEMAS = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def suit_to_text(spark: SparkSession) -> None:
     """Have the session send Python workers small batches, unless their size has been chosen.
 
     Spark's default of 64 MB is held several times over per task, all of it outside the heap.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,11 +1,27 @@
 """Every stage of the corpus pipeline takes effect on what the one before it kept."""
 
+from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from emberline.llm.tables import SCHEMAS
 from emberline.sources.tables import table_path
-from tests.llm.corpus import documents, odd_rows, prose, table
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, table
+
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory) -> str:
+    """Four documents of one size and a copy of the first, and a benchmark that none leaks."""
+    folder, random = str(tmp_path_factory.mktemp("corpus")), Random(1)
+    texts = [prose(random, 80) for _ in range(4)]
+    documents(spark, enumerate([*texts, texts[0]])).write.parquet(table_path(folder, "documents"))
+    items = [(1, prose(random, 25, "xb")), (None, None)]
+    table(spark, SCHEMAS["benchmark"], items).write.parquet(table_path(folder, "benchmark"))
+    return folder
 
 
 def test_each_planted_fault_is_removed_and_clean_documents_stay(spark, tmp_path):
@@ -31,3 +47,58 @@ def test_each_planted_fault_is_removed_and_clean_documents_stay(spark, tmp_path)
     assert sorted(firsts, key=repr) == sorted(expected, key=repr)
     assert {row["copy"] for row in mixed} == {1, 2}
     assert all(row.n_chars == len(row.text) for row in mixed)
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", [900, 901, 902, 903, None]),
+        ("simhash_near_dedup", [901, 902, 906, None]),
+        ("suffix_array_dedup", []),
+        ("benchmark_decontamination", []),
+    ],
+)
+def test_a_filter_passes_on_odd_rows_and_extra_columns_unchanged(spark, data_dir, name, dropped):
+    docs = documents(spark, odd_rows())
+    result = STAGES[name](spark, docs, data_dir)
+    given, kept = Counter(docs.collect()), Counter(result.collect())
+    assert result.columns == docs.columns
+    assert kept <= given
+    assert Counter(row.doc_id for row in (given - kept).elements()) == Counter(dropped)
+
+
+def test_mixing_takes_only_odd_rows_with_words_and_keeps_extra_columns(spark, data_dir):
+    mixed = corpus_pipeline.mix(spark, documents(spark, odd_rows()), data_dir).collect()
+    assert {row.doc_id for row in mixed} == {903, 904, 905, 906, 907, None}
+    assert {row[name] for row in mixed for name in CLASHING} == {"extra"}
+    assert {row["_copy"] for row in mixed} == {1, 2}
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_no_documents_give_none(spark, data_dir, name):
+    nothing = documents(spark, [])
+    result = STAGES[name](spark, nothing, data_dir)
+    assert result.columns[: len(nothing.columns)] == nothing.columns
+    assert result.collect() == []
+
+
+def test_an_empty_corpus_passes_through_all_written_stages(spark, tmp_path):
+    for name in ("documents", "benchmark"):
+        table(spark, SCHEMAS[name], []).write.parquet(table_path(str(tmp_path), name))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_failed_run_resumes_after_its_last_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    def broken(spark, docs, sf_dir):
+        return docs.where("raise_error('made-up failure') IS NULL")
+
+    def start(*broken_names: str) -> None:
+        stages = STAGES | dict.fromkeys(broken_names, broken)
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+
+    with pytest.raises(Exception, match="made-up failure"):
+        start("suffix_array_dedup")
+    start("language_id", "simhash_near_dedup")
+    expected = [f"{name}: {rows} rows" for name, rows in zip(STAGES, (5, 4, 4, 4, 6), strict=True)]
+    assert capsys.readouterr().out.splitlines() == expected
