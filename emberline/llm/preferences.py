@@ -1,15 +1,22 @@
 """Turn pairs of a chosen and a rejected conversation into examples for preference training.
 
-Only built-in functions are used, in one shuffle.
+Only built-in functions are used. The texts of ordinary pairs are shuffled once. A pair that is too
+long for one task is numbered by a distributed sort and written in parts.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import lookup
+from emberline.workspace import materialized, release, replaced
+
 SIDES = ("chosen", "rejected")
 
+# One row of the result holds at most this many turns of either side.
+PART_TURNS = 2048
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -28,7 +35,9 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_preferences(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """One example per `pair_id`, from rows of `side` (chosen or rejected), `turn`, `role`, `text`.
 
     The turns that both sides begin with, alike in role and text, are the `prompt`; there are
@@ -37,57 +46,115 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     `loss` or not. Loss falls on the trained role's texts and end markers, and never on the prompt.
     A pair is `usable` if both completions take some loss, so equal or one-sided pairs are not.
 
+    An example is one row, unless a side has more than `part_turns` turns. Then it has several
+    `parts`, whose texts and masks give the whole example when joined in order of `part`, from 0.
+
     Turns are ordered by number, with null last, and ties by role and text. Repeated rows count
-    once. A null role is unknown, and a null text is empty. Texts count whole, and a task needs
-    about the memory of the example that it writes. Rows without a `pair_id` or a valid `side`
-    belong to no pair. Other columns are not read, and no rows give no rows.
+    once. A null role is unknown, a null text is empty, and texts count whole. Rows without a
+    `pair_id` or a valid `side` belong to no pair. Other columns are not read, and no rows give no
+    rows.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    entries = _entries(turns, template)
+    sizes = entries.groupBy("pair_id").count()
+    long_pairs = materialized(sizes.where(F.col("count") > part_turns).select("pair_id"))
+
+    def whole(short: DataFrame) -> DataFrame:
+        compared = _compared(short.withColumn("part", F.lit(0)), template, part_turns)
+        return compared.withColumn("parts", F.lit(1))
+
+    if long_pairs.isEmpty():
+        parts = whole(entries)
+        release(long_pairs)
+    else:
+        cut = _in_parts(entries.join(long_pairs, "pair_id", "left_semi"), template, part_turns)
+        parts = whole(entries.join(long_pairs, "pair_id", "left_anti")).unionByName(cut)
+    return _rendered(parts, template, part_turns)
+
+
+def _entries(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn as an `entry` that sorts in the order of the conversation."""
 
     def defused(name: str, if_null: str) -> Column:
         written = F.coalesce(name, F.lit(if_null))
         return F.replace(written, F.lit(template.marker_start), F.lit(template.defused)).alias(name)
 
+    message = F.struct(defused("role", template.unknown_role), defused("text", "")).alias("message")
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", message).alias("entry")
+    is_paired = F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)
+    return turns.where(is_paired).select("pair_id", "side", entry)
+
+
+def _compared(entries: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Per pair and `part`: both sides' messages, their `fork`, and each side's last trained turn.
+
+    Those are places in the whole conversation, from 0, and null if the part has no such turn.
+    """
+    start = F.col("part").cast("long") * part_turns
+
+    def conversation(side: str) -> Column:
+        own = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
+        return F.sort_array(own)["message"].alias(side)
+
+    def if_trained(turn: Column, place: Column) -> Column:
+        return F.when(turn["role"] == template.trained_role, start + place)
+
+    agreement = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
+    places = {f"last_{side}": F.array_max(F.transform(side, if_trained)) for side in SIDES}
+    places["fork"] = start + F.nullifzero(F.array_position(agreement, False)) - 1
+    return entries.groupBy("pair_id", "part").agg(*map(conversation, SIDES)).withColumns(places)
+
+
+def _in_parts(entries: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Like `_compared`, for pairs of any length, with the places that hold for the whole pair."""
+    in_order = entries.distinct().repartitionByRange("pair_id", "side", "entry")
+    ranged = materialized(in_order.withColumn("range", F.spark_partition_id()))
+    keys = ["pair_id", "side", "range"]
+    passed = F.sum("count").over(Window.partitionBy("pair_id", "side").orderBy("range"))
+    starts = ranged.groupBy(*keys).count().select(*keys, (passed - F.col("count")).alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy(*keys).orderBy("entry")) - 1
+    placed = lookup(ranged, starts, keys).withColumn("part", F.floor(place / part_turns))
+    parts = replaced(ranged, _compared(placed, template, part_turns))
+
+    pairs = parts.groupBy("pair_id").agg(
+        F.count("*").alias("parts"),
+        F.min("fork").alias("fork"),
+        *[F.max(f"last_{side}").alias(f"last_{side}") for side in SIDES],
+    )
+    return lookup(parts.select("pair_id", "part", *SIDES), pairs, ["pair_id"])
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Write the turns before the `fork` as the prompt, and the others as masked completions."""
+
     def header(turn: Column) -> Column:
         return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
 
     def body(turn: Column) -> Column:
         return F.concat(turn["text"], F.lit(template.after_text))
 
-    def is_trained(turn: Column) -> Column:
-        return turn["role"] == template.trained_role
-
-    def rendered(conversation: Column) -> Column:
+    def written(conversation: Column) -> Column:
         return F.array_join(F.transform(conversation, lambda t: F.concat(header(t), body(t))), "")
 
     def runs(turn: Column) -> Column:
-        parts = ((header(turn), F.lit(False)), (body(turn), is_trained(turn)))
+        pieces = ((header(turn), F.lit(False)), (body(turn), turn["role"] == template.trained_role))
         return F.array(
-            *[F.struct(F.length(text).alias("chars"), loss.alias("loss")) for text, loss in parts]
+            *[F.struct(F.length(text).alias("chars"), loss.alias("loss")) for text, loss in pieces]
         )
 
-    def conversation(side: str) -> Column:
-        entries = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
-        return F.sort_array(entries)["message"].alias(side)
-
-    message = F.struct(defused("role", template.unknown_role), defused("text", "")).alias("message")
-    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", message).alias("entry")
-    agreement = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
-    first_difference = F.array_position(F.array_append(agreement, False), False).cast("int")
-    pairs = (
-        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-        .select("pair_id", "side", entry)
-        .groupBy("pair_id")
-        .agg(*map(conversation, SIDES))
-        .withColumn("prompt_turns", first_difference - 1)
-    )
-    shared = F.col("prompt_turns")
+    fork, part, shared = F.col("fork"), F.col("part").cast("long"), F.col("prompt_turns")
+    to_fork = F.when(fork.isNotNull(), F.greatest(fork - part * part_turns, F.lit(0)))
     chosen, rejected = rests = [F.slice(side, shared + 1, F.size(side)) for side in SIDES]
-    return pairs.select(
+    takes_loss = (F.col("last_chosen") >= fork) & (F.col("last_rejected") >= fork)
+    return parts.withColumn("prompt_turns", F.least(to_fork, F.size("chosen")).cast("int")).select(
         "pair_id",
         shared,
-        rendered(F.slice("chosen", 1, shared)).alias("prompt"),
-        *[rendered(rest).alias(side) for side, rest in zip(SIDES, rests, strict=True)],
+        written(F.slice("chosen", 1, shared)).alias("prompt"),
+        *[written(rest).alias(side) for side, rest in zip(SIDES, rests, strict=True)],
         F.flatten(F.transform(chosen, runs)).alias("chosen_mask"),
         F.flatten(F.transform(rejected, runs)).alias("rejected_mask"),
-        (F.exists(chosen, is_trained) & F.exists(rejected, is_trained)).alias("usable"),
+        F.coalesce(takes_loss, F.lit(False)).alias("usable"),
+        part,
+        F.col("parts").cast("long"),
     )

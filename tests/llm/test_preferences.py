@@ -1,10 +1,14 @@
 """Preference examples by hand and by an exact round trip. All chat turns are made up."""
 
 import re
+from collections import defaultdict
+from functools import reduce
+from operator import add
 from os.path import commonprefix
 from random import Random
 
 from emberline.llm.preferences import SIDES, format_preferences
+from emberline.session import configured
 from tests.llm.corpus import by_id, table
 
 TURNS = "pair_id BIGINT, side STRING, turn BIGINT, role STRING, text STRING"
@@ -64,6 +68,35 @@ def test_odd_turns(spark):
     assert (found[2].prompt, found[2].rejected, found[2].usable) == ("", "", False)
 
 
+def test_the_parts_of_long_pairs_add_up_to_their_whole_examples(spark):
+    random, rows = Random(1), []
+    # Forks fall on, before and after the edges of parts, and some sides end there.
+    for pair_id in range(150):
+        opening = random.choices(["user", "assistant"], k=pair_id % 10)
+        for step, side in zip((1, 10**15), SIDES, strict=True):
+            rest = random.choices(["user", "assistant"], [3, 1], k=random.choice([0, 1, 4, 7]))
+            turns = [(role, "same") for role in opening] + [(role, side) for role in rest]
+            rows += [(pair_id, side, step * place, *turn) for place, turn in enumerate(turns)]
+    # One pair has a third of the rows, and all its turns are tied or unnumbered.
+    for side, size in zip(SIDES, (600, 500), strict=True):
+        rows += [(-1, side, text % 2 or None, "assistant", str(text)) for text in range(size)]
+    turns = table(spark, TURNS, rows + rows[::3])
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = format_preferences(turns, part_turns=4).collect()
+    examples, by_pair = by_id(format_preferences(turns), "pair_id"), defaultdict(list)
+    for part in sorted(found, key=lambda row: row.part):
+        assert all(len(turns_in(part.prompt + part[side])) <= 4 for side in SIDES)
+        by_pair[part.pair_id].append(part)
+    assert by_pair.keys() == examples.keys()
+    for pair_id, parts in by_pair.items():
+        whole = examples[pair_id]
+        labels = [(number, len(parts), whole.usable) for number in range(len(parts))]
+        assert [(part.part, part.parts, part.usable) for part in parts] == labels
+        for name in ("prompt_turns", "prompt", *SIDES, "chosen_mask", "rejected_mask"):
+            assert reduce(add, [part[name] for part in parts]) == whole[name]
+
+
 def test_no_turns(spark):
     assert format_preferences(table(spark, TURNS, [])).collect() == []
 
