@@ -2,7 +2,9 @@
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -28,6 +30,10 @@ FURNITURE_WORDS = frozenset(
     " cookie cookies consent notice popup modal newsletter subscribe share social"
     " comment comments replies".split()
 )
+# Words after which a name tells a state or a topic, as in "has-sidebar" or "tag-social".
+QUALIFIERS = frozenset("has with without no tag category".split())
+# Words by which a header belongs to the article rather than to the site, as in "entry-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # A menu has at least this many links, which are most of its text, and little text beside them.
 MENU_LINKS = 3
@@ -38,7 +44,9 @@ MENU_PLAIN_CHARS = 80
 MAX_DEPTH = 100
 
 _BLOCKS = PARAGRAPHS | CONTAINERS
-_FIRST_NAME, _NAME_WORD = re.compile(r"\s*([a-z_-]*)"), re.compile("[a-z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 # The open elements that a start tag closes. Any other block closes only an open paragraph.
 _CLOSES = {
@@ -94,6 +102,28 @@ def parse(html: str | None) -> tuple[Tree, dict[int, str]]:
     return builder.finish(), builder.texts
 
 
+@lru_cache(maxsize=4096)
+def _named(
+    tag: str, classes: str | None, element_id: str | None, role: str | None, in_article: bool
+) -> tuple[str, bool]:
+    """An element's label, and whether its tag or names hint at furniture.
+
+    Short numbers in a class tell blocks apart, as in "col-8". Longer ones, and those in an id,
+    mostly count posts, and would keep the pages of one layout from matching.
+    """
+    unnumbered = re.sub(r"\d", "", element_id or "")
+    names = f"{_SERIAL_NUMBER.sub('', classes or '')} {unnumbered} {role or ''}".split()
+    hints = {tag}
+    for name in f"{classes or ''} {element_id or ''} {role or ''}".split():
+        spelled = map(str.lower, _NAME_WORD.findall(name))
+        words = set(takewhile(lambda word: word not in QUALIFIERS, spelled))
+        hints |= words - {"header"} if words & ARTICLE_WORDS else words
+    if in_article:
+        hints.discard("header")
+    label = f"{tag}.{names[0].lower()}" if names else tag
+    return label, tag == "form" or bool(hints & FURNITURE_WORDS)
+
+
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -117,8 +147,10 @@ class _Builder(HTMLParser):
             self._pieces.append(" " * (tag in ("br", "hr")))
             return
         values = dict(attrs)
-        label, hinted = self._named(tag, values)
-        marked = tag in FURNITURE_TAGS or "hidden" in values
+        in_article = bool(self._open_tags["article"] or self._open_tags["main"])
+        label, hinted = _named(tag, *map(values.get, ("class", "id", "role")), in_article)
+        is_invisible = "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
+        marked = tag in FURNITURE_TAGS or is_invisible
         if tag in _BLOCKS or hinted or marked or self._open_tags[tag]:
             self._end_text()
             while tag in _BLOCKS and self._open[-1][0] in _CLOSES.get(tag, ("p",)):
@@ -186,17 +218,6 @@ class _Builder(HTMLParser):
                 furniture[node] |= not titles[node] and tree.tag(node) in ("ul", "ol", "div", "td")
         return tree
 
-    def _named(self, tag: str, values: dict[str, str | None]) -> tuple[str, bool]:
-        """An element's label, and whether its tag or names hint at furniture."""
-        names = values and " ".join(filter(None, map(values.get, ("class", "id", "role")))).lower()
-        if not names and tag not in ("header", "form"):
-            return tag, False
-        words = {tag, *_NAME_WORD.findall(names or "")}
-        if self._open_tags["article"] or self._open_tags["main"]:
-            words.discard("header")
-        name = _FIRST_NAME.match(names or "")[1]
-        return f"{tag}.{name}" if name else tag, tag == "form" or bool(words & FURNITURE_WORDS)
-
     def _pop(self) -> str:
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1

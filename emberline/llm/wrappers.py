@@ -2,7 +2,8 @@
 
 1. Pages are grouped by host and layout. The smallest page of a common layout is its template.
 2. Every distinct page is aligned with its template, and votes on the template's nodes: which texts
-   it shares, and which node holds most of its own varying text.
+   it shares, and which node holds most of its own varying text. A page with the same article as
+   the template abstains, or a much-copied article would pass for a constant.
 3. Texts that nearly all pages share are constant, and the winning node is the content slot.
 4. A page's main text is what it has in the content slot, without constants and furniture.
 
@@ -34,6 +35,8 @@ CONSTANT_SHARE = 0.9
 LEAST_WITNESSES = 3
 # Text counts this many times in a vote if the page declares it to be its article or main part.
 DECLARED_WEIGHT = 10
+# The container of the headline counts this many times, since comments may be longer than articles.
+HEADLINE_WEIGHT = 3
 
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _SHAPE_SCHEMA = (
@@ -59,7 +62,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             template = Tree(**wrapper["tree"])
             slot_of = align(page, template)
             shared = _same_texts(page, template, slot_of)
-            if varying := [node for node in page.prose() if node not in shared]:
+            varying = [node for node in page.prose() if node not in shared]
+            if varying and not _repeats_article(page, shared):
                 content = slot_of.get(_densest_region(page, varying))
                 yield host, wrapper["layout"], content, [slot_of[node] for node in shared]
 
@@ -81,8 +85,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Character references are decoded, white space becomes one space, and blocks are joined by one.
     Null or empty html gives an empty text. A page without a host, or without a different page on
     its host, has no constants and is its own judge of the content slot. Copies of a page cast one
-    vote and get equal texts, and tied votes go to the earlier node. Ids may be null or repeated,
-    other columns are not read, and no rows give no rows.
+    vote and get equal texts, and revisions of an article each keep all of it. Tied votes go to the
+    earlier node. Ids may be null or repeated, other columns are not read, and no rows give no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -117,7 +121,10 @@ def _templates(shapes: DataFrame) -> DataFrame:
 
 
 def _tally(votes: DataFrame) -> DataFrame:
-    """Per template: its `witnesses`, its `constant` nodes and its `content` slot."""
+    """Per template: its `witnesses`, its `constant` nodes and its `content` slot.
+
+    There is no such slot if more pages have their text outside the template than in any one node.
+    """
 
     def ballot(kind: str, slot: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), slot.alias("slot"))
@@ -127,7 +134,7 @@ def _tally(votes: DataFrame) -> DataFrame:
         ballot("content", F.col("content")),
     )
     slot, count, for_content = F.col("slot"), F.col("count"), F.col("kind") == "content"
-    standing = F.when(for_content & slot.isNotNull(), F.struct(count, -slot))
+    standing = F.when(for_content, F.struct(count, -slot))
     agreed = F.filter("shared", lambda own: own["count"] >= CONSTANT_SHARE * F.col("witnesses"))
     return (
         votes.select("host", "layout", F.inline(ballots))
@@ -199,6 +206,21 @@ def _same_texts(page: Tree, template: Tree, slot_of: dict[int, int]) -> set[int]
     return {node for node, slot in pairs if page.digests[node] == template.digests[slot] != 0}
 
 
+def _repeats_article(page: Tree, shared: set[int]) -> bool:
+    """Whether the `shared` runs hold every heading and most of the text of the page's article."""
+    if not shared:
+        return False
+    runs = page.prose()
+    region = _densest_region(page, runs)
+    tag_of = {run: page.tag(page.parents[run]) for run in runs}
+    inside = [run for run in runs if region in page.ancestors(run)]
+    is_article = page.tag(region) == "article" or any(tag_of[run] == "h1" for run in inside)
+    headings = [run for run in runs if tag_of[run] == "h1"]
+    headings += [run for run in inside if tag_of[run] in ("h2", "h3")]
+    balance = sum(page.sizes[run] if run in shared else -page.sizes[run] for run in inside)
+    return is_article and shared.issuperset(headings) and balance > 0
+
+
 def _densest_region(page: Tree, runs: Collection[int]) -> int:
     """The container with the most text of `runs`, widened to the article that it is part of."""
     children = page.children()
@@ -209,12 +231,17 @@ def _densest_region(page: Tree, runs: Collection[int]) -> int:
         return tag in ("root", "article") or holds_blocks and (tag == "td" or tag not in PARAGRAPHS)
 
     weights: Counter[int] = Counter()
+    headed = set()
     for run in runs:
         line = page.ancestors(run)
         articles = [node for node in line if page.tag(node) == "article"]
         is_declared = articles or any(page.tag(node) == "main" for node in line)
         region = articles[0] if articles else next(filter(is_container, line))
         weights[region] += page.sizes[run] * (DECLARED_WEIGHT if is_declared else 1)
+        if page.tag(page.parents[run]) == "h1":
+            headed.add(region)
+    for region in headed:
+        weights[region] *= HEADLINE_WEIGHT if len(children[region]) > 1 else 1
     region = max(weights, key=weights.get, default=0)
     label, parent = page.labels[region], page.parents[region]
     has_twin = sum(page.labels[child] == label for child in children[parent]) > 1

@@ -8,7 +8,7 @@ from emberline.llm.alignment import align
 from emberline.llm.dom import parse
 from emberline.llm.tables import SCHEMAS
 from emberline.llm.wrappers import extract_main_text, induce_wrappers
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import by_id, prose, table
 
 # Nothing in this markup says what a block is for, so only comparing pages can tell.
 PLAIN_SITE = """
@@ -24,6 +24,17 @@ MARKED_SITE = """
 <section id="comments"><article><p>{remark}</p></article></section></article>
 <form><p>{notice}</p></form><footer>{remark}
 """
+# Layouts in which the names or the sizes of the blocks are misleading.
+MISLEADING_SITES = {
+    "grid": "<div class=col-8><h1>{title}</h1>{paragraphs}</div><div class=col-4><p>{remark}</div>",
+    "opaque": "<div class=x1><h2>{title}</h2>{paragraphs}</div><div class=x2><p>{remark}</div>",
+    "state": "<div class='text has-sidebar'><h2>{title}</h2>{paragraphs}</div><aside>{remark}",
+    "topic": "<article class='tag-social category-menu'><h2>{title}</h2>{paragraphs}</article>",
+    "own-header": "<div class=post-header><h1>{title}</h1></div><div>{paragraphs}</div>",
+    "camel-case": "<article><h1>{title}</h1>{paragraphs}<div id=userComments>{remark}</div>",
+    "invisible": "<article><h1>{title}</h1>{paragraphs}<p style='display: none'>{remark}",
+    "talkative": "<div><h1>{title}</h1>{paragraphs}</div><div>" + "<p>{remark}" * 20,
+}
 
 
 def site(markup: str, host: str, count: int) -> list[tuple[str, str, str]]:
@@ -91,6 +102,38 @@ def test_each_page_gives_exactly_its_article(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def wrong_pages(spark, cases: list[tuple[str, str, str]]) -> list[str]:
+    """The urls of the `cases` that do not give their main text."""
+    pages = table(spark, SCHEMAS["pages"], [(0, url, html) for url, html, _ in cases])
+    found = by_id(extract_main_text(pages, induce_wrappers(pages)), "url")
+    return [url for url, _, text in cases if found[url].text != text]
+
+
+def test_misleading_layouts(spark):
+    cases = [page for host, markup in MISLEADING_SITES.items() for page in site(markup, host, 12)]
+    assert wrong_pages(spark, cases) == []
+
+
+def test_an_article_that_fills_its_host_is_no_constant(spark):
+    random, cases = Random(0), []
+    title, body = prose(random, 5), prose(random, 100)
+    for number in range(30):
+        own, story = prose(random, 6), f"<h1>{title}</h1><p>{body}"
+        revised = f"{title} {body} {own}"
+        cases += [
+            (f"//revised/{number}", f"<article>{story}<p>{own}</article>", revised),
+            (f"//unmarked/{number}", f"<div><p>Welcome</div><div>{story}<p>{own}</div>", revised),
+            (f"//rotating/{number}", f"<div><p>{own}</div><article>{story}", f"{title} {body}"),
+        ]
+    assert wrong_pages(spark, cases) == []
+
+
+def test_a_stray_vote_does_not_outweigh_the_pages_that_fit_no_slot(spark):
+    markup = "<div class='{title}'><h2>{title}</h2>{paragraphs}</div><div><p>{remark}</div>"
+    *ordinary, stray = site(markup, "ever-new-names", 12)
+    assert set(wrong_pages(spark, [*ordinary, stray])) <= {stray[0]}
+
+
 def test_no_pages(spark):
     pages = table(spark, SCHEMAS["pages"], [])
     assert extract_main_text(pages, induce_wrappers(pages)).collect() == []
