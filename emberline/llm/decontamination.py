@@ -1,7 +1,8 @@
 """Find the documents that leak benchmark items, word for word or reworded.
 
-Latent semantic retrieval proposes passages. Around each, the longest common subsequence of words
-with the item is measured, and the item's answer is looked for. Case and punctuation are ignored.
+Latent semantic retrieval proposes passages, and an exact index of runs of words adds every quote
+that is long enough to leak. Around each, the longest common subsequence of words with the item is
+measured, and the item's answer is looked for. Case and punctuation are ignored.
 """
 
 from collections import defaultdict
@@ -25,6 +26,7 @@ from emberline.llm.frames import (
     unused_name,
 )
 from emberline.llm.latent import PASSAGE_WORDS, Passages, build_index
+from emberline.llm.quotes import QuoteIndex
 from emberline.llm.text import Words, letters_and_digits, split_chunks
 from emberline.workspace import no_rows
 
@@ -54,6 +56,8 @@ class LeakRules:
     order within a stretch about half as long again. It leaks from `least_overlap`, or from
     `least_overlap_with_answer` if its answer is close by. Fewer than `least_words` common words
     prove nothing, so a shorter item never leaks.
+
+    A word-for-word quote that is long enough to leak is always a candidate, whatever its cosine.
     """
 
     rank: int = 128
@@ -140,6 +144,8 @@ def _leaks_of_part(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataF
     if not len(item_words.starts):
         return no_rows(texts.sparkSession, _LEAK_SCHEMA)
     index = build_index(texts.select("text"), item_words, rules.rank)
+    least_quoted = min(rules.least_overlap, rules.least_overlap_with_answer)
+    quotes = QuoteIndex.of(item_words, max(rules.least_words, 1), least_quoted)
     item_ids = items["item_id"].to_pylist()
     questions = _hashes_by_text(item_words)
     given = _hashes_by_text(Words.of(items["answer"].to_pylist(), letters_and_digits))
@@ -158,6 +164,10 @@ def _leaks_of_part(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataF
             starts = passages.starts[found] - index.queries.starts[query]
             for pair, start, cosine in zip(pairs, starts, cosines.tolist(), strict=True):
                 leads[pair][start] = max(cosine, leads[pair].get(start, 0))
+        for doc, word, item, offset in quotes.search(passages.hashes, words.bounds):
+            if word - offset not in leads[doc, item]:
+                found, query = passages.holding(doc, word), index.queries.holding(item, offset)
+                leads[doc, item][word - offset] = index.cosine(passages, found, query)
         for (doc, item), cosine_at in leads.items():
             leak = _verify(by_text[doc], list(cosine_at), questions[item], answers[item], rules)
             if leak:

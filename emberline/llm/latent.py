@@ -66,6 +66,11 @@ class Passages:
         """The terms of the `chosen` passages."""
         return self.blocks.take(self.halves[chosen], axis=0).reshape(-1, PASSAGE_WORDS)
 
+    def holding(self, owner: int, word: int) -> int:
+        """The last passage of text `owner` that holds its `word`."""
+        first, end = np.searchsorted(self.owners, [owner, owner + 1])
+        return min(first + word // BLOCK_WORDS, end - 1)
+
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """This matrix times a dense one with a row per term, and a last row of zeros."""
         by_block = by_term.take(self.blocks[:, 0], axis=0)
@@ -131,6 +136,11 @@ class LatentIndex:
                 enough = (weights * held).sum(axis=0) >= least_share * weights.sum(axis=0)
                 yield found[enough], query[enough] + first, cosines[found, query][enough]
 
+    def cosine(self, passages: Passages, found: int, query: int) -> float:
+        """The latent cosine of one of the `passages` and one passage of the queries."""
+        direction = _unit_rows(self.projection[passages.rows(np.array([found]))].sum(axis=1))
+        return float(direction[0] @ self.directions[query])
+
 
 def build_index(texts: DataFrame, queries: Words, rank: int, seed: int = 0) -> LatentIndex:
     """Index `queries` in a space learned from them and every `text`, in two passes over those."""

@@ -9,12 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from emberline.llm.decontamination import (
+    PART_CHARS,
     common_subsequence,
     contamination_report,
     drop_contaminated,
     find_leaks,
 )
 from emberline.llm.latent import Passages, gram_times
+from emberline.llm.quotes import QuoteIndex
 from emberline.llm.tables import SCHEMAS
 from emberline.llm.text import Words, letters_and_digits
 from tests.llm.corpus import by_id, documents, odd_rows, prose, table
@@ -90,6 +92,33 @@ def test_a_loose_paraphrase_needs_the_answer_and_the_benchmark_may_come_in_parts
     assert found == [(item, item, True) for item in range(4, 8)]
 
 
+def test_no_quote_is_missed_among_thousands_of_items(spark):
+    random = Random(102)
+    items = [(item, prose(random, random.randint(6, 60))) for item in range(8500)]
+    assert 0.9 * PART_CHARS < sum(len(text) for _, text in items) < PART_CHARS
+    whole = items[:1000]
+    partial = [(item, text.split()) for item, text in items[1000:1500]]
+    partial = [(item, " ".join(words[-max(len(words) // 2 + 1, 6) :])) for item, words in partial]
+    docs = documents(spark, [(item, planted(random, text)) for item, text in whole + partial])
+
+    leaks = find_leaks(docs, table(spark, SCHEMAS["benchmark"], items)).collect()
+    found = {row.item_id: row for row in leaks if row.doc_id == row.item_id}
+    assert len(found) == len(whole + partial)
+    assert all(found[item].overlap == 1 for item, _ in whole)
+    assert all(abs(row.cosine) < 1.001 for row in leaks)
+
+
+def test_a_stock_phrase_leads_only_to_the_item_that_it_can_leak():
+    phrase = "which of the following is the best"
+    items = [*(f"{phrase} {prose(Random(item), 30)}" for item in range(50)), phrase, "ka", None]
+    index = QuoteIndex.of(Words.of(items, letters_and_digits), width=6, least_share=0.45)
+    texts = [f"so {phrase} one", "which of the", "following is the best", items[7]]
+    words = Words.of(texts, letters_and_digits)
+    hits = index.search(words.hashes(), words.bounds)
+    found = {(text, item, word - offset) for text, word, item, offset in hits}
+    assert found == {(0, 50, 1), (3, 50, 0), (3, 7, 0)}
+
+
 def test_only_leaking_rows_are_dropped(spark):
     item = ITEMS[3][1]
     docs = documents(spark, [(1, item), (1, item), (None, item), (907, item), *odd_rows()])
