@@ -1,22 +1,26 @@
 """Extract the main text of web pages with wrappers induced from their hosts.
 
-1. Pages are grouped by host and layout. The smallest page of a common layout is its template.
+1. Pages are grouped by host and layout. The smallest page of a layout is its template, if the
+   layout has enough pages to compare or is the commonest of its host.
 2. Every distinct page is aligned with its template, and votes on the template's nodes: which texts
    it shares, and which node holds most of its own varying text. A page with the same article as
    the template abstains, or a much-copied article would pass for a constant.
 3. Texts that nearly all pages share are constant, and the winning node is the content slot.
-4. A page's main text is what it has in the content slot, without constants and furniture.
+4. A page's main text is what it has in the content slot, without constants and furniture. Where
+   its layout has no template, its own densest region stands in for the slot, and only the
+   constants come from the host's commonest layout.
 
 Menus, adverts and comments often vary as much as articles do. Those that the page marks as such,
 or that consist of links, never count as content. A page is only ever compared with one template,
 and votes are added up before they are shuffled, so a large host is no more work per page.
 """
 
+import pickle
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,8 +31,6 @@ from emberline.llm.dom import PARAGRAPHS, TEXT, Tree, parse
 from emberline.llm.frames import Batches, slices, small_side, stored
 from emberline.workspace import release
 
-# A host has templates for its commonest layouts. Pages of other layouts use the first.
-TEMPLATES_PER_HOST = 4
 # A text is constant if this share of the other pages has it in the same place.
 CONSTANT_SHARE = 0.9
 # Inside the content slot it takes this many other pages, as two articles may share a line.
@@ -43,11 +45,12 @@ _SHAPE_SCHEMA = (
     "host STRING, layout BIGINT, digest BIGINT, tree STRUCT<labels: ARRAY<STRING>,"
     " parents: ARRAY<INT>, digests: ARRAY<BIGINT>, sizes: ARRAY<INT>, furniture: ARRAY<BOOLEAN>>"
 )
+_PARSED_SCHEMA = "host STRING, layout BIGINT, page_id BIGINT, url STRING, parsed BINARY"
 _PAGES_PER_BATCH = 256
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table with each `host` and its `wrappers`, learned from all its pages."""
+    """A stored table with the `wrapper` of each `host` and `layout` that has a template."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
@@ -56,9 +59,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 yield host, _layout(tree), _digest([tree.digests[node] for node in prose]), tree
 
     def vote(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for (host, wrappers), fields in zip(_by_row(batch), batch["tree"].to_pylist(), strict=True):
-            page = Tree(**fields)
-            wrapper = _fitting(wrappers, page)
+        rows = batch.select(["host", "tree"]).to_pylist()
+        for row, wrapper in zip(rows, _by_row(batch), strict=True):
+            host, page = row["host"], Tree(**row["tree"])
             template = Tree(**wrapper["tree"])
             slot_of = align(page, template)
             shared = _same_texts(page, template, slot_of)
@@ -71,11 +74,13 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     shapes = _map_rows(hosted, describe, _SHAPE_SCHEMA).groupBy("host", "layout", "digest")
     shapes = stored(shapes.agg(F.min("tree").alias("tree")))
     templates = stored(_templates(shapes))
-    drafts = stored(_per_host(templates))
-    paired = shapes.select("host", "tree").join(_sized(drafts), "host")
+    # Pages of other layouts are heard only on a template that has too few of its own.
+    is_own = F.col("layout") == F.col("wrapper.layout")
+    paired = _with_wrapper(shapes, _packed(templates))
+    paired = paired.where(is_own | (F.col("wrapper.pages") <= LEAST_WITNESSES))
     votes = _map_rows(paired, vote, "host STRING, layout BIGINT, content INT, shared ARRAY<INT>")
-    wrappers = stored(_per_host(templates.join(_tally(votes), ["host", "layout"], "left")))
-    release(shapes, templates, drafts)
+    wrappers = stored(_packed(templates.join(_tally(votes), ["host", "layout"], "left")))
+    release(shapes, templates)
     return wrappers
 
 
@@ -89,14 +94,21 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     earlier node. Ids may be null or repeated, other columns are not read, and no rows give no rows.
     """
 
-    def extract(batch: pa.RecordBatch) -> Iterator[tuple]:
-        rows = batch.select(["page_id", "url", "html"]).to_pylist()
-        for row, (_, own) in zip(rows, _by_row(batch), strict=True):
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row in batch.to_pylist():
             page, texts = parse(row["html"])
-            content = _content(page, _fitting(own, page) if own else None)
+            # Parsing is the dearest step, so its result travels through the join.
+            parsed = pickle.dumps((tuple(page), {node: texts[node] for node in page.prose()}))
+            yield row["host"], _layout(page), row["page_id"], row["url"], parsed
+
+    def extract(batch: pa.RecordBatch) -> Iterator[tuple]:
+        rows = batch.select(["page_id", "url", "parsed"]).to_pylist()
+        for row, wrapper in zip(rows, _by_row(batch), strict=True):
+            fields, texts = pickle.loads(row["parsed"])
+            content = _content(Tree(*fields), wrapper)
             yield row["page_id"], row["url"], " ".join(texts[node] for node in content)
 
-    paired = _with_host(pages).join(_sized(wrappers), "host", "left")
+    paired = _with_wrapper(_map_rows(_with_host(pages), read, _PARSED_SCHEMA), wrappers)
     texts = _map_rows(paired, extract, "page_id BIGINT, url STRING, text STRING")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -107,16 +119,15 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """The smallest `tree` of each host's common layouts, with the layout's `rank` there."""
+    """The smallest `tree` of every layout that has enough `pages` or is its host's `commonest`."""
     smallest = F.min_by("tree", F.struct(F.size("tree.labels"), "digest")).alias("tree")
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), "layout"))
+    layouts = shapes.groupBy("host", "layout").agg(F.count("*").alias("pages"), smallest)
+    first = F.min_by("layout", F.struct(-F.col("pages"), "layout")).alias("layout")
+    firsts = layouts.groupBy("host").agg(first, F.lit(True).alias("commonest"))
     return (
-        shapes.groupBy("host", "layout")
-        .agg(F.count("*").alias("pages"), smallest)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= TEMPLATES_PER_HOST)
-        .where((F.col("rank") == 1) | (F.col("pages") > LEAST_WITNESSES))
-        .select("host", "layout", "rank", "tree")
+        layouts.join(firsts.hint("shuffle_hash"), ["host", "layout"], "left")
+        .fillna({"commonest": False})
+        .where(F.col("commonest") | (F.col("pages") > LEAST_WITNESSES))
     )
 
 
@@ -150,14 +161,24 @@ def _tally(votes: DataFrame) -> DataFrame:
     )
 
 
-def _per_host(templates: DataFrame) -> DataFrame:
-    fields = ["rank", *(name for name in templates.columns if name not in ("host", "rank"))]
-    listed = F.sort_array(F.collect_list(F.struct(*fields)))
-    return templates.groupBy("host").agg(listed.alias("wrappers"))
+def _packed(templates: DataFrame) -> DataFrame:
+    fields = [name for name in templates.columns if name not in ("host", "commonest")]
+    return templates.select("host", "layout", "commonest", F.struct(*fields).alias("wrapper"))
+
+
+def _with_wrapper(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the `wrapper` of each row's `host` and `layout`, or else that host's commonest."""
+    own = _sized(wrappers.select("host", "layout", "wrapper"))
+    spare = _sized(wrappers.where("commonest").select("host", "wrapper"))
+    return (
+        rows.join(own, ["host", "layout"], "left")
+        .join(spare.withColumnRenamed("wrapper", "spare"), "host", "left")
+        .select(*rows.columns, F.coalesce("wrapper", "spare").alias("wrapper"))
+    )
 
 
 def _sized(wrappers: DataFrame) -> DataFrame:
-    return small_side(wrappers, row_bytes=2 * F.length(F.to_json("wrappers")))
+    return small_side(wrappers, row_bytes=2 * F.length(F.to_json("wrapper")))
 
 
 def _map_rows(
@@ -173,13 +194,14 @@ def _map_rows(
     return rows.mapInArrow(apply, schema)
 
 
-def _by_row(batch: pa.RecordBatch) -> Iterator[tuple[str, list[dict] | None]]:
-    """Each row's host and wrappers. Those of one host are decoded once."""
+def _by_row(batch: pa.RecordBatch) -> Iterator[dict | None]:
+    """Each row's wrapper. That of one host and layout is decoded once."""
     decoded = {}
-    for host, wrappers in zip(batch["host"].to_pylist(), batch["wrappers"], strict=True):
-        if host not in decoded:
-            decoded[host] = wrappers.as_py()
-        yield host, decoded[host]
+    keys = zip(batch["host"].to_pylist(), batch["layout"].to_pylist(), strict=True)
+    for key, wrapper in zip(keys, batch["wrapper"], strict=True):
+        if key not in decoded:
+            decoded[key] = wrapper.as_py()
+        yield decoded[key]
 
 
 def _digest(values: list) -> int:
@@ -196,11 +218,6 @@ def _layout(page: Tree) -> int:
     return _digest(sorted(nestings))
 
 
-def _fitting(wrappers: list[dict], page: Tree) -> dict:
-    layout = _layout(page)
-    return next((wrapper for wrapper in wrappers if wrapper["layout"] == layout), wrappers[0])
-
-
 def _same_texts(page: Tree, template: Tree, slot_of: dict[int, int]) -> set[int]:
     pairs = slot_of.items()
     return {node for node, slot in pairs if page.digests[node] == template.digests[slot] != 0}
@@ -255,7 +272,8 @@ def _content(page: Tree, wrapper: dict | None) -> list[int]:
         template = Tree(**wrapper["tree"])
         slot_of, fixed = align(page, template), set(wrapper["constant"])
         constant = {node for node in _same_texts(page, template, slot_of) if slot_of[node] in fixed}
-        region = next((node for node, slot in slot_of.items() if slot == wrapper["content"]), None)
+        if wrapper["layout"] == _layout(page):
+            region = next((node for node in slot_of if slot_of[node] == wrapper["content"]), None)
         if wrapper["witnesses"] >= LEAST_WITNESSES:
             runs = [node for node in runs if node not in constant]
     varying = [node for node in runs if node not in constant]

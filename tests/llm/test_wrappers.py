@@ -134,6 +134,26 @@ def test_a_stray_vote_does_not_outweigh_the_pages_that_fit_no_slot(spark):
     assert set(wrong_pages(spark, [*ordinary, stray])) <= {stray[0]}
 
 
+def test_every_layout_with_enough_pages_has_its_own_wrapper(spark):
+    cases = []
+    for layout in range(7):
+        markup = PLAIN_SITE.replace("<div>", f"<div class=style-{layout}>")
+        cases += site(markup, f"large.example/{layout}", 12 - layout)
+    assert wrong_pages(spark, cases) == []
+
+
+def test_a_rare_layout_keeps_its_body_and_loses_the_constants_of_its_host(spark):
+    welcome = f"<div><p>{prose(Random(0), 400)}</p></div>"
+    common = welcome + "<div class=content><h1>{title}</h1>{paragraphs}</div>"
+    marked = welcome + "<div class=content><h1>{title}</h1></div><article>{paragraphs}</article>"
+    cases = [
+        *site(common, "large.example/common", 8),
+        *site(marked, "large.example/marked", 2),
+        *site(marked.replace("article", "section"), "large.example/plain", 1),
+    ]
+    assert wrong_pages(spark, cases) == []
+
+
 def test_no_pages(spark):
     pages = table(spark, SCHEMAS["pages"], [])
     assert extract_main_text(pages, induce_wrappers(pages)).collect() == []
