@@ -33,7 +33,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a classifier that never saw the held-out fifth of the labels."""
     docs, held_out = load(spark, data_dir, "documents"), _in_fold(0, of=5)
-    model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    model = fit_toxicity(docs.where(~held_out), load(spark, data_dir, "labels").where(~held_out))
     scores = score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "lang_pred")
 

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import SpanHasher
+from emberline.llm.arrays import SpanHasher, bounds_of, ranges
 from emberline.llm.convnet import ConvNet, Examples, sigmoid, slots_of, train
-from emberline.llm.frames import Batches, stored, texts_of
+from emberline.llm.frames import Batches, small_side, stored, texts_of
 from emberline.llm.language import LanguageModel, fit_languages
 from emberline.llm.text import Words, chunks, letters_and_digits, split_chunks
 from emberline.workspace import release
@@ -21,10 +21,12 @@ from emberline.workspace import release
 # The classifier is fitted in one process, on whole texts within both of these bounds.
 MAX_EXAMPLES = 16_000
 MAX_EXAMPLE_CHARS = 48_000_000
-# One example in this many is kept from the gradient steps and sets the thresholds.
+# One example in this many is kept from the gradient steps, so that some remain for the thresholds.
 CALIBRATION_STRIDE = 5
 # How firmly a language's threshold is held to that of all languages together.
 THRESHOLD_SHRINKAGE = 2.0
+# Logits are counted in this many bins per unit, which is finer than thresholds are chosen.
+BINS_PER_LOGIT = 100
 
 
 @dataclass(frozen=True)
@@ -53,38 +55,39 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `docs` that `labels` marks with a `toxic` of 0 or 1.
 
-    The sample is drawn by a hash of `doc_id`: up to half of `max_examples` from either label, and
-    `max_chars` in all. Calibration restores the true share of toxic texts. Copies and most near
-    copies count once. Rows with a null id, text or label teach nothing, and with no examples every
-    text gets the same low score.
+    Only the network is fitted on a sample, drawn by a hash of `doc_id`: up to half of
+    `max_examples` from either label, and `max_chars` in all. Languages are learned from all `docs`,
+    labelled or not, and thresholds from all labelled texts that the network did not see.
+
+    Calibration restores the true share of toxic texts. Copies and most near copies are one example.
+    Rows with a null id, text or label are none, and with no examples every text gets the same low
+    score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     population = dict(known.groupBy("toxic").count().collect())
     sample = stored(_draw(docs, known, max_examples, seed))
-    languages = fit_languages(sample)
     table = _within(sample, max_chars)
     release(sample)
 
-    slots, distinct = _encode(table)
+    slots, distinct, signatures = _encode(table)
     examples = Examples(slots, table["toxic"].to_numpy()[distinct])
     by_label = np.argsort(examples.labels, kind="stable")
     aside = by_label[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]
-    net = train(examples, np.setdiff1d(by_label, aside), seed)
-
-    logits, spoken = np.zeros(len(aside)), np.zeros(len(aside), object)
-    for start in range(0, len(aside), 64):
-        part = slice(start, start + 64)
-        logits[part] = examples.run(net, aside[part]).logits
-        texts = [table["text"][row].as_py() for row in distinct[aside[part]]]
-        spoken[part] = languages.infer(texts).main
-    truth = examples.labels[aside]
+    taught = np.setdiff1d(by_label, aside)
+    net = train(examples, taught, seed)
+
+    languages = fit_languages(docs)
+    seen = set(zip(examples.labels[taught].tolist(), signatures[taught].tolist(), strict=True))
+    bins = _histogram(_labelled(docs, known), seen, net, languages)
+    spoken, truth, counts = (bins[name].to_numpy() for name in ("lang", "toxic", "count"))
+    logits = bins["bin"].to_numpy() / BINS_PER_LOGIT
     shares = np.array([population.get(label, 0) for label in (0, 1)]) / sum(population.values(), 1)
-    weights = (shares * len(truth))[truth] / np.bincount(truth)[truth]
+    weights = counts * (shares * counts.sum())[truth] / np.bincount(truth, counts)[truth]
     common = _threshold(logits, truth, weights, prior=0.0, firmness=0.1)
-    thresholds = {
-        name: _threshold(logits, truth, weights * (spoken == name), common, THRESHOLD_SHRINKAGE)
-        for name in languages.languages
-    }
+    thresholds = {}
+    for name in languages.languages:
+        own = (values[spoken == name] for values in (logits, truth, weights))
+        thresholds[name] = _threshold(*own, common, THRESHOLD_SHRINKAGE)
     return ToxicityModel(net, languages, thresholds, common)
 
 
@@ -112,12 +115,12 @@ def _draw(docs: DataFrame, known: DataFrame, max_examples: int, seed: int) -> Da
         known.where(F.col("toxic") == label).orderBy(lot).limit(max_examples // 2)
         for label in (0, 1)
     )
-    drawn = docs.select("doc_id", "text", "lang").join(F.broadcast(clean.union(toxic)), "doc_id")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     # An id that is repeated in either table still gives one example.
     return (
         drawn.dropna(subset="text")
         .groupBy(F.xxhash64(lot).alias("lot"))
-        .agg(F.max(F.struct("toxic", "text", "lang")).alias("example"))
+        .agg(F.max(F.struct("toxic", "text")).alias("example"))
         .select("lot", "example.*")
     )
 
@@ -128,23 +131,68 @@ def _within(sample: DataFrame, max_chars: int) -> pa.Table:
     sizes = fitting.select("lot", F.length("text").alias("chars")).toArrow().sort_by("lot")
     lots = sizes["lot"].to_numpy()[np.cumsum(sizes["chars"].to_numpy()) <= max_chars]
     last_lot = int(lots[-1]) if len(lots) else 0
-    return fitting.where(F.col("lot") <= last_lot).drop("lang").toArrow().sort_by("lot")
+    return fitting.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
 
 
-def _encode(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The slots and rows of the examples that differ in label or in their least 5-word hash."""
+def _encode(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The slots, rows and signatures of the examples that differ in label or in signature."""
     first_of: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
     row = 0
     for chunk, words in split_chunks(table.to_batches(), letters_and_digits):
-        hasher, slots = SpanHasher(words.hashes()), slots_of(words)
+        signatures, slots = _signatures(words), slots_of(words)
         for place, label in enumerate(chunk["toxic"].to_pylist()):
             start, end = words.bounds[place : place + 2]
-            shingles = np.arange(start, max(end - 4, start + 1))
-            signature = hasher(shingles, np.minimum(shingles + 5, end)).min()
-            first_of.setdefault((label, signature), (slots[start:end], row + place))
+            first_of.setdefault((label, signatures[place]), (slots[start:end], row + place))
         row += len(chunk)
-    kept = first_of.values()
-    return [slots for slots, _ in kept], np.array([row for _, row in kept], np.int64)
+    kept, signatures = first_of.values(), np.array([own for _, own in first_of], np.int64)
+    return [slots for slots, _ in kept], np.array([row for _, row in kept], np.int64), signatures
+
+
+def _signatures(words: Words) -> np.ndarray:
+    """Each text's least 5-word hash, which its copies and most near copies share."""
+    counts = np.maximum(words.sizes - 4, 1)
+    starts, ends = ranges(words.bounds[:-1], counts), np.repeat(words.bounds[1:], counts)
+    hashes = SpanHasher(words.hashes())(starts, np.minimum(starts + 5, ends))
+    return np.minimum.reduceat(hashes, bounds_of(counts)[:-1]).view(np.int64)
+
+
+def _labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Every `text` that has a label. An id that has both labels is `toxic`."""
+    verdicts = small_side(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), row_bytes=48)
+    return docs.select("doc_id", "text").dropna().join(verdicts, "doc_id").select("toxic", "text")
+
+
+def _histogram(
+    labelled: DataFrame, seen: set[tuple[int, int]], net: ConvNet, languages: LanguageModel
+) -> pa.Table:
+    """The `count` of examples by `lang`, `toxic` and `bin` of logits.
+
+    Those whose label and signature the network has `seen` are left out.
+    """
+
+    def judge(batches: Batches) -> Batches:
+        for chunk, words in split_chunks(batches, letters_and_digits):
+            signatures = _signatures(words)
+            columns = {
+                "toxic": chunk["toxic"],
+                "signature": signatures,
+                "lot": chunk["lot"],
+                "lang": languages.infer(chunk["text"].to_pylist()).main,
+                "bin": np.rint(net.logits(words) * BINS_PER_LOGIT).astype(np.int64),
+            }
+            keys = zip(chunk["toxic"].to_pylist(), signatures.tolist(), strict=True)
+            yield pa.record_batch(columns).filter([key not in seen for key in keys])
+
+    return (
+        labelled.withColumn("lot", F.xxhash64("text"))
+        .mapInArrow(judge, "toxic INT, signature BIGINT, lot BIGINT, lang STRING, bin BIGINT")
+        .groupBy("toxic", "signature")
+        .agg(F.min(F.struct("lot", "lang", "bin")).alias("example"))
+        .groupBy("example.lang", "toxic", "example.bin")
+        .count()
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ("lang", "toxic", "bin")])
+    )
 
 
 def _threshold(

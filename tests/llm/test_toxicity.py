@@ -73,6 +73,22 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert (found[899].predicted, found[899].lang_pred, found[904].predicted) == (1, "xa", 0)
 
 
+def test_a_language_outside_the_sample_is_learned_and_calibrated(spark):
+    random = Random(3)
+    rows = [(n, prose(random, 30) + " grok zhul" * (n % 2), "xa") for n in range(2000)]
+    truth = [(n, 1, n % 2) for n in range(2000)]
+    # Each of these is longer than the whole sample may be, so the network sees none of them.
+    rows += [(n, f"{prose(random, 3000, 'xb')} knörz", "xb") for n in range(2000, 2020)]
+    truth += [(n, 1, 1) for n in range(2000, 2020)]
+    docs = documents(spark, [*rows, (3000, prose(random, 200, "xc"), "xc")])
+    labels = table(spark, SCHEMAS["labels"], truth)
+
+    model = fit_toxicity(docs, labels, max_examples=80, max_chars=18_000)
+    assert set(model.thresholds) == {"xa", "xb", "xc"}
+    assert model.thresholds["xb"] < model.thresholds["xa"] - 0.5
+    assert model.thresholds["xc"] == model.common_threshold
+
+
 def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, table(spark, SCHEMAS["labels"], []))
