@@ -159,6 +159,27 @@ def test_regimes_do_not_depend_on_the_size_of_chunks(spark):
         assert learned(size, 16) == (pytest.approx(parameters), names, pytest.approx(chances))
 
 
+def test_labelling_holds_a_bounded_number_of_chunks_at_once(spark, monkeypatch):
+    forward_backward, most = regimes._forward_backward, regimes.CHUNKS_PER_BATCH
+
+    def checked(model, seen, sizes, boundary):
+        if len(sizes) > most:
+            raise MemoryError(f"{len(sizes)} chunks at once")
+        return forward_backward(model, seen, sizes, boundary)
+
+    events = (f"T{60 + second % 47}@{second}" for second in range(2 * most + 5))
+    telemetry = frame(spark, " ".join(events))
+
+    def labelled(size: int) -> tuple[tuple, ...]:
+        chunks = materialized(regimes.reading_chunks(telemetry, size)).coalesce(1)
+        labels = regimes.label_regimes(chunks, regimes.STARTING_MODEL)
+        return tuple(zip(*sorted(labels.select("seq", "regime", "probability").collect())))
+
+    seqs, names, chances = labelled(size=128)
+    monkeypatch.setattr(regimes, "_forward_backward", checked)
+    assert labelled(size=1) == (seqs, names, pytest.approx(chances))
+
+
 def test_regimes_that_do_not_converge_are_an_error(spark):
     chunks = materialized(regimes.reading_chunks(frame(spark, "T60@0 T75@1")))
     with pytest.raises(RuntimeError, match="not converged"):
