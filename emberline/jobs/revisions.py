@@ -2,21 +2,25 @@
 
 Adding or removing an event can only change results of its own rack within the reach of the rules.
 So time is cut into cells per rack, and only the cells that a change can reach are computed again.
+A stretch of time whose events are new throughout, like the hour being loaded, needs no such search
+and is computed for all racks at once.
 """
 
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import (
     EPOCH,
     HOUR,
+    MICROSECOND,
     SECOND,
     covers_hours,
     epoch_micros,
+    hour_labels,
     instant,
     micros,
     period_no,
@@ -27,7 +31,7 @@ from emberline.jobs.fixes import corrected_telemetry, latest_fixes
 from emberline.jobs.monitoring import result_records
 from emberline.monitor import ALERT, ALERT_COLUMNS, DEFAULT_RULES, Rules
 from emberline.sinks.results import DELETE, INSERT, ResultStore
-from emberline.sinks.writing import add_to_folders, write_once
+from emberline.sinks.writing import add_to_folders, write_once, write_unless_empty
 from emberline.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 from emberline.sources.telemetry import is_event, rejected_rows
 from emberline.workspace import materialized, read_existing, scratch
@@ -35,17 +39,29 @@ from emberline.workspace import materialized, read_existing, scratch
 # Wider cells make the list of touched cells shorter, and recompute more around each change.
 MIN_CELL = timedelta(minutes=5)
 
+# Up to so many touched cells are sent to every task, which spares the stored events a shuffle.
+MAX_BROADCAST_CELLS = 500_000
+
 _LOAD_PREFIX = "load-"
 
+# The time from one instant up to another.
+Stretch = tuple[datetime, datetime]
+
 # Takes the folder names of some hours by their numbers, and returns at least those hours' events.
 HourReader = Callable[[dict[int, str]], DataFrame]
 
 
 def revise_around(
-    store: ResultStore, name: str, changed: DataFrame, events_in: HourReader, rules: Rules
+    store: ResultStore,
+    name: str,
+    changed: DataFrame,
+    events_in: HourReader,
+    rules: Rules,
+    stretch: Stretch | None = None,
 ) -> None:
     """Recompute the results that events at the (rack_id, ts) of `changed` can affect.
 
+    Within `stretch`, the events of all racks count as changed without being listed.
     `events_in` reads the events as they are now. It is asked only for the hours that matter.
     """
     width = max(rules.reach, MIN_CELL)
@@ -55,14 +71,29 @@ def revise_around(
     # The results in a cell also depend on events at the end of the cell before it.
     needed = touched.withColumn("cell", F.explode(F.array(F.col("cell") - 1, "cell")))
     hours = _hours_of(needed, width)
+    marks = touched.withColumn("touched", F.lit(True))
+    if touched.count() <= MAX_BROADCAST_CELLS:
+        needed, marks = F.broadcast(needed), F.broadcast(marks)
+
+    feeds_stretch = follows_stretch = F.lit(False)
+    if stretch:
+        start, end = stretch[0], stretch[1] + rules.reach
+        feeds_stretch, follows_stretch = _within(start - rules.reach, end), _within(start, end)
+        first_hour = epoch_micros(start - rules.reach) // micros(HOUR)
+        hours.update(enumerate(hour_labels(start - rules.reach, end), first_hour))
 
     def with_cell(rows: DataFrame) -> DataFrame:
         return rows.withColumn("cell", period_no("ts", width))
 
-    context = materialized(with_cell(events_in(hours)).join(needed, cell, "left_semi"))
-    fresh = with_cell(result_records(context, rules)).join(touched, cell, "left_semi")
-    marks = touched.withColumn("superseded", F.lit(True))
-    store.revise(name, with_cell(store.read(hours.values())).join(marks, cell, "left"), fresh)
+    def marked(records: DataFrame) -> DataFrame:
+        superseded = follows_stretch | F.col("touched")
+        return with_cell(records).join(marks, cell, "left").withColumn("superseded", superseded)
+
+    events = events_in(hours)
+    scattered = with_cell(events.where(~feeds_stretch)).join(needed, cell, "left_semi")
+    context = materialized(scattered.drop("cell")).unionByName(events.where(feeds_stretch))
+    fresh = marked(result_records(context, rules)).where("superseded")
+    store.revise(name, marked(store.read(hours.values())), fresh)
 
 
 def load_hour(
@@ -80,9 +111,15 @@ def load_hour(
         return
     arrived_at = F.col("arrived_at")
     new = telemetry.where((arrived_at >= instant(run_end - HOUR)) & (arrived_at < instant(run_end)))
-    events = new.where(is_event()).select(*EVENT_COLUMNS, utc_hour_label("ts").alias("hour"))
+    events = new.where(is_event()).select(*EVENT_COLUMNS)
     write_once(rejected_rows(new).distinct(), f"{output}/quarantine/run={name}")
-    added = add_to_folders(events, "hour", f"{output}/events", f"run={name}")
+    # The events of the hour itself all go to one folder, so only the others need a shuffle.
+    start = EPOCH + epoch_micros(run_end - HOUR) // micros(HOUR) * HOUR
+    is_current = _within(start, start + HOUR)
+    current = f"hour={hour_labels(start, start + HOUR)[0]}/run={name}"
+    write_unless_empty(events.where(is_current), f"{output}/events/{current}")
+    others = events.where(~is_current).withColumn("hour", utc_hour_label("ts"))
+    added = add_to_folders(others, "hour", f"{output}/events", f"run={name}")
 
     def read(folders: list[str]) -> DataFrame:
         return read_existing(spark, EVENT_SCHEMA, *(f"{output}/events/{own}" for own in folders))
@@ -91,7 +128,7 @@ def load_hour(
         return read([f"hour={label}" for label in hours.values()])
 
     with scratch(spark):
-        revise_around(store, name, read(added), events_in, rules)
+        revise_around(store, name, read(added), events_in, rules, _stretch_of(read([current])))
 
 
 def catch_up(
@@ -145,6 +182,18 @@ def restate(
     return alerts.select(*ALERT_COLUMNS, outcome.alias("change_type"))
 
 
+def _within(start: datetime, end: datetime) -> Column:
+    return (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end))
+
+
+def _stretch_of(events: DataFrame) -> Stretch | None:
+    """The shortest stretch that holds all events, if there are any."""
+    first_us, last_us = events.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    if first_us is None:
+        return None
+    return EPOCH + first_us * MICROSECOND, EPOCH + (last_us + 1) * MICROSECOND
+
+
 def _hours_of(cells: DataFrame, width: timedelta) -> dict[int, str]:
     """The numbers and labels of the hours that the cells overlap."""
     first_us, last_us = F.col("cell") * micros(width), (F.col("cell") + 1) * micros(width) - 1

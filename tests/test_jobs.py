@@ -123,6 +123,43 @@ def test_an_hourly_load_reads_only_the_hours_that_it_needs(spark, tmp_path, monk
     assert hours == {"2025-06-15_03"}
 
 
+def test_an_hourly_load_copies_only_the_events_around_late_ones(spark, tmp_path, monkeypatch):
+    on_time = " ".join(f"P@{3600 + 30 * step}/{2 + step % 7}" for step in range(100))
+    telemetry, copied = frame(spark, f"T100@10 P@900 T100@11+3600 {on_time}"), set()
+
+    def noting(write):
+        def noted(rows, *place):
+            if "seq" in rows.columns:
+                copied.update(values(rows, "ts"))
+            return write(rows, *place)
+
+        return noted
+
+    load_hour(telemetry, str(tmp_path), at(3600))
+    for name in ("materialized", "add_to_folders"):
+        monkeypatch.setattr(revisions, name, noting(getattr(revisions, name)))
+    load_hour(telemetry, str(tmp_path), at(7200))
+    assert copied == {10, 11}
+    assert stored(ResultStore(spark, str(tmp_path))) == [(11, "warning", 100)]
+    assert spark.read.parquet(str(tmp_path / "events")).count() == 103
+
+
+def test_an_hourly_load_reaches_over_both_ends_of_its_hour(spark, tmp_path):
+    earlier = "T100@3572 T100@3581 P@3582 T110@3599"
+    ahead = "T100@7199-4000/2 T100@7208-4000/2 T110@7226-4000/2 T110@7227-4000/2"
+    changes = catch_up(frame(spark, f"{earlier} {ahead} T110@3600 P@7199.5/2"), str(tmp_path))
+    assert values(changes, "run_end", "ts", "record_type", "change_type") == [
+        (3600, 3581, "warning", "insert"),
+        (3600, 7208, "warning", "insert"),
+        (3600, 7227, "alert", "insert"),
+        (3600, 7227, "warning", "insert"),
+        (7200, 3600, "alert", "insert"),
+        (7200, 3600, "warning", "insert"),
+        (7200, 7208, "warning", "delete"),
+        (7200, 7227, "alert", "delete"),
+    ]
+
+
 def test_the_hours_of_a_restatement_become_ranges_in_the_scan(spark, tmp_path):
     frame(spark, " ".join(f"P@{3600 * hour}" for hour in range(9))).write.parquet(f"{tmp_path}/t")
     midnight = epoch_micros(at(0)) // micros(HOUR)
