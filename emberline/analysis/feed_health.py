@@ -1,5 +1,6 @@
 """Faults of the feed itself that can hide or fake a warning."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,16 @@ from emberline.operators.runs import label_runs
 from emberline.operators.timeline import Timeline
 from emberline.sources.telemetry import is_event, reading_timeline
 
+# About so many distinct rows are held by a task that looks for repeats.
+ROWS_PER_TASK = 500_000
+
 
 def quality_report(telemetry: DataFrame, allowed_delay: timedelta = ALLOWED_DELAY) -> DataFrame:
-    """Per rack, null included: its rows, their repeats, and the distinct rows with each fault."""
+    """Per rack, null included: its rows, their repeats, and the distinct rows with each fault.
+
+    Ranges of rack and `seq` bring copies together, split a hot rack and keep most others whole.
+    There are more of them the more rows there are, so a task's memory does not grow with the table.
+    """
     known = is_kind(TEMPERATURE) | is_kind(POWER)
     other_measure = F.when(is_kind(POWER), F.col("temperature")).otherwise(F.col("voltage"))
     faults = {
@@ -33,11 +41,20 @@ def quality_report(telemetry: DataFrame, allowed_delay: timedelta = ALLOWED_DELA
         "late_rows": is_late(allowed_delay),
         "clock_ahead": F.col("ts") > F.col("arrived_at"),
     }
-    distinct = telemetry.withColumns(faults).groupBy("seq", "rack_id", *faults).count()
+    bits = {name: 1 << place for place, name in enumerate(faults)}
+    flags = sum(F.when(faults[name], bit).otherwise(0) for name, bit in bits.items())
+    cores = telemetry.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(telemetry.count() / ROWS_PER_TASK))
+    distinct = (
+        telemetry.select("rack_id", "seq", flags.alias("flags"))
+        .repartitionByRange(tasks, "rack_id", "seq")
+        .groupBy("rack_id", "seq", "flags")
+        .count()
+    )
     return distinct.groupBy("rack_id").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") - 1).alias("repeats"),
-        *[F.count_if(fault).alias(fault) for fault in faults],
+        *[F.count_if(F.col("flags").bitwiseAND(bits[name]) > 0).alias(name) for name in faults],
     )
 
 
