@@ -14,6 +14,8 @@ from emberline.workspace import materialized
 
 CLIMB = Pattern({"first": None, "second": None, "third": None}, within=timedelta(seconds=10))
 LEVELS = (90, 100, 110)
+# What the functions below read from each step.
+CAPTURED = ("kind", "temperature")
 
 RECORD_SCHEMA = (
     "record_type STRING, rack_id BIGINT, arrived_at TIMESTAMP, seq BIGINT, level INT, rise DOUBLE"

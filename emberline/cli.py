@@ -228,7 +228,7 @@ def _live(run: Run) -> None:
 @command("live-climbs", *STREAM, "idle-after")
 def _live_climbs(run: Run) -> None:
     """Report three rising readings in a row, and the levels that they cross."""
-    settings = run.args.output, RACK, ARRIVAL_ORDER, run.args.idle_after
+    settings = run.args.output, RACK, ARRIVAL_ORDER, run.args.idle_after, climbs.CAPTURED
     events = arrival_feed(run.stream())
     run.start(match_stream(events, climbs.CLIMB, climbs.climb_records, *settings))
 

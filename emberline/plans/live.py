@@ -111,7 +111,14 @@ def live_callback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, output = Replay(spark, silence=SECOND), new_folder(spark, "live")
     events = arrival_feed(replay.stream(load(spark, data_dir, "telemetry")))
     query = matcher.match_stream(
-        events, climbs.CLIMB, climbs.climb_records, output, RACK, ARRIVAL_ORDER, idle_after=SECOND
+        events,
+        climbs.CLIMB,
+        climbs.climb_records,
+        output,
+        RACK,
+        ARRIVAL_ORDER,
+        idle_after=SECOND,
+        capture=climbs.CAPTURED,
     )
     replay.run(query)
     return published(output).read(spark, climbs.RECORD_SCHEMA).dropna(subset="seq")

@@ -20,6 +20,7 @@ def match_stream(
     keys: Sequence[str] = RACK,
     order: Sequence[str] = EVENT_ORDER,
     idle_after: timedelta | None = None,
+    capture: Sequence[str] | None = None,
 ) -> DataStreamWriter:
     """Publish as `feed` under `output` the records that `select` makes of the matches.
 
@@ -27,6 +28,7 @@ def match_stream(
     the first column of `order`. Matches have the shape that `match_pattern` gives them, so `select`
     may apply the adapters of `operators.callbacks`. Records must keep their time. With
     `idle_after`, a quiet feed's last matches come out and its partial ones expire; see `TurnJob`.
+    `capture` names the columns that `select` reads from the steps; the others are not shuffled.
     """
     if pattern.within is None:
         raise ValueError("on a stream, a pattern needs a time bound after which to forget rows")
@@ -34,7 +36,7 @@ def match_stream(
     def advance(rows: DataFrame, turn: Turn) -> None:
         depth = len(pattern.steps) - 1
         continued = turn.with_tail("rows", rows.drop("feed"), pattern.within, depth, keys)
-        matches = match_pattern(continued, pattern, keys, order)
+        matches = match_pattern(continued, pattern, keys, order, capture)
         turn.publish(select(matches.where(turn.is_new)))
 
     return TurnJob(advance, output, order=order, idle_after=idle_after).writer(feed)

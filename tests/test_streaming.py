@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline import Pattern
 from emberline.analysis import climbs
+from emberline.session import configured
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.writing import appending
 from emberline.sources import inventory
@@ -18,7 +19,7 @@ from emberline.sources.tables import SCHEMAS, read_stream
 from emberline.sources.telemetry import ARRIVAL_ORDER
 from emberline.streaming import feed, monitors, shutdowns, subscribers, watchers
 from emberline.streaming.matcher import match_stream
-from emberline.streaming.replay import run_available
+from emberline.streaming.replay import Replay, run_available
 from emberline.streaming.turns import OUT_OF_ORDER, arrival_feed, telemetry_feed
 from tests.failures import stopped_before_publishing
 from tests.notation import Inbox, at, frame, parse, values
@@ -337,6 +338,34 @@ def test_any_pattern_matches_by_any_key_across_micro_batches(live):
     assert live.rows("memory/1/rows", "ts") == []
 
 
+def test_steps_hold_only_the_captured_columns_while_conditions_see_all(live):
+    surge = Pattern({"a": F.col("voltage") > 110, "b": None}, timedelta(seconds=10))
+    live.job = lambda stream, output: match_stream(
+        telemetry_feed(stream), surge, lambda matches: matches, output, capture=["temperature"]
+    )
+    live.step("P120@0 P100@0/2 H@8")
+    live.step("T70@9 T80@9/2 H@30")
+    matches = live.table("feed").dropna(subset="seq")
+    assert matches.select("b.*").columns == ["ts", "seq", "temperature"]
+    assert values(matches, "a.seq", "b.temperature") == [(1, 70)]
+
+
+def test_a_replayed_part_is_read_by_several_tasks_though_one_wrote_it(spark, tmp_path):
+    rows = spark.range(800_000, numPartitions=1).selectExpr(
+        "xxhash64(id) AS seq", "rand(0) AS temperature", "timestamp_millis(id) AS arrived_at"
+    )
+    replay, shares = Replay(spark, deliveries=1, silence=timedelta(0)), []
+
+    def note_shares(batch: DataFrame, batch_id: int) -> None:
+        shares.extend(values(batch.groupBy(F.spark_partition_id()).count(), "count"))
+
+    query = replay.stream(rows).writeStream.foreachBatch(note_shares)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        replay.run(query.option("checkpointLocation", str(tmp_path)))
+    assert sum(shares) == 800_000
+    assert max(shares) < 500_000
+
+
 def test_a_pattern_on_a_stream_needs_a_time_bound(live):
     with pytest.raises(ValueError, match="time bound"):
         match_stream(live.inbox.stream, Pattern({"any": None}), lambda rows: rows, live.output)
